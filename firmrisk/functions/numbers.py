@@ -50,12 +50,9 @@ def is_binary(label: ColumnOrName) -> Column:
 
 
 def bin_index(value: ColumnOrName, inner_edges: Sequence[float]) -> Column:
-    """How many of the ascending edges lie at or below the value; null stays null."""
+    """How many of the ascending edges lie at or below the finite value; null stays null."""
     value = as_column(value)
-    cases = F.when(value.isNull(), F.lit(None).cast("int"))
-    for index, edge in enumerate(inner_edges):
-        cases = cases.when(value < edge, index)
-    return cases.otherwise(len(inner_edges))
+    return reduce(add, [(value >= edge).cast("int") for edge in inner_edges or [math.inf]])
 
 
 def linear_score(columns: Sequence[str], weights: Sequence[float], centres: Sequence[float] | None = None) -> Column:

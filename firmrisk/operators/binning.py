@@ -8,7 +8,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmrisk.functions.numbers import bin_index, finite
+from firmrisk.functions.numbers import bin_index
 from firmrisk.operators.quantiles import exact_quantiles
 from firmrisk.session import small_table
 
@@ -34,8 +34,8 @@ class QuantileBins:
         )
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add `<column>_bin`. A value on an edge goes up; one beyond the edges goes to the end bin."""
-        return df.withColumns({f"{name}_bin": bin_index(finite(name), own[1:-1]) for name, own in self.edges.items()})
+        """Add `<column>_bin` for finite or null values. One on an edge goes up, one outside to the end bin."""
+        return df.withColumns({f"{name}_bin": bin_index(name, own[1:-1]) for name, own in self.edges.items()})
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per edge: `column_name`, `edge_index` and `edge`."""

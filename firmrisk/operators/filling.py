@@ -24,47 +24,58 @@ class Histories:
     """
 
     def __init__(self, df: DataFrame, values: Mapping[str, Column], entity: str, order: Sequence[ColumnOrName]):
-        self._values, self._entity, self._order = values, entity, order
+        self._names, self._entity, self._order = list(values), entity, order
         ranges = Ranges.of(df, [entity, *order])
-        ranged = ranges.assign(df, "_range")
+        ranged = ranges.assign(df, "_range").withColumns({f"_own_{name}": value for name, value in values.items()})
         cut_entities = [value for value in set(ranges.leading_values()) if value is not None]
         # At most two rows per cut.
-        handed_over = self._handed_over(ranged.where(F.col(entity).isin(cut_entities)))
-        self.rows = ranged.join(F.broadcast(handed_over), [entity, "_range"], "left")
-
-    def _handed_over(self, ranged: DataFrame) -> DataFrame:
+        handed_over = self._across_ranges(ranged.where(F.col(entity).isin(cut_entities)))
+        self.rows = self._within_ranges(ranged).join(F.broadcast(handed_over), [entity, "_range"], "left")
+
+    def _within_ranges(self, ranged: DataFrame) -> DataFrame:
+        """All directions are declared; the optimizer drops the windows that nobody selects."""
+        history = Window.partitionBy(self._entity, "_range")
+        past = history.orderBy(*self._order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        future = past.orderBy(*map(F.desc, self._order))
+        whole = past.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        nearest = {}
+        for name in self._names:
+            nearest[f"_past_{name}"] = F.last(f"_own_{name}", ignorenulls=True).over(past)
+            nearest[f"_future_{name}"] = F.last(f"_own_{name}", ignorenulls=True).over(future)
+            nearest[f"_first_{name}"] = F.first(f"_own_{name}", ignorenulls=True).over(whole)
+        return ranged.withColumns(nearest)
+
+    def _across_ranges(self, ranged: DataFrame) -> DataFrame:
+        earlier = Window.partitionBy(self._entity).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        later = earlier.orderBy(F.desc("_range"))
         ends, handed = [], []
-        ranges = Window.partitionBy(self._entity)
-        earlier = ranges.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-        later = ranges.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
-        for name, value in self._values.items():
-            place = F.when(value.isNotNull(), sort_key(self._order))
+        for name in self._names:
+            value = F.col(f"_own_{name}")
+            place = F.when(value.isNotNull(), F.col("_place"))
             ends += [F.min_by(value, place).alias(f"_first_{name}"), F.max_by(value, place).alias(f"_last_{name}")]
             handed += [
                 F.last(f"_last_{name}", ignorenulls=True).over(earlier).alias(f"_earlier_{name}"),
                 F.last(f"_first_{name}", ignorenulls=True).over(later).alias(f"_later_{name}"),
             ]
-        return ranged.groupBy(self._entity, "_range").agg(*ends).select(self._entity, "_range", *handed)
+        per_range = ranged.withColumn("_place", sort_key(self._order)).groupBy(self._entity, "_range").agg(*ends)
+        return per_range.select(self._entity, "_range", *handed)
 
-    def _within_range(self, pick, name: str, direction, frame_end: int) -> Column:
-        window = Window.partitionBy(self._entity, "_range").orderBy(*map(direction, self._order))
-        value = self._values[name]
-        nearest = pick(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, frame_end))
-        return F.when(F.col(self._entity).isNull(), value).otherwise(nearest)
+    def _first_known(self, name: str, *sources: str) -> Column:
+        nearest = F.coalesce(*[f"_{source}_{name}" for source in sources])
+        return F.nvl2(self._entity, nearest, f"_own_{name}")
 
     def forward(self, name: str) -> Column:
         """The row's own value, else the nearest earlier one."""
-        return F.coalesce(self._within_range(F.last, name, F.asc, Window.currentRow), f"_earlier_{name}")
+        return self._first_known(name, "past", "earlier")
 
     def backward(self, name: str) -> Column:
         """The row's own value, else the nearest later one."""
-        return F.coalesce(self._within_range(F.last, name, F.desc, Window.currentRow), f"_later_{name}")
+        return self._first_known(name, "future", "later")
 
     def forward_then_backward(self, name: str) -> Column:
         """The row's own value, else the nearest earlier one, else the nearest later one."""
         # With nothing earlier, the nearest later value is the first of all: no second sort.
-        first = self._within_range(F.first, name, F.asc, Window.unboundedFollowing)
-        return F.coalesce(self.forward(name), first, f"_later_{name}")
+        return self._first_known(name, "past", "earlier", "first", "later")
 
 
 def forward_fill(df: DataFrame, columns: Sequence[str], entity: str, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -40,6 +40,9 @@ class Ranges:
         keys = df.select(struct.alias("key"))
         n_rows = keys.count() if n_rows is None else n_rows
         n_ranges = n_ranges or piece_count(df.sparkSession, n_rows)
+        key_type = keys.schema["key"].dataType.simpleString()
+        if n_ranges == 1:
+            return cls(struct, key_type, [])
         fraction = min(1.0, SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1))
         sample = keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("key")).alias("keys"))
         evenly_spaced = F.transform(
@@ -47,7 +50,7 @@ class Ranges:
             lambda index: F.get("keys", (index / n_ranges * F.size("keys")).cast("int")),
         )
         [(cuts,)] = sample.select(F.to_json(F.array_compact(evenly_spaced))).collect()
-        return cls(struct, keys.schema["key"].dataType.simpleString(), json.loads(cuts))
+        return cls(struct, key_type, json.loads(cuts))
 
     def leading_values(self) -> list:
         """The first part of the key at every cut. Only these values can span two ranges."""
@@ -56,11 +59,11 @@ class Ranges:
     def assign(self, df: DataFrame, name: str) -> DataFrame:
         """Add the number of each row's range, by a binary search unrolled into generated code."""
         cuts = constant(self.cuts, f"array<{self.key_type}>")
-        passed = F.lit(0)
-        for bit in reversed(range(max(len(self.cuts), 1).bit_length())):
+        df, passed = df.withColumn(name, F.lit(0)), F.col(name)
+        for bit in reversed(range(len(self.cuts).bit_length())):
             step = 1 << bit
             jump = F.when(F.get(cuts, passed + (step - 1)) <= self.key, step).otherwise(0)
-            df, passed = df.withColumn(name, passed + jump), F.col(name)
+            df = df.withColumn(name, passed + jump)
         return df
 
 
@@ -70,14 +73,17 @@ class OrderedRows:
 
     ranged: DataFrame
     order: tuple[Column, ...]
+    is_cut: bool
 
     @classmethod
     def of(cls, df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> OrderedRows:
         """Order `df` within the groups `by`. Aggregate first if many rows share one order value."""
-        ranged = Ranges.of(df, [*by, *order]).assign(df, "_range")
-        # Without groups, all ranges form one series; its offsets have only one row per range.
-        series = sort_key(by) if by else F.col("_range") >= 0
-        return cls(ranged.withColumn("_series", series), tuple(map(as_column, order)))
+        ranges = Ranges.of(df, [*by, *order])
+        # Without groups all rows form one series. No window over it exceeds one range or one row per
+        # range, so its key is a computed 0: a literal would draw Spark's warning about unbounded windows.
+        series = sort_key(by) if by else F.hash(*order) % 1
+        ranged = ranges.assign(df, "_range").withColumn("_series", series)
+        return cls(ranged, tuple(map(as_column, order)), is_cut=bool(ranges.cuts))
 
     @property
     def rows(self) -> DataFrame:
@@ -89,6 +95,10 @@ class OrderedRows:
         direction = F.desc if descending else F.asc
         within = Window.partitionBy("_series", "_range").orderBy(*map(direction, self.order))
         local = self.ranged.withColumns({name: F.sum(value).over(within) for name, value in values.items()})
+        if not self.is_cut:
+            whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            totals = {f"{name}_total": F.sum(value).over(whole) for name, value in values.items()}
+            return replace(self, ranged=local.withColumns(totals))
 
         if any(kind == "double" for name, kind in local.dtypes if name in values):
             # Summing again in another order would differ in the last digit, and a total of
@@ -118,16 +128,18 @@ class OrderedRows:
     def with_neighbours(self, previous: str, following: str) -> DataFrame:
         """Add the order values of the rows before and after, for an order of one distinct value."""
         [value] = self.order
+        within = Window.partitionBy("_series", "_range").orderBy(value)
+        local = self.ranged.withColumns({previous: F.lag(value).over(within), following: F.lead(value).over(within)})
+        if not self.is_cut:
+            return local.drop("_range", "_series")
         series = Window.partitionBy("_series").orderBy("_range")
         ends = (
             self.ranged.groupBy("_series", "_range")
             .agg(F.min(value).alias("_first"), F.max(value).alias("_last"))
             .withColumns({"_last": F.lag("_last").over(series), "_first": F.lead("_first").over(series)})
         )
-        within = Window.partitionBy("_series", "_range").orderBy(value)
         return (
-            self.ranged.withColumns({previous: F.lag(value).over(within), following: F.lead(value).over(within)})
-            .join(ends, ["_series", "_range"], "left")
+            local.join(ends, ["_series", "_range"], "left")
             .withColumns({previous: F.coalesce(previous, "_last"), following: F.coalesce(following, "_first")})
             .drop("_range", "_series", "_first", "_last")
         )

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmrisk.functions.columns import stack
+from firmrisk.functions.columns import constant, stack
 from firmrisk.functions.numbers import bin_index, finite, is_zero
 from firmrisk.operators.panel import column_kinds
 from firmrisk.operators.quantiles import QUARTILES, SKETCH_ACCURACY, exact_quantiles
@@ -200,8 +200,17 @@ def histogram(df: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
         [(name, index, own[index], own[index + 1]) for name, own in edges.items() for index in range(n_bins)],
         "column_name string, bin int, lower_edge double, upper_edge double",
     )
-    binned = stack({"column_name": name, "bin": bin_index(finite(name), edges.get(name, [])[1:-1])} for name in columns)
-    counts = df.select(binned).groupBy("column_name", "bin").agg(F.count("*").alias("n_rows"))
+    all_edges = constant([edges.get(name, []) for name in columns], "array<array<double>>")
+    values = df.select(stack({"index": index, "value": finite(name).cast("double")} for index, name in enumerate(columns)))
+    value, own, guess = F.col("value"), all_edges[F.col("index")], F.col("guess")
+    # Arithmetic can miss by one bin next to an edge, so the reported edges have the last word.
+    checked = guess - (value < own[guess]).cast("int") + (value >= own[guess + 1]).cast("int")
+    counts = (
+        values.dropna()
+        .withColumn("guess", F.least(F.width_bucket(value, own[0], own[n_bins], n_bins), F.lit(n_bins)).cast("int") - 1)
+        .groupBy(F.lit(list(columns))[F.col("index")].alias("column_name"), F.least(checked, F.lit(n_bins - 1)).alias("bin"))
+        .agg(F.count("*").alias("n_rows"))
+    )
     return bins.join(F.broadcast(counts), ["column_name", "bin"], "left").fillna(0, ["n_rows"])
 
 

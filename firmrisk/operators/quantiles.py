@@ -2,7 +2,7 @@
 
 Spark's exact `percentile` keeps every distinct value of a column in one buffer. Here a sketch with
 a guaranteed rank error brackets each wanted rank, a counting pass finds the rank within the bracket,
-and the two repeat until a bracket is small enough to sort. Each repetition shrinks it about a
+and the two repeat until a bracket is small enough to list. Each repetition shrinks it about a
 thousandfold, so a trillion values need three.
 """
 
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,10 @@ class _Interval:
         return F.when((value > self.low) & (value < self.high), value)
 
 
+Wanted = dict[_Interval, set[int]]
+Sketches = dict[_Interval, tuple[int, list[float]]]
+
+
 def exact_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[Fraction | float]
 ) -> dict[str, list[float]]:
@@ -70,7 +76,7 @@ def exact_quantiles(
     return {whole.column: [interpolate(whole.column, p) for p in wanted] for whole, wanted in positions.items()}
 
 
-def _sketch(values: DataFrame, intervals: list[_Interval]) -> dict[_Interval, tuple[int, list[float]]]:
+def _sketch(values: DataFrame, intervals: list[_Interval]) -> Sketches:
     """Count the values of each interval and estimate them on an even grid of ranks."""
     grid = constant([step / GRID_STEPS for step in range(GRID_STEPS + 1)], "array<double>")
     sketches = [
@@ -81,57 +87,54 @@ def _sketch(values: DataFrame, intervals: list[_Interval]) -> dict[_Interval, tu
     return dict(zip(intervals, row))
 
 
-def _narrow(
-    values: DataFrame, pending: dict[_Interval, set[int]], sketches: dict, found: dict
-) -> dict[_Interval, set[int]]:
-    """Add the ranks that one pass settles to `found`; return tighter intervals for the others."""
-    brackets, measures = [], []
-    for interval, ranks in pending.items():
+def _narrow(values: DataFrame, pending: Wanted, sketches: Sketches, found: dict[tuple[str, int], float]) -> Wanted:
+    """Add the ranks that one counting pass settles to `found`; return tighter intervals for the rest."""
+    most_listed = task_rows(values.sparkSession) / 16
+    brackets, ranks = defaultdict(list), defaultdict(set)
+    for interval, own_ranks in pending.items():
         count, grid = sketches[interval]
-        value = F.col(interval.column)
-        for run in _consecutive_runs(ranks):
-            # One grid step is wider than the sketch's error. The counts would reveal a miss anyway.
-            first = max((run[0] - interval.n_before) * GRID_STEPS // count - 1, 0)
-            last = min((run[-1] + 1 - interval.n_before) * GRID_STEPS // count + 2, GRID_STEPS)
-            bracket = _Interval(interval.column, grid[first], grid[last])
-            sortable = (last - first + 1) * count / GRID_STEPS <= task_rows(values.sparkSession) / 4
-            through_low = F.count_if(value <= bracket.low)
-            picks = []
-            if sortable:
-                inside = F.sort_array(F.collect_list(bracket.values()))
-                picks = [F.get(inside, (rank - through_low).try_cast("int")) for rank in run]
-            counts = [F.count_if(value < bracket.low), through_low]
-            counts += [F.count_if(value < bracket.high), F.count_if(value <= bracket.high)]
-            brackets.append((interval, bracket, run))
-            measures.append(F.struct(*counts, *picks))
-
-    [row] = values.agg(*[measure.alias(f"bracket_{i}") for i, measure in enumerate(measures)]).collect()
-    tighter: dict[_Interval, set[int]] = defaultdict(set)
-    for (interval, bracket, run), (below_low, through_low, below_high, through_high, *picks) in zip(brackets, row):
-        for index, rank in enumerate(run):
-            if rank < below_low:
-                tighter[replace(interval, high=bracket.low)].add(rank)
-            elif rank >= through_high:
-                tighter[replace(interval, low=bracket.high, n_before=through_high)].add(rank)
-            elif rank < through_low:
-                found[bracket.column, rank] = bracket.low
-            elif rank >= below_high:
-                found[bracket.column, rank] = bracket.high
-            elif picks:
-                found[bracket.column, rank] = picks[index]
+        ranks[interval.column] |= own_ranks
+        for rank in own_ranks:
+            # One grid step is wider than the sketch's error. A miss would only cost another pass.
+            step = (rank - interval.n_before + 1) * GRID_STEPS // count
+            low, high = grid[max(step - 1, 0)], grid[min(step + 2, GRID_STEPS)]
+            brackets[interval.column].append((low, high, 4 * count / GRID_STEPS <= most_listed))
+
+    gaps = {column: _unlisted_gaps(column, own) for column, own in brackets.items()}
+    merged = stack({"column": index, "value": _merge_gaps(column, gaps[column])} for index, column in enumerate(gaps))
+    counts = values.select(merged).dropna().groupBy("column", "value").count().toArrow().sort_by("value")
+
+    tighter = defaultdict(set)
+    for index, column in enumerate(gaps):
+        own = counts.filter(pc.field("column") == index)
+        n_before = np.r_[0, np.cumsum(own["count"].to_numpy())]
+        for rank in ranks[column]:
+            position = int(np.searchsorted(n_before, rank, side="right")) - 1
+            value = own["value"][position].as_py()
+            if gap := next((gap for gap in gaps[column] if gap.low < value < gap.high), None):
+                tighter[replace(gap, n_before=int(n_before[position]))].add(rank)
             else:
-                tighter[replace(bracket, n_before=through_low)].add(rank)
+                found[column, rank] = value
     return tighter
 
 
-def _consecutive_runs(ranks: set[int]) -> list[list[int]]:
-    runs: list[list[int]] = []
-    for rank in sorted(ranks):
-        if runs and runs[-1][-1] == rank - 1:
-            runs[-1].append(rank)
-        else:
-            runs.append([rank])
-    return runs
+def _unlisted_gaps(column: str, brackets: list[tuple[float, float, bool]]) -> list[_Interval]:
+    """The intervals between the brackets' ends, except those inside a bracket small enough to list."""
+    ends = sorted({-math.inf, math.inf, *[end for low, high, _ in brackets for end in (low, high)]})
+    return [
+        _Interval(column, start, end)
+        for start, end in zip(ends, ends[1:])
+        if not any(is_small and low <= start and end <= high for low, high, is_small in brackets)
+    ]
+
+
+def _merge_gaps(column: str, gaps: list[_Interval]) -> Column:
+    """The column with all values of a gap replaced by one, so that they are counted together."""
+    value = F.col(column)
+    merged = F.when(value.isNull(), value)
+    for gap in gaps:
+        merged = merged.when((value < gap.high) & (value > gap.low), math.nextafter(gap.low, math.inf))
+    return merged.otherwise(value)
 
 
 def approximate_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> DataFrame:

@@ -115,7 +115,7 @@ def expected_survival(
     n_panels, degree = math.ceil((high - low) / PANEL_WIDTH) + 1, _degree_for(tolerance / span)
     nodes = np.cos(np.pi * np.arange(degree + 1) / degree)
     node_risks = np.exp(low + PANEL_WIDTH * (np.arange(n_panels)[:, None] + (nodes + 1) / 2))
-    spread = steps.where(rising).repartition(piece_count(df.sparkSession, 4 * n_steps))
+    spread = steps.where(rising).repartition(piece_count(df.sparkSession, n_steps, cost=32))
     areas = _areas(spread, node_risks.ravel()).reshape(node_risks.shape)
     polynomials = constant(np.linalg.solve(np.vander(nodes), areas.T).T.tolist(), "array<array<double>>")
 

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmrisk.schema import STATEMENT_COLUMNS
-from firmrisk.sources.csv_exports import parse_export_lines, read_export_files
+from firmrisk.sources.csv_exports import parse_sound_lines, read_export_files, rejected_lines
 from firmrisk.sources.store import Store
 from firmrisk.sources.tables import read_table
 from firmrisk.sources.workbooks import read_upload_folder, unpack_workbooks
 
+# The tables for the three parts of a `workbooks.Intake`.
+INTAKE_TABLES = ("statements", "upload_log", "rejected_uploads")
+
 
 def write_export_statements(lines: DataFrame, origin: str, store: Store) -> DataFrame:
     """Write `rejected_lines` and `statements`, which keeps the column `origin`; return the latter."""
-    parsed = parse_export_lines(lines)
-    store.write("rejected_lines", parsed.where(F.col("outcome") == "rejected").select(*lines.columns, "reason"))
-    return store.write("statements", parsed.where(F.col("outcome") == "loaded").select(origin, *STATEMENT_COLUMNS))
+    store.write("rejected_lines", rejected_lines(lines))
+    return store.write("statements", parse_sound_lines(lines).select(origin, *STATEMENT_COLUMNS))
 
 
 def load_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -33,13 +35,10 @@ def load_export_folder(spark: SparkSession, export_dir: str, output: str | None
 
 
 def write_workbook_statements(uploads: DataFrame, store: Store) -> DataFrame:
-    """Write `upload_log`, `rejected_uploads` and `statements`, and return the last."""
-    if store.is_done("statements"):
+    """Write `statements`, `upload_log` and `rejected_uploads`, and return the first."""
+    if store.is_done(*INTAKE_TABLES):
         return store.read("statements")
-    intake = unpack_workbooks(uploads)
-    store.write("upload_log", intake.files)
-    store.write("rejected_uploads", intake.rejected)
-    return store.write("statements", intake.statements)
+    return store.write_all(dict(zip(INTAKE_TABLES, unpack_workbooks(uploads))))[0]
 
 
 def ingest_workbooks(spark: SparkSession, upload_dir: str, output: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmrisk.functions.columns import ColumnOrName, none_null, nulls_last
+from firmrisk.functions.columns import ColumnOrName, all_of, none_null, nulls_last
 from firmrisk.functions.dates import age_in_years, parse_date, round_age
 from firmrisk.functions.numbers import finite, is_binary, ratio
 from firmrisk.operators.binning import QuantileBins
@@ -60,9 +60,10 @@ def prepare(
     No row is dropped. The bins are fitted on the rows that meet `learn_from`, or on all.
     """
     present = set(statements.columns)
-    cleaned = fill_balances(statements).withColumns({name: finite(name) for name in AMOUNTS if name in present})
-    fixed = fix_spellings(cleaned, [name for name in LABELS if name in present], fixes)
-    unbinned = materialize(add_ratios(fixed).withColumn("age", age_in_years(parse_date("founded_on"), settings.as_of)))
+    fixed = fix_spellings(statements, [name for name in LABELS if name in present], fixes)
+    aged = fixed.withColumn("age", age_in_years(parse_date("founded_on"), settings.as_of))
+    never_filled = {name: finite(name) for name in AMOUNTS if name in present and name not in BALANCE_AMOUNTS}
+    unbinned = materialize(add_ratios(fill_balances(aged)).withColumns(never_filled))
     bins = QuantileBins.fit(unbinned if learn_from is None else unbinned.where(learn_from), RATIOS, settings.n_bins)
     binned = bins.transform(unbinned)
     return binned.select(*[name for name in binned.columns if name != "age"], "age"), bins
@@ -98,23 +99,26 @@ def write_model_table(
     fitted on the complete rows that meet `learn_from`, or on all.
     """
     labels = [name for name in covariates if name in columns_of_kind(prepared, "text")]
-    reason = (
-        F.when(F.isnull("is_default") | ~is_binary("is_default"), "unusable default flag")
-        .when(F.isnull("age"), "unreadable founding date")
-        .when(F.col("age") <= 0, "age not positive")
-        .when(~none_null(labels), "missing label")
-        .when(~none_null(covariates), "missing ratio or flag")
-    )
-    rows = prepared.select(*ROW_IDENTITY, "is_default", "age", *covariates, *also_keep, reason.alias("reason"))
+    requirements = {
+        "unusable default flag": F.isnotnull("is_default") & is_binary("is_default"),
+        "unreadable founding date": F.isnotnull("age"),
+        "age not positive": F.col("age") > 0,
+        "missing label": F.col("_has_labels"),
+        "missing ratio or flag": none_null(name for name in covariates if name not in labels),
+    }
+    rows = prepared.withColumn("_has_labels", none_null(labels))
     if labels:
-        complete = rows.where(F.isnull("reason"))
-        learned = complete if learn_from is None else complete.where(learn_from)
-        codes = store.write("label_codes", lambda: fit_label_codes(learned, labels))
-        uncoded = F.when(~none_null(labels), "label unseen in training")
-        rows = apply_label_codes(rows, labels, codes).withColumn("reason", F.coalesce("reason", uncoded))
-
-    dropped = rows.where(F.isnotnull("reason")).groupBy("reason").agg(F.count("*").alias("n_rows"))
-    dropped = store.write("dropped_rows", dropped)
+        learned = rows.where(all_of(requirements.values()))
+        if learn_from is not None:
+            learned = learned.where(learn_from)
+            requirements["label unseen in training"] = none_null(labels)
+        rows = apply_label_codes(rows, labels, store.write("label_codes", lambda: fit_label_codes(learned, labels)))
+
+    first_unmet = F.coalesce(*[F.when(~is_met, reason) for reason, is_met in requirements.items()])
+    dropped = rows.groupBy(first_unmet.alias("reason")).agg(F.count("*").alias("n_rows")).dropna()
+    age = round_age("age").alias("age")
+    kept = rows.where(all_of(requirements.values())).select(*ROW_IDENTITY, "is_default", age, *covariates, *also_keep)
+    dropped, kept = store.write_all({"dropped_rows": dropped, "model_table": kept})
     if logger.isEnabledFor(logging.INFO):
         logger.info("Rows left out of the model table: %s", dict(dropped.collect()))
-    return store.write("model_table", rows.where(F.isnull("reason")).drop("reason").withColumn("age", round_age("age")))
+    return kept

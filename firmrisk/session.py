@@ -7,10 +7,13 @@ import math
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,13 +25,14 @@ BROADCAST_BYTES = "spark.firmrisk.broadcastBytes"
 
 # Cut points, cell boxes and range offsets have one entry per piece, so this bounds their size.
 MAX_PIECES = 32_768
-MIN_PIECE_ROWS = 2_000
+MIN_PIECE_ROWS = 40_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -50,11 +54,14 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
 
 
-def piece_count(spark: SparkSession, n_rows: int) -> int:
-    """Into how many pieces to cut `n_rows`: enough to keep the cores busy and each piece small."""
-    for_cores = min(math.ceil(n_rows / MIN_PIECE_ROWS), 4 * spark.sparkContext.defaultParallelism)
+def piece_count(spark: SparkSession, n_rows: int, cost: int = 1) -> int:
+    """Into how many pieces to cut `n_rows`: enough to keep the cores busy and each piece small.
+
+    `cost` tells how many times more work a row is than an ordinary one.
+    """
+    for_cores = min(math.ceil(n_rows * cost / MIN_PIECE_ROWS), 4 * spark.sparkContext.defaultParallelism)
     for_memory = math.ceil(n_rows / task_rows(spark))
-    return min(max(for_cores, for_memory, 2), MAX_PIECES)
+    return min(max(for_cores, for_memory, 1), MAX_PIECES)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -104,6 +111,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps side by side, so that one's small stages leave no cores idle.
+
+    Returns their results in order. If a step fails, the others finish before its error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few computed values, such as coefficients, that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,7 +1,7 @@
 """CSV exports of the panel, checked line by line against the statement schema.
 
-Spark's CSV reader forgives stray quotes and pads short lines, which would let damaged statements
-in. The lines are therefore split by a strict pattern, still inside the JVM.
+Spark's CSV parser forgives stray quotes and pads short lines, which would let damaged statements
+in. So patterns decide first which lines are sound, and only those are parsed. Nothing is trimmed.
 """
 
 from __future__ import annotations
@@ -9,16 +9,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmrisk.functions.numbers import finite
+from firmrisk.functions.numbers import is_finite
 from firmrisk.schema import STATEMENT_COLUMNS, STATEMENT_HEADERS, STATEMENT_TYPES
 
-# Possessive quantifiers keep the match linear and off the stack, however long a field is.
+# Possessive quantifiers keep a match linear and off the stack, however long a field is.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 WELL_QUOTED = rf"\A{FIELD}(?:,{FIELD})*+\z"
-HEADER_LINE = rf'\A("?){STATEMENT_HEADERS[0]}\1(?:,|\z)'
-WHOLE_NUMBER = r"\A-?[0-9]++\z"
-DECIMAL_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
-MISSING_NUMBER = "NaN"
+EMPTY_OR_HEADER = rf'\A(?:\z|("?){STATEMENT_HEADERS[0]}\1(?:,|\z))'
+MISSING_NUMBER = r'\A("?)(?:NaN)?\1\z'
+WHOLE_NUMBER = r'\A("?)(-?[0-9]++)\1\z'
+DECIMAL_NUMBER = r'\A("?)(-?[0-9]++(?:\.[0-9]++)?)\1\z'
+
+# Unquoted numbers too short to overflow. Nearly all lines match this and need no closer look.
+USUAL_FIELDS = {
+    "int": "(?:-?[0-9]{1,9}+)?",
+    "bigint": "(?:-?[0-9]{1,18}+)?",
+    "double": r"(?:-?[0-9]{1,300}+(?:\.[0-9]++)?)?",
+    "string": FIELD,
+}
+USUAL_LINE = r"\A" + ",".join(USUAL_FIELDS[kind] for kind in STATEMENT_TYPES.values()) + r"\z"
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -27,42 +36,43 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """Add `outcome` ('loaded', 'skipped' or 'rejected'), `reason` and the typed statement columns.
+def parse_sound_lines(lines: DataFrame) -> DataFrame:
+    """The data lines without a defect, with the typed statement columns. Empty and NaN are null."""
+    texts = F.from_csv("line_text", ", ".join(f"{name} string" for name in STATEMENT_COLUMNS), {"escape": '"'})
+    typed = [_typed(F.col("_texts")[name], kind).alias(name) for name, kind in STATEMENT_TYPES.items()]
+    return _data_lines(lines).where(_defect().isNull()).withColumn("_texts", texts).select(*lines.columns, *typed)
 
-    Empty lines and header lines are skipped. Nothing is trimmed.
-    """
-    text = F.col("line_text")
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)
-    split = lines.withColumn("_fields", F.when(text.rlike(WELL_QUOTED), fields))
-    texts = {f"_{name}": _unquote(F.get("_fields", index)) for index, name in enumerate(STATEMENT_COLUMNS)}
-    typed = {name: _typed(F.col(f"_{name}"), kind) for name, kind in STATEMENT_TYPES.items()}
 
-    n_fields = F.array_size("_fields")
-    reason = F.when(F.isnull("_fields"), "unclosed or stray quote").when(
-        n_fields != len(STATEMENT_COLUMNS), F.format_string(f"%d fields instead of {len(STATEMENT_COLUMNS)}", n_fields)
-    )
-    for name, kind in STATEMENT_TYPES.items():
-        if kind != "string":
-            reason = reason.when(F.isnull(name) & (F.col(f"_{name}") != MISSING_NUMBER), f"{name} is no valid {kind}")
-    skipped = (text == "") | text.rlike(HEADER_LINE)
-    outcome = F.when(skipped, "skipped").when(F.isnull("reason"), "loaded").otherwise("rejected")
-    return (
-        split.withColumns(texts)
-        .withColumns(typed)
-        .withColumn("reason", F.when(~skipped, reason))
-        .select(*lines.columns, outcome.alias("outcome"), "reason", *STATEMENT_COLUMNS)
-    )
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The other data lines, each with the `reason`. Empty lines and headers are no data lines."""
+    return _data_lines(lines).withColumn("reason", _defect()).where(F.isnotnull("reason"))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(~F.col("line_text").rlike(EMPTY_OR_HEADER))
 
 
 def _typed(text: Column, kind: str) -> Column:
-    if kind == "string":
-        return text
-    if kind == "double":
-        return F.when(text.rlike(DECIMAL_NUMBER), finite(text.try_cast(kind)))
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(kind))
+    return F.nanvl(text.try_cast(kind), F.lit(None)) if kind == "double" else text.try_cast(kind)
+
+
+def _defect() -> Column:
+    text = F.col("line_text")
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)
+    # Passing the fields through a one-element array splits the line once for all the checks.
+    return (
+        F.when(text.rlike(USUAL_LINE), None)
+        .when(text.rlike(WELL_QUOTED), F.transform(F.array(fields), _field_defect)[0])
+        .otherwise("unclosed or stray quote")
+    )
+
+
+def _field_defect(fields: Column) -> Column:
+    expected = len(STATEMENT_COLUMNS)
+    defect = F.when(F.size(fields) != expected, F.format_string(f"%d field(s) instead of {expected}", F.size(fields)))
+    for index, (name, kind) in enumerate(STATEMENT_TYPES.items()):
+        if kind != "string":
+            digits = F.regexp_extract(fields[index], DECIMAL_NUMBER if kind == "double" else WHOLE_NUMBER, 2)
+            is_good = F.coalesce(is_finite(digits.try_cast(kind)), fields[index].rlike(MISSING_NUMBER))
+            defect = defect.when(~is_good, f"{name} is no valid {kind}")
+    return defect

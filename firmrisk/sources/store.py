@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,14 @@ from pyspark.sql.types import StructType
 
 from firmrisk.errors import InputError
 from firmrisk.operators.panel import latest_per_key
-from firmrisk.session import scratch_path, small_table
+from firmrisk.session import concurrently, scratch_path, small_table
 from firmrisk.sources import files
 
 # After this many upserts a table is rewritten whole, so that reading it stays cheap.
 MAX_UPSERTS = 16
 
+Rows = DataFrame | Callable[[], DataFrame]
+
 
 class Table:
     """One table: the rows of its last `replace`, changed by the appends or the upserts since."""
@@ -108,19 +110,23 @@ class Store:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
 
-    def is_done(self, name: str) -> bool:
-        """Whether an earlier run wrote this table and it is to be kept."""
-        return self._keep_written and self.table(name).exists()
+    def is_done(self, *names: str) -> bool:
+        """Whether an earlier run wrote these tables and they are to be kept."""
+        return self._keep_written and all(self.table(name).exists() for name in names)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def write(self, name: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+    def write(self, name: str, rows: Rows) -> DataFrame:
         """Replace a table whole and return it as stored. A function is called only if it is needed."""
         if self.is_done(name):
             return self.read(name)
         return self.table(name).replace(rows if isinstance(rows, DataFrame) else rows())
 
+    def write_all(self, tables: Mapping[str, Rows]) -> list[DataFrame]:
+        """Write several tables side by side."""
+        return concurrently(self.spark, *[partial(self.write, name, rows) for name, rows in tables.items()])
+
     def write_files(self, name: str, write: Callable[[str], None]) -> None:
         """Replace an entry that is no Parquet table, such as an MLlib model."""
         if not self.is_done(name):

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from firmrisk.functions.dates import date_from_serial
 from firmrisk.functions.numbers import finite
 from firmrisk.schema import STATEMENT_COLUMNS, STATEMENT_HEADERS, STATEMENT_TYPES
-from firmrisk.session import materialize, piece_count, small_table
+from firmrisk.session import materialize, small_table
 from firmrisk.sources.tables import file_stream
 from firmrisk.sources.xlsx import first_sheet_rows
 
@@ -25,8 +25,6 @@ LOADED, UNREADABLE, MISSING_COLUMN = "loaded", "unreadable", "missing_column"
 NUMBERED_UPLOAD = r"(?:\A|/)upload-(-?[0-9]+)-[^/]*\z"
 PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 ROWS_PER_BATCH = 5_000
-# Opening a file costs a task about as much as this many rows of a table.
-ROWS_PER_FILE = 32
 
 UNPACKED = pa.schema(
     {
@@ -64,7 +62,7 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     # Spark lists empty files but does not scan them, and they too must be reported as rejected.
     listed = small_table(spark, zip(uris), "uri string").withColumn("file_bytes", F.lit(None).cast("binary"))
     empty = _as_uploads(listed).join(found, "file_name", "left_anti")
-    return found.coalesce(piece_count(spark, ROWS_PER_FILE * len(uris))).unionByName(empty)
+    return found.unionByName(empty)
 
 
 def stream_upload_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -87,7 +85,10 @@ def _as_uploads(files: DataFrame) -> DataFrame:
 
 def unpack_workbooks(uploads: DataFrame) -> Intake:
     """Read each upload's first sheet, once. A damaged or incomplete file is rejected whole."""
-    cells = uploads.select("workbook_id", "file_name", "file_bytes").mapInArrow(_unpack, from_arrow_schema(UNPACKED))
+    # Moving a file costs far less than unpacking it, so the work is dealt out evenly first.
+    n_tasks = int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = uploads.select("workbook_id", "file_name", "file_bytes").repartition(n_tasks, "workbook_id")
+    cells = dealt.mapInArrow(_unpack, from_arrow_schema(UNPACKED))
     typed = [
         _typed(F.col("texts")[index], F.col("are_numbers")[index], name).alias(name)
         for index, name in enumerate(STATEMENT_COLUMNS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmrisk.plans.intake import INTAKE_TABLES
 from firmrisk.sources.store import Store
 from firmrisk.sources.tables import stream_table
 from firmrisk.sources.workbooks import stream_upload_folder, unpack_workbooks
@@ -34,10 +35,8 @@ def watch_upload_folder(
 
 def _take_in(uploads: DataFrame, store: Store) -> DataFrame:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        intake = unpack_workbooks(batch)
-        store.table("statements").append(intake.statements, batch_id)
-        store.table("rejected_uploads").append(intake.rejected, batch_id)
-        store.table("upload_log").append(intake.files, batch_id)
+        for name, rows in zip(INTAKE_TABLES, unpack_workbooks(batch)):
+            store.table(name).append(rows, batch_id)
 
     drain(uploads, store, "uploads", write_batch)
     return store.table("upload_log").read_or_empty(LOG_SCHEMA)
