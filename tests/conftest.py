@@ -3,6 +3,7 @@ import os
 import pytest
 
 from firmrisk.session import BROADCAST_BYTES, TASK_ROWS, create_session
+from firmrisk.sources.store import Store
 from tests.awkward_tables import write_awkward_tables
 from tests.support import session_conf
 
@@ -45,3 +46,17 @@ def many_pieces(spark):
     }
     with session_conf(spark, settings):
         yield
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def tables(request):
+    """The sample tables as they are, and the awkward ones cut into many pieces."""
+    if request.param == "sample":
+        return request.getfixturevalue("data_dir")
+    request.getfixturevalue("many_pieces")
+    return request.getfixturevalue("awkward_dir")
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "output"))

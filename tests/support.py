@@ -2,14 +2,18 @@
 
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from firmrisk.plans.cohort_sql import COMPLETE_RECORDS
 from firmrisk.schema import TABLES
+from firmrisk.sources import files
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -76,3 +80,34 @@ def session_conf(spark, settings: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def complete_cohort(data_dir: str) -> pd.DataFrame:
+    """The cohort records that the models use, with their `split`, by record id."""
+    return run_sql(data_dir, f"WITH {COMPLETE_RECORDS} FROM complete ORDER BY record_id").to_pandas()
+
+
+def by_covariate(df: DataFrame, covariates) -> pd.DataFrame:
+    table = df.toPandas().set_index("covariate")
+    assert len(table) == len(covariates)
+    return table.loc[list(covariates)]
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def stopping_at(table: str, after_commit: bool = False):
+    """Stop a job when it has written a table's files, just before or just after it commits them."""
+    write_text = files.write_text
+
+    def write_or_stop(spark, path, text):
+        is_target = f"/{table}/_commits/" in path
+        if after_commit or not is_target:
+            write_text(spark, path, text)
+        if is_target:
+            raise Stopped(table)
+
+    with mock.patch.object(files, "write_text", write_or_stop):
+        yield
