@@ -33,10 +33,15 @@ def zero_to_null(value: ColumnOrName) -> Column:
     return F.when(is_finite(value) & ~is_zero(value), as_column(value))
 
 
+def quotient(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+    """The quotient, or null if an operand is not finite or the divisor is 0. It may overflow."""
+    return F.try_divide(finite(numerator), finite(denominator))
+
+
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """The quotient, or null if an operand is not finite, the divisor is 0 or it overflows."""
-    quotient = F.try_divide(numerator, denominator)
-    return F.when(is_finite(denominator) & is_finite(quotient), quotient)
+    """Like `quotient`, but always finite: an overflow is null too."""
+    divided = F.try_divide(numerator, denominator)
+    return F.when(is_finite(denominator) & is_finite(divided), divided)
 
 
 def share(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -20,6 +20,8 @@ from firmrisk.errors import InputError
 from firmrisk.session import checkpoint
 
 BLOCK_SCHEMA = "model bigint, part int, matrix binary"
+# The model number of all rows, where there is just one model.
+ONLY_MODEL = 0
 
 
 def to_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:

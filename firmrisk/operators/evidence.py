@@ -77,7 +77,10 @@ def information_values(df: DataFrame, features: Sequence[str], label: str, by: S
     if not by:
         alike = alike.union(small_table(df.sparkSession, [(name, 0, 0, 0, 0) for name in features], alike.schema))
     feature = Window.partitionBy(*by, "feature")
-    totals = {f"all_{side}": F.sum(F.col(f"n_{side}") * F.col("n_values")).over(feature) for side in ("default", "sound")}
+    totals = {
+        "all_default": F.sum(F.col("n_default") * F.col("n_values")).over(feature),
+        "all_sound": F.sum(F.col("n_sound") * F.col("n_values")).over(feature),
+    }
     return (
         _with_weights(alike.withColumns(totals))
         .groupBy(*by, "feature")

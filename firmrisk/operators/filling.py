@@ -11,25 +11,30 @@ from firmrisk.functions.columns import ColumnOrName, sort_key
 from firmrisk.functions.numbers import finite, is_zero, zero_to_null
 from firmrisk.operators.ordering import Ranges
 
+Order = Sequence[ColumnOrName]
+
 
 class Histories:
     """Each row's nearest known values within its entity, as expressions to select from `rows`.
 
-    A catch-all entity can hold a large share of the table, so windows run within ranges of
-    (entity, order). The few entities that a cut passes through hand their first and last known
-    values from range to range. Rows without an entity see only their own values.
+    A catch-all entity can hold a large share of the table. A sample finds such entities and cuts
+    their histories into ranges; windows run within the ranges, which hand their first and last
+    known values on to each other. Rows without an entity see only their own values.
 
     `values` maps names to expressions that are null where a value is unknown. `order` must tell
-    an entity's rows apart, and `df` should be a scan or a materialized table.
+    an entity's rows apart, and `df` should be a scan or a materialized table. A caller that knows
+    the histories to be `all_short` saves the sample, and `df` is then read only once.
     """
 
-    def __init__(self, df: DataFrame, values: Mapping[str, Column], entity: str, order: Sequence[ColumnOrName]):
+    def __init__(self, df: DataFrame, values: Mapping[str, Column], entity: str, order: Order, all_short: bool = False):
         self._names, self._entity, self._order = list(values), entity, order
-        ranges = Ranges.of(df, [entity, *order])
-        ranged = ranges.assign(df, "_range").withColumns({f"_own_{name}": value for name, value in values.items()})
-        cut_entities = [value for value in set(ranges.leading_values()) if value is not None]
-        # At most two rows per cut.
-        handed_over = self._across_ranges(ranged.where(F.col(entity).isin(cut_entities)))
+        entity_hash = F.xxhash64(entity)
+        ranges = Ranges.of(df, [entity_hash, *order], n_ranges=1 if all_short else None)
+        long_histories = ranges.frequent_values()
+        own = {f"_own_{name}": value for name, value in values.items()}
+        ranged = ranges.within(long_histories).assign(df, "_range").withColumns(own)
+        # At most two rows per cut, so this broadcast is bounded like the cuts.
+        handed_over = self._across_ranges(ranged.where(entity_hash.isin(list(long_histories))))
         self.rows = self._within_ranges(ranged).join(F.broadcast(handed_over), [entity, "_range"], "left")
 
     def _within_ranges(self, ranged: DataFrame) -> DataFrame:
@@ -78,27 +83,29 @@ class Histories:
         return self._first_known(name, "past", "earlier", "first", "later")
 
 
-def forward_fill(df: DataFrame, columns: Sequence[str], entity: str, order: Sequence[ColumnOrName]) -> DataFrame:
+def forward_fill(df: DataFrame, columns: Sequence[str], entity: str, order: Order) -> DataFrame:
     """Replace nulls by the entity's nearest earlier value, over any gap."""
     histories = Histories(df, {name: F.col(name) for name in columns}, entity, order)
     return histories.rows.withColumns({name: histories.forward(name) for name in columns}).select(*df.columns)
 
 
-def backward_fill(df: DataFrame, columns: Sequence[str], entity: str, order: Sequence[ColumnOrName]) -> DataFrame:
+def backward_fill(df: DataFrame, columns: Sequence[str], entity: str, order: Order) -> DataFrame:
     """Replace nulls by the entity's nearest later value, over any gap."""
     histories = Histories(df, {name: F.col(name) for name in columns}, entity, order)
     return histories.rows.withColumns({name: histories.backward(name) for name in columns}).select(*df.columns)
 
 
-def impute_zeros(df: DataFrame, columns: Sequence[str], entity: str, order: Sequence[ColumnOrName]) -> DataFrame:
+def impute_zeros(
+    df: DataFrame, columns: Sequence[str], entity: str, order: Order, all_short: bool = False
+) -> DataFrame:
     """Treat zero and non-finite values as missing; fill them from earlier rows, else later ones."""
-    histories = Histories(df, {name: zero_to_null(name) for name in columns}, entity, order)
+    histories = Histories(df, {name: zero_to_null(name) for name in columns}, entity, order, all_short)
     filled = {name: histories.forward_then_backward(name) for name in columns}
     return histories.rows.withColumns(filled).select(*df.columns)
 
 
 def audit_imputation(
-    df: DataFrame, columns: Sequence[str], entity: str, order: Sequence[ColumnOrName], keep: Sequence[str]
+    df: DataFrame, columns: Sequence[str], entity: str, order: Order, keep: Sequence[str]
 ) -> DataFrame:
     """Trace `impute_zeros` step by step, per column, for every entity that has a zero in it."""
     values = {name: zero_to_null(name) for name in columns}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,12 +20,11 @@ def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str =
     Only their partners in `other` are replicated. `how` is inner, left, left_semi or left_anti.
     """
     key_hash = F.xxhash64(*on)
-    cuts_per_key = Counter(Ranges.of(rows, [key_hash]).leading_values())
-    frequent = [value for value, n_cuts in cuts_per_key.items() if n_cuts > 1]
+    frequent = Ranges.of(rows, [key_hash]).frequent_values()
     if not frequent:
         return rows.join(other, list(on), how)
 
-    n_salts = F.when(key_hash.isin(frequent), 4 * max(cuts_per_key.values())).otherwise(1)
+    n_salts = F.when(key_hash.isin(*frequent), 4 * max(frequent.values())).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
     same_types = other.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in on})
     replicated = same_types.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

@@ -11,8 +11,10 @@ These operators read their input several times: give them a scan or a materializ
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,9 +40,10 @@ class Ranges:
         """Choose cuts that share the rows of `df` evenly. Equal keys are never separated."""
         struct = sort_key(key)
         keys = df.select(struct.alias("key"))
-        n_rows = keys.count() if n_rows is None else n_rows
-        n_ranges = n_ranges or piece_count(df.sparkSession, n_rows)
         key_type = keys.schema["key"].dataType.simpleString()
+        if n_rows is None and n_ranges != 1:
+            n_rows = keys.count()
+        n_ranges = n_ranges or piece_count(df.sparkSession, n_rows)
         if n_ranges == 1:
             return cls(struct, key_type, [])
         fraction = min(1.0, SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1))
@@ -52,18 +55,25 @@ class Ranges:
         [(cuts,)] = sample.select(F.to_json(F.array_compact(evenly_spaced))).collect()
         return cls(struct, key_type, json.loads(cuts))
 
-    def leading_values(self) -> list:
-        """The first part of the key at every cut. Only these values can span two ranges."""
-        return [cut.get("k0") for cut in self.cuts]
+    def frequent_values(self) -> dict[Any, int]:
+        """The values of the key's first part that fill at least one range, with their numbers of cuts."""
+        n_cuts = Counter(cut.get("k0") for cut in self.cuts)
+        return {value: count for value, count in n_cuts.items() if count > 1}
+
+    def within(self, values: Container) -> Ranges:
+        """Only the cuts that pass through these values of the key's first part."""
+        return replace(self, cuts=[cut for cut in self.cuts if cut.get("k0") in values])
 
     def assign(self, df: DataFrame, name: str) -> DataFrame:
-        """Add the number of each row's range, by a binary search unrolled into generated code."""
-        cuts = constant(self.cuts, f"array<{self.key_type}>")
-        df, passed = df.withColumn(name, F.lit(0)), F.col(name)
+        """Add the number of each row's range.
+
+        This is a binary search with one projection per bit of the number, each holding the cuts of
+        its own level. Unlike a higher-order function, it stays inside whole-stage code generation.
+        """
+        df, prefix = df.withColumn(name, F.lit(0)), F.col(name)
         for bit in reversed(range(len(self.cuts).bit_length())):
-            step = 1 << bit
-            jump = F.when(F.get(cuts, passed + (step - 1)) <= self.key, step).otherwise(0)
-            df = df.withColumn(name, passed + jump)
+            level = constant(self.cuts[(1 << bit) - 1 :: 2 << bit], f"array<{self.key_type}>")
+            df = df.withColumn(name, 2 * prefix + F.when(F.get(level, prefix) <= self.key, 1).otherwise(0))
         return df
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmrisk.functions.columns import constant, stack
-from firmrisk.functions.numbers import bin_index, finite, is_zero
+from firmrisk.functions.numbers import finite, is_zero
 from firmrisk.operators.panel import column_kinds
 from firmrisk.operators.quantiles import QUARTILES, SKETCH_ACCURACY, exact_quantiles
 from firmrisk.session import small_table
@@ -91,10 +91,11 @@ def approximate_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     def measures(name: str) -> dict[str, Column]:
         value = finite(name).cast("double")
         hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        n_distinct = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS))
         quartiles = F.percentile_approx(value, [float(q) for q in QUARTILES], SKETCH_ACCURACY)
         return {
             "n_values": F.count(value),
-            "n_distinct": F.least(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)), F.count(value)),
+            "n_distinct": F.least(n_distinct, F.count(value)),
             "min_value": F.min(value),
             **{alias: quartiles[index] for index, alias in enumerate(QUARTILE_NAMES)},
             "max_value": F.max(value),
@@ -201,14 +202,16 @@ def histogram(df: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
         "column_name string, bin int, lower_edge double, upper_edge double",
     )
     all_edges = constant([edges.get(name, []) for name in columns], "array<array<double>>")
-    values = df.select(stack({"index": index, "value": finite(name).cast("double")} for index, name in enumerate(columns)))
+    numbered = [{"index": index, "value": finite(name).cast("double")} for index, name in enumerate(columns)]
+    column_name = F.lit(list(columns))[F.col("index")].alias("column_name")
     value, own, guess = F.col("value"), all_edges[F.col("index")], F.col("guess")
     # Arithmetic can miss by one bin next to an edge, so the reported edges have the last word.
     checked = guess - (value < own[guess]).cast("int") + (value >= own[guess + 1]).cast("int")
     counts = (
-        values.dropna()
+        df.select(stack(numbered))
+        .dropna()
         .withColumn("guess", F.least(F.width_bucket(value, own[0], own[n_bins], n_bins), F.lit(n_bins)).cast("int") - 1)
-        .groupBy(F.lit(list(columns))[F.col("index")].alias("column_name"), F.least(checked, F.lit(n_bins - 1)).alias("bin"))
+        .groupBy(column_name, F.least(checked, F.lit(n_bins - 1)).alias("bin"))
         .agg(F.count("*").alias("n_rows"))
     )
     return bins.join(F.broadcast(counts), ["column_name", "bin"], "left").fillna(0, ["n_rows"])

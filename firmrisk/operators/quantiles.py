@@ -14,9 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
-import numpy as np
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from firmrisk.functions.columns import constant, stack
@@ -89,7 +87,7 @@ def _sketch(values: DataFrame, intervals: list[_Interval]) -> Sketches:
 
 def _narrow(values: DataFrame, pending: Wanted, sketches: Sketches, found: dict[tuple[str, int], float]) -> Wanted:
     """Add the ranks that one counting pass settles to `found`; return tighter intervals for the rest."""
-    most_listed = task_rows(values.sparkSession) / 16
+    most_listed = task_rows(values.sparkSession) / 4
     brackets, ranks = defaultdict(list), defaultdict(set)
     for interval, own_ranks in pending.items():
         count, grid = sketches[interval]
@@ -101,23 +99,30 @@ def _narrow(values: DataFrame, pending: Wanted, sketches: Sketches, found: dict[
             brackets[interval.column].append((low, high, 4 * count / GRID_STEPS <= most_listed))
 
     gaps = {column: _unlisted_gaps(column, own) for column, own in brackets.items()}
-    merged = stack({"column": index, "value": _merge_gaps(column, gaps[column])} for index, column in enumerate(gaps))
-    counts = values.select(merged).dropna().groupBy("column", "value").count().toArrow().sort_by("value")
-
+    merged = values.select(*[_merge_gaps(column, own).alias(column) for column, own in gaps.items()])
     tighter = defaultdict(set)
-    for index, column in enumerate(gaps):
-        own = counts.filter(pc.field("column") == index)
-        n_before = np.r_[0, np.cumsum(own["count"].to_numpy())]
-        for rank in ranks[column]:
-            position = int(np.searchsorted(n_before, rank, side="right")) - 1
-            value = own["value"][position].as_py()
-            if gap := next((gap for gap in gaps[column] if gap.low < value < gap.high), None):
-                tighter[replace(gap, n_before=int(n_before[position]))].add(rank)
-            else:
-                found[column, rank] = value
+    for column, rank, value, n_before in _values_at(merged, ranks):
+        if gap := next((gap for gap in gaps[column] if gap.low < value < gap.high), None):
+            tighter[replace(gap, n_before=n_before)].add(rank)
+        else:
+            found[column, rank] = value
     return tighter
 
 
+def _values_at(values: DataFrame, ranks: dict[str, set[int]]) -> list[Row]:
+    """For columns of few distinct values: the value at each rank, and how many lie below it."""
+    counts = values.unpivot([], values.columns, "column", "value").dropna().groupBy("column", "value").count()
+    n_before = F.sum("count").over(Window.partitionBy("column").orderBy("value")) - F.col("count")
+    wanted = constant({column: sorted(own) for column, own in ranks.items()}, "map<string, array<bigint>>")
+    return (
+        counts.withColumn("n_before", n_before)
+        .withColumn("rank", F.explode(wanted[F.col("column")]))
+        .where((F.col("rank") - F.col("n_before")).between(0, F.col("count") - 1))
+        .select("column", "rank", "value", "n_before")
+        .collect()
+    )
+
+
 def _unlisted_gaps(column: str, brackets: list[tuple[float, float, bool]]) -> list[_Interval]:
     """The intervals between the brackets' ends, except those inside a bracket small enough to list."""
     ends = sorted({-math.inf, math.inf, *[end for low, high, _ in brackets for end in (low, high)]})

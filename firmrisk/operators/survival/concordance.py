@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firmrisk.operators.blocks import to_matrix
 from firmrisk.operators.joins import lookup_join
@@ -68,7 +69,7 @@ def approximate_concordance(
         score = pa.array([(won + tied / 2) / n_pairs if is_sure else None], pa.float64())
         return pa.table({**{name: table[name][:1] for name in by}, **counts, "concordance": score})
 
-    schema = rows.select(*by).schema.toNullable().add("n_rows", "long").add("n_events", "long").add("concordance", "double")
+    schema = _result_schema(rows, by, "n_rows bigint, n_events bigint, concordance double")
     points = _points(snapped, F.col("_time_step"), event, F.col("_risk_step"), by)
     estimates = materialize(points.groupBy(*by).applyInArrow(estimate, schema))
     unsure = estimates.where(F.isnull("concordance")).select(*by)
@@ -81,7 +82,7 @@ def approximate_concordance(
 def _grid(rows: DataFrame, column: str, n_rows: int, n_steps: int) -> tuple[Ranges, list[int]]:
     """Steps of equal frequency, and the numbers of those that hold nothing but one frequent value."""
     ranges = Ranges.of(rows, [column], n_rows, n_steps)
-    values = ranges.leading_values()
+    values = [cut["k0"] for cut in ranges.cuts]
     repeats = [index for index in range(1, len(values)) if values[index] == values[index - 1]]
     cuts = list(ranges.cuts)
     for index in repeats:
@@ -106,9 +107,10 @@ def _merge(points: DataFrame, key: Sequence[str]) -> DataFrame:
 def _pair_counts(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: its rows, events and comparable pairs, and how many of those are won and tied."""
     times = OrderedRows.of(materialize(_merge(points, [*by, "time"])), ["time"], by)
-    partners = F.col("n_at_risk") - F.col("n_events")
+    # Ten billion rows form more pairs than a bigint holds.
+    n_pairs = F.col("n_events").cast("decimal(18)") * (F.col("n_at_risk") - F.col("n_events")).cast("decimal(18)")
     comparable = times.accumulate({"n_at_risk": "n_rows"}, descending=True).rows.select(
-        *by, "n_rows", "n_events", (F.col("n_events").cast("decimal(18)") * partners.cast("decimal(18)")).alias("n_pairs")
+        *by, "n_rows", "n_events", n_pairs.alias("n_pairs")
     )
     parts = comparable.unionByName(_scored_pairs(points, by), allowMissingColumns=True)
     measures = ("n_rows", "n_events", "n_pairs", "n_won", "n_tied")
@@ -120,6 +122,8 @@ def _scored_pairs(points: DataFrame, by: Sequence[str]) -> DataFrame:
     n_points = points.count()
     # Events of one time are ordered by risk, so they may be cut apart and still score nothing.
     time_ranges = Ranges.of(points, [*by, *POINT], n_points)
+    if not time_ranges.cuts:
+        return _count_within(points, by, [])
     risk_ranges = Ranges.of(points, [*by, "risk"], n_points)
     in_time_ranges = time_ranges.assign(points, "_range")
 
@@ -147,8 +151,11 @@ def _count_within(points: DataFrame, by: Sequence[str], piece: Sequence[str]) ->
         won, tied = _count_inversions(np.unique(risk, return_inverse=True)[1], n_events, n_rows)
         return pa.table({**{name: table[name][:1] for name in by}, "n_won": [won], "n_tied": [tied]})
 
-    schema = points.select(*by, F.lit(0.0).alias("n_won"), F.lit(0.0).alias("n_tied")).schema.toNullable()
-    return points.groupBy(*by, *piece).applyInArrow(count, schema)
+    return points.groupBy(*by, *piece).applyInArrow(count, _result_schema(points, by, "n_won double, n_tied double"))
+
+
+def _result_schema(df: DataFrame, by: Sequence[str], measures: str) -> StructType:
+    return StructType([*df.select(*by).schema, *StructType.fromDDL(measures)]).toNullable()
 
 
 def _in_time_order(points: pa.Table) -> np.ndarray:

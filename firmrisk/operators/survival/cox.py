@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from firmrisk.errors import FitError, InputError
 from firmrisk.functions.numbers import linear_score
 from firmrisk.functions.tails import chi_squared_tail, two_sided_normal_tail
+from firmrisk.operators.blocks import ONLY_MODEL
 from firmrisk.operators.newton import Evaluation, NewtonSearch
 from firmrisk.operators.panel import require_features
 from firmrisk.operators.survival import diagnostics, prediction
 from firmrisk.operators.survival.concordance import concordance
 from firmrisk.operators.survival.life_tables import baseline_hazard
-from firmrisk.operators.survival.likelihood import ONLY_MODEL, RiskSets
+from firmrisk.operators.survival.likelihood import RiskSets
 from firmrisk.session import materialize, small_table
 from firmrisk.sources.store import Store
 
@@ -215,7 +216,8 @@ class CoxModel(Model):
 
     def calibration(self, n_bins: int) -> DataFrame:
         """The training rows' observed and expected events, by equal-frequency bin of their risk."""
-        return prediction.calibration_table(self.training, self.risk(), self.baseline, self.duration, self.event, n_bins)
+        rows, risk = self.training, self.risk()
+        return prediction.calibration_table(rows, risk, self.baseline, self.duration, self.event, n_bins)
 
     def save(self, store: Store) -> None:
         """Write the tables `cox_baseline` and `cox_model`, which are all that scoring needs."""

@@ -65,7 +65,7 @@ def proportional_hazards_tests(
         "constant": F.lit(1.0),
     }
     sums = [
-        F.array(F.sum(n_tied * time), F.sum(n_tied * time * time), *[F.sum(time * own) for own in residuals]).alias(scale)
+        F.array(*[F.sum(time * factor) for factor in (n_tied, n_tied * time, *residuals)]).alias(scale)
         for scale, time in times.items()
     ]
     [totals] = ties.agg(F.count("*").alias("n_ties"), *sums).collect()

@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmrisk.functions.numbers import is_binary
-from firmrisk.operators.blocks import column_moments, pack, segments, summarize_segments
+from firmrisk.operators.blocks import ONLY_MODEL, column_moments, pack, segments, summarize_segments
 from firmrisk.operators.newton import Evaluation, NewtonSearch
 from firmrisk.operators.survival.efron import Sweep, weigh
-from firmrisk.session import cached, materialize, small_table
+from firmrisk.session import MAX_PIECES, cached, materialize, shuffle_partitions, small_table
 
-ONLY_MODEL = 0
 Coefficients = Mapping[int, np.ndarray]
 
 
@@ -43,7 +42,10 @@ class RiskSets:
             F.hash(*df.columns).alias("spread"),
         )
         order = [F.col("model"), F.desc(slots[0]), F.col(slots[1])]
-        self._blocks = pack(rows.repartitionByRange(*order, "spread").drop("spread").sortWithinPartitions(*order), slots)
+        # Every pass broadcasts one small matrix per partition, so their number is capped.
+        cap = [MAX_PIECES] if shuffle_partitions(df.sparkSession) > MAX_PIECES else []
+        ranged = rows.repartitionByRange(*cap, *order, "spread").drop("spread")
+        self._blocks = pack(ranged.sortWithinPartitions(*order), slots)
 
         moments = column_moments(self._blocks, self._columns)
         self.n_rows = {model: own.n_rows for model, own in moments.items()}

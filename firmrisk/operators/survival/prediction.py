@@ -125,7 +125,8 @@ def expected_survival(
         area = area * F.col("_x") + F.col("_polynomial")[index]
     return (
         df.withColumn("_position", F.when(log_risk.isNotNull(), position))
-        .withColumns({"_polynomial": polynomials[F.col("_position").cast("int")], "_x": 2 * (F.col("_position") % 1) - 1})
+        .withColumn("_polynomial", polynomials[F.col("_position").cast("int")])
+        .withColumn("_x", 2 * (F.col("_position") % 1) - 1)
         .select(*df.columns, F.when(F.isnotnull("_x"), flat_width + _clamp(area, 0.0, span)).alias(name))
     )
 
@@ -139,7 +140,8 @@ def _trapezoid_widths(baseline: DataFrame, duration: str) -> DataFrame:
     points = baseline.select(duration, "cumulative_hazard")
     neighboured = OrderedRows.of(points, [duration]).with_neighbours("_previous", "_next")
     width = (F.coalesce("_next", duration) - F.coalesce("_previous", duration)) / 2
-    return neighboured.where(is_finite("cumulative_hazard")).groupBy("cumulative_hazard").agg(F.sum(width).alias("width"))
+    reachable = neighboured.where(is_finite("cumulative_hazard"))
+    return reachable.groupBy("cumulative_hazard").agg(F.sum(width).alias("width"))
 
 
 def _degree_for(relative_error: float) -> int:

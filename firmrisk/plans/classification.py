@@ -60,7 +60,8 @@ def _judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the latest outside score back on each statement, without losing or multiplying statements."""
     statements = read_table(spark, data_dir, "firm_years").select(*ROW_IDENTITY, "is_default")
-    scored = attach_latest(statements, _valid_scores(spark, data_dir).drop("is_default"), "row_id", ["score_id"], "n_scores")
+    scores = _valid_scores(spark, data_dir).drop("is_default")
+    scored = attach_latest(statements, scores, "row_id", ["score_id"], count_as="n_scores")
     return scored.select(*statements.columns, "n_scores", "scorer", "score")
 
 

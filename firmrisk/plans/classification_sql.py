@@ -57,7 +57,8 @@ WINDOW whole AS (PARTITION BY scorer), above AS (PARTITION BY scorer ORDER BY sc
 ROC_AREAS = f"""
 WITH {_SCORES},
 ranked AS (
-    SELECT *, rank() OVER (PARTITION BY scorer ORDER BY score) + (count(*) OVER (PARTITION BY scorer, score) - 1) / 2 AS place
+    SELECT *, rank() OVER (PARTITION BY scorer ORDER BY score)
+        + (count(*) OVER (PARTITION BY scorer, score) - 1) / 2 AS place
     FROM scores
 )
 SELECT scorer, count(*) FILTER (is_default = 1) AS n_default, count(*) FILTER (is_default = 0) AS n_sound,

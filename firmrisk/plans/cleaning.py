@@ -80,7 +80,8 @@ def impute_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show all statements of each firm with a zero amount, before and after each filling step."""
-    return filling.audit_imputation(_balances(spark, data_dir), BALANCE_AMOUNTS, "firm_id", history_order(), ROW_IDENTITY)
+    balances = _balances(spark, data_dir)
+    return filling.audit_imputation(balances, BALANCE_AMOUNTS, "firm_id", history_order(), keep=ROW_IDENTITY)
 
 
 def sort_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,12 +25,14 @@ FROM ({PARSED_DATES})
 """
 
 ROUNDED_AGE_TIES = f"""
-SELECT rounded_age, count(*) AS n_rows, count(DISTINCT age) AS n_ages FROM ({FIRM_AGES}) WHERE age IS NOT NULL GROUP BY ALL
+SELECT rounded_age, count(*) AS n_rows, count(DISTINCT age) AS n_ages
+FROM ({FIRM_AGES}) WHERE age IS NOT NULL GROUP BY ALL
 """
 
 
 def _balances(value: str) -> str:
-    return f"WITH {RATIO_TABLES} SELECT row_id, firm_id, fiscal_year, {each(f'{value} AS @', BALANCE_AMOUNTS)} FROM neighboured"
+    amounts = each(f"{value} AS @", BALANCE_AMOUNTS)
+    return f"WITH {RATIO_TABLES} SELECT row_id, firm_id, fiscal_year, {amounts} FROM neighboured"
 
 
 ENTERED_BALANCES = _balances("nullif(@, 0)")

@@ -142,7 +142,9 @@ def cox_by_sector(spark: SparkSession, data_dir: str, min_events: int = 40) -> D
     return grouped.fit_by_group(_complete(spark, data_dir), design, "sector", min_events)
 
 
-def cox_cross_validation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, n_folds: int = 5) -> DataFrame:
+def cox_cross_validation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, n_folds: int = 5
+) -> DataFrame:
     """Validate the Cox model in folds of whole firms, so that every firm is held out once."""
     records = _complete(spark, data_dir).withColumn("fold", hashed_fold("firm_id", n_folds, settings.seed))
     return grouped.cross_validate(records, _design(), "fold", n_folds)
@@ -167,7 +169,9 @@ def partial_hazard(spark: SparkSession, data_dir: str, coefficients: Coefficient
     return model.transform(model.training).select("record_id", "firm_id", "partial_hazard")
 
 
-def baseline_hazard(spark: SparkSession, data_dir: str, coefficients: Coefficients = STANDING_COEFFICIENTS) -> DataFrame:
+def baseline_hazard(
+    spark: SparkSession, data_dir: str, coefficients: Coefficients = STANDING_COEFFICIENTS
+) -> DataFrame:
     """Give the average record's hazard, cumulative hazard and survival at every age."""
     return _given(spark, data_dir, coefficients).baseline
 
@@ -195,7 +199,9 @@ def default_probability(
     return probabilities.select("record_id", "firm_id", "horizon", "probability", "beyond_data")
 
 
-def expected_survival(spark: SparkSession, data_dir: str, coefficients: Coefficients = STANDING_COEFFICIENTS) -> DataFrame:
+def expected_survival(
+    spark: SparkSession, data_dir: str, coefficients: Coefficients = STANDING_COEFFICIENTS
+) -> DataFrame:
     """Give each record's expected survival time: the area under its curve over the observed ages."""
     model = _given(spark, data_dir, coefficients)
     return model.expected_survival(model.training).select("record_id", "firm_id", "expected_years")
@@ -211,7 +217,10 @@ def approx_expected_survival(
 
 
 def riskiest_top_k(
-    spark: SparkSession, data_dir: str, coefficients: Coefficients = STANDING_COEFFICIENTS, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    coefficients: Coefficients = STANDING_COEFFICIENTS,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """List the held-out records with the shortest expected survival under the training baseline."""
     records = with_split(_complete(spark, data_dir), settings)
@@ -222,7 +231,10 @@ def riskiest_top_k(
 
 
 def concordance_index(
-    spark: SparkSession, data_dir: str, coefficients: Coefficients = STANDING_COEFFICIENTS, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    coefficients: Coefficients = STANDING_COEFFICIENTS,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Measure exactly how well the risks rank the training and the held-out records."""
     model = _given(spark, data_dir, coefficients)

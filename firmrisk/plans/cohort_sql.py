@@ -28,7 +28,8 @@ def _scored(is_training: str = "true") -> str:
     ),
     baseline AS (SELECT *, sum(hazard) OVER (ORDER BY age) AS cumulative_hazard FROM hazards),
     strips AS (
-        SELECT age - lag(age) OVER (ORDER BY age) AS width, cumulative_hazard AS after, cumulative_hazard - hazard AS before
+        SELECT age - lag(age) OVER (ORDER BY age) AS width,
+            cumulative_hazard AS after, cumulative_hazard - hazard AS before
         FROM baseline
     )"""
 
@@ -62,7 +63,8 @@ BASELINE_HAZARD = f"WITH {_scored()} SELECT *, exp(-cumulative_hazard) AS surviv
 
 SURVIVAL_CURVES = f"""
 WITH {_scored()}
-SELECT record_id, at_age, exp(-w * (SELECT coalesce(sum(hazard), 0) FROM hazards WHERE hazards.age <= at_age)) AS survival
+SELECT record_id, at_age,
+    exp(-w * (SELECT coalesce(sum(hazard), 0) FROM hazards WHERE hazards.age <= at_age)) AS survival
 FROM scored, (VALUES (1), (5), (10), (20), (50)) AS ages(at_age)
 """
 
@@ -70,7 +72,8 @@ DEFAULT_PROBABILITIES = f"""
 WITH {_scored()}
 SELECT record_id, firm_id, horizon,
     1 - exp(-w * (
-        SELECT coalesce(sum(hazard), 0) FROM hazards WHERE hazards.age > scored.age AND hazards.age <= scored.age + horizon
+        SELECT coalesce(sum(hazard), 0) FROM hazards
+        WHERE hazards.age > scored.age AND hazards.age <= scored.age + horizon
     )) AS probability,
     age + horizon > (SELECT max(age) FROM hazards) AS beyond_data
 FROM scored, (VALUES (1), (3), (5)) AS horizons(horizon)
@@ -119,7 +122,7 @@ GROUP BY bin
 
 # Efron's risk-weighted moments for every age with events, step k and pair of covariates.
 _EFRON_STEPS = f"""{_scored()},
-long AS ({union_of("SELECT record_id, age, is_default, w, '@' AS covariate, @::DOUBLE AS x FROM scored", COHORT_COVARIATES)}),
+long AS ({union_of("SELECT *, '@' AS covariate, @::DOUBLE AS x FROM scored", COHORT_COVARIATES)}),
 sums AS (
     SELECT a.age, a.covariate, b.covariate AS other_covariate, sum(a.is_default)::BIGINT AS d,
         sum(a.is_default * ln(a.w)) AS log_risks, sum(a.is_default * a.x) AS observed_x,

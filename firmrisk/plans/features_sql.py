@@ -19,7 +19,8 @@ LABEL_CODES = f"SELECT row_id, {each(_CODE, CODED_LABELS)} FROM firm_years"
 SECTOR_INDICATORS = """
 SELECT row_id, [(level IS NOT DISTINCT FROM sector)::INT FOR level IN levels] AS indicators,
     'sector_' || sector AS indicator_name
-FROM firm_years, (SELECT coalesce(list(DISTINCT sector ORDER BY sector), []) AS levels FROM firm_years WHERE sector IS NOT NULL)
+FROM firm_years,
+    (SELECT coalesce(list(DISTINCT sector ORDER BY sector), []) AS levels FROM firm_years WHERE sector IS NOT NULL)
 """
 
 
@@ -31,7 +32,8 @@ def weighed_levels(table: str, features: Iterable[str], group: str = "0") -> str
             count(*) FILTER (is_default = 1) AS n_default, count(*) FILTER (is_default = 0) AS n_sound
         FROM {table} WHERE is_default IN (0, 1) GROUP BY part, @"""
     return f"""
-    SELECT *, CASE WHEN n_default > 0 AND n_sound > 0 THEN ln((n_default / all_default) / (n_sound / all_sound)) END AS woe,
+    SELECT *,
+        CASE WHEN n_default > 0 AND n_sound > 0 THEN ln((n_default / all_default) / (n_sound / all_sound)) END AS woe,
         coalesce((n_default / all_default - n_sound / all_sound) * woe, 0) AS iv_term
     FROM (
         SELECT *, (sum(n_default) OVER whole)::BIGINT AS all_default, (sum(n_sound) OVER whole)::BIGINT AS all_sound
@@ -42,7 +44,8 @@ def weighed_levels(table: str, features: Iterable[str], group: str = "0") -> str
 _IV = "coalesce(sum(iv_term) FILTER (is_level), 0) AS iv"
 
 WEIGHTS_OF_EVIDENCE = f"""
-SELECT feature, level_text, n_default, n_sound, woe, iv_term FROM ({weighed_levels("firm_years", QUALITATIVE)}) WHERE is_level
+SELECT feature, level_text, n_default, n_sound, woe, iv_term
+FROM ({weighed_levels("firm_years", QUALITATIVE)}) WHERE is_level
 """
 
 INFORMATION_VALUES = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmrisk.functions.numbers import ratio
+from firmrisk.functions.numbers import quotient
 from firmrisk.operators import panel, profiling
 from firmrisk.operators.encoding import fix_spellings
 from firmrisk.schema import AMOUNTS, BALANCE_AMOUNTS, LABELS, QUALITATIVE, RATIO_TERMS, ROW_IDENTITY, STATEMENT_KEY
@@ -85,6 +85,6 @@ def boxplot_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sound and the defaulted statements whose margin is negative, above one or undefined."""
-    margin = ratio(*RATIO_TERMS["net_margin"])
+    margin = quotient(*RATIO_TERMS["net_margin"])
     anomalies = {"n_negative": margin < 0, "n_above_one": margin > 1, "n_undefined": margin.isNull()}
     return profiling.count_by_label(read_table(spark, data_dir, "firm_years"), "is_default", anomalies)

@@ -14,12 +14,15 @@ FLOAT_COLUMNS = f"SELECT row_id, {each('@', AMOUNTS)} FROM firm_years"
 
 DEFAULTED_STATEMENTS = "SELECT row_id, firm_id, fiscal_year, is_default FROM firm_years WHERE is_default = 1"
 
-ZERO_VALUE_FIRMS = union_of("SELECT row_id, '@' AS column_name, firm_id, fiscal_year FROM firm_years WHERE abs(@) = 0", BALANCE_AMOUNTS)
+ZERO_VALUE_FIRMS = union_of(
+    "SELECT row_id, '@' AS column_name, firm_id, fiscal_year FROM firm_years WHERE abs(@) = 0", BALANCE_AMOUNTS
+)
 
 
 def _profile(kind: str, value: str, is_zero: str) -> str:
     return f"""
-    SELECT '@' AS column_name, '{kind}' AS kind, count(*) AS n_rows, 26 AS n_columns, count(*) - count({value}) AS n_null,
+    SELECT '@' AS column_name, '{kind}' AS kind, count(*) AS n_rows, 26 AS n_columns,
+        count(*) - count({value}) AS n_null,
         count(*) FILTER ({is_zero}) AS n_zero, count(DISTINCT {value}) AS n_distinct
     FROM firm_years"""
 
@@ -32,7 +35,9 @@ UNION ALL {union_of(_profile("text", "@", "false"), _TEXTS)}
 
 ZERO_COUNTS = f"SELECT column_name, n_zero, n_null FROM ({COLUMN_PROFILE})"
 
-DISTINCT_LEVELS = union_of("SELECT '@' AS column_name, @ AS level_text, count(*) AS n_rows FROM firm_years GROUP BY @", _TEXTS)
+DISTINCT_LEVELS = union_of(
+    "SELECT '@' AS column_name, @ AS level_text, count(*) AS n_rows FROM firm_years GROUP BY @", _TEXTS
+)
 
 CATEGORY_COUNTS = f"""
 WITH fixed AS (SELECT * REPLACE ({FIXED_LABELS}) FROM firm_years)
@@ -43,7 +48,9 @@ WHERE level_text IS NOT NULL
 GROUP BY ALL
 """
 
-_AMOUNT_VALUES = "SELECT row_id, '@' AS column_name, firm_id, fiscal_year, CASE WHEN isfinite(@) THEN @ END AS amount FROM firm_years"
+_AMOUNT_VALUES = """
+SELECT row_id, '@' AS column_name, firm_id, fiscal_year, CASE WHEN isfinite(@) THEN @ END AS amount FROM firm_years
+"""
 _BOXES = f"""
 WITH amounts AS ({union_of(_AMOUNT_VALUES, AMOUNTS)}),
 boxes AS (

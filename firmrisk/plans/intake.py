@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firmrisk.schema import STATEMENT_COLUMNS
 from firmrisk.sources.csv_exports import parse_sound_lines, read_export_files, rejected_lines

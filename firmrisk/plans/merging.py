@@ -33,7 +33,7 @@ def merge_filings(spark: SparkSession, data_dir: str, output: str | None = None)
     if not panel.exists():
         statements = read_table(spark, data_dir, "firm_years")
         store.write("unkeyed_statements", statements.where(~keyed))
-        unfiled = {"origin": F.lit("kept"), **{name: F.lit(None).cast(TABLES["filings"][name]) for name in FILING_ORDER}}
+        unfiled = {name: F.lit(None).cast(TABLES["filings"][name]) for name in FILING_ORDER} | {"origin": F.lit("kept")}
         panel.replace(_derive(latest_per_key(statements.where(keyed), STATEMENT_KEY, ["row_id"]).withColumns(unfiled)))
 
     filings = read_table(spark, data_dir, "filings")
@@ -69,7 +69,7 @@ def upsert_filings(panel: Table, filings: DataFrame) -> None:
 
 
 def _derive(statements: DataFrame) -> DataFrame:
-    """Add the filled amounts and the ratios to whole firms' statements."""
-    rows = materialize(statements.select(*SOURCE_COLUMNS))
-    with_entered = rows.withColumns({entered: F.col(name) for name, entered in AS_ENTERED.items()})
-    return add_ratios(impute_zeros(with_entered, BALANCE_AMOUNTS, "firm_id", ["fiscal_year"]))
+    """Add the filled amounts and the ratios. With one row per year, no firm's history is long."""
+    entered = [F.col(name).alias(copy) for name, copy in AS_ENTERED.items()]
+    rows = statements.select(*SOURCE_COLUMNS, *entered)
+    return add_ratios(impute_zeros(rows, BALANCE_AMOUNTS, "firm_id", ["fiscal_year"], all_short=True))

@@ -31,8 +31,9 @@ _RATIO_VALUES = ", ".join(
     for name, (top, bottom) in RATIO_TERMS.items()
 )
 _FINITE = "CASE WHEN isfinite(@) THEN @ END AS @"
-_FORWARD = "CASE WHEN firm_id IS NULL THEN nullif(@, 0) ELSE last_value(nullif(@, 0) IGNORE NULLS) OVER past END AS forward_@"
-_BACKWARD = "CASE WHEN firm_id IS NULL THEN nullif(@, 0) ELSE first_value(nullif(@, 0) IGNORE NULLS) OVER future END AS backward_@"
+_OWN_WITHOUT_FIRM = "CASE WHEN firm_id IS NULL THEN nullif(@, 0)"
+_FORWARD = f"{_OWN_WITHOUT_FIRM} ELSE last_value(nullif(@, 0) IGNORE NULLS) OVER past END AS forward_@"
+_BACKWARD = f"{_OWN_WITHOUT_FIRM} ELSE first_value(nullif(@, 0) IGNORE NULLS) OVER future END AS backward_@"
 
 
 def ratio_tables(statements: str) -> str:
@@ -58,7 +59,9 @@ ratio_values AS ({union_of("SELECT '@' AS ratio_name, is_default, @ AS x FROM ra
 
 RATIO_TABLES = ratio_tables("firm_years")
 
-_BIN = "CASE WHEN @ IS NOT NULL THEN (SELECT count(*) FROM inner_edges WHERE ratio_name = '@' AND edge <= @)::INT END AS @_bin"
+_BIN = """
+CASE WHEN @ IS NOT NULL THEN (SELECT count(*) FROM inner_edges WHERE ratio_name = '@' AND edge <= @)::INT END AS @_bin
+"""
 
 BIN_TABLES = f"""{RATIO_TABLES},
 sorted AS (SELECT ratio_name, list(x ORDER BY x) AS xs, count(*) - 1 AS last FROM ratio_values GROUP BY ALL),
@@ -78,7 +81,9 @@ inner_edges AS (SELECT * FROM edges QUALIFY edge_index BETWEEN 1 AND count(*) OV
 binned AS (SELECT *, {each(_BIN, RATIOS)} FROM ratios)
 """
 
-FIXED_LABELS = each("coalesce((SELECT fixed_text FROM label_fixes WHERE label_name = '@' AND found_text = @), @) AS @", LABELS)
+FIXED_LABELS = each(
+    "coalesce((SELECT fixed_text FROM label_fixes WHERE label_name = '@' AND found_text = @), @) AS @", LABELS
+)
 
 FOUNDED_DATE = """
 CASE WHEN regexp_matches(founded_on, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AND founded_on NOT LIKE '0000%'
@@ -87,7 +92,9 @@ CASE WHEN regexp_matches(founded_on, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AND founded_
 ROUNDED_AGE = "CASE WHEN age > 0 AND age - floor(age) >= 0.5 THEN floor(age) + 1 ELSE age END"
 
 PREPARED_TABLES = f"""{BIN_TABLES},
-prepared AS (SELECT * REPLACE ({FIXED_LABELS}), (DATE '2025-12-31' - {FOUNDED_DATE}) / 365.25::DOUBLE AS age FROM binned)
+prepared AS (
+    SELECT * REPLACE ({FIXED_LABELS}), (DATE '2025-12-31' - {FOUNDED_DATE}) / 365.25::DOUBLE AS age FROM binned
+)
 """
 
 MODEL_TABLES = f"""{PREPARED_TABLES},

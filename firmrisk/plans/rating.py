@@ -22,7 +22,9 @@ from firmrisk.session import materialize
 from firmrisk.sources.store import Store
 
 # Each grade, from best to worst, and the probability at which it starts. A grade doubles the risk.
-MASTER_SCALE = MappingProxyType({"AAA": 0.0, "AA": 0.001, "A": 0.002, "BBB": 0.004, "BB": 0.008, "B": 0.016, "CCC": 0.032})
+MASTER_SCALE = MappingProxyType(
+    {"AAA": 0.0, "AA": 0.001, "A": 0.002, "BBB": 0.004, "BB": 0.008, "B": 0.016, "CCC": 0.032}
+)
 
 
 def rating_grades(

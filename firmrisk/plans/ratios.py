@@ -39,7 +39,8 @@ def describe_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratio_means_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the mean ratios of defaulted and sound statements."""
     labelled = _with_ratios(spark, data_dir).where(is_binary("is_default"))
-    return labelled.groupBy("is_default").agg(F.count("*").alias("n_rows"), *[F.avg(name).alias(name) for name in RATIOS])
+    means = [F.avg(name).alias(name) for name in RATIOS]
+    return labelled.groupBy("is_default").agg(F.count("*").alias("n_rows"), *means)
 
 
 def ratio_histogram(spark: SparkSession, data_dir: str, n_bins: int = 20) -> DataFrame:

@@ -31,7 +31,8 @@ bins AS (
     FROM spans, range(20) AS steps(step)
 )
 SELECT bins.*, count(x) AS n_rows
-FROM bins LEFT JOIN defaulted ON bins.ratio_name = defaulted.ratio_name AND x >= lower_edge AND (x < upper_edge OR bin = 19)
+FROM bins LEFT JOIN defaulted
+    ON bins.ratio_name = defaulted.ratio_name AND x >= lower_edge AND (x < upper_edge OR bin = 19)
 GROUP BY ALL
 """
 

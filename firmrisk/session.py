@@ -54,6 +54,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def piece_count(spark: SparkSession, n_rows: int, cost: int = 1) -> int:
     """Into how many pieces to cut `n_rows`: enough to keep the cores busy and each piece small.
 

@@ -17,13 +17,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from firmrisk.functions.dates import date_from_serial
 from firmrisk.functions.numbers import finite
 from firmrisk.schema import STATEMENT_COLUMNS, STATEMENT_HEADERS, STATEMENT_TYPES
-from firmrisk.session import materialize, small_table
+from firmrisk.session import materialize, shuffle_partitions, small_table
 from firmrisk.sources.tables import file_stream
 from firmrisk.sources.xlsx import first_sheet_rows
 
 LOADED, UNREADABLE, MISSING_COLUMN = "loaded", "unreadable", "missing_column"
 NUMBERED_UPLOAD = r"(?:\A|/)upload-(-?[0-9]+)-[^/]*\z"
 PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 ROWS_PER_BATCH = 5_000
 
 UNPACKED = pa.schema(
@@ -67,7 +68,7 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_upload_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that appear under `folder`, as a stream of uploads."""
-    reader = file_stream(spark, "path string, modificationTime timestamp, length bigint, content binary", files_per_batch)
+    reader = file_stream(spark, BINARY_FILE_SCHEMA, files_per_batch)
     return _scanned_uploads(reader.load(folder, "binaryFile", recursiveFileLookup=True))
 
 
@@ -86,7 +87,7 @@ def _as_uploads(files: DataFrame) -> DataFrame:
 def unpack_workbooks(uploads: DataFrame) -> Intake:
     """Read each upload's first sheet, once. A damaged or incomplete file is rejected whole."""
     # Moving a file costs far less than unpacking it, so the work is dealt out evenly first.
-    n_tasks = int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(uploads.sparkSession)
     dealt = uploads.select("workbook_id", "file_name", "file_bytes").repartition(n_tasks, "workbook_id")
     cells = dealt.mapInArrow(_unpack, from_arrow_schema(UNPACKED))
     typed = [
@@ -103,7 +104,8 @@ def unpack_workbooks(uploads: DataFrame) -> Intake:
     rejected = unpacked.where(F.col("status") != LOADED).select(
         "workbook_id", "file_name", "status", "reason", F.col("rejected_bytes").alias("file_bytes")
     )
-    return Intake(unpacked.where(F.isnotnull("sheet_row")).select("workbook_id", "sheet_row", *STATEMENT_COLUMNS), files, rejected)
+    statements = unpacked.where(F.isnotnull("sheet_row")).select("workbook_id", "sheet_row", *STATEMENT_COLUMNS)
+    return Intake(statements, files, rejected)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +135,7 @@ def _read_statements(content: bytes | None) -> tuple[str, str | None, list[dict]
         # Damaged archives and XML fail in many ways, and none of them may stop the other files.
         return UNREADABLE, f"not a readable .xlsx file ({type(error).__name__}: {error})", []
 
-    positions = {cell.text: column for column, cell in sorted(rows.pop(1, {}).items(), reverse=True)}
+    positions = {text: column for column, (text, _) in sorted(rows.pop(1, {}).items(), reverse=True)}
     if missing := [header for header in STATEMENT_HEADERS if header not in positions]:
         return MISSING_COLUMN, f"row 1 lacks the header(s): {', '.join(missing)}", []
 

@@ -6,16 +6,15 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Iterator
-from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+# Where the parts lie in a package that does not link to them.
+USUAL_PATHS = {"officeDocument": "xl/workbook.xml", "sharedStrings": "xl/sharedStrings.xml"}
+LAST_ROW = 2**31 - 1
 
-class Cell(NamedTuple):
-    """A value as the file stores it."""
-
-    text: str
-    is_number: bool
+# A value's text as the file stores it, and whether the cell is a number cell.
+Cell = tuple[str, bool]
 
 
 def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
@@ -24,46 +23,44 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
     Empty and error cells are left out. A damaged file raises at any point of the iteration.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as package:
-        book_path = next(path for kind, path in _related(package, "").values() if kind == "officeDocument")
-        book, parts = ElementTree.fromstring(package.read(book_path)), _related(package, book_path)
+        book_path = _linked_paths(package, "")["officeDocument"]
+        book, paths = ElementTree.fromstring(package.read(book_path)), _linked_paths(package, book_path)
         space = book.tag.removesuffix("workbook")
         first_tab = book.find(f"{space}sheets/{space}sheet")
-        _, sheet_path = parts[next(value for name, value in first_tab.items() if name.endswith("}id"))]
-        shared = [
-            _joined_text(item, space)
-            for kind, path in parts.values()
-            if kind == "sharedStrings"
-            for item in ElementTree.fromstring(package.read(path)).iterfind(f"{space}si")
-        ]
-
-        number, columns = 0, _ColumnNumbers()
-        with package.open(sheet_path) as sheet:
+        [link] = [value for name, value in first_tab.items() if name.endswith("}id")]
+        shared = []
+        if paths["sharedStrings"] in package.namelist():
+            items = ElementTree.fromstring(package.read(paths["sharedStrings"])).findall(f"{space}si")
+            shared = [_joined_text(item, space) for item in items]
+
+        number, row_tag, columns = 0, f"{space}row", _ColumnNumbers()
+        with package.open(paths[link]) as sheet:
             for _, element in ElementTree.iterparse(sheet):
-                if element.tag == f"{space}row":
+                if element.tag == row_tag:
                     number = int(element.get("r", number + 1))
+                    if not 1 <= number <= LAST_ROW:
+                        raise ValueError(f"row number {number}")
                     if cells := _cells(element, space, shared, columns):
                         yield number, cells
                     element.clear()
 
 
-def _related(package: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
-    """The kind and path of everything that a part of the package points to, by relationship id."""
+def _linked_paths(package: zipfile.ZipFile, part: str) -> dict[str, str]:
+    """The paths that a part of the package links to, both by the link's id and by its kind."""
     folder, name = posixpath.split(part)
-    links = ElementTree.fromstring(package.read(posixpath.join(folder, "_rels", f"{name}.rels")))
-    return {
-        link.get("Id"): (
-            link.get("Type").rpartition("/")[2],
-            posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/"),
-        )
-        for link in links
-    }
+    links_path, paths = posixpath.join(folder, "_rels", f"{name}.rels"), dict(USUAL_PATHS)
+    if links_path in package.namelist():
+        for link in ElementTree.fromstring(package.read(links_path)):
+            path = posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
+            paths[link.get("Id")] = paths[link.get("Type", "").rpartition("/")[2]] = path
+    return paths
 
 
 class _ColumnNumbers(dict):
     """A is 1, B is 2, AA is 27; each worked out once per sheet."""
 
     def __missing__(self, letters: str) -> int:
-        self[letters] = sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(reversed(letters)))
+        self[letters] = 26 * self[letters[:-1]] + ord(letters[-1]) - ord("A") + 1 if letters else 0
         return self[letters]
 
 
@@ -80,10 +77,10 @@ def _cells(row: Element, space: str, shared: list[str], columns: _ColumnNumbers)
         elif kind == "b" and text:
             text = "FALSE" if text == "0" else "TRUE"
         if text and kind != "e":
-            cells[column] = Cell(text, kind == "n")
+            cells[column] = text, kind == "n"
     return cells
 
 
 def _joined_text(item: Element, space: str) -> str:
     """The text of a string item, joining its formatted runs and leaving out phonetic hints."""
-    return "".join(run.findtext(f"{space}t") or "" for run in (item, *item.findall(f"{space}r")))
+    return "".join([run.findtext(f"{space}t") or "" for run in (item, *item.findall(f"{space}r"))])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmrisk.functions.columns import none_null
-from firmrisk.functions.numbers import is_binary, is_zero, ratio
+from firmrisk.functions.numbers import is_binary, is_zero, quotient
 from firmrisk.operators import evidence
 from firmrisk.operators.profiling import VALUE_SLOTS
 from firmrisk.plans.merging import newer_filings
@@ -59,7 +59,7 @@ def stream_quality_counts(
 
     Maintains `quality_counts`.
     """
-    margin = ratio(*RATIO_TERMS["net_margin"])
+    margin = quotient(*RATIO_TERMS["net_margin"])
     conditions = {
         "n_defaults": F.col("is_default") == 1,
         "n_bad_label": F.isnull("is_default") | ~is_binary("is_default"),

@@ -27,5 +27,6 @@ GROUP BY filed_month
 
 FILING_WEIGHTS_OF_EVIDENCE = f"""
 WITH {_DELIVERED_ONCE}
-SELECT feature, level_text, n_default, n_sound, woe, iv_term FROM ({weighed_levels("delivered", QUALITATIVE)}) WHERE is_level
+SELECT feature, level_text, n_default, n_sound, woe, iv_term
+FROM ({weighed_levels("delivered", QUALITATIVE)}) WHERE is_level
 """

@@ -14,7 +14,8 @@ ODD_TEXTS = [None, "", " ", "a ", "A", "é", "é", "～", "\U0001f600", 'x,"y"\
 ODD_DATES = [None, "", "1998", "17/04/1996", "2003-02-30", " 2001-01-01", "0000-01-01", "0001-01-01", "1582-10-10"]
 ODD_DATES += ["2025-12-31", "2030-06-30", "2001-1-1", "2000-02-29T10:00", "２001-01-01"]
 EXPERIENCE = ["Plus de 10 ans", "plus de 10 ans", "3", " 12 ", "2.5", "2,5", "-1", "1e1", "4.", "7\n", "\t7", "٣", None]
-FIXES = [("a", "sector", "b"), ("b", "sector", "c"), ("A", "reputation", "A"), ("", "support", "a"), ("c", "founded_on", "x")]
+FIXES = [("a", "sector", "b"), ("b", "sector", "c"), ("A", "reputation", "A")]
+FIXES += [("", "support", "a"), ("c", "founded_on", "x")]
 
 
 def _mostly(draw: random.Random, usual, odd: list, odd_share: float = 0.04):
@@ -27,7 +28,9 @@ def statement(draw: random.Random) -> dict:
     founded = datetime.date(1980, 1, 1) + datetime.timedelta(days=draw.randrange(12_000))
     row = {
         "firm_id": HOT_FIRM if is_hot else _mostly(draw, draw.randrange(-5, 150), [None], 0.15),
-        "fiscal_year": _mostly(draw, 2015 if is_hot and draw.random() < 0.8 else draw.randrange(2012, 2020), [None, 19, 2091]),
+        "fiscal_year": _mostly(
+            draw, 2015 if is_hot and draw.random() < 0.8 else draw.randrange(2012, 2020), [None, 19, 2091]
+        ),
         "is_default": _mostly(draw, int(draw.random() < 0.2), [None, 2, -1]),
         "founded_on": _mostly(draw, founded.isoformat(), ODD_DATES, 0.08),
         **{name: _mostly(draw, float(draw.randrange(-300, 2_000)), ODD_NUMBERS, 0.06) for name in AMOUNTS},
@@ -48,7 +51,9 @@ def cohort_record(draw: random.Random) -> dict:
     """A third of these share one age, and a sixth are copies of one default."""
     record = {
         "firm_id": _mostly(draw, draw.randrange(400), [None, HOT_FIRM], 0.2),
-        "age": _mostly(draw, draw.choice([11.0, float(draw.randrange(1, 30)), draw.uniform(0.1, 40)]), [*ODD_NUMBERS, -6.0]),
+        "age": _mostly(
+            draw, draw.choice([11.0, float(draw.randrange(1, 30)), draw.uniform(0.1, 40)]), [*ODD_NUMBERS, -6.0]
+        ),
         "is_default": _mostly(draw, int(draw.random() < 0.25), [None, 9]),
         **{name: _mostly(draw, draw.randrange(3), [None], 0.005) for name in CODED_LABELS},
         **{name: _mostly(draw, draw.gauss(0, 0.3), ODD_NUMBERS, 0.01) for name in RATIOS},
@@ -74,10 +79,12 @@ def _score(draw: random.Random, row_ids: list[int]) -> dict:
 def _export_line(draw: random.Random) -> str:
     """Mostly sound lines, with fields and lines that are damaged on purpose."""
     odd_fields = ["", '""', "NaN", '"NaN"', "nan", '"12"', "-0", "+1", " 1", "1.", ".5", "1.50", "1e3", '"1,5"', "007"]
-    odd_fields += ["3000000000", "9" * 20, "9" * 400, 'a"b', '"a"b', '"a', '"a ""b"", c"', '""""', "\\", '"' + 'é"",' * 8_000 + '"']
+    odd_fields += ["3000000000", "9" * 20, "9" * 400]
+    odd_fields += ['a"b', '"a"b', '"a', '"a ""b"", c"', '""""', "\\", '"' + 'é"",' * 8_000 + '"']
     usual = ["1", "2020", "0", "2001-02-03", *["-12.5"] * 7, *[" Texte é "] * 12, "0", "1"]
     line = ",".join(_mostly(draw, field, odd_fields) for field in usual)
-    odd_lines = ["", " ", ",".join(STATEMENT_HEADERS), '"numtiers",x"', "numtiers2", "," * 24, line + ",", line + "\n", line[:40]]
+    odd_lines = ["", " ", ",".join(STATEMENT_HEADERS), '"numtiers",x"', "numtiers2"]
+    odd_lines += ["," * 24, line + ",", line + "\n", line[:40]]
     return _mostly(draw, line, odd_lines, 0.1)
 
 
@@ -95,7 +102,7 @@ def write_awkward_tables(folder: Path) -> None:
     lines = [{"line_id": line_id, "file_name": "a.csv", "line_text": _export_line(draw)} for line_id in ids(1_000)]
     write_table(folder, "export_lines", lines)
 
-    times = [None, datetime.datetime(2023, 10, 1, 0, 30), datetime.datetime(2025, 1, 31, 23, 59), datetime.datetime(2025, 2, 1)]
+    times = [None, *map(datetime.datetime.fromisoformat, ["2023-10-01 00:30", "2025-01-31 23:59", "2025-02-01 00:00"])]
     filings = [{"filing_id": filing_id, "filed_at": draw.choice(times), **statement(draw)} for filing_id in ids(400)]
     filings += draw.choices(filings, k=50) + filings[:1] * 200
     draw.shuffle(filings)

@@ -31,7 +31,8 @@ class Cox:
         x = rows[self.covariates].to_numpy(dtype=float)
         self.means, self.coef = x.mean(axis=0), np.zeros(x.shape[1])
         for iteration in range(30):
-            self.log_likelihood, gradient, information, self.residuals = efron(self.durations, self.events, x, self.coef)
+            terms = efron(self.durations, self.events, x, self.coef)
+            self.log_likelihood, gradient, information, self.residuals = terms
             if iteration == 0:
                 self.null_log_likelihood = self.log_likelihood
             self.covariance = np.linalg.inv(information)

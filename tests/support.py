@@ -38,7 +38,8 @@ def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
     """Run DuckDB over the input tables of a folder and any others that are given."""
     paths = {name: Path(data_dir, f"{name}.parquet") for name in TABLES}
     with duckdb.connect() as connection:
-        for name, table in ({name: pq.read_table(path) for name, path in paths.items() if path.exists()} | tables).items():
+        stored = {name: pq.read_table(path) for name, path in paths.items() if path.exists()}
+        for name, table in (stored | tables).items():
             connection.from_arrow(table).create(name)
         return connection.sql(sql).to_arrow_table()
 
@@ -56,7 +57,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert pa.types.is_nested(got.type) or got.type == wanted.type, name
         if pa.types.is_floating(got.type):
             assert got.is_null().equals(wanted.is_null()), name
-            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=tolerance, atol=tolerance / 100, err_msg=name)
+            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), tolerance, tolerance / 100, err_msg=name)
         else:
             differences = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
             assert not differences[:3], name

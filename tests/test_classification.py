@@ -31,7 +31,9 @@ def test_the_forest_predicts_every_complete_record(spark, awkward_dir):
 
 
 def test_a_forest_is_the_same_after_repartitioning_and_after_reloading(small_rows, store):
-    first, second = (Forest.fit(small_rows.repartition(n), ["x", "y"], "label", ["id"], seed=1, n_trees=5) for n in (1, 9))
+    first, second = (
+        Forest.fit(small_rows.repartition(n), ["x", "y"], "label", ["id"], seed=1, n_trees=5) for n in (1, 9)
+    )
     second.save(store)
     assert_same_rows(first.transform(small_rows), Forest.load(store).transform(small_rows), tolerance=0)
 
@@ -68,7 +70,8 @@ def test_the_label_is_refused_as_a_feature(spark, data_dir, job):
 
 
 def test_metrics_of_a_single_scorer(spark):
-    scores = spark.createDataFrame([(1, 0.9), (1, 0.7), (0, 0.7), (1, 0.4), (0, 0.3), (0, 0.1), (0, 0.1)], ["label", "score"])
+    rows = [(1, 0.9), (1, 0.7), (0, 0.7), (1, 0.4), (0, 0.3), (0, 0.1), (0, 0.1)]
+    scores = spark.createDataFrame(rows, ["label", "score"])
     points = [(0, 1 / 3), (1 / 4, 2 / 3), (1 / 4, 1), (1 / 2, 1), (1, 1)]
     assert rows_of(metrics.roc_curve(scores, "label", "score").select("fpr", "tpr")) == points
     assert rows_of(metrics.roc_auc(scores, "label", "score")) == [(3, 4, 0.875)]
@@ -88,5 +91,7 @@ def test_the_compact_roc_curve_follows_the_full_one(spark, request, folder):
         assert set(curve.n_rows) == {(points.n_true + points.n_false).max()}
         assert curve.tpr.is_monotonic_increasing and curve.tpr.iloc[-1] == 1
         for percent, tpr in zip(curve.fpr_percent, curve.tpr):
-            low, high = (max(points.tpr[points.fpr <= percent / 100 + slack], default=0) + slack for slack in (-0.001, 0.001))
+            low, high = (
+                max(points.tpr[points.fpr <= percent / 100 + slack], default=0) + slack for slack in (-0.001, 0.001)
+            )
             assert low <= tpr <= high

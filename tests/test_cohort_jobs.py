@@ -4,7 +4,6 @@ import hashlib
 import math
 
 import numpy as np
-import pytest
 from numpy.testing import assert_allclose
 
 from firmrisk.operators.survival.cox import CoxModel
@@ -80,7 +79,8 @@ def test_cross_validation(spark, tables):
     for result in results:
         sides = rows[folds != result.fold], rows[folds == result.fold]
         model = brute_force.Cox(sides[0], COHORT_COVARIATES)
-        assert_allclose(result[1:], [*map(len, sides), *[brute_force.concordance(side, model.risk(side)) for side in sides]])
+        concordances = [brute_force.concordance(side, model.risk(side)) for side in sides]
+        assert_allclose(result[1:], [*map(len, sides), *concordances])
 
 
 def test_approximate_expected_survival_keeps_its_tolerance(spark, tables):

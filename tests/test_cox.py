@@ -70,7 +70,8 @@ def test_a_reloaded_model_scores_alike(remission, store):
 
 def test_the_estimator_is_a_stage_for_spark_ml(spark):
     rows = records(200, seed=1)
-    scored = Pipeline(stages=[DESIGN]).fit(spark.createDataFrame(rows)).transform(spark.createDataFrame(rows)).toPandas()
+    df = spark.createDataFrame(rows)
+    scored = Pipeline(stages=[DESIGN]).fit(df).transform(df).toPandas()
     assert_allclose(scored["partial_hazard"], brute_force.Cox(rows, ["x", "y"]).risk(scored), rtol=1e-8)
 
 
@@ -142,7 +143,8 @@ def swept(rows: pd.DataFrame, beta: np.ndarray, cuts: list[int]):
 @settings(deadline=None, max_examples=200, database=None)
 @given(st.integers(1, 40), st.integers(0, 999), st.integers(1, 6), st.lists(st.integers(0, 40), max_size=8))
 def test_the_likelihood_does_not_depend_on_where_blocks_end(n_rows, seed, n_ages, cuts):
-    total, (log_likelihood, gradient, information, _) = swept(records(n_rows, seed, n_ages), np.array([0.8, -0.5]), cuts)
+    rows = records(n_rows, seed, n_ages)
+    total, (log_likelihood, gradient, information, _) = swept(rows, np.array([0.8, -0.5]), cuts)
     assert_allclose(total.to_vector(), np.r_[log_likelihood, gradient, information.ravel()], atol=1e-10)
 
 

@@ -72,12 +72,14 @@ def test_each_filing_is_scored_once_by_the_panel_model(spark, awkward_dir, inbox
     code = "(SELECT min(m.@) FROM model_rows AS m JOIN prepared AS p USING (row_id) WHERE p.@ = filed.@) AS @"
     bins = ", ".join(
         f"""CASE WHEN isfinite({bottom}) AND isfinite({top} / nullif({bottom}, 0))
-        THEN (SELECT count(*) FROM inner_edges WHERE ratio_name = '{name}' AND edge <= {top} / {bottom}) END AS {name}_bin"""
+        THEN (SELECT count(*) FROM inner_edges WHERE ratio_name = '{name}' AND edge <= {top} / {bottom})
+        END AS {name}_bin"""
         for name, (top, bottom) in RATIO_TERMS.items()
     )
     sql = f"""
     WITH {MODEL_TABLES}, filed AS (
-        SELECT DISTINCT ON (filing_id) * REPLACE ({FIXED_LABELS}, {each("nullif(@, 0) AS @", BALANCE_AMOUNTS)}) FROM filings
+        SELECT DISTINCT ON (filing_id) * REPLACE ({FIXED_LABELS}, {each("nullif(@, 0) AS @", BALANCE_AMOUNTS)})
+        FROM filings
     )
     SELECT filing_id, {each(code, CODED_LABELS)}, {bins} FROM filed ORDER BY filing_id"""
     wanted, found = run_sql(awkward_dir, sql).to_pandas(), scores.orderBy("filing_id").toPandas()
@@ -97,7 +99,8 @@ def test_merging_in_batches_with_a_stop_equals_merging_at_once(spark, awkward_di
     merging.merge_filings(spark, inbox.folder, store.folder)
     inbox.deliver(1)
     for _ in range(2):
-        assert_same_rows(merging.merge_filings(spark, inbox.folder, store.folder), run_sql(awkward_dir, merging_sql.MERGED_PANEL))
+        merged = merging.merge_filings(spark, inbox.folder, store.folder)
+        assert_same_rows(merged, run_sql(awkward_dir, merging_sql.MERGED_PANEL))
     assert len(store.table("panel").folders()) == 4
 
 

@@ -27,7 +27,8 @@ def test_workbooks_round_trip_and_a_rerun_adds_nothing(spark, awkward_dir, uploa
         intake.ingest_workbooks(spark, str(uploads), store.folder)
     positions = range(len(statements))
     wanted = panel.add_column(0, "sheet_row", pa.array([2 + i % 500 for i in positions], pa.int32()))
-    assert_same_rows(store.read("statements"), wanted.add_column(0, "workbook_id", [[(1 << 40) + i // 500 for i in positions]]))
+    wanted = wanted.add_column(0, "workbook_id", [[(1 << 40) + i // 500 for i in positions]])
+    assert_same_rows(store.read("statements"), wanted)
     assert store.read("rejected_uploads").isEmpty()
 
 

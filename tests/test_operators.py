@@ -7,7 +7,6 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
-from firmrisk.errors import InputError
 from firmrisk.operators import encoding, evidence, profiling
 from firmrisk.operators.binning import QuantileBins
 from firmrisk.operators.filling import impute_zeros
@@ -27,7 +26,8 @@ def skewed(spark):
 
 
 def test_ranges_split_a_hot_key_evenly(skewed, many_pieces):
-    sizes = [size for _, size in Ranges.of(skewed, ["key", "id"]).assign(skewed, "range").groupBy("range").count().collect()]
+    ranged = Ranges.of(skewed, ["key", "id"]).assign(skewed, "range")
+    sizes = [size for _, size in ranged.groupBy("range").count().collect()]
     assert len(sizes) == math.ceil(3_000 / 64) and max(sizes) < 2 * 64
 
 
@@ -72,14 +72,16 @@ def test_a_small_distribution(distribution):
         ("missing", 0, None, None, None, None, None, 0),
         ("x", 7, 2.5, 4, 15, 1, 20, 1),
     ]
-    assert rows_of(profiling.describe(distribution, ["x"])) == [("x", 7, 20, pytest.approx(35.893361), 1, 2.5, 4, 15, 100)]
+    summary = ("x", 7, 20, pytest.approx(35.893361), 1, 2.5, 4, 15, 100)
+    assert rows_of(profiling.describe(distribution, ["x"])) == [summary]
 
 
 def test_bins_of_ordinary_constant_and_missing_columns(spark, distribution):
     bins = QuantileBins.fit(distribution, distribution.columns, 5)
     assert bins.edges == {"x": [1, 2.2, 3.4, 7.6, 18, 100], "constant": [7], "missing": []}
     assert QuantileBins.from_table(bins.to_table(spark), distribution.columns) == bins
-    assert rows_of(bins.transform(distribution).select("x_bin", "constant_bin")) == [(b, 0) for b in (0, 0, 1, 2, 3, 4, 4)]
+    binned = bins.transform(distribution).select("x_bin", "constant_bin")
+    assert rows_of(binned) == [(code, 0) for code in (0, 0, 1, 2, 3, 4, 4)]
 
 
 def test_histograms_of_ordinary_constant_and_missing_columns(distribution):
@@ -127,7 +129,8 @@ def test_small_and_large_dictionaries_act_alike(spark, many_pieces, n_levels):
     wanted = [word and ordered.index(word) for word in words]
     assert rows_of(encoding.apply_label_codes(rows, ["word"], codes)) == list(enumerate(wanted))
 
-    fixes = spark.createDataFrame([("word", word, word.upper()) for word in ordered[:-1]], ["label_name", "found_text", "fixed_text"])
+    entries = [("word", word, word.upper()) for word in ordered[:-1]]
+    fixes = spark.createDataFrame(entries, ["label_name", "found_text", "fixed_text"])
     wanted = [(i, word.upper(), 1) if word in ordered[:-1] else (i, word, 0) for i, word in enumerate(words)]
     assert rows_of(encoding.fix_spellings(rows, ["word"], fixes, count_as="n")) == wanted
 

@@ -38,7 +38,8 @@ def test_the_approximate_profile_keeps_its_error_bounds(spark, request, folder):
 @pytest.mark.parametrize("folder", ["awkward_dir", "large_data_dir"])
 def test_approximate_edges_keep_their_error_bounds(spark, request, folder):
     tables = request.getfixturevalue(folder)
-    values, edges = run_sql(tables, ratios_sql.FINANCIAL_RATIOS).to_pandas(), rows_of(ratios.approx_quantile_edges(spark, tables))
+    values = run_sql(tables, ratios_sql.FINANCIAL_RATIOS).to_pandas()
+    edges = rows_of(ratios.approx_quantile_edges(spark, tables))
     assert [edge[:2] for edge in edges] == [(name, index) for name in sorted(RATIOS) for index in range(1, 5)]
     for name, index, n_values, edge in edges:
         assert n_values == values[name].count()
@@ -73,7 +74,8 @@ def test_a_split_depends_only_on_the_seed_and_the_keys(spark, many_pieces, n_row
 def test_the_profile_writes_a_preview_and_needs_the_default_flag(spark, data_dir, store, tmp_path):
     inspection.profile_panel(spark, data_dir, store.folder)
     assert_same_rows(store.read("preview"), run_sql(data_dir, inspection_sql.FIRST_ROWS))
-    pq.write_table(input_table("firm_years", [{"row_id": 1}]).drop_columns("is_default"), tmp_path / "firm_years.parquet")
+    unlabelled = input_table("firm_years", [{"row_id": 1}]).drop_columns("is_default")
+    pq.write_table(unlabelled, tmp_path / "firm_years.parquet")
     with pytest.raises(InputError, match="firm_years lacks the required column.*is_default"):
         inspection.profile_panel(spark, str(tmp_path))
 

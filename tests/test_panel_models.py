@@ -29,9 +29,11 @@ def test_diagnostics(spark, tables, store):
     model = brute_force.Cox(rows, PANEL_COVARIATES)
     review = by_covariate(panel_models.cox_diagnostics(spark, tables, store.folder), PANEL_COVARIATES)
     statistics = [model.hazard_statistic(scale) for scale in ("log", "rank", "km")]
-    assert_allclose(review.drop(columns="violated").T, [model.coef, model.se, np.exp(model.coef), *statistics], rtol=1e-6)
+    wanted = [model.coef, model.se, np.exp(model.coef), *statistics]
+    assert_allclose(review.drop(columns="violated").T, wanted, rtol=1e-6)
     assert list(review.violated) == list(np.maximum(*statistics[1:]) >= 3.841459)
-    assert store.read("concordance").first().concordance == pytest.approx(brute_force.concordance(rows, model.risk(rows)))
+    [ranking] = store.read("concordance").collect()
+    assert ranking.concordance == pytest.approx(brute_force.concordance(rows, model.risk(rows)))
 
 
 def test_the_balanced_ranking_follows_from_the_written_sets(spark, tables, store):
@@ -75,12 +77,14 @@ def test_the_comparison_refuses_the_label_as_a_feature(spark, data_dir):
 
 
 def test_holdout_probabilities_learn_from_training_firms_only(spark, tables, store):
-    sql = f"SELECT *, coalesce(md5('42:' || firm_id) < '33333333', false) AS is_test FROM ({features_sql.PREPARED_PANEL})"
+    is_test = "coalesce(md5('42:' || firm_id) < '33333333', false)"
+    sql = f"SELECT *, {is_test} AS is_test FROM ({features_sql.PREPARED_PANEL})"
     prepared = run_sql(tables, sql).to_pandas()
     for name in RATIOS:
         edges = prepared[name][~prepared.is_test].quantile([step / 5 for step in range(6)]).to_numpy()
         inner = edges[np.diff(edges, prepend=-np.inf) > 1e-8][1:-1]
-        prepared[f"{name}_bin"] = np.where(prepared[name].isna(), np.nan, np.searchsorted(inner, prepared[name], "right"))
+        bins = np.searchsorted(inner, prepared[name], side="right")
+        prepared[f"{name}_bin"] = np.where(prepared[name].isna(), np.nan, bins)
     kept = usable(prepared, PANEL_COVARIATES)
     rows = coded(kept, CODED_LABELS, kept[~kept.is_test]).sort_values("row_id")
     model = brute_force.Cox(rows[~rows.is_test], PANEL_COVARIATES)

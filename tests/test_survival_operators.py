@@ -23,7 +23,8 @@ def tied_records(n_rows: int) -> pd.DataFrame:
     risks = np.where(draw.random(n_rows) < 1 / 3, 0.25, draw.normal(size=n_rows).round(3))
     ages = np.where(draw.random(n_rows) < 1 / 3, 1.0, draw.exponential(np.exp(-risks)).round(3))
     events = (draw.random(n_rows) < 0.4).astype(int)
-    return pd.DataFrame({"age": ages, "is_default": events, "risk": risks, "group": draw.choice(3, n_rows, p=[0.8, 0.19, 0.01])})
+    groups = draw.choice(3, n_rows, p=[0.8, 0.19, 0.01])
+    return pd.DataFrame({"age": ages, "is_default": events, "risk": risks, "group": groups})
 
 
 def test_concordance_with_hot_ages_and_hot_risks(spark, many_pieces):
@@ -42,12 +43,14 @@ def test_negated_risks_mirror_the_concordance(spark):
 def test_without_comparable_pairs_there_is_no_concordance(spark):
     rows = spark.createDataFrame([(1.0, 0, 0.5), (2.0, 1, 0.1), (2.0, 1, 0.2)], SCHEMA).withColumn("group", F.lit(1))
     assert rows_of(concordance(rows, "age", "is_default", F.col("x"))) == [(3, 2, 0, None)]
-    assert rows_of(approximate_concordance(rows, "age", "is_default", F.col("x"), ["group"], 0.005)) == [(1, 3, 2, None)]
+    estimate = approximate_concordance(rows, "age", "is_default", F.col("x"), ["group"], 0.005)
+    assert rows_of(estimate) == [(1, 3, 2, None)]
 
 
 def test_a_large_group_with_hot_values_is_estimated_rather_than_counted(spark):
     rows = tied_records(20_000).assign(group=1)
-    [found] = approximate_concordance(spark.createDataFrame(rows), "age", "is_default", F.col("risk"), ["group"], 0.005).collect()
+    df = spark.createDataFrame(rows)
+    [found] = approximate_concordance(df, "age", "is_default", F.col("risk"), ["group"], 0.005).collect()
     assert 1e-12 < abs(found.concordance - brute_force.concordance(rows, rows.risk.to_numpy())) < 0.005
 
 
@@ -67,7 +70,9 @@ def test_expected_survival_is_exact_over_the_whole_range_of_risks(spark, many_pi
     assert_allclose(found.expected_years, np.trapezoid(curves, baseline.age), rtol=1e-12, atol=1e-13)
 
 
-@pytest.mark.parametrize(("rows", "area"), [([(3.0, 1, 0.0), (3.0, 0, 1.0)], 0.0), ([(3.0, 0, 0.0), (7.5, 0, 1.0)], 4.5)])
+@pytest.mark.parametrize(
+    ("rows", "area"), [([(3.0, 1, 0.0), (3.0, 0, 1.0)], 0.0), ([(3.0, 0, 0.0), (7.5, 0, 1.0)], 4.5)]
+)
 def test_expected_survival_with_one_age_or_no_events(spark, rows, area):
     scored = model_of(spark, rows).expected_survival(spark.createDataFrame([(None,), (2.0,)], "x double"))
     assert rows_of(scored) == [(None, None), (2.0, area)]

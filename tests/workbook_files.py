@@ -7,6 +7,7 @@ from xml.sax.saxutils import escape
 from firmrisk.schema import STATEMENT_FIELDS
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -15,8 +16,10 @@ class Raw(str):
 
 
 def _links(targets: list[tuple[str, str]]) -> str:
-    links = [f'<Relationship Id="r{i}" Type="{LINKS}/{kind}" Target="{path}"/>' for i, (kind, path) in enumerate(targets)]
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{"".join(links)}</Relationships>'
+    links = [
+        f'<Relationship Id="r{i}" Type="{LINKS}/{kind}" Target="{path}"/>' for i, (kind, path) in enumerate(targets)
+    ]
+    return f'<Relationships xmlns="{PACKAGE}">{"".join(links)}</Relationships>'
 
 
 def workbook(rows: dict[int, list], shared: bool = True) -> bytes:
@@ -29,7 +32,8 @@ def workbook(rows: dict[int, list], shared: bool = True) -> bytes:
         elif not isinstance(value, str):
             body = f"><v>{value}</v>"
         elif shared:
-            strings.append(f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r><rPh><t>x</t></rPh></si>")
+            runs = "".join(f"<r><t>{escape(run)}</t></r>" for run in (value[:1], value[1:]))
+            strings.append(f"<si>{runs}<rPh><t>x</t></rPh></si>")
             body = f't="s"><v>{len(strings) - 1}</v>'
         else:
             body = f't="inlineStr"><is><t>{escape(value)}</t></is>'
