@@ -70,11 +70,12 @@ class Ranges:
         This is a binary search with one projection per bit of the number, each holding the cuts of
         its own level. Unlike a higher-order function, it stays inside whole-stage code generation.
         """
-        df, prefix = df.withColumn(name, F.lit(0)), F.col(name)
+        df = df.withColumns({name: F.lit(0), "_key": self.key.cast(self.key_type)})
+        prefix, key = F.col(name), F.col("_key")
         for bit in reversed(range(len(self.cuts).bit_length())):
             level = constant(self.cuts[(1 << bit) - 1 :: 2 << bit], f"array<{self.key_type}>")
-            df = df.withColumn(name, 2 * prefix + F.when(F.get(level, prefix) <= self.key, 1).otherwise(0))
-        return df
+            df = df.withColumn(name, 2 * prefix + F.when(F.get(level, prefix) <= key, 1).otherwise(0))
+        return df.drop("_key")
 
 
 @dataclass(frozen=True)

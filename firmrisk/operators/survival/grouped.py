@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmrisk.functions.columns import stack
@@ -17,7 +17,7 @@ from firmrisk.operators.newton import NewtonSearch
 from firmrisk.operators.survival.concordance import concordance
 from firmrisk.operators.survival.cox import CoxRegression
 from firmrisk.operators.survival.efron import Sweep
-from firmrisk.session import materialize, small_table, task_rows
+from firmrisk.session import materialize, piece_count, small_table, task_rows
 
 ESTIMATE_SCHEMA = "model bigint, covariate string, coef double, se double"
 
@@ -26,21 +26,23 @@ def fit_by_group(df: DataFrame, design: CoxRegression, group: str, min_events: i
     """Per integer group and `covariate`: `n_rows`, `n_events`, `coef` and its standard error `se`.
 
     A group with too few events or without a unique finite maximum gets nulls and disturbs no other.
-    Groups that fit in a task are fitted there, however many they are; the few larger ones share
-    distributed passes.
+    Groups no larger than one task's fair share are fitted within tasks, however many they are; the
+    few larger ones share distributed passes.
     """
-    rows = df.where(F.isnotnull(group))
+    spark, rows = df.sparkSession, df.where(F.isnotnull(group))
     sizes = materialize(
         rows.groupBy(group).agg(F.count("*").alias("n_rows"), F.count_if(F.col(design.event) == 1).alias("n_events"))
     )
-    fitted, fits_in_task = sizes.where(F.col("n_events") >= min_events), F.col("n_rows") <= task_rows(df.sparkSession)
+    [(n_rows,)] = sizes.agg(F.coalesce(F.sum("n_rows"), F.lit(0))).collect()
+    fitted = sizes.where(F.col("n_events") >= min_events)
+    fits_in_task = F.col("n_rows") <= min(n_rows / piece_count(spark, n_rows), task_rows(spark))
     small, large = (fitted.where(condition).select(group) for condition in (fits_in_task, ~fits_in_task))
 
     estimates = _fit_in_tasks(lookup_join(rows, small, [group], "left_semi"), design, group)
     if not large.isEmpty():
         searches = design.risk_sets(lookup_join(rows, large, [group], "left_semi"), by=group).maximize()
         found = [row for model, search in searches.items() for row in _estimates(model, design.covariates, search)]
-        estimates = estimates.union(small_table(df.sparkSession, found, ESTIMATE_SCHEMA))
+        estimates = estimates.union(small_table(spark, found, ESTIMATE_SCHEMA))
 
     wanted = sizes.withColumns({"model": F.col(group).cast("bigint"), "covariate": F.explode(F.lit(design.covariates))})
     joined = wanted.join(estimates, ["model", "covariate"], "left")
@@ -94,7 +96,7 @@ def cross_validate(df: DataFrame, design: CoxRegression, fold: str, n_folds: int
     scored = rows.select(design.duration, design.event, "_own_fold", stack(risks)).withColumn("is_test", held_out)
     sides = concordance(scored, design.duration, design.event, F.col("_risk"), by=["fold", "is_test"])
 
-    def of_side(is_test: bool, measure: str):
+    def of_side(is_test: bool, measure: str) -> Column:
         return F.max(F.when(F.col("is_test") == is_test, F.col(measure)))
 
     return sides.groupBy("fold").agg(
