@@ -13,7 +13,7 @@ from firmrisk.functions.numbers import bin_index, is_binary
 from firmrisk.operators.encoding import apply_label_codes
 from firmrisk.operators.panel import latest_per_key
 from firmrisk.operators.survival.cox import CoxModel
-from firmrisk.plans.experiment import write_cox_model
+from firmrisk.plans.experiment import fit_cox_model, write_cox_model
 from firmrisk.plans.panel_models import FIRST_PLAUSIBLE_YEAR
 from firmrisk.plans.preparation import prepare_for_model, write_model_table
 from firmrisk.plans.settings import DEFAULTS, Settings
@@ -37,12 +37,13 @@ def rating_grades(
     """Grade every firm by the default probability of its latest statement.
 
     The Cox model is fitted on the unbalanced model table. A firm with gaps is graded all the same:
-    `n_assumed` tells how many of its ten inputs were replaced by the portfolio's average. Writes
-    the model table, the model, `firm_grades`, and `grade_summary` with each grade's default rate.
+    `n_assumed` tells how many of its ten inputs were replaced by the portfolio's average. The
+    statement's own default flag is shown but does not affect the grade. Writes the model table, the
+    model, `firm_grades`, and `grade_summary` with the share of each grade's firms that are flagged.
     """
     store = Store(spark, output)
     prepared = prepare_for_model(spark, data_dir, store, settings)
-    model = write_cox_model(write_model_table(prepared, store), store)
+    model = write_cox_model(fit_cox_model(write_model_table(prepared, store), store), store)
 
     statements = prepared.where(F.isnotnull("firm_id")).select(*ROW_IDENTITY, "is_default", "age", *PANEL_COVARIATES)
     plausible_year = F.col("fiscal_year").between(FIRST_PLAUSIBLE_YEAR, settings.as_of.year)
@@ -56,7 +57,7 @@ def rating_grades(
     summary = grades.groupBy("grade_rank", "grade").agg(
         F.count("*").alias("n_firms"),
         F.avg("probability").alias("mean_probability"),
-        F.avg(F.when(is_binary("is_default"), F.col("is_default"))).alias("default_rate"),
+        F.avg(F.when(is_binary("is_default"), F.col("is_default"))).alias("share_flagged"),
     )
     store.write("grade_summary", summary)
     return grades

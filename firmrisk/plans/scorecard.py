@@ -10,7 +10,7 @@ from firmrisk.functions.numbers import zero_to_null
 from firmrisk.operators.binning import QuantileBins
 from firmrisk.operators.encoding import apply_label_codes, fix_spellings
 from firmrisk.operators.survival.cox import CoxModel
-from firmrisk.plans.experiment import write_cox_model
+from firmrisk.plans.experiment import fit_cox_model, write_cox_model
 from firmrisk.plans.preparation import add_ratios, prepare_for_model, write_model_table
 from firmrisk.plans.settings import Settings
 from firmrisk.schema import BALANCE_AMOUNTS, CODED_LABELS, RATIOS
@@ -31,7 +31,8 @@ class Scorecard:
     def learn(cls, spark: SparkSession, data_dir: str, store: Store, settings: Settings) -> Scorecard:
         """Fit on the whole panel unless the store already has a scorecard; return the stored copy."""
         if not store.table("label_fixes").exists():
-            write_cox_model(write_model_table(prepare_for_model(spark, data_dir, store, settings), store), store)
+            rows = write_model_table(prepare_for_model(spark, data_dir, store, settings), store)
+            write_cox_model(fit_cox_model(rows, store), store)
             store.write("label_fixes", read_table(spark, data_dir, "label_fixes"))
         return cls.load(store)
 

@@ -1,6 +1,7 @@
 """Helpers shared by the tests."""
 
-from contextlib import contextmanager
+import io
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -68,6 +69,12 @@ def rows_of(df: DataFrame, *order: str) -> list[tuple]:
     return [tuple(row) for row in df.orderBy(*(order or df.columns)).collect()]
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def session_conf(spark, settings: dict[str, str]):
     before = {name: spark.conf.get(name, None) for name in settings}

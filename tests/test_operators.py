@@ -15,7 +15,7 @@ from firmrisk.operators.ordering import Ranges, with_position
 from firmrisk.operators.panel import align_event_to_last_row
 from firmrisk.operators.quantiles import exact_quantiles
 from firmrisk.session import materialize
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 @pytest.fixture
@@ -40,7 +40,7 @@ def test_positions_restart_in_every_group_including_the_null_one(skewed, many_pi
 def test_salting_changes_no_join_result(spark, skewed, many_pieces, how):
     other = spark.createDataFrame([(0, "a"), (0, "b"), (5, "c"), (None, "d"), (99, "e")], "key int, name string")
     salted = salted_join(skewed, other, ["key"], how)
-    assert "_salt" in salted._jdf.queryExecution().toString()
+    assert "_salt" in physical_plan(salted)
     assert rows_of(salted) == rows_of(skewed.join(other, "key", how))
 
 
