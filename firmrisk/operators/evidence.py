@@ -52,6 +52,7 @@ def _with_weights(counts: DataFrame) -> DataFrame:
 def weigh_levels(counts: DataFrame, text_features: Sequence[str]) -> DataFrame:
     """Turn ungrouped `level_counts` into each level's `woe` and `iv_term`."""
     totals = counts.groupBy("feature").agg(F.sum("n_default").alias("all_default"), F.sum("n_sound").alias("all_sound"))
+    # One row per feature, so the broadcast is as small as the list of features.
     levels = counts.join(F.broadcast(totals), "feature").where(_is_level(text_features))
     return _with_weights(levels).select(
         "feature", _level_text().alias("level_text"), "n_default", "n_sound", "woe", "iv_term"
@@ -67,7 +68,7 @@ def information_values(df: DataFrame, features: Sequence[str], label: str, by: S
     """Per group and feature: `n_levels`, `n_mixed_levels`, `n_default`, `n_sound` and `iv`.
 
     Identifiers and amounts have as many levels as rows, but levels with equal counts have equal
-    terms. They are merged first, so that only a small table meets the totals.
+    terms. They are merged first, so the window for the totals sees only the distinct pairs of counts.
     """
     alike = (
         level_counts(df, features, label, by)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmrisk.functions.columns import ColumnOrName, as_column, constant, sort_key
+from firmrisk.functions.draws import uniform
 from firmrisk.session import piece_count
 
 SAMPLES_PER_RANGE = 48
@@ -35,19 +36,28 @@ class Ranges:
 
     @classmethod
     def of(
-        cls, df: DataFrame, key: Sequence[ColumnOrName], n_rows: int | None = None, n_ranges: int | None = None
+        cls,
+        df: DataFrame,
+        key: Sequence[ColumnOrName],
+        n_rows: int | None = None,
+        n_ranges: int | None = None,
+        sample_by: str | None = None,
     ) -> Ranges:
-        """Choose cuts that share the rows of `df` evenly. Equal keys are never separated."""
+        """Choose cuts that share the rows of `df` evenly. Equal keys are never separated.
+
+        By default the rows are counted and the number of ranges follows from that. Naming a unique
+        id as `sample_by` makes the cuts independent of how `df` is partitioned.
+        """
         struct = sort_key(key)
-        keys = df.select(struct.alias("key"))
-        key_type = keys.schema["key"].dataType.simpleString()
+        [(_, key_type)] = df.select(struct).dtypes
         if n_rows is None and n_ranges != 1:
-            n_rows = keys.count()
+            n_rows = df.count()
         n_ranges = n_ranges or piece_count(df.sparkSession, n_rows)
         if n_ranges == 1:
             return cls(struct, key_type, [])
         fraction = min(1.0, SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1))
-        sample = keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("key")).alias("keys"))
+        drawn = df.where(uniform(0, "cuts", sample_by) < fraction) if sample_by else df.sample(fraction, seed=0)
+        sample = drawn.select(struct.alias("key")).agg(F.sort_array(F.collect_list("key")).alias("keys"))
         evenly_spaced = F.transform(
             F.sequence(F.lit(1), F.lit(n_ranges - 1)),
             lambda index: F.get("keys", (index / n_ranges * F.size("keys")).cast("int")),

@@ -46,6 +46,12 @@ def columns_of_kind(df: DataFrame, kind: str) -> list[str]:
     return [name for name, own_kind in column_kinds(df).items() if own_kind == kind]
 
 
+def first_rows(df: DataFrame, id_column: str, n_rows: int) -> DataFrame:
+    """The rows with the lowest unique ids. Only the ids are read in full; the rest is skipped by file statistics."""
+    [(last_id,)] = df.select(id_column).orderBy(id_column).limit(n_rows).agg(F.max(id_column)).collect()
+    return df.where(F.col(id_column) <= F.lit(last_id)).orderBy(id_column).limit(n_rows)
+
+
 def zero_entries(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row, with its `column_name`, for each value that equals zero."""
     entries = df.select(*keep, stack({"column_name": name, "_zero": is_zero(name)} for name in columns))

@@ -81,6 +81,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
     kinds = small_table(df.sparkSession, column_kinds(df).items(), "column_name string, kind string")
     n_columns = F.lit(len(df.columns)).alias("n_columns")
+    # The counts have one row per column; joining them to the names keeps the columns of an empty table.
     profile = kinds.join(F.broadcast(counts), "column_name", "left").fillna(0)
     return profile.select("column_name", "kind", "n_rows", n_columns, "n_null", "n_zero", "n_distinct")
 
@@ -214,6 +215,7 @@ def histogram(df: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
         .groupBy(column_name, F.least(checked, F.lit(n_bins - 1)).alias("bin"))
         .agg(F.count("*").alias("n_rows"))
     )
+    # The counts have at most one row per column and bin.
     return bins.join(F.broadcast(counts), ["column_name", "bin"], "left").fillna(0, ["n_rows"])
 
 

@@ -10,9 +10,7 @@ kinds are counted within tasks. The third is the same problem on the much smalle
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -22,79 +20,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmrisk.operators.blocks import to_matrix
-from firmrisk.operators.joins import lookup_join
 from firmrisk.operators.ordering import OrderedRows, Ranges
 from firmrisk.session import materialize, task_rows
 
 POINT = ("time", "censored", "risk")
-TIME_STEPS, RISK_STEPS = 1_024, 256
 
 
 def concordance(df: DataFrame, duration: str, event: str, risk: Column, by: Sequence[str] = ()) -> DataFrame:
     """Per group: `n_rows`, `n_events`, `n_pairs` and the exact `concordance`, null without pairs."""
-    counts = _pair_counts(materialize(_points(df, F.col(duration), event, risk, by)), by)
+    counts = _pair_counts(materialize(weighted_points(df, F.col(duration), event, risk, by)), by)
     return counts.select(
         *by,
         "n_rows",
         "n_events",
         F.col("n_pairs").try_cast("bigint").alias("n_pairs"),
-        _mean_score().alias("concordance"),
+        F.try_divide(F.col("n_won") + F.col("n_tied") / 2, F.col("n_pairs").cast("double")).alias("concordance"),
     )
 
 
-def approximate_concordance(
-    df: DataFrame, duration: str, event: str, risk: Column, by: Sequence[str], tolerance: float
-) -> DataFrame:
-    """Per group: `n_rows`, `n_events` and a `concordance` that is within `tolerance` of the exact one.
-
-    Durations and risks are snapped to a fixed grid, so each group shrinks to a bounded table before
-    the only shuffle. The grid also tells how many pairs it may have misjudged; a group for which
-    that could exceed the tolerance is counted exactly instead.
-    """
-    rows = df.dropna(subset=list(by)).select(*by, event, F.col(duration).cast("double"), risk.alias("_risk"))
-    n_rows = rows.count()
-    times, exact_times = _grid(rows, duration, n_rows, TIME_STEPS)
-    risks, exact_risks = _grid(rows, "_risk", n_rows, RISK_STEPS)
-    snapped = risks.assign(times.assign(rows, "_time_step"), "_risk_step")
-
-    def estimate(table: pa.Table) -> pa.Table:
-        time, risk, n_events, n_rows = _in_time_order(table)
-        won, tied = _count_inversions(risk.astype(int), n_events, n_rows)
-        _, blurred_risks = _count_inversions(risk.astype(int), n_events * ~np.isin(risk, exact_risks), n_rows)
-        events, sizes = (np.bincount(time.astype(int), weights, TIME_STEPS) for weights in (n_events, n_rows))
-        n_pairs = events @ (np.cumsum(sizes[::-1])[::-1] - events)
-        blurred_times = np.delete(events * (sizes - (events + 1) / 2), exact_times).sum()
-        is_sure = blurred_times + blurred_risks / 2 < tolerance * (n_pairs - blurred_times)
-        counts = {"n_rows": [int(sizes.sum())], "n_events": [int(events.sum())]}
-        score = pa.array([(won + tied / 2) / n_pairs if is_sure else None], pa.float64())
-        return pa.table({**{name: table[name][:1] for name in by}, **counts, "concordance": score})
-
-    schema = _result_schema(rows, by, "n_rows bigint, n_events bigint, concordance double")
-    points = _points(snapped, F.col("_time_step"), event, F.col("_risk_step"), by)
-    estimates = materialize(points.groupBy(*by).applyInArrow(estimate, schema))
-    unsure = estimates.where(F.isnull("concordance")).select(*by)
-    if unsure.isEmpty():
-        return estimates
-    exact = concordance(lookup_join(rows, unsure, by, "left_semi"), duration, event, F.col("_risk"), by)
-    return estimates.dropna(subset=["concordance"]).union(exact.select(*estimates.columns))
-
-
-def _grid(rows: DataFrame, column: str, n_rows: int, n_steps: int) -> tuple[Ranges, list[int]]:
-    """Steps of equal frequency, and the numbers of those that hold nothing but one frequent value."""
-    ranges = Ranges.of(rows, [column], n_rows, n_steps)
-    values = [cut["k0"] for cut in ranges.cuts]
-    repeats = [index for index in range(1, len(values)) if values[index] == values[index - 1]]
-    cuts = list(ranges.cuts)
-    for index in repeats:
-        cuts[index] = {"k0": math.nextafter(float(values[index]), math.inf)}
-    return replace(ranges, cuts=cuts), [index for index in repeats if index - 1 not in repeats]
-
-
-def _mean_score() -> Column:
-    return F.try_divide(F.col("n_won") + F.col("n_tied") / 2, F.col("n_pairs").cast("double"))
-
-
-def _points(df: DataFrame, time: Column, event: str, risk: Column, by: Sequence[str]) -> DataFrame:
+def weighted_points(df: DataFrame, time: Column, event: str, risk: Column, by: Sequence[str]) -> DataFrame:
+    """One row per distinct `time`, `censored` and `risk` of a group, with its `n_events` and `n_rows`."""
     position = [time.cast("double").alias("time"), (F.col(event) == 0).alias("censored"), risk.alias("risk")]
     weights = [F.count_if(F.col(event) == 1).alias("n_events"), F.count("*").alias("n_rows")]
     return df.groupBy(*by, *position).agg(*weights)
@@ -146,25 +91,28 @@ def _scored_pairs(points: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _count_within(points: DataFrame, by: Sequence[str], piece: Sequence[str]) -> DataFrame:
+    """The pairs won and tied within each piece of a group. The caller has bounded the pieces' size."""
+
     def count(table: pa.Table) -> pa.Table:
-        _, risk, n_events, n_rows = _in_time_order(table)
-        won, tied = _count_inversions(np.unique(risk, return_inverse=True)[1], n_events, n_rows)
+        _, risk, n_events, n_rows = in_time_order(table)
+        won, tied = count_inversions(np.unique(risk, return_inverse=True)[1], n_events, n_rows)
         return pa.table({**{name: table[name][:1] for name in by}, "n_won": [won], "n_tied": [tied]})
 
-    return points.groupBy(*by, *piece).applyInArrow(count, _result_schema(points, by, "n_won double, n_tied double"))
+    return points.groupBy(*by, *piece).applyInArrow(count, result_schema(points, by, "n_won double, n_tied double"))
 
 
-def _result_schema(df: DataFrame, by: Sequence[str], measures: str) -> StructType:
+def result_schema(df: DataFrame, by: Sequence[str], measures: str) -> StructType:
+    """The grouping columns of `df`, followed by the declared measures."""
     return StructType([*df.select(*by).schema, *StructType.fromDDL(measures)]).toNullable()
 
 
-def _in_time_order(points: pa.Table) -> np.ndarray:
+def in_time_order(points: pa.Table) -> np.ndarray:
     """The points' times, risks, events and rows, sorted so that an event's partners follow it."""
     order = np.lexsort(to_matrix(points, POINT).T[::-1])
     return np.ascontiguousarray(to_matrix(points, ["time", "risk", "n_events", "n_rows"])[order].T)
 
 
-def _count_inversions(ranks: np.ndarray, n_events: np.ndarray, n_rows: np.ndarray) -> tuple[float, float]:
+def count_inversions(ranks: np.ndarray, n_events: np.ndarray, n_rows: np.ndarray) -> tuple[float, float]:
     """Sum n_events[i] * n_rows[j] over i < j, where rank i is above rank j and where it is equal.
 
     A stable radix partition brings together the points whose ranks agree in their leading bits;

@@ -14,7 +14,7 @@ from firmrisk.functions.draws import hashed_fold, hashed_split
 from firmrisk.functions.numbers import is_binary, is_finite
 from firmrisk.operators.ordering import top_k
 from firmrisk.operators.survival import grouped, life_tables
-from firmrisk.operators.survival.concordance import approximate_concordance
+from firmrisk.operators.survival.concordance_estimate import approximate_concordance
 from firmrisk.operators.survival.cox import CoxModel, CoxRegression
 from firmrisk.plans.settings import DEFAULTS, Settings
 from firmrisk.schema import COHORT_COVARIATES
@@ -246,7 +246,8 @@ def approx_concordance_by_sector(
 ) -> DataFrame:
     """Estimate, to a guaranteed tolerance, how well the risks rank the records within each sector."""
     model = _given(spark, data_dir, coefficients)
-    return approximate_concordance(model.training, "age", "is_default", model.log_risk(), ["sector"], tolerance)
+    records, risk = model.training, model.log_risk()
+    return approximate_concordance(records, "record_id", "age", "is_default", risk, ["sector"], tolerance)
 
 
 def risk_quintile_defaults(

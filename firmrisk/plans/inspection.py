@@ -20,7 +20,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str, n_rows: int = 5) -> DataFrame:
     """Show the statements that were entered first."""
-    return read_table(spark, data_dir, "firm_years").orderBy("row_id").limit(n_rows)
+    return panel.first_rows(read_table(spark, data_dir, "firm_years"), "row_id", n_rows)
 
 
 def select_by_type(spark: SparkSession, data_dir: str, kind: str = "float") -> DataFrame:

@@ -65,11 +65,7 @@ class Table:
         reader = self.spark.read.schema(StructType.fromJson(last["schema"]))
         if "key" not in last:
             return reader.parquet(*self.folders())
-        base, *upserts = map(reader.parquet, self.folders())
-        numbered = [rows.withColumn("_upsert", F.lit(number)) for number, rows in enumerate(upserts)]
-        changed = latest_per_key(reduce(DataFrame.union, numbered), last["key"], ["_upsert"]).drop("_upsert")
-        same_key = [base[name].eqNullSafe(changed[name]) for name in last["key"]]
-        return base.join(changed, same_key, "left_anti").union(changed)
+        return _overlay([reader.parquet(folder) for folder in self.folders()], last["key"])
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """Like `read`, for a table that a stream has had no input for yet."""
@@ -96,6 +92,16 @@ class Table:
         return f"{self.path}/{name}"
 
 
+def _overlay(layers: list[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Each key's row from the last layer that has it. The first layer is the large one."""
+    base, changed, *later = layers
+    if later:
+        numbered = [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate([changed, *later])]
+        changed = latest_per_key(reduce(DataFrame.union, numbered), key, ["_layer"]).drop("_layer")
+    same_key = [base[name].eqNullSafe(changed[name]) for name in key]
+    return base.join(changed, same_key, "left_anti").union(changed)
+
+
 class Store:
     """The tables of one output folder; without `folder`, of a new one in the shared scratch folder.
 

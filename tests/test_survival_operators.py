@@ -5,7 +5,8 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from firmrisk.operators.survival import life_tables
-from firmrisk.operators.survival.concordance import approximate_concordance, concordance
+from firmrisk.operators.survival.concordance import concordance
+from firmrisk.operators.survival.concordance_estimate import approximate_concordance
 from firmrisk.operators.survival.cox import CoxRegression
 from tests import brute_force
 from tests.support import rows_of
@@ -43,14 +44,14 @@ def test_negated_risks_mirror_the_concordance(spark):
 def test_without_comparable_pairs_there_is_no_concordance(spark):
     rows = spark.createDataFrame([(1.0, 0, 0.5), (2.0, 1, 0.1), (2.0, 1, 0.2)], SCHEMA).withColumn("group", F.lit(1))
     assert rows_of(concordance(rows, "age", "is_default", F.col("x"))) == [(3, 2, 0, None)]
-    estimate = approximate_concordance(rows, "age", "is_default", F.col("x"), ["group"], 0.005)
+    estimate = approximate_concordance(rows, "x", "age", "is_default", F.col("x"), ["group"], 0.005)
     assert rows_of(estimate) == [(1, 3, 2, None)]
 
 
 def test_a_large_group_with_hot_values_is_estimated_rather_than_counted(spark):
-    rows = tied_records(20_000).assign(group=1)
+    rows = tied_records(20_000).assign(group=1, id=range(20_000))
     df = spark.createDataFrame(rows)
-    [found] = approximate_concordance(df, "age", "is_default", F.col("risk"), ["group"], 0.005).collect()
+    [found] = approximate_concordance(df, "id", "age", "is_default", F.col("risk"), ["group"], 0.005).collect()
     assert 1e-12 < abs(found.concordance - brute_force.concordance(rows, rows.risk.to_numpy())) < 0.005
 
 
