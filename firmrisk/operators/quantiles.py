@@ -1,18 +1,18 @@
 """Exact quantiles without sorting or shuffling the values, and their one-pass estimates.
 
-Spark's exact `percentile` keeps every distinct value of a column in one buffer. Here a sketch with
-a guaranteed rank error brackets each wanted rank, a counting pass finds the rank within the bracket,
-and the two repeat until a bracket is small enough to list. Each repetition shrinks it about a
-thousandfold, so a trillion values need three.
+Spark's exact `percentile` keeps every distinct value of a column in one buffer. Here a sketch of a
+bounded sample brackets each wanted rank, and a counting pass over all values tells exactly where
+the rank lies (Floyd and Rivest 1975). The two repeat until a bracket is small enough to list. Each
+repetition shrinks it about 200 times; an unlucky sample costs a repetition but never exactness.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -22,12 +22,14 @@ from firmrisk.functions.numbers import finite
 from firmrisk.session import task_rows
 
 SKETCH_ACCURACY = 10_000
-GRID_STEPS = 4_000
+SAMPLE_VALUES = 500_000
+GRID_STEPS = 2_000
+# A bracket reaches this many standard errors of the sample's ranks to either side.
+BRACKET_ERRORS = 3
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 
 
-@dataclass(frozen=True)
-class _Interval:
+class _Interval(NamedTuple):
     """The values of a column strictly between two bounds, and how many values precede them."""
 
     column: str
@@ -35,13 +37,38 @@ class _Interval:
     high: float = math.inf
     n_before: int = 0
 
-    def values(self) -> Column:
-        value = F.col(self.column)
-        return F.when((value > self.low) & (value < self.high), value)
+    def holds(self, value: Column | float) -> Column | bool:
+        return (value < self.high) & (value > self.low)
 
 
-Wanted = dict[_Interval, set[int]]
-Sketches = dict[_Interval, tuple[int, list[float]]]
+class _Bracket(NamedTuple):
+    """Bounds that probably enclose a rank, and about how many values lie strictly between them."""
+
+    low: float
+    high: float
+    size: float
+
+
+class _Sketch(NamedTuple):
+    """An interval's exact count, and its sample's values on an even grid of ranks."""
+
+    interval: _Interval
+    n_values: int = 0
+    n_sampled: int = 0
+    grid: Sequence[float] | None = None
+
+    def bracket(self, rank: int) -> _Bracket:
+        if not self.n_sampled:
+            return _Bracket(self.interval.low, self.interval.high, self.n_values)
+        rank_error = 0.5 / math.sqrt(self.n_sampled) if self.n_sampled < self.n_values else 0.0
+        margin = 1 + math.ceil(BRACKET_ERRORS * rank_error * GRID_STEPS)
+        step = (rank - self.interval.n_before + 1) * GRID_STEPS // self.n_values
+        first, last = step - margin, step + 1 + margin
+        return _Bracket(
+            self.grid[first] if first >= 0 else self.interval.low,
+            self.grid[last] if last <= GRID_STEPS else self.interval.high,
+            self.n_values * min((last - first) / GRID_STEPS, 1),
+        )
 
 
 def exact_quantiles(
@@ -49,68 +76,67 @@ def exact_quantiles(
 ) -> dict[str, list[float]]:
     """Each column's quantiles over its finite values, linear at position q(n-1).
 
-    A column without finite values gets an empty list. `df` is read at least twice.
+    A column without finite values gets an empty list. `df` is read several times.
     """
     values = df.select(*[finite(name).cast("double").alias(name) for name in columns])
-    sketches = _sketch(values, [_Interval(name) for name in columns])
-    positions = {
-        interval: [Fraction(str(q)) * (count - 1) for q in probabilities if count]
-        for interval, (count, _) in sketches.items()
-    }
-    pending = {
-        interval: {nearest(position) for position in wanted for nearest in (math.floor, math.ceil)}
-        for interval, wanted in positions.items()
-        if wanted
-    }
-    found: dict[tuple[str, int], float] = {}
-    while pending:
-        pending = _narrow(values, pending, sketches, found)
-        sketches = _sketch(values, list(pending)) if pending else {}
+    sketches = _sketch(values, dict.fromkeys(map(_Interval, columns), df.count()))
+    positions, wanted = {}, []
+    for name, sketch in zip(columns, sketches):
+        positions[name] = [Fraction(str(q)) * (sketch.n_values - 1) for q in probabilities if sketch.n_values]
+        wanted += [(sketch, nearest(position)) for position in positions[name] for nearest in (math.floor, math.ceil)]
+    found = _select(values, wanted)
 
     def interpolate(column: str, position: Fraction) -> float:
-        below, above = (Fraction(found[column, nearest(position)]) for nearest in (math.floor, math.ceil))
+        below, above = Fraction(found[column, math.floor(position)]), Fraction(found[column, math.ceil(position)])
         return float(below + (above - below) * (position % 1))
 
-    return {whole.column: [interpolate(whole.column, p) for p in wanted] for whole, wanted in positions.items()}
+    return {name: [interpolate(name, position) for position in own] for name, own in positions.items()}
 
 
-def _sketch(values: DataFrame, intervals: list[_Interval]) -> Sketches:
-    """Count the values of each interval and estimate them on an even grid of ranks."""
+def _sketch(values: DataFrame, most_values: Mapping[_Interval, int]) -> list[_Sketch]:
+    """One pass that sketches disjoint intervals, given the most values that each can hold."""
+    intervals, numbers = list(most_values), defaultdict(list)
+    for number, interval in enumerate(intervals):
+        numbers[interval.column].append(F.when(interval.holds(F.col(interval.column)), number))
+    shares = constant([SAMPLE_VALUES / max(size, 1) for size in most_values.values()], "array<double>")
     grid = constant([step / GRID_STEPS for step in range(GRID_STEPS + 1)], "array<double>")
-    sketches = [
-        F.struct(F.count(interval.values()), F.percentile_approx(interval.values(), grid, SKETCH_ACCURACY))
-        for interval in intervals
-    ]
-    [row] = values.agg(*[sketch.alias(f"sketch_{i}") for i, sketch in enumerate(sketches)]).collect()
-    return dict(zip(intervals, row))
+    rows = (
+        values.select(stack({"number": F.coalesce(*own), "value": F.col(name)} for name, own in numbers.items()))
+        .dropna()
+        .withColumn("sampled", F.when(F.rand(seed=0) < shares[F.col("number")], F.col("value")))
+        .groupBy("number")
+        .agg(F.count("*"), F.count("sampled"), F.percentile_approx("sampled", grid, SKETCH_ACCURACY))
+        .collect()
+    )
+    measures = {number: own for number, *own in rows}
+    return [_Sketch(interval, *measures.get(number, ())) for number, interval in enumerate(intervals)]
 
 
-def _narrow(values: DataFrame, pending: Wanted, sketches: Sketches, found: dict[tuple[str, int], float]) -> Wanted:
-    """Add the ranks that one counting pass settles to `found`; return tighter intervals for the rest."""
-    most_listed = task_rows(values.sparkSession) / 4
+def _select(values: DataFrame, wanted: Sequence[tuple[_Sketch, int]]) -> dict[tuple[str, int], float]:
+    """The value at each wanted rank, by column and rank."""
+    if not wanted:
+        return {}
     brackets, ranks = defaultdict(list), defaultdict(set)
-    for interval, own_ranks in pending.items():
-        count, grid = sketches[interval]
-        ranks[interval.column] |= own_ranks
-        for rank in own_ranks:
-            # One grid step is wider than the sketch's error. A miss would only cost another pass.
-            step = (rank - interval.n_before + 1) * GRID_STEPS // count
-            low, high = grid[max(step - 1, 0)], grid[min(step + 2, GRID_STEPS)]
-            brackets[interval.column].append((low, high, 4 * count / GRID_STEPS <= most_listed))
-
-    gaps = {column: _unlisted_gaps(column, own) for column, own in brackets.items()}
+    for sketch, rank in wanted:
+        brackets[sketch.interval.column].append(sketch.bracket(rank))
+        ranks[sketch.interval.column].add(rank)
+    most_listed = task_rows(values.sparkSession) / 4
+    gaps = {column: _unlisted_gaps(column, own, most_listed) for column, own in brackets.items()}
     merged = values.select(*[_merge_gaps(column, own).alias(column) for column, own in gaps.items()])
-    tighter = defaultdict(set)
-    for column, rank, value, n_before in _values_at(merged, ranks):
-        if gap := next((gap for gap in gaps[column] if gap.low < value < gap.high), None):
-            tighter[replace(gap, n_before=n_before)].add(rank)
+
+    found, sizes, unsettled = {}, {}, []
+    for column, rank, value, n_before, count in _values_at(merged, ranks):
+        if gap := next((gap._replace(n_before=n_before) for gap in gaps[column] if gap.holds(value)), None):
+            sizes[gap] = count
+            unsettled.append((gap, rank))
         else:
             found[column, rank] = value
-    return tighter
+    sketches = dict(zip(sizes, _sketch(values, sizes))) if sizes else {}
+    return found | _select(values, [(sketches[gap], rank) for gap, rank in unsettled])
 
 
-def _values_at(values: DataFrame, ranks: dict[str, set[int]]) -> list[Row]:
-    """For columns of few distinct values: the value at each rank, and how many lie below it."""
+def _values_at(values: DataFrame, ranks: Mapping[str, set[int]]) -> list[Row]:
+    """For columns of few distinct values: the value at each rank, how many lie below it, and its count."""
     counts = values.unpivot([], values.columns, "column", "value").dropna().groupBy("column", "value").count()
     n_before = F.sum("count").over(Window.partitionBy("column").orderBy("value")) - F.col("count")
     wanted = constant({column: sorted(own) for column, own in ranks.items()}, "map<string, array<bigint>>")
@@ -118,18 +144,18 @@ def _values_at(values: DataFrame, ranks: dict[str, set[int]]) -> list[Row]:
         counts.withColumn("n_before", n_before)
         .withColumn("rank", F.explode(wanted[F.col("column")]))
         .where((F.col("rank") - F.col("n_before")).between(0, F.col("count") - 1))
-        .select("column", "rank", "value", "n_before")
+        .select("column", "rank", "value", "n_before", "count")
         .collect()
     )
 
 
-def _unlisted_gaps(column: str, brackets: list[tuple[float, float, bool]]) -> list[_Interval]:
+def _unlisted_gaps(column: str, brackets: Sequence[_Bracket], most_listed: float) -> list[_Interval]:
     """The intervals between the brackets' ends, except those inside a bracket small enough to list."""
     ends = sorted({-math.inf, math.inf, *[end for low, high, _ in brackets for end in (low, high)]})
     return [
         _Interval(column, start, end)
         for start, end in zip(ends, ends[1:])
-        if not any(is_small and low <= start and end <= high for low, high, is_small in brackets)
+        if not any(low <= start and end <= high and size <= most_listed for low, high, size in brackets)
     ]
 
 
@@ -138,7 +164,7 @@ def _merge_gaps(column: str, gaps: list[_Interval]) -> Column:
     value = F.col(column)
     merged = F.when(value.isNull(), value)
     for gap in gaps:
-        merged = merged.when((value < gap.high) & (value > gap.low), math.nextafter(gap.low, math.inf))
+        merged = merged.when(gap.holds(value), math.nextafter(gap.low, math.inf))
     return merged.otherwise(value)
 
 

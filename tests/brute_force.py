@@ -9,16 +9,20 @@ def efron(durations, events, x, beta):
     x = x - x.mean(axis=0)
     risks = np.exp(x @ beta)
     log_likelihood, information, residuals = 0.0, np.zeros((len(beta), len(beta))), x.copy()
-    for time in np.unique(durations[events]):
-        at_risk = durations >= time
-        tied = events & (durations == time)
-        for step in range(tied.sum()):
-            weights = (risks * (1 - tied * step / tied.sum()))[at_risk]
-            mean = weights @ x[at_risk] / weights.sum()
-            gaps = x[at_risk] - mean
-            log_likelihood -= np.log(weights.sum())
-            information += (gaps.T * weights) @ gaps / weights.sum()
-            residuals[tied] -= mean / tied.sum()
+    z = np.column_stack([np.ones(len(x)), x])
+    at_risk = np.zeros((z.shape[1], z.shape[1]))
+    for time in np.unique(durations)[::-1]:
+        now = np.flatnonzero(durations == time)
+        tied = now[events[now]]
+        at_risk += (z[now].T * risks[now]) @ z[now]
+        of_tie, expected = (z[tied].T * risks[tied]) @ z[tied], 0.0
+        for step in range(len(tied)):
+            sums = at_risk - of_tie * step / len(tied)
+            mean = sums[0, 1:] / sums[0, 0]
+            log_likelihood -= np.log(sums[0, 0])
+            information += sums[1:, 1:] / sums[0, 0] - np.outer(mean, mean)
+            expected += mean / len(tied)
+        residuals[tied] -= expected
     return log_likelihood + np.log(risks[events]).sum(), residuals[events].sum(axis=0), information, residuals[events]
 
 

@@ -7,13 +7,12 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
-from firmrisk.operators import encoding, evidence, profiling
+from firmrisk.operators import encoding, evidence, profiling, quantiles
 from firmrisk.operators.binning import QuantileBins
 from firmrisk.operators.filling import impute_zeros
 from firmrisk.operators.joins import salted_join
 from firmrisk.operators.ordering import Ranges, with_position
 from firmrisk.operators.panel import align_event_to_last_row
-from firmrisk.operators.quantiles import exact_quantiles
 from firmrisk.session import materialize
 from tests.support import physical_plan, rows_of
 
@@ -44,20 +43,26 @@ def test_salting_changes_no_join_result(spark, skewed, many_pieces, how):
     assert rows_of(salted) == rows_of(skewed.join(other, "key", how))
 
 
-def test_exact_quantiles_narrow_down_in_several_passes(spark, many_pieces):
+@pytest.mark.parametrize(
+    ("sample_size", "bracket_errors"), [(500_000, 3), (2_000, 3), (2_000, 0)], ids=["whole", "sampled", "unlucky"]
+)
+def test_exact_quantiles_narrow_down_in_several_passes(spark, many_pieces, monkeypatch, sample_size, bracket_errors):
+    monkeypatch.setattr(quantiles, "SAMPLE_VALUES", sample_size)
+    monkeypatch.setattr(quantiles, "BRACKET_ERRORS", bracket_errors)
     draw = np.random.default_rng(0)
     values = pd.DataFrame(
         {
             "spread": draw.standard_cauchy(60_001),
             "tied": draw.normal(size=60_001) * (draw.random(60_001) < 0.6),
             "few": draw.integers(0, 3, 60_001),
+            "rare": np.where(np.arange(60_001) < 20, np.arange(60_001), np.nan),
             "sorted": np.arange(60_001) * 1e300,
         }
     )
     probabilities = [0, 0.2, Fraction(1, 3), 0.5, 0.77777, 1]
-    found = exact_quantiles(materialize(spark.createDataFrame(values)), list(values), probabilities)
+    found = quantiles.exact_quantiles(materialize(spark.createDataFrame(values)), list(values), probabilities)
     for name in values:
-        assert_allclose(found[name], np.quantile(values[name], [float(q) for q in probabilities]), rtol=1e-12)
+        assert_allclose(found[name], np.nanquantile(values[name], [float(q) for q in probabilities]), rtol=1e-12)
 
 
 @pytest.fixture
