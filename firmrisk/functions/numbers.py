@@ -49,6 +49,12 @@ def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def clamp(value: ColumnOrName, low: float, high: float) -> Column:
+    """The nearest value from `low` to `high`; null stays null."""
+    value = as_column(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def is_binary(label: ColumnOrName) -> Column:
     """Whether an outcome flag is usable: exactly 0 or 1."""
     return as_column(label).isin(0, 1)

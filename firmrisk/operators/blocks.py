@@ -85,6 +85,7 @@ class ColumnMoments:
 
     @classmethod
     def of(cls, matrix: np.ndarray) -> ColumnMoments:
+        """The moments of one block; those of several blocks add up."""
         # Shifting by the first row leaves a constant column with a deviation of exactly 0.
         shifted = matrix - matrix[0]
         return cls(len(matrix), matrix[0] + shifted.mean(axis=0), len(matrix) * shifted.var(axis=0))
@@ -96,6 +97,7 @@ class ColumnMoments:
 
     @property
     def deviations(self) -> np.ndarray:
+        """The columns' population standard deviations."""
         return np.sqrt(self.squares / self.n_rows)
 
 

@@ -29,13 +29,16 @@ class Evaluation:
 
     @classmethod
     def zero(cls, size: int) -> Evaluation:
+        """The evaluation of no rows."""
         return cls(0.0, np.zeros(size), np.zeros((size, size)))
 
     @classmethod
     def from_vector(cls, values: np.ndarray, size: int) -> Evaluation:
+        """The inverse of `to_vector`."""
         return cls(float(values[0]), values[1 : 1 + size], values[1 + size :].reshape(size, size))
 
     def to_vector(self) -> np.ndarray:
+        """All numbers in one flat array, in which form tasks hand them in."""
         return np.r_[self.log_likelihood, self.gradient, self.information.ravel()]
 
     def __add__(self, other: Evaluation) -> Evaluation:
@@ -63,8 +66,14 @@ class NewtonSearch:
         self._converged = False
         self._n_evaluations = 0
 
+    @classmethod
+    def without_rows(cls) -> NewtonSearch:
+        """The failed search of a model that has no rows at all."""
+        return cls(np.empty(0), n_events=0)
+
     @property
     def running(self) -> bool:
+        """Whether the search has neither converged nor failed."""
         return not self._converged and self.failure is None
 
     def update(self, evaluation: Evaluation) -> None:
@@ -89,6 +98,7 @@ class NewtonSearch:
         return np.linalg.inv(self.best.information / units) / units
 
     def require_success(self, model_name: str) -> None:
+        """Raise `FitError` with the reason if the search has failed."""
         if self.failure:
             raise FitError(f"Cannot fit the {model_name}: {self.failure}.")
 

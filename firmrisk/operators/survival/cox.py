@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.ml import Estimator, Model
@@ -18,7 +17,7 @@ from firmrisk.functions.tails import chi_squared_tail, two_sided_normal_tail
 from firmrisk.operators.blocks import ONLY_MODEL
 from firmrisk.operators.newton import Evaluation, NewtonSearch
 from firmrisk.operators.panel import require_features
-from firmrisk.operators.survival import diagnostics, prediction
+from firmrisk.operators.survival import diagnostics, expectation, prediction
 from firmrisk.operators.survival.concordance import concordance
 from firmrisk.operators.survival.life_tables import baseline_hazard
 from firmrisk.operators.survival.likelihood import RiskSets
@@ -71,7 +70,7 @@ class CoxRegression(Estimator):
 
     def _fit(self, dataset: DataFrame) -> CoxModel:
         rows = self.risk_sets(dataset)
-        search = rows.maximize().get(ONLY_MODEL) or NewtonSearch(np.ones(len(self.covariates)), n_events=0)
+        search = rows.maximize().get(ONLY_MODEL) or NewtonSearch.without_rows()
         search.require_success("Cox model")
         inference = Inference(
             search.covariance().tolist(),
@@ -80,9 +79,7 @@ class CoxRegression(Estimator):
             search.best.log_likelihood,
             search.at_zero.log_likelihood,
         )
-        model = CoxModel(self, search.point, rows.means[ONLY_MODEL], dataset, inference)
-        model.risk_sets = rows
-        return model
+        return CoxModel(self, search.point, rows.means[ONLY_MODEL], dataset, inference, rows)
 
     def with_coefficients(self, df: DataFrame, coefficients: Mapping[str, float]) -> CoxModel:
         """A model with coefficients from elsewhere, and the means and baseline of `df`."""
@@ -100,11 +97,16 @@ class CoxModel(Model):
         means: Sequence[float],
         training: DataFrame | None,
         inference: Inference | None = None,
+        risk_sets: RiskSets | None = None,
     ):
         super().__init__()
         self.duration, self.event, self.covariates = design.duration, design.event, design.covariates
-        self.coefficients, self.means = np.array(coefficients, dtype=float), np.array(means, dtype=float)
-        self._design, self._training, self._inference = design, training, inference
+        self.coefficients = np.array(coefficients, dtype=float)
+        self.means = np.array(means, dtype=float)
+        self._training = training
+        self._inference = inference
+        self._risk_sets = risk_sets
+        self._baseline: DataFrame | None = None
 
     @property
     def training(self) -> DataFrame:
@@ -120,15 +122,22 @@ class CoxModel(Model):
             raise InputError("This model's coefficients were given, not fitted.")
         return self._inference
 
-    @cached_property
+    @property
     def baseline(self) -> DataFrame:
         """The hazard, cumulative hazard and survival of the average record at each duration."""
-        return materialize(baseline_hazard(self.training, self.duration, self.event, self.risk()))
+        if self._baseline is None:
+            self._baseline = materialize(self._unstored_baseline())
+        return self._baseline
 
-    @cached_property
+    def _unstored_baseline(self) -> DataFrame:
+        return baseline_hazard(self.training, self.duration, self.event, self.risk())
+
+    @property
     def risk_sets(self) -> RiskSets:
         """The training rows, laid out once for the fit and all diagnostics."""
-        return self._design.risk_sets(self.training)
+        if self._risk_sets is None:
+            self._risk_sets = RiskSets(self.training, self.duration, self.event, self.covariates)
+        return self._risk_sets
 
     def log_risk(self) -> Column:
         """The linear predictor, which is 0 for the average record."""
@@ -212,7 +221,7 @@ class CoxModel(Model):
 
     def expected_survival(self, df: DataFrame, name: str = "expected_years", tolerance: float = 0.0) -> DataFrame:
         """Add the area under each record's survival curve, to within `tolerance`."""
-        return prediction.expected_survival(df, self.log_risk(), self.baseline, self.duration, name, tolerance)
+        return expectation.expected_survival(df, self.log_risk(), self.baseline, self.duration, name, tolerance)
 
     def calibration(self, n_bins: int) -> DataFrame:
         """The training rows' observed and expected events, by equal-frequency bin of their risk."""
@@ -221,9 +230,9 @@ class CoxModel(Model):
 
     def save(self, store: Store) -> None:
         """Write the tables `cox_baseline` and `cox_model`, which are all that scoring needs."""
-        baseline = vars(self).get("baseline") or baseline_hazard(self.training, self.duration, self.event, self.risk())
-        self.baseline = store.write("cox_baseline", baseline)
-        inference = self._inference and vars(self._inference)
+        baseline = self._unstored_baseline() if self._baseline is None else self._baseline
+        self._baseline = store.write("cox_baseline", baseline)
+        inference = asdict(self._inference) if self._inference else None
         row = (self.duration, self.event, self.covariates, self.coefficients.tolist(), self.means.tolist(), inference)
         store.write("cox_model", self._table([row], STORED_SCHEMA))
 
@@ -231,8 +240,8 @@ class CoxModel(Model):
     def load(cls, store: Store, training: DataFrame | None = None) -> CoxModel:
         """The model that `save` wrote. Only its diagnostics need the `training` rows again."""
         [row] = store.read("cox_model").collect()
-        inference = row.inference and Inference(**row.inference.asDict())
+        inference = Inference(**row.inference.asDict()) if row.inference else None
         design = CoxRegression(row.duration, row.event, row.covariates)
         model = cls(design, row.coefficients, row.means, training, inference)
-        model.baseline = store.read("cox_baseline")
+        model._baseline = store.read("cox_baseline")
         return model

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from firmrisk.functions.columns import stack
@@ -20,9 +20,7 @@ from firmrisk.operators.survival.life_tables import life_table
 from firmrisk.session import small_table
 
 TIME_SCALES = ("log", "rank", "km")
-TEST_SCHEMA = ", ".join(
-    ["covariate string", *[f"{scale}_statistic double, {scale}_p double" for scale in TIME_SCALES], "violated boolean"]
-)
+TEST_SCHEMA = "covariate string, " + ", ".join(f"{scale}_statistic double, {scale}_p double" for scale in TIME_SCALES)
 
 
 def schoenfeld_residuals(
@@ -56,6 +54,21 @@ def proportional_hazards_tests(
     """
     observed = [F.sum(F.when(F.col(event) == 1, F.col(name).cast("double"))).alias(name) for name in covariates]
     ties = life_table(df, duration, event, extra=observed).join(expected, duration)
+    sums = _sums_over_events(ties, duration, covariates)
+
+    results = {"covariate": covariates}
+    for scale in TIME_SCALES:
+        if sums.n_ties > 1:
+            results[f"{scale}_statistic"] = _trend_statistics(sums[scale], sums["constant"], covariance)
+            results[f"{scale}_p"] = [chi_squared_tail(statistic) for statistic in results[f"{scale}_statistic"]]
+        else:
+            results[f"{scale}_statistic"] = results[f"{scale}_p"] = [None] * len(covariates)
+    violated = F.coalesce(F.least("rank_p", "km_p") <= significance, F.lit(False))
+    return small_table(df.sparkSession, zip(*results.values()), TEST_SCHEMA).withColumn("violated", violated)
+
+
+def _sums_over_events(ties: DataFrame, duration: str, covariates: Sequence[str]) -> Row:
+    """For each time scale, and for a constant one: the sums of time, its square, and time times each residual."""
     n_tied = F.col("n_events")
     residuals = [F.col(name) - n_tied * F.col(f"expected_{name}") for name in covariates]
     times = {
@@ -68,21 +81,8 @@ def proportional_hazards_tests(
         F.array(*[F.sum(time * factor) for factor in (n_tied, n_tied * time, *residuals)]).alias(scale)
         for scale, time in times.items()
     ]
-    [totals] = ties.agg(F.count("*").alias("n_ties"), *sums).collect()
-
-    statistics = {
-        scale: _trend_statistics(totals[scale], totals["constant"], covariance)
-        if totals.n_ties > 1
-        else [None] * len(covariates)
-        for scale in TIME_SCALES
-    }
-    rows = []
-    for index, name in enumerate(covariates):
-        own = {scale: statistics[scale][index] for scale in TIME_SCALES}
-        tails = {scale: None if value is None else chi_squared_tail(value) for scale, value in own.items()}
-        violated = any(tails[scale] is not None and tails[scale] <= significance for scale in ("rank", "km"))
-        rows.append((name, *[value for scale in TIME_SCALES for value in (own[scale], tails[scale])], violated))
-    return small_table(df.sparkSession, rows, TEST_SCHEMA)
+    [row] = ties.agg(F.count("*").alias("n_ties"), *sums).collect()
+    return row
 
 
 def _trend_statistics(timed: list[float], plain: list[float], covariance: np.ndarray) -> list[float]:

@@ -8,6 +8,7 @@ likelihood needs from a set of rows are its moments: the sum of w z z', with z =
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -78,6 +79,7 @@ class OpenTie:
     own: np.ndarray
 
     def to_vector(self) -> np.ndarray:
+        """All numbers in one flat array."""
         return np.r_[self.duration, self.count, self.rest.ravel(), self.own.ravel()]
 
 
@@ -97,29 +99,33 @@ class Sweep:
         z, log_risk, weighted = weigh(matrix, self._coefficients, self._means)
         self.total += Evaluation(log_risk[events].sum(), z[events, 1:].sum(axis=0), 0.0)
 
+        # A run is the censored rows, or the events, of one duration.
         starts = np.flatnonzero(np.r_[True, (durations[1:] != durations[:-1]) | (events[1:] != events[:-1])])
-        lengths = np.diff(starts, append=len(matrix))
-        inner = 1 + np.flatnonzero(events[starts[1:-1]])
-        expected = np.empty((0, z.shape[1]))
-        if len(inner):
-            sums = np.add.reduceat(weighted, starts)
-            ties = Ties(self._before[0] + np.cumsum(sums, axis=0)[inner - 1], sums[inner], lengths[inner])
-            # A row is in the rest of every later tie, so one weighted product covers all ties.
-            weights = np.zeros(len(starts))
-            weights[inner - 1] = ties.rest_weight
-            weights = np.cumsum(weights[::-1])[::-1]
-            earlier = weights[0] * self._before
-            weights[inner] += ties.own_weight
-            self.total += ties.terms(earlier + (weighted.T * np.repeat(weights, lengths)) @ z)
-            expected = np.column_stack([durations[starts[inner]], ties.expected + self._means])
-
-        edges = sorted({0, lengths[0], starts[-1], len(matrix)})
-        for start, end in zip(edges, edges[1:]):
+        inner_ties = 1 + np.flatnonzero(events[starts[1:-1]])
+        expected = self._settle_runs(z, weighted, starts, inner_ties)
+
+        # The first and the last run may go on in a neighbouring block; if they are events, they stay open.
+        for start, end in pairwise(sorted({*starts[:2], starts[-1], len(matrix)})):
             moments = weighted[start:end].T @ z[start:end]
             if events[start] and start in (0, starts[-1]):
                 self._extend(OpenTie(durations[start], end - start, self._before, moments))
             self._before = self._before + moments
-        return expected
+        return np.column_stack([durations[starts[inner_ties]], expected])
+
+    def _settle_runs(self, z: np.ndarray, weighted: np.ndarray, starts: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """Add the terms of those runs of a block that are whole ties, and return their expected covariates."""
+        if not len(runs):
+            return np.empty((0, len(self._means)))
+        lengths, sums = np.diff(starts, append=len(z)), np.add.reduceat(weighted, starts)
+        ties = Ties(self._before[0] + np.cumsum(sums, axis=0)[runs - 1], sums[runs], lengths[runs])
+        # A row is in the rest of every later tie, so one weighted product covers all ties.
+        weights = np.zeros(len(starts))
+        weights[runs - 1] = ties.rest_weight
+        weights = np.cumsum(weights[::-1])[::-1]
+        of_earlier_blocks = weights[0] * self._before
+        weights[runs] += ties.own_weight
+        self.total += ties.terms(of_earlier_blocks + (weighted.T * np.repeat(weights, lengths)) @ z)
+        return ties.expected + self._means
 
     def _extend(self, tie: OpenTie) -> None:
         if self._open and self._open[-1].duration == tie.duration:

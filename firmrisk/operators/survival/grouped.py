@@ -90,7 +90,7 @@ def cross_validate(df: DataFrame, design: CoxRegression, fold: str, n_folds: int
 
     risks = []
     for number in range(n_folds):
-        search = searches.get(number) or NewtonSearch(np.ones(len(design.covariates)), n_events=0)
+        search = searches.get(number) or NewtonSearch.without_rows()
         search.require_success(f"Cox model of fold {number}")
         risks.append({"fold": number, "_risk": linear_score(design.covariates, search.point)})
     scored = rows.select(design.duration, design.event, "_own_fold", stack(risks)).withColumn("is_test", held_out)

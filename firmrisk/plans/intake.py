@@ -8,7 +8,8 @@ from firmrisk.schema import STATEMENT_COLUMNS
 from firmrisk.sources.csv_exports import parse_sound_lines, read_export_files, rejected_lines
 from firmrisk.sources.store import Store
 from firmrisk.sources.tables import read_table
-from firmrisk.sources.workbooks import read_upload_folder, unpack_workbooks
+from firmrisk.sources.upload_folders import read_upload_folder
+from firmrisk.sources.workbooks import unpack_workbooks
 
 # The tables for the three parts of a `workbooks.Intake`.
 INTAKE_TABLES = ("statements", "upload_log", "rejected_uploads")

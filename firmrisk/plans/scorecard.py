@@ -38,6 +38,7 @@ class Scorecard:
 
     @classmethod
     def load(cls, store: Store) -> Scorecard:
+        """The scorecard that `learn` wrote."""
         bins = QuantileBins.from_table(store.read("bin_edges"), RATIOS)
         return cls(store.read("label_fixes"), bins, store.read("label_codes"), CoxModel.load(store))
 

@@ -22,6 +22,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole content of a small UTF-8 file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:

@@ -34,6 +34,7 @@ class Table:
         self.spark, self.path = spark, path
 
     def exists(self) -> bool:
+        """Whether any write has been committed."""
         return bool(self._commits())
 
     def replace(self, df: DataFrame) -> DataFrame:
@@ -114,6 +115,7 @@ class Store:
         self._keep_written = keep_written
 
     def table(self, name: str) -> Table:
+        """The table of that name, whether or not it exists yet."""
         return Table(self.spark, f"{self.folder}/{name}")
 
     def is_done(self, *names: str) -> bool:
@@ -121,6 +123,7 @@ class Store:
         return self._keep_written and all(self.table(name).exists() for name in names)
 
     def read(self, name: str) -> DataFrame:
+        """A table's current rows."""
         return self.table(name).read()
 
     def write(self, name: str, rows: Rows) -> DataFrame:

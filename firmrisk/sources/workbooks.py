@@ -1,42 +1,46 @@
 """Spreadsheet uploads as a statement table.
 
 An upload is a row of `workbook_id`, `file_name` and `file_bytes`, from a folder of files or from a
-table. Tasks unpack the files in parallel; Spark expressions then type the cell texts.
+table. Tasks stream the cells out of the files in parallel; Spark expressions then type them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from firmrisk.functions.dates import date_from_serial
 from firmrisk.functions.numbers import finite
+from firmrisk.operators.joins import lookup_join
 from firmrisk.schema import STATEMENT_COLUMNS, STATEMENT_HEADERS, STATEMENT_TYPES
-from firmrisk.session import materialize, shuffle_partitions, small_table
-from firmrisk.sources.tables import file_stream
-from firmrisk.sources.xlsx import first_sheet_rows
+from firmrisk.session import materialize, shuffle_partitions
+from firmrisk.sources.xlsx import UnreadableFile, first_sheet_rows
+
+LOADED = "loaded"
+UNREADABLE = "unreadable"
+MISSING_COLUMN = "missing_column"
 
-LOADED, UNREADABLE, MISSING_COLUMN = "loaded", "unreadable", "missing_column"
-NUMBERED_UPLOAD = r"(?:\A|/)upload-(-?[0-9]+)-[^/]*\z"
 PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-ROWS_PER_BATCH = 5_000
+ABSENT_CELL = (None, False)
+ROWS_PER_BATCH = 2_000
 
+# What a task emits: a row with cells for each statement, then a row with a status for its file.
 UNPACKED = pa.schema(
     {
         "workbook_id": pa.int64(),
-        "file_name": pa.string(),
-        "status": pa.string(),
-        "reason": pa.string(),
-        "rejected_bytes": pa.binary(),
         "sheet_row": pa.int32(),
         "texts": pa.list_(pa.string()),
         "are_numbers": pa.list_(pa.bool_()),
+        "file_name": pa.string(),
+        "status": pa.string(),
+        "reason": pa.string(),
+        "file_bytes": pa.binary(),
     }
 )
 
@@ -52,36 +56,8 @@ class Intake(NamedTuple):
     """The uploads that gave no statements for a `reason`, with their `file_bytes`."""
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under `folder` as an upload.
-
-    A file named `upload-<number>-...` has that number as its id, which then gives the order of
-    entry. Any other file is identified by a hash of its path.
-    """
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    uris, found = files.inputFiles(), _scanned_uploads(files)
-    # Spark lists empty files but does not scan them, and they too must be reported as rejected.
-    listed = small_table(spark, zip(uris), "uri string").withColumn("file_bytes", F.lit(None).cast("binary"))
-    empty = _as_uploads(listed).join(found, "file_name", "left_anti")
-    return found.unionByName(empty)
-
-
-def stream_upload_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that appear under `folder`, as a stream of uploads."""
-    reader = file_stream(spark, BINARY_FILE_SCHEMA, files_per_batch)
-    return _scanned_uploads(reader.load(folder, "binaryFile", recursiveFileLookup=True))
-
-
-def _scanned_uploads(files: DataFrame) -> DataFrame:
-    return _as_uploads(files.select(F.col("_metadata.file_path").alias("uri"), F.col("content").alias("file_bytes")))
-
-
-def _as_uploads(files: DataFrame) -> DataFrame:
-    """Name and number files that are given by their `uri` and `file_bytes`."""
-    path = F.url_decode(F.replace(F.regexp_replace("uri", r"\A[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
-    number = F.regexp_extract("file_name", NUMBERED_UPLOAD, 1).try_cast("bigint")
-    named = files.withColumn("file_name", path)
-    return named.select(F.coalesce(number, F.xxhash64("file_name")).alias("workbook_id"), "file_name", "file_bytes")
+class MissingHeaders(ValueError):
+    """A readable workbook does not have all statement columns."""
 
 
 def unpack_workbooks(uploads: DataFrame) -> Intake:
@@ -90,71 +66,77 @@ def unpack_workbooks(uploads: DataFrame) -> Intake:
     n_tasks = shuffle_partitions(uploads.sparkSession)
     dealt = uploads.select("workbook_id", "file_name", "file_bytes").repartition(n_tasks, "workbook_id")
     cells = dealt.mapInArrow(_unpack, from_arrow_schema(UNPACKED))
-    typed = [
-        _typed(F.col("texts")[index], F.col("are_numbers")[index], name).alias(name)
-        for index, name in enumerate(STATEMENT_COLUMNS)
-    ]
-    unpacked = materialize(cells.select(*UNPACKED.names[:-2], *typed))
-    files = unpacked.groupBy("workbook_id").agg(
+    unpacked = materialize(_with_typed_columns(cells))
+
+    # A file may turn out to be damaged after some of its rows have been emitted.
+    rejected = unpacked.where(F.col("status") != LOADED)
+    rows = unpacked.where(F.isnotnull("sheet_row"))
+    statements = lookup_join(rows, rejected.select("workbook_id"), ["workbook_id"], "left_anti")
+    return Intake(
+        statements.select("workbook_id", "sheet_row", *STATEMENT_COLUMNS),
+        _file_log(statements.unionByName(unpacked.where(F.isnotnull("status")))),
+        rejected.select("workbook_id", "file_name", "status", "reason", "file_bytes"),
+    )
+
+
+def _file_log(unpacked: DataFrame) -> DataFrame:
+    return unpacked.groupBy("workbook_id").agg(
         F.max("file_name").alias("file_name"),
         F.max("status").alias("status"),
         F.count("sheet_row").alias("n_rows"),
         F.count_if(F.col("is_default") == 1).alias("n_defaults"),
     )
-    rejected = unpacked.where(F.col("status") != LOADED).select(
-        "workbook_id", "file_name", "status", "reason", F.col("rejected_bytes").alias("file_bytes")
-    )
-    statements = unpacked.where(F.isnotnull("sheet_row")).select("workbook_id", "sheet_row", *STATEMENT_COLUMNS)
-    return Intake(statements, files, rejected)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each upload, one row with its status and one row per statement."""
-    pending: list[dict] = []
-    for batch in batches:
-        for workbook_id, file_name, content in zip(*batch.columns):
-            status, reason, rows = _read_statements(content.as_py())
-            outcome = {"file_name": file_name.as_py(), "status": status, "reason": reason}
-            rows.append(outcome | {"rejected_bytes": None if status == LOADED else content.as_py()})
-            pending += [row | {"workbook_id": workbook_id.as_py()} for row in rows]
-            while len(pending) >= ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(pending[-ROWS_PER_BATCH:], UNPACKED)
-                del pending[-ROWS_PER_BATCH:]
-    yield pa.RecordBatch.from_pylist(pending, UNPACKED)
-
-
-def _read_statements(content: bytes | None) -> tuple[str, str | None, list[dict]]:
-    """A file's status, the reason if it is rejected, and the cells of its statements."""
-    if not content:
-        return UNREADABLE, "the file is empty", []
+    uploads = (upload for batch in batches for upload in batch.to_pylist())
+    records = (record for upload in uploads for record in _records(**upload))
+    for chunk in batched(records, ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(chunk, UNPACKED)
+
+
+def _records(workbook_id: int, file_name: str, file_bytes: bytes | None) -> Iterator[dict]:
+    outcome = {"workbook_id": workbook_id, "file_name": file_name, "status": LOADED}
     try:
-        rows = dict(first_sheet_rows(content))
-    except MemoryError:
-        raise
-    except Exception as error:
-        # Damaged archives and XML fail in many ways, and none of them may stop the other files.
-        return UNREADABLE, f"not a readable .xlsx file ({type(error).__name__}: {error})", []
-
-    positions = {text: column for column, (text, _) in sorted(rows.pop(1, {}).items(), reverse=True)}
-    if missing := [header for header in STATEMENT_HEADERS if header not in positions]:
-        return MISSING_COLUMN, f"row 1 lacks the header(s): {', '.join(missing)}", []
-
-    columns, absent, statements = [positions[header] for header in STATEMENT_HEADERS], (None, False), []
-    for number, cells in rows.items():
-        texts, are_numbers = zip(*[cells.get(column, absent) for column in columns])
-        statements.append({"sheet_row": number, "texts": texts, "are_numbers": are_numbers})
-    return LOADED, None, statements
-
-
-def _typed(text: Column, is_number: Column, name: str) -> Column:
-    kind = STATEMENT_TYPES[name]
-    if name == "founded_on":
-        return F.when(is_number, date_from_serial(text.try_cast("double")).cast("string")).otherwise(text)
-    if kind == "string":
-        return text
-    numeric = is_number | text.rlike(PLAIN_DECIMAL)
-    if kind == "double":
-        return F.when(numeric, finite(text.try_cast("double")))
-    # A decimal keeps all digits of a large id and still reads 2015.0 and 2.015E3.
-    exact = text.try_cast("decimal(38, 18)")
-    return F.when(numeric & (exact % 1 == 0), exact.try_cast(kind))
+        for sheet_row, texts, are_numbers in _statement_cells(file_bytes or b""):
+            yield {"workbook_id": workbook_id, "sheet_row": sheet_row, "texts": texts, "are_numbers": are_numbers}
+    except UnreadableFile as error:
+        outcome |= {"status": UNREADABLE, "reason": str(error), "file_bytes": file_bytes}
+    except MissingHeaders as error:
+        outcome |= {"status": MISSING_COLUMN, "reason": str(error), "file_bytes": file_bytes}
+    yield outcome
+
+
+def _statement_cells(content: bytes) -> Iterator[tuple]:
+    """Each statement's row number, its cells' texts in schema order, and which of them are numbers."""
+    columns = dict.fromkeys(STATEMENT_HEADERS)
+    for number, cells in first_sheet_rows(content):
+        if number == 1:
+            leftmost = {text: column for column, (text, _) in sorted(cells.items(), reverse=True)}
+            columns = {header: leftmost.get(header) for header in STATEMENT_HEADERS}
+        elif None not in columns.values():
+            yield number, *zip(*[cells.get(column, ABSENT_CELL) for column in columns.values()])
+    if missing := [header for header, column in columns.items() if column is None]:
+        raise MissingHeaders(f"row 1 lacks the header(s): {', '.join(missing)}")
+
+
+def _with_typed_columns(cells: DataFrame) -> DataFrame:
+    """Replace the cells by the statement columns. A cell that does not suit its column is null."""
+    numerals = F.zip_with("texts", "are_numbers", lambda text, marked: F.when(marked | text.rlike(PLAIN_DECIMAL), text))
+    values, checked = {}, {}
+    for index, (name, kind) in enumerate(STATEMENT_TYPES.items()):
+        text, numeral = F.get("texts", index), F.get("numerals", index)
+        if name == "founded_on":
+            date = date_from_serial(numeral.try_cast("double")).cast("string")
+            values[name] = F.when(F.get("are_numbers", index), date).otherwise(text)
+        elif kind == "string":
+            values[name] = text
+        elif kind == "double":
+            values[name] = numeral.try_cast("double")
+            checked[name] = finite(name)
+        else:
+            # A decimal keeps all digits of a large id and still reads 2015.0 and 2.015E3.
+            values[name] = numeral.try_cast("decimal(38, 18)")
+            checked[name] = F.when(F.col(name) % 1 == 0, F.col(name).try_cast(kind))
+    typed = cells.withColumn("numerals", numerals).withColumns(values).withColumns(checked)
+    return typed.drop("texts", "are_numbers", "numerals")

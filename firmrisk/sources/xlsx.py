@@ -17,32 +17,48 @@ LAST_ROW = 2**31 - 1
 Cell = tuple[str, bool]
 
 
+class UnreadableFile(ValueError):
+    """The content is no .xlsx file, or a damaged one."""
+
+
 def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
     """The number of each row that has a value, with its cells by column number.
 
-    Empty and error cells are left out. A damaged file raises at any point of the iteration.
+    Empty and error cells are left out. `UnreadableFile` can be raised at any point of the iteration.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as package:
-        book_path = _linked_paths(package, "")["officeDocument"]
-        book, paths = ElementTree.fromstring(package.read(book_path)), _linked_paths(package, book_path)
-        space = book.tag.removesuffix("workbook")
-        first_tab = book.find(f"{space}sheets/{space}sheet")
-        [link] = [value for name, value in first_tab.items() if name.endswith("}id")]
-        shared = []
-        if paths["sharedStrings"] in package.namelist():
-            items = ElementTree.fromstring(package.read(paths["sharedStrings"])).findall(f"{space}si")
-            shared = [_joined_text(item, space) for item in items]
-
-        number, row_tag, columns = 0, f"{space}row", _ColumnNumbers()
-        with package.open(paths[link]) as sheet:
-            for _, element in ElementTree.iterparse(sheet):
-                if element.tag == row_tag:
-                    number = int(element.get("r", number + 1))
-                    if not 1 <= number <= LAST_ROW:
-                        raise ValueError(f"row number {number}")
-                    if cells := _cells(element, space, shared, columns):
-                        yield number, cells
-                    element.clear()
+    if not content:
+        raise UnreadableFile("the file is empty")
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as package:
+            yield from _rows(package)
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Damaged archives and XML fail in too many ways to list. The bytes are in memory, so none is transient.
+        raise UnreadableFile(f"not a readable .xlsx file ({type(error).__name__}: {error})") from error
+
+
+def _rows(package: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, Cell]]]:
+    book_path = _linked_paths(package, "")["officeDocument"]
+    book = ElementTree.fromstring(package.read(book_path))
+    paths = _linked_paths(package, book_path)
+    space = book.tag.removesuffix("workbook")
+    [first_tab] = [link for name, link in book.find(f"{space}sheets/{space}sheet").items() if name.endswith("}id")]
+    shared = []
+    if paths["sharedStrings"] in package.namelist():
+        items = ElementTree.fromstring(package.read(paths["sharedStrings"])).findall(f"{space}si")
+        shared = [_joined_text(item, space) for item in items]
+
+    number, row_tag, columns = 0, f"{space}row", _ColumnNumbers()
+    with package.open(paths[first_tab]) as sheet:
+        for _, element in ElementTree.iterparse(sheet):
+            if element.tag == row_tag:
+                number = int(element.get("r", number + 1))
+                if not 1 <= number <= LAST_ROW:
+                    raise ValueError(f"row number {number}")
+                if cells := _cells(element, space, shared, columns):
+                    yield number, cells
+                element.clear()
 
 
 def _linked_paths(package: zipfile.ZipFile, part: str) -> dict[str, str]:

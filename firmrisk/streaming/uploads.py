@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from firmrisk.plans.intake import INTAKE_TABLES
 from firmrisk.sources.store import Store
 from firmrisk.sources.tables import stream_table
-from firmrisk.sources.workbooks import stream_upload_folder, unpack_workbooks
+from firmrisk.sources.upload_folders import stream_upload_folder
+from firmrisk.sources.workbooks import unpack_workbooks
 from firmrisk.streaming.runner import drain
 
 LOG_SCHEMA = "workbook_id bigint, file_name string, status string, n_rows bigint, n_defaults bigint"

@@ -15,7 +15,7 @@ from firmrisk.operators.survival import efron
 from firmrisk.operators.survival.cox import CoxModel, CoxRegression
 from firmrisk.operators.survival.grouped import fit_by_group
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 # Weeks in remission from Cox (1972), table 1; a plus marks a censored patient.
 TREATED = "6 6 6 6+ 7 9+ 10 10+ 11+ 13 16 17+ 19+ 20+ 22 23 25+ 32+ 32+ 34+ 35+"
@@ -58,6 +58,11 @@ def test_predictions_and_diagnostics_on_the_remission_data(remission):
     assert remission.test_proportional_hazards().first().log_statistic == pytest.approx(0.231513, abs=1e-6)
 
 
+def test_no_trend_can_be_tested_if_all_events_share_one_age(spark):
+    model = DESIGN.fit(spark.createDataFrame(records(100, seed=12, n_ages=1)))
+    assert rows_of(model.test_proportional_hazards()) == [(name, *[None] * 6, False) for name in "xy"]
+
+
 def test_a_reloaded_model_scores_alike(remission, store):
     remission.save(store)
     reloaded = CoxModel.load(store)

@@ -80,7 +80,7 @@ def test_bad_files_are_set_aside_with_a_reason(spark, uploads, store):
         (b"", "unreadable"),
         (b"numtiers;Annee", "unreadable"),
         (good[: len(good) // 2], "unreadable"),
-        (statement_workbook([{"firm_id": 1}, {"firm_id": Raw("><v>")}]), "unreadable"),
+        (statement_workbook([{"firm_id": 1}] * 3_000 + [{"firm_id": Raw("><v>")}]), "unreadable"),
         (statement_workbook([{"firm_id": 1}], without="is_default"), "missing_column"),
         (workbook({2: list(STATEMENT_HEADERS), 3: [1]}), "missing_column"),
     ]
@@ -90,6 +90,7 @@ def test_bad_files_are_set_aside_with_a_reason(spark, uploads, store):
     assert intake.ingest_workbooks(spark, str(uploads), store.folder).count() == 4
     log = store.read("upload_log").orderBy("workbook_id").collect()
     assert [row.status for row in log] == [status for _, status in files]
+    assert [row.n_rows for row in log] == [2, 2, 0, 0, 0, 0, 0, 0, 0]
     assert log[0][1:] == (f"{uploads}/upload-0-a b%2F+.xlsx", "loaded", 2, 1)
     rejected = {row.workbook_id: row for row in store.read("rejected_uploads").collect()}
     assert sorted(rejected) == [3, 4, 5, 6, 7, 8] and all(row.reason for row in rejected.values())
