@@ -29,7 +29,8 @@ Coefficients = Mapping[int, np.ndarray]
 class RiskSets:
     """Rows laid out for likelihood passes: one model per integer `by`, or just `ONLY_MODEL`.
 
-    `n_rows`, `n_events` and the covariates' `means` are known for every model that has rows.
+    `n_rows`, `n_events` and the covariates' `means` are known for every model that has rows. Rows of
+    one duration are spread by their covariates and by any bigint columns, so an id spreads copies too.
     """
 
     def __init__(self, df: DataFrame, duration: str, event: str, covariates: Sequence[str], by: str | None = None):
@@ -39,7 +40,7 @@ class RiskSets:
         rows = df.select(
             (F.col(by) if by else F.lit(ONLY_MODEL)).cast("bigint").alias("model"),
             *[value.cast("double").alias(slot) for value, slot in zip(values, slots)],
-            F.hash(*df.columns).alias("spread"),
+            F.hash(*covariates, *[name for name, kind in df.dtypes if kind == "bigint"]).alias("spread"),
         )
         order = [F.col("model"), F.desc(slots[0]), F.col(slots[1])]
         # Every pass broadcasts one small matrix per partition, so their number is capped.

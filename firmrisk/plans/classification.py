@@ -53,7 +53,7 @@ def _valid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "outside_scores").where((F.col("score") + 0.0).between(0, 1))
 
 
-def _judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _valid_scores(spark, data_dir).where(F.isnotnull("scorer") & is_binary("is_default"))
 
 
@@ -67,26 +67,26 @@ def attach_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each scorer's statements by actual and predicted class."""
-    scores = _judged_scores(spark, data_dir)
+    scores = _labelled_scores(spark, data_dir)
     return metrics.confusion_counts(scores, "is_default", metrics.predicted_class("score"), by=["scorer"])
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each scorer's precision, recall, F1 and accuracy."""
-    scores = _judged_scores(spark, data_dir)
+    scores = _labelled_scores(spark, data_dir)
     return metrics.classification_report(scores, "is_default", metrics.predicted_class("score"), by=["scorer"])
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each scorer's full ROC curve, with a point at every distinct score."""
-    return metrics.roc_curve(_judged_scores(spark, data_dir), "is_default", "score", by=["scorer"])
+    return metrics.roc_curve(_labelled_scores(spark, data_dir), "is_default", "score", by=["scorer"])
 
 
 def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each scorer's ROC curve as 101 points for drawing, from a single scan."""
-    return metrics.approximate_roc_curve(_judged_scores(spark, data_dir), "is_default", "score", by=["scorer"])
+    return metrics.approximate_roc_curve(_labelled_scores(spark, data_dir), "is_default", "score", by=["scorer"])
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact area under each scorer's ROC curve."""
-    return metrics.roc_auc(_judged_scores(spark, data_dir), "is_default", "score", by=["scorer"])
+    return metrics.roc_auc(_labelled_scores(spark, data_dir), "is_default", "score", by=["scorer"])

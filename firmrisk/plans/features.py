@@ -86,7 +86,7 @@ def information_value_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_by_iv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, n_features: int = 9) -> DataFrame:
     """Rank the qualitative columns and the ratio bins by information value, and keep the best."""
     statements, fixes = read_table(spark, data_dir, "firm_years"), read_table(spark, data_dir, "label_fixes")
-    prepared, _ = prepare(statements, fixes, settings)
+    prepared, _ = prepare(statements, fixes, settings, keep=["is_default", *QUALITATIVE])
     return evidence.select_by_iv(prepared, IV_CANDIDATES, "is_default", n_features)
 
 

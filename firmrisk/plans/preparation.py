@@ -22,7 +22,7 @@ from firmrisk.schema import (
     CODED_LABELS,
     LABELS,
     PANEL_COVARIATES,
-    RATIO_AMOUNTS,
+    RATIO_BINS,
     RATIO_TERMS,
     RATIOS,
     ROW_IDENTITY,
@@ -33,9 +33,6 @@ from firmrisk.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
-# All that the model table is made from; selecting these first keeps the shuffle narrow.
-MODEL_SOURCES = (*ROW_IDENTITY, "is_default", "founded_on", *RATIO_AMOUNTS, *CODED_LABELS)
-
 
 def history_order() -> list[ColumnOrName]:
     """The order of a firm's statements: by year, unknown years last, then as they were entered."""
@@ -53,35 +50,39 @@ def add_ratios(statements: DataFrame) -> DataFrame:
 
 
 def prepare(
-    statements: DataFrame, fixes: DataFrame, settings: Settings, learn_from: Column | None = None
+    statements: DataFrame, fixes: DataFrame, settings: Settings, keep: Sequence[str], learn_from: Column | None = None
 ) -> tuple[DataFrame, QuantileBins]:
-    """Fix spellings, fill amounts, and add the ratios, their bins and the firm's `age`.
+    """The columns `keep` with spellings fixed and amounts filled, then the ratios, their bins and `age`.
 
-    No row is dropped. The bins are fitted on the rows that meet `learn_from`, or on all.
+    No row is dropped. The bins are fitted on the rows that meet `learn_from`, or on all. Columns
+    that are not kept are neither shuffled nor stored.
     """
-    present = set(statements.columns)
-    fixed = fix_spellings(statements, [name for name in LABELS if name in present], fixes)
+    fixed = fix_spellings(statements, LABELS, fixes)
     aged = fixed.withColumn("age", age_in_years(parse_date("founded_on"), settings.as_of))
-    never_filled = {name: finite(name) for name in AMOUNTS if name in present and name not in BALANCE_AMOUNTS}
-    unbinned = materialize(add_ratios(fill_balances(aged)).withColumns(never_filled))
+    never_filled = {name: finite(name) for name in AMOUNTS if name not in BALANCE_AMOUNTS}
+    unbinned = materialize(add_ratios(fill_balances(aged)).withColumns(never_filled).select(*keep, *RATIOS, "age"))
     bins = QuantileBins.fit(unbinned if learn_from is None else unbinned.where(learn_from), RATIOS, settings.n_bins)
-    binned = bins.transform(unbinned)
-    return binned.select(*[name for name in binned.columns if name != "age"], "age"), bins
+    return bins.transform(unbinned).select(*keep, *RATIOS, *RATIO_BINS, "age"), bins
 
 
 def prepare_for_model(
-    spark: SparkSession, data_dir: str, store: Store, settings: Settings, learn_from: Column | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store: Store,
+    settings: Settings,
+    keep: Sequence[str] = CODED_LABELS,
+    learn_from: Column | None = None,
 ) -> DataFrame:
-    """Prepare just the panel's columns that the model is made from, and write `bin_edges`."""
-    statements = read_table(spark, data_dir, "firm_years").select(*MODEL_SOURCES)
-    prepared, bins = prepare(statements, read_table(spark, data_dir, "label_fixes"), settings, learn_from)
+    """Prepare the panel, keeping only the rows' identity, their flag and `keep`. Writes `bin_edges`."""
+    statements, fixes = read_table(spark, data_dir, "firm_years"), read_table(spark, data_dir, "label_fixes")
+    prepared, bins = prepare(statements, fixes, settings, [*ROW_IDENTITY, "is_default", *keep], learn_from)
     store.write("bin_edges", bins.to_table(spark))
     return prepared
 
 
 def write_prepared_panel(statements: DataFrame, fixes: DataFrame, store: Store, settings: Settings) -> DataFrame:
     """Write `bin_edges` and `prepared_panel`, and return the latter."""
-    prepared, bins = prepare(statements, fixes, settings)
+    prepared, bins = prepare(statements, fixes, settings, statements.columns)
     store.write("bin_edges", bins.to_table(store.spark))
     return store.write("prepared_panel", prepared)
 

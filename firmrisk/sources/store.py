@@ -62,11 +62,13 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
-        last = json.loads(files.read_text(self.spark, f"{self.path}/_commits/{self._current_commits()[-1]}"))
-        reader = self.spark.read.schema(StructType.fromJson(last["schema"]))
-        if "key" not in last:
-            return reader.parquet(*self.folders())
-        return _overlay([reader.parquet(folder) for folder in self.folders()], last["key"])
+        commits = self._current_commits()
+        details = json.loads(files.read_text(self.spark, f"{self.path}/_commits/{commits[-1]}"))
+        reader = self.spark.read.schema(StructType.fromJson(details["schema"]))
+        folders = [f"{self.path}/{name}" for name in commits]
+        if "key" in details:
+            return _overlay([reader.parquet(folder) for folder in folders], details["key"])
+        return reader.parquet(*folders)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """Like `read`, for a table that a stream has had no input for yet."""

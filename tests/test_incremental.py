@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from firmrisk.plans import features_sql, merging, merging_sql
 from firmrisk.plans.preparation_sql import FIXED_LABELS, MODEL_TABLES, each
 from firmrisk.schema import BALANCE_AMOUNTS, CODED_LABELS, PANEL_COVARIATES, RATIO_TERMS
-from firmrisk.streaming import filings, filings_sql, uploads
+from firmrisk.streaming import filings, filings_sql, runner, uploads
 from tests import brute_force
 from tests.support import Stopped, assert_same_rows, input_table, rows_of, run_sql, stopping_at
 from tests.workbook_files import statement_workbook
@@ -67,6 +67,12 @@ def test_filing_streams(spark, awkward_dir, inbox, store, job, table, sql):
         assert_same_rows(store.read("unkeyed_filings"), run_sql(awkward_dir, unkeyed))
 
 
+def test_state_goes_to_disk_without_changing_the_session(spark, data_dir, store):
+    filings.stream_quality_counts(spark, data_dir, store.folder)
+    assert runner.ROCKSDB in Path(store.folder, "_progress/quality_counts/offsets/0").read_text()
+    assert spark.conf.get(runner.STATE_PROVIDER, None) is None
+
+
 def test_each_filing_is_scored_once_by_the_panel_model(spark, awkward_dir, inbox, store):
     scores = run_with_interruptions(filings.stream_risk_scores, spark, inbox, store, "risk_scores")
     code = "(SELECT min(m.@) FROM model_rows AS m JOIN prepared AS p USING (row_id) WHERE p.@ = filed.@) AS @"
