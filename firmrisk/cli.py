@@ -29,7 +29,7 @@ from firmrisk.plans import (
     study,
 )
 from firmrisk.plans.settings import DEFAULTS, Settings
-from firmrisk.session import create_session
+from firmrisk.session import create_session, discarding_intermediates
 from firmrisk.sources.store import Store
 from firmrisk.streaming import filings, uploads
 
@@ -112,9 +112,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     settings = Settings(**{name: options[name] for name in dataclasses.asdict(DEFAULTS) if name in options})
     values = options | {"spark": spark, "settings": settings}
     try:
-        result = job(**{name: values[name] for name in inspect.signature(job).parameters})
+        with discarding_intermediates(spark):
+            result = job(**{name: values[name] for name in inspect.signature(job).parameters})
+            Store(spark, options["output"]).write("result", result).show()
     except (InputError, FitError) as error:
         print(f"{options['job']}: {error}", file=sys.stderr)
         return 1
-    Store(spark, options["output"]).write("result", result).show()
     return 0

@@ -70,7 +70,7 @@ def apply_label_codes(df: DataFrame, columns: Sequence[str], codes: DataFrame) -
 def indicator_names(codes: DataFrame) -> DataFrame:
     """The `position` and `indicator_name` of each indicator that a dictionary of codes gives."""
     name = F.concat_ws("_", "column_name", "level_text")
-    return codes.select(F.col("code").alias("position"), name.alias("indicator_name"))
+    return codes.select(F.col("code").alias("position"), name.alias("indicator_name")).orderBy("position")
 
 
 def one_hot(df: DataFrame, column: str, codes: DataFrame) -> DataFrame:

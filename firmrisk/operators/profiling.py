@@ -202,21 +202,26 @@ def histogram(df: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
         [(name, index, own[index], own[index + 1]) for name, own in edges.items() for index in range(n_bins)],
         "column_name string, bin int, lower_edge double, upper_edge double",
     )
-    all_edges = constant([edges.get(name, []) for name in columns], "array<array<double>>")
-    numbered = [{"index": index, "value": finite(name).cast("double")} for index, name in enumerate(columns)]
-    column_name = F.lit(list(columns))[F.col("index")].alias("column_name")
-    value, own, guess = F.col("value"), all_edges[F.col("index")], F.col("guess")
+    # The counts have at most one row per column and bin.
+    counts = F.broadcast(_equal_width_counts(df, {name: edges.get(name, []) for name in columns}, n_bins))
+    return bins.join(counts, ["column_name", "bin"], "left").fillna(0, ["n_rows"])
+
+
+def _equal_width_counts(df: DataFrame, edges: Mapping[str, list[float]], n_bins: int) -> DataFrame:
+    values = stack({"index": index, "value": finite(name).cast("double")} for index, name in enumerate(edges))
+    column_name = F.lit(list(edges))[F.col("index")].alias("column_name")
+    own_edges = constant(list(edges.values()), "array<array<double>>")[F.col("index")]
+    value, guess = F.col("value"), F.col("guess")
+    bucket = F.least(F.width_bucket(value, own_edges[0], own_edges[n_bins], n_bins), F.lit(n_bins))
     # Arithmetic can miss by one bin next to an edge, so the reported edges have the last word.
-    checked = guess - (value < own[guess]).cast("int") + (value >= own[guess + 1]).cast("int")
-    counts = (
-        df.select(stack(numbered))
+    checked = guess - (value < own_edges[guess]).cast("int") + (value >= own_edges[guess + 1]).cast("int")
+    return (
+        df.select(values)
         .dropna()
-        .withColumn("guess", F.least(F.width_bucket(value, own[0], own[n_bins], n_bins), F.lit(n_bins)).cast("int") - 1)
+        .withColumn("guess", bucket.cast("int") - 1)
         .groupBy(column_name, F.least(checked, F.lit(n_bins - 1)).alias("bin"))
         .agg(F.count("*").alias("n_rows"))
     )
-    # The counts have at most one row per column and bin.
-    return bins.join(F.broadcast(counts), ["column_name", "bin"], "left").fillna(0, ["n_rows"])
 
 
 def count_by_label(df: DataFrame, label: str, conditions: Mapping[str, Column]) -> DataFrame:

@@ -83,6 +83,8 @@ class CoxRegression(Estimator):
 
     def with_coefficients(self, df: DataFrame, coefficients: Mapping[str, float]) -> CoxModel:
         """A model with coefficients from elsewhere, and the means and baseline of `df`."""
+        if set(coefficients) != set(self.covariates):
+            raise InputError(f"Give exactly one coefficient for each of: {', '.join(self.covariates)}.")
         [means] = df.agg(*[F.coalesce(F.avg(name), F.lit(0.0)) for name in self.covariates]).collect()
         return CoxModel(self, [coefficients[name] for name in self.covariates], means, df)
 

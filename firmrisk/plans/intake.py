@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firmrisk.schema import STATEMENT_COLUMNS
+from firmrisk.session import discarding_intermediates
 from firmrisk.sources.csv_exports import parse_sound_lines, read_export_files, rejected_lines
 from firmrisk.sources.store import Store
 from firmrisk.sources.tables import read_table
@@ -38,7 +39,8 @@ def write_workbook_statements(uploads: DataFrame, store: Store) -> DataFrame:
     """Write `statements`, `upload_log` and `rejected_uploads`, and return the first."""
     if store.is_done(*INTAKE_TABLES):
         return store.read("statements")
-    return store.write_all(dict(zip(INTAKE_TABLES, unpack_workbooks(uploads))))[0]
+    with discarding_intermediates(store.spark):
+        return store.write_all(dict(zip(INTAKE_TABLES, unpack_workbooks(uploads))))[0]
 
 
 def ingest_workbooks(spark: SparkSession, upload_dir: str, output: str | None = None) -> DataFrame:

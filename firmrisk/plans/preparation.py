@@ -27,7 +27,7 @@ from firmrisk.schema import (
     RATIOS,
     ROW_IDENTITY,
 )
-from firmrisk.session import materialize
+from firmrisk.session import discarding_intermediates, materialize
 from firmrisk.sources.store import Store
 from firmrisk.sources.tables import read_table
 
@@ -82,9 +82,10 @@ def prepare_for_model(
 
 def write_prepared_panel(statements: DataFrame, fixes: DataFrame, store: Store, settings: Settings) -> DataFrame:
     """Write `bin_edges` and `prepared_panel`, and return the latter."""
-    prepared, bins = prepare(statements, fixes, settings, statements.columns)
-    store.write("bin_edges", bins.to_table(store.spark))
-    return store.write("prepared_panel", prepared)
+    with discarding_intermediates(store.spark):
+        prepared, bins = prepare(statements, fixes, settings, statements.columns)
+        store.write("bin_edges", bins.to_table(store.spark))
+        return store.write("prepared_panel", prepared)
 
 
 def write_model_table(

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmrisk.errors import InputError
+from firmrisk.sources import files
 
 TASK_ROWS = "spark.firmrisk.taskRows"
 BROADCAST_BYTES = "spark.firmrisk.broadcastBytes"
@@ -37,6 +39,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+
 
 def create_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The library works as well on a session built elsewhere."""
@@ -98,9 +102,27 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, "table")
     df.write.parquet(path)
+    _intermediates.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that `materialize` has made inside this block, and nothing else.
+
+    Store or collect every result inside the block, since a DataFrame may still depend on them.
+    """
+    made_here: list[str] = []
+    token = _intermediates.set(made_here)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for path in made_here:
+            system, location = files.locate(spark, path)
+            system.delete(location, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Like `materialize`, but keeps the partitions and the order of the rows within them."""
     shared_folder(df.sparkSession)
@@ -122,7 +144,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     Returns their results in order. If a step fails, the others finish before its error is raised.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 

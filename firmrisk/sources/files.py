@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves a path, and the path as it expects it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, without hidden ones; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     names = [status.getPath().getName() for status in system.listStatus(location)]
@@ -23,7 +25,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -33,8 +35,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears under its name only when it is complete."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    system, location = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))

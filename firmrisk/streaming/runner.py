@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from firmrisk.session import discarding_intermediates
 from firmrisk.sources.store import Store
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -20,11 +21,16 @@ def drain(stream: DataFrame, store: Store, name: str, write_batch: Callable[[Dat
     A batch that was cut short is handed over again under the same number, so `write_batch` must be
     idempotent. An aggregated stream hands over the groups that changed.
     """
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with discarding_intermediates(store.spark):
+            write_batch(batch, batch_id)
+
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.folder}/_progress/{name}")
         .trigger(availableNow=True)
-        .foreachBatch(write_batch)
+        .foreachBatch(write_and_tidy)
     )
     # The ids seen so far outgrow the heap. Unless the session has chosen, state is kept on disk.
     conf = stream.sparkSession.conf

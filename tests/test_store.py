@@ -1,9 +1,11 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from firmrisk.errors import InputError
-from firmrisk.session import materialize, shared_folder, small_table
+from firmrisk.session import concurrently, discarding_intermediates, materialize, shared_folder, small_table
 from firmrisk.sources.store import MAX_UPSERTS, Store
 from tests.support import Stopped, rows_of, stopping_at
 
@@ -50,6 +52,19 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in path
 
 
+def test_only_the_intermediates_made_inside_a_block_are_discarded(spark, store):
+    def made() -> Path:
+        [uri] = materialize(spark.range(1, numPartitions=1)).inputFiles()
+        return Path(urlparse(uri).path)
+
+    before = made()
+    with discarding_intermediates(spark):
+        inside = [made(), *concurrently(spark, made)]
+        store.write("pairs", pairs(spark, ("a", 1)))
+    assert [path.exists() for path in (before, *inside, made())] == [True, False, False, True]
+    assert rows_of(store.read("pairs")) == [("a", 1)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     chosen = []
     context = SimpleNamespace(
