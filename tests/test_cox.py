@@ -115,6 +115,11 @@ def test_an_impossible_fit_fails_clearly(spark, change, error, message):
         DESIGN.fit(change(spark.createDataFrame(records(80, seed=4))))
 
 
+def test_given_coefficients_must_match_the_covariates(spark):
+    with pytest.raises(InputError, match="one coefficient for each of: x, y"):
+        DESIGN.with_coefficients(spark.createDataFrame(records(5, seed=4)), {"x": 1.0, "z": 2.0})
+
+
 def test_groups_of_every_size_are_fitted_and_hopeless_ones_get_nulls(spark, many_pieces):
     groups = {
         1: records(400, seed=5),
