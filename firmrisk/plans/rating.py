@@ -8,6 +8,7 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmrisk.errors import InputError
 from firmrisk.functions.dates import round_age
 from firmrisk.functions.numbers import bin_index, is_binary
 from firmrisk.operators.encoding import apply_label_codes
@@ -41,6 +42,8 @@ def rating_grades(
     statement's own default flag is shown but does not affect the grade. Writes the model table, the
     model, `firm_grades`, and `grade_summary` with the share of each grade's firms that are flagged.
     """
+    if list(scale.values()) != sorted(scale.values()):
+        raise InputError("The scale must list its grades by rising probability.")
     store = Store(spark, output)
     prepared = prepare_for_model(spark, data_dir, store, settings)
     model = write_cox_model(fit_cox_model(write_model_table(prepared, store), store), store)

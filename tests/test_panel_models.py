@@ -139,3 +139,8 @@ def test_every_firm_is_graded_by_its_latest_statement(spark, tables, store):
     assert len(complete) > len(grades) / 2
     wanted = brute_force.Cox(rows, PANEL_COVARIATES).probability(rows.loc[complete.row_id], 1)
     assert_allclose(complete.probability, wanted, rtol=1e-8)
+
+
+def test_a_scale_out_of_order_is_refused(spark, data_dir):
+    with pytest.raises(InputError, match="rising probability"):
+        rating.rating_grades(spark, data_dir, scale={"bad": 0.1, "good": 0.0})
