@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmrisk.operators.ordering import Ranges
-from firmrisk.session import broadcast_bytes
+from firmrisk.session import broadcast_bytes, row_count
 
 BYTES_PER_FIELD = 16
 
@@ -33,12 +33,22 @@ def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str =
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a stored table of scalar columns: by broadcast if it measures small, else with salt."""
-    if _size_in_bytes(table) <= broadcast_bytes(table.sparkSession):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table of scalar columns for broadcast if it measures small; for joins without hot keys."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table of scalar columns is within the session's broadcast size."""
+    limit = broadcast_bytes(table.sparkSession)
+    bytes_per_row = len(table.columns) * BYTES_PER_FIELD
     texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    if not texts:
+        return row_count(table) * bytes_per_row <= limit
     [(n_rows, *text_bytes)] = table.agg(F.count("*"), *texts).collect()
-    return n_rows * len(table.columns) * BYTES_PER_FIELD + sum(size or 0 for size in text_bytes)
+    return n_rows * bytes_per_row + sum(size or 0 for size in text_bytes) <= limit

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from firmrisk.functions.columns import ColumnOrName, as_column, constant, sort_key
 from firmrisk.functions.draws import uniform
-from firmrisk.session import piece_count
+from firmrisk.session import piece_count, row_count
 
 SAMPLES_PER_RANGE = 48
 
@@ -51,7 +51,7 @@ class Ranges:
         struct = sort_key(key)
         [(_, key_type)] = df.select(struct).dtypes
         if n_rows is None and n_ranges != 1:
-            n_rows = df.count()
+            n_rows = row_count(df)
         n_ranges = n_ranges or piece_count(df.sparkSession, n_rows)
         if n_ranges == 1:
             return cls(struct, key_type, [])

@@ -12,10 +12,12 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -40,6 +42,7 @@ SESSION_DEFAULTS = {
 }
 
 _intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def create_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -95,15 +98,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def write_counted(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` to a new Parquet folder and return it as stored, with its `row_count` already known."""
+    written = Observation()
+    df.observe(written, F.count("*").alias("n_rows")).write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _row_counts[stored] = written.get["n_rows"]
+    return stored
+
+
+def row_count(df: DataFrame) -> int:
+    """The number of rows. It costs no job for a table that was just written or counted before."""
+    if df not in _row_counts:
+        _row_counts[df] = df.count()
+    return _row_counts[df]
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder.
 
     Later passes read only the columns they need, and a lost executor repeats no earlier work.
     """
     path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
+    stored = write_counted(df, path)
     _intermediates.get([]).append(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored
 
 
 @contextmanager
