@@ -37,6 +37,14 @@ def run_indices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return indices
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    ordered = np.sort(values)
+    is_new = np.ones(len(ordered), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    return ordered[is_new]
+
+
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """One list for each run of `values`."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
@@ -80,6 +88,14 @@ class Words:
         """For every word, the number of its text."""
         return np.repeat(np.arange(len(self.offsets) - 1), self.lengths)
 
+    def entries_in(self, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """For each word of the vocabulary, its index among many distinct `known` words, or -1."""
+        wanted = pc.index_in(known, self.vocabulary.cast(known.type)).fill_null(-1).to_numpy()
+        found = np.flatnonzero(wanted >= 0)
+        entries = np.full(len(self.vocabulary), -1)
+        entries[wanted[found]] = found
+        return entries
+
     def expand(self, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace each word by its vocabulary entry's run of `values`; returns them and the texts' new offsets."""
         counts = lengths[self.codes]

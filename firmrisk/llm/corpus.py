@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmrisk.errors import InputError
+from firmrisk.session import row_count
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +22,12 @@ def document_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 
 
+def document_key(docs: DataFrame) -> Column:
+    """A join key that tells rows apart even if ids are null or repeated. It sorts by `doc_id`, nulls last."""
+    doc_id, text_hash = docs["doc_id"].cast("long"), F.xxhash64(docs["text"].cast("string"))
+    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), text_hash.alias("text_hash")).alias("key")
+
+
 def in_fold(id_column: str, fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of the id, written as text, leaves the remainder `fold`. A null id is in no fold."""
     return (F.crc32(F.col(id_column).cast("string")) % n_folds).eqNullSafe(fold)
@@ -31,7 +38,7 @@ def bounded_sample(rows: DataFrame, id_column: str, max_rows: int) -> DataFrame:
 
     The choice depends on the ids alone, and only a thinned column of hashes is sorted to make it.
     """
-    n_rows = rows.count()
+    n_rows = row_count(rows)
     if n_rows <= max_rows:
         return rows
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), id_column), 1)

@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmrisk.llm.corpus import document_texts, read_corpus_table, vocabulary_file
+from firmrisk.llm.corpus import document_texts, in_fold, read_corpus_table, vocabulary_file
+from firmrisk.llm.decontamination import Decontaminator
+from firmrisk.llm.extraction import ContentExtractor
+from firmrisk.llm.jaccard_join import JaccardJoin
+from firmrisk.llm.language_model import UnigramModel, score_documents
 from firmrisk.llm.packing import cut_documents, place_pieces
 from firmrisk.llm.sharding import assign_shards
 from firmrisk.llm.token_files import read_token_files, write_token_files
+from firmrisk.llm.toxicity import ToxicityModel
+from firmrisk.llm.vector_search import VectorIndex
 from firmrisk.llm.warc import read_archive, write_archive
 from firmrisk.session import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 
 
@@ -48,6 +55,12 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     )
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Score every document under a subword model and a word baseline, both learnt without one seventh of them."""
+    model = UnigramModel.from_sentencepiece(vocabulary_file(PIECE_VOCABULARY, tokenizer_dir))
+    return score_documents(read_corpus_table(spark, data_dir, "documents"), model, held_out=in_fold("doc_id", 2, 7))
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens, and list where each piece lies."""
     return packing_layout(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
@@ -60,6 +73,12 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return place_pieces(digested, SEQUENCE_TOKENS)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document that contains a benchmark item, with the item and where it stands."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return Decontaminator().find(docs, benchmark)
+
+
 def encoded_documents(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -68,3 +87,29 @@ def encoded_documents(
     docs = read_corpus_table(spark, data_dir, "documents")
     write_token_files(docs, folder, vocabulary_file(WORD_TOKENIZER, tokenizer_dir), end_id=2)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing at least 90% of their three-word shingles."""
+    return JaccardJoin(shingle_words=3, threshold=0.9).components(read_corpus_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, find the 20 others with the largest inner products."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity and list its toxic passages. A fifth of the labels is held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold("doc_id", 0, 5)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    scores = ToxicityModel.fit(docs, labels.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "passages")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page, with weights learnt from the pages that mark their article."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return ContentExtractor.fit(pages).extract(pages)
