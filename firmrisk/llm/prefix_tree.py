@@ -30,6 +30,9 @@ def similar_pairs(sets: list[np.ndarray], stored: np.ndarray, probes: np.ndarray
     Sets are ascending arrays. A token that only one of them has counts towards that set's size but
     is left out of its path, so near copies share long paths and the bounds bite early.
     """
+    pairs = [np.empty((0, 2), np.int64)]
+    if not len(stored):
+        return pairs[0]
     sizes = np.array([len(tokens) for tokens in sets])
     _, codes, n_sets = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     is_shared = n_sets > 1
@@ -38,7 +41,6 @@ def similar_pairs(sets: list[np.ndarray], stored: np.ndarray, probes: np.ndarray
 
     root = build_tree(paths, sizes, stored)
     at_once = max(MEMBERSHIP_CELLS // max(n_shared, 1), 1)
-    pairs = [np.empty((0, 2), np.int64)]
     for first in range(0, len(probes), at_once):
         pairs += _traverse(root, paths, sizes, probes[first : first + at_once], n_shared, threshold)
     return np.concatenate(pairs)
