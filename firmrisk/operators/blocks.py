@@ -77,23 +77,36 @@ def summarize_segments(
 
 @dataclass(frozen=True)
 class ColumnMoments:
-    """The row count of a matrix, and its columns' means and summed squared deviations."""
+    """The row count of a matrix, and its columns' means and summed squared deviations.
+
+    `centres` and `spreads` are the medians, and the median distances from them, of one of its larger
+    blocks. Unlike the means, they stay typical when a few rows are extreme.
+    """
 
     n_rows: int
     means: np.ndarray
     squares: np.ndarray
+    centres: np.ndarray
+    spreads: np.ndarray
 
     @classmethod
     def of(cls, matrix: np.ndarray) -> ColumnMoments:
         """The moments of one block; those of several blocks add up."""
         # Shifting by the first row leaves a constant column with a deviation of exactly 0.
-        shifted = matrix - matrix[0]
-        return cls(len(matrix), matrix[0] + shifted.mean(axis=0), len(matrix) * shifted.var(axis=0))
+        shifted, centres = matrix - matrix[0], np.median(matrix, axis=0)
+        spreads = np.median(np.abs(matrix - centres), axis=0)
+        return cls(len(matrix), matrix[0] + shifted.mean(axis=0), len(matrix) * shifted.var(axis=0), centres, spreads)
 
     def __add__(self, other: ColumnMoments) -> ColumnMoments:
         n_rows, gap = self.n_rows + other.n_rows, other.means - self.means
-        between = gap**2 * (self.n_rows * other.n_rows / n_rows)
-        return ColumnMoments(n_rows, self.means + gap * (other.n_rows / n_rows), self.squares + other.squares + between)
+        squares = self.squares + other.squares + gap**2 * (self.n_rows * other.n_rows / n_rows)
+        larger = self if self.n_rows >= other.n_rows else other
+        return ColumnMoments(n_rows, self.means + gap * (other.n_rows / n_rows), squares, larger.centres, larger.spreads)
+
+    @property
+    def units(self) -> np.ndarray:
+        """A typical difference between two values of each column; 0 only for a constant one."""
+        return np.where(self.spreads > 0, self.spreads, self.deviations)
 
     @property
     def deviations(self) -> np.ndarray:
@@ -106,11 +119,11 @@ def column_moments(blocks: DataFrame, columns: Sequence[str]) -> dict[int, Colum
 
     def summarize(model: int, part: int, matrices: Iterator[np.ndarray]) -> np.ndarray:
         total = reduce(add, map(ColumnMoments.of, matrices))
-        return np.r_[total.n_rows, total.means, total.squares]
+        return np.r_[total.n_rows, total.means, total.squares, total.centres, total.spreads]
 
     moments = {}
     for model, parts in summarize_segments(blocks, len(columns), summarize).items():
-        pieces = [ColumnMoments(int(values[0]), *np.split(values[1:], 2)) for values in parts.values()]
+        pieces = [ColumnMoments(int(values[0]), *np.split(values[1:], 4)) for values in parts.values()]
         usable = np.isfinite([piece.means for piece in pieces]).all(axis=0)
         if not usable.all():
             raise InputError(f"Null, NaN or infinite values in: {', '.join(np.compress(~usable, columns))}.")

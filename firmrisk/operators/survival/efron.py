@@ -2,11 +2,13 @@
 
 Rows come as matrices of [duration, event, covariates...], longest duration first and censored rows
 before events, so a tie of events has exactly the rest of its risk set before it. All that the
-likelihood needs from a set of rows are its moments: the sum of w z z', with z = [1, x].
+likelihood needs from a set of rows are its moments: the sum of w z z', with z = [1, x]. They are
+kept relative to the largest risk so far, so no finite log risk can overflow them.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,14 +18,58 @@ from firmrisk.operators.newton import Evaluation
 
 # Beyond this many of a tie's terms, the Euler-Maclaurin formula sums the rest to full precision.
 TERMS_SUMMED = 4_096
+# Rows share one scale while the largest log risk so far grows by less than this.
+SCALE_SPAN = 50.0
+# A log risk this far below the scale changes no sum. It is held there, so that no tie's risk is zero.
+NEGLIGIBLE = -200.0
+# In place of the event flag: the row takes its record out of the risk sets of this and all shorter durations.
+WITHDRAWN = -1
 
 
-def weigh(matrix: np.ndarray, coefficients: np.ndarray, means: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each row's z with centred covariates, its log risk, and z times its risk."""
-    z = matrix[:, 1:] - np.r_[0.0, means]
+def centre(matrix: np.ndarray, coefficients: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each row's z with centred covariates, its log risk, and the sign with which it enters the risk set."""
+    z = matrix[:, 1:] - np.r_[0.0, centres]
     z[:, 0] = 1.0
-    log_risk = z @ np.r_[0.0, coefficients]
-    return z, log_risk, z * np.exp(log_risk)[:, None]
+    return z, z @ np.r_[0.0, coefficients], np.where(matrix[:, 1] == WITHDRAWN, -1.0, 1.0)
+
+
+def _relative_risk(log_ratio: np.ndarray | float) -> np.ndarray:
+    return np.exp(np.maximum(log_ratio, NEGLIGIBLE))
+
+
+@dataclass(frozen=True)
+class Moments:
+    """The moments of some rows, as `scaled` times exp(`scale`). Those of several sets of rows add up."""
+
+    scale: float
+    scaled: np.ndarray
+
+    @classmethod
+    def zero(cls, n_covariates: int) -> Moments:
+        """The moments of no rows."""
+        return cls(np.finfo(float).min / 2, np.zeros((n_covariates + 1, n_covariates + 1)))
+
+    @classmethod
+    def of(cls, z: np.ndarray, log_risk: np.ndarray, signs: np.ndarray) -> Moments:
+        """The moments of rows as `centre` gives them."""
+        return cls(log_risk.max(), (z.T * (signs * _relative_risk(log_risk - log_risk.max()))) @ z)
+
+    @classmethod
+    def from_vector(cls, values: np.ndarray) -> Moments:
+        """The inverse of `to_vector`."""
+        return cls(values[0], values[1:].reshape(math.isqrt(len(values)), -1))
+
+    def to_vector(self) -> np.ndarray:
+        """All numbers in one flat array."""
+        return np.r_[self.scale, self.scaled.ravel()]
+
+    def at(self, scale: float) -> np.ndarray:
+        """The moments relative to a scale that is at least their own."""
+        return self.scaled * _relative_risk(self.scale - scale)
+
+    def __add__(self, other: Moments) -> Moments:
+        scale = max(self.scale, other.scale)
+        return Moments(scale, self.at(scale) + other.at(scale))
 
 
 def _tie_sums(rest: np.ndarray, own: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -47,13 +93,13 @@ def _tie_sums(rest: np.ndarray, own: np.ndarray, count: np.ndarray) -> tuple[np.
 
 
 class Ties:
-    """Efron's terms for ties of `count` events, from first moments of each tie and of the rest.
+    """Efron's terms for ties of `count` events, from first moments of each tie and of the rest at one `scale`.
 
     At step k the risk set's mean is s * (mean of the rest) + (1 - s) * (mean of the tie), where s
     is the rest's share of the risk. So only sums of s and s^2 are needed, however large the tie.
     """
 
-    def __init__(self, rest: np.ndarray, own: np.ndarray, count: np.ndarray):
+    def __init__(self, rest: np.ndarray, own: np.ndarray, count: np.ndarray, scale: np.ndarray | float):
         logs, inverses, squares = _tie_sums(rest[:, 0], own[:, 0], count)
         shares = rest[:, 0] * inverses
         rest_mean = rest[:, 1:] / np.where(rest[:, :1] > 0, rest[:, :1], 1.0)
@@ -62,7 +108,7 @@ class Ties:
         self.expected = own_mean + gap * (shares / count)[:, None]
         self.rest_weight, self.own_weight = inverses, (count - shares) / own[:, 0]
         mean_products = (self.expected.T * count) @ self.expected + (gap.T * (squares - shares**2 / count)) @ gap
-        self._terms = Evaluation(-logs.sum(), -(count @ self.expected), -mean_products)
+        self._terms = Evaluation(-(logs + count * scale).sum(), -(count @ self.expected), -mean_products)
 
     def terms(self, moments: np.ndarray) -> Evaluation:
         """The ties' denominators, given their moments summed with `rest_weight` and `own_weight`."""
@@ -75,57 +121,67 @@ class OpenTie:
 
     duration: float
     count: float
-    rest: np.ndarray
-    own: np.ndarray
+    rest: Moments
+    own: Moments
 
     def to_vector(self) -> np.ndarray:
         """All numbers in one flat array."""
-        return np.r_[self.duration, self.count, self.rest.ravel(), self.own.ravel()]
+        return np.r_[self.duration, self.count, self.rest.to_vector(), self.own.to_vector()]
 
 
 class Sweep:
     """Sums the likelihood terms of consecutive blocks, given the moments of all rows before them."""
 
-    def __init__(self, coefficients: np.ndarray, means: np.ndarray, before: np.ndarray | None = None):
-        size = len(coefficients)
-        self._coefficients, self._means = coefficients, means
-        self._before = np.zeros((size + 1, size + 1)) if before is None else before
+    def __init__(self, coefficients: np.ndarray, centres: np.ndarray, before: Moments | None = None):
+        self._coefficients, self._centres = coefficients, centres
+        self._before = before or Moments.zero(len(coefficients))
         self._open: list[OpenTie] = []
-        self.total = Evaluation.zero(size)
+        self.total = Evaluation.zero(len(coefficients))
 
     def add(self, matrix: np.ndarray) -> np.ndarray:
-        """Take the next block. Returns [duration, expected covariates...] for each tie inside it."""
+        """Take the next block. Returns [duration, expected covariates...] for each tie that it settles."""
+        centred = _, log_risk, _ = centre(matrix, self._coefficients, self._centres)
+        largest = np.maximum(np.maximum.accumulate(log_risk), self._before.scale)
+        leaps = 1 + np.flatnonzero(np.diff((largest - largest[0]) // SCALE_SPAN) > 0)
+        stretches = zip(*[np.split(rows, leaps) for rows in (matrix, *centred)])
+        return np.vstack([self._add_stretch(*stretch) for stretch in stretches])
+
+    def _add_stretch(self, matrix: np.ndarray, z: np.ndarray, log_risk: np.ndarray, signs: np.ndarray) -> np.ndarray:
         durations, events = matrix[:, 0], matrix[:, 1] == 1
-        z, log_risk, weighted = weigh(matrix, self._coefficients, self._means)
         self.total += Evaluation(log_risk[events].sum(), z[events, 1:].sum(axis=0), 0.0)
 
         # A run is the censored rows, or the events, of one duration.
         starts = np.flatnonzero(np.r_[True, (durations[1:] != durations[:-1]) | (events[1:] != events[:-1])])
         inner_ties = 1 + np.flatnonzero(events[starts[1:-1]])
-        expected = self._settle_runs(z, weighted, starts, inner_ties)
+        scale = max(self._before.scale, log_risk.max())
+        weighted = z * (signs * _relative_risk(log_risk - scale))[:, None]
+        expected = self._settle_runs(z, weighted, scale, starts, inner_ties)
 
         # The first and the last run may go on in a neighbouring block; if they are events, they stay open.
         for start, end in pairwise(sorted({*starts[:2], starts[-1], len(matrix)})):
-            moments = weighted[start:end].T @ z[start:end]
+            moments = Moments.of(z[start:end], log_risk[start:end], signs[start:end])
             if events[start] and start in (0, starts[-1]):
                 self._extend(OpenTie(durations[start], end - start, self._before, moments))
             self._before = self._before + moments
         return np.column_stack([durations[starts[inner_ties]], expected])
 
-    def _settle_runs(self, z: np.ndarray, weighted: np.ndarray, starts: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    def _settle_runs(
+        self, z: np.ndarray, weighted: np.ndarray, scale: float, starts: np.ndarray, runs: np.ndarray
+    ) -> np.ndarray:
         """Add the terms of those runs of a block that are whole ties, and return their expected covariates."""
         if not len(runs):
-            return np.empty((0, len(self._means)))
+            return np.empty((0, len(self._centres)))
+        before = self._before.at(scale)
         lengths, sums = np.diff(starts, append=len(z)), np.add.reduceat(weighted, starts)
-        ties = Ties(self._before[0] + np.cumsum(sums, axis=0)[runs - 1], sums[runs], lengths[runs])
+        ties = Ties(before[0] + np.cumsum(sums, axis=0)[runs - 1], sums[runs], lengths[runs], scale)
         # A row is in the rest of every later tie, so one weighted product covers all ties.
         weights = np.zeros(len(starts))
         weights[runs - 1] = ties.rest_weight
         weights = np.cumsum(weights[::-1])[::-1]
-        of_earlier_blocks = weights[0] * self._before
+        of_earlier_blocks = weights[0] * before
         weights[runs] += ties.own_weight
         self.total += ties.terms(of_earlier_blocks + (weighted.T * np.repeat(weights, lengths)) @ z)
-        return ties.expected + self._means
+        return ties.expected + self._centres
 
     def _extend(self, tie: OpenTie) -> None:
         if self._open and self._open[-1].duration == tie.duration:
@@ -141,11 +197,13 @@ class Sweep:
         else:
             closing, self._open = self._open, []
         if not closing:
-            return np.empty((0, len(self._before)))
-        rest, own = np.array([tie.rest for tie in closing]), np.array([tie.own for tie in closing])
-        ties = Ties(rest[:, 0], own[:, 0], np.array([tie.count for tie in closing], dtype=float))
+            return np.empty((0, 1 + len(self._centres)))
+        scales = np.array([max(tie.rest.scale, tie.own.scale) for tie in closing])
+        rest = np.array([tie.rest.at(scale) for tie, scale in zip(closing, scales)])
+        own = np.array([tie.own.at(scale) for tie, scale in zip(closing, scales)])
+        ties = Ties(rest[:, 0], own[:, 0], np.array([tie.count for tie in closing], dtype=float), scales)
         self.total += ties.terms(np.tensordot(ties.rest_weight, rest, 1) + np.tensordot(ties.own_weight, own, 1))
-        return np.column_stack([[tie.duration for tie in closing], ties.expected + self._means])
+        return np.column_stack([[tie.duration for tie in closing], ties.expected + self._centres])
 
     def to_vector(self) -> np.ndarray:
         """The settled terms, followed by the ties that are still open."""
@@ -153,8 +211,8 @@ class Sweep:
 
     def add_partition(self, vector: np.ndarray) -> None:
         """Take the next partition's `to_vector`, joining a tie that it shares with the one before."""
-        size, width = len(self._coefficients), len(self._before)
+        size = len(self._coefficients)
         settled, open_ties = np.split(vector, [1 + size + size * size])
         self.total += Evaluation.from_vector(settled, size)
-        for tie in open_ties.reshape(-1, 2 + 2 * width * width):
-            self._extend(OpenTie(tie[0], tie[1], *tie[2:].reshape(2, width, width)))
+        for tie in open_ties.reshape(-1, 2 + 2 * len(self._before.to_vector())):
+            self._extend(OpenTie(tie[0], tie[1], *map(Moments.from_vector, np.split(tie[2:], 2))))

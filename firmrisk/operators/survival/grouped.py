@@ -65,9 +65,9 @@ def _fit_in_tasks(rows: DataFrame, design: CoxRegression, group: str) -> DataFra
         matrix = matrix[np.lexsort((matrix[:, 1], -matrix[:, 0]))]
         with np.errstate(all="ignore"):
             moments = ColumnMoments.of(matrix[:, 2:])
-            search = NewtonSearch(moments.deviations, np.count_nonzero(matrix[:, 1] == 1))
+            search = NewtonSearch(moments.units, np.count_nonzero(matrix[:, 1] == 1))
             while search.running:
-                sweep = Sweep(search.point, moments.means)
+                sweep = Sweep(search.point, moments.centres)
                 sweep.add(matrix)
                 sweep.close()
                 search.update(sweep.total)

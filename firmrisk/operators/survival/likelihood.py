@@ -14,13 +14,13 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmrisk.functions.numbers import is_binary
 from firmrisk.operators.blocks import ONLY_MODEL, column_moments, pack, segments, summarize_segments
 from firmrisk.operators.newton import Evaluation, NewtonSearch
-from firmrisk.operators.survival.efron import Sweep, weigh
+from firmrisk.operators.survival.efron import WITHDRAWN, Moments, Sweep, centre
 from firmrisk.session import MAX_PIECES, cached, materialize, shuffle_partitions, small_table
 
 Coefficients = Mapping[int, np.ndarray]
@@ -31,17 +31,32 @@ class RiskSets:
 
     `n_rows`, `n_events` and the covariates' `means` are known for every model that has rows. Rows of
     one duration are spread by their covariates and by any bigint columns, so an id spreads copies too.
+    With `entry`, a row is at risk only after that time: a second row takes it out of the earlier risk sets.
     """
 
-    def __init__(self, df: DataFrame, duration: str, event: str, covariates: Sequence[str], by: str | None = None):
+    def __init__(
+        self,
+        df: DataFrame,
+        duration: str,
+        event: str,
+        covariates: Sequence[str],
+        by: str | None = None,
+        entry: str | None = None,
+    ):
         self._columns = [duration, event, *covariates]
-        values = [F.col(duration), F.when(is_binary(event), F.col(event)), *map(F.col, covariates)]
-        slots = [f"v{index}" for index in range(len(values))]
-        rows = df.select(
-            (F.col(by) if by else F.lit(ONLY_MODEL)).cast("bigint").alias("model"),
-            *[value.cast("double").alias(slot) for value, slot in zip(values, slots)],
-            F.hash(*covariates, *[name for name, kind in df.dtypes if kind == "bigint"]).alias("spread"),
-        )
+        slots = [f"v{index}" for index in range(len(self._columns))]
+
+        def laid_out(time: Column, flag: Column) -> DataFrame:
+            values = [time, flag, *map(F.col, covariates)]
+            return df.select(
+                (F.col(by) if by else F.lit(ONLY_MODEL)).cast("bigint").alias("model"),
+                *[value.cast("double").alias(slot) for value, slot in zip(values, slots)],
+                F.hash(*covariates, *[name for name, kind in df.dtypes if kind == "bigint"]).alias("spread"),
+            )
+
+        rows = laid_out(F.col(duration), F.when(is_binary(event), F.col(event)))
+        if entry:
+            rows = rows.union(laid_out(F.when(F.col(entry) < F.col(duration), F.col(entry)), F.lit(WITHDRAWN)))
         order = [F.col("model"), F.desc(slots[0]), F.col(slots[1])]
         # Every pass broadcasts one small matrix per partition, so their number is capped.
         cap = [MAX_PIECES] if shuffle_partitions(df.sparkSession) > MAX_PIECES else []
@@ -49,14 +64,18 @@ class RiskSets:
         self._blocks = pack(ranged.sortWithinPartitions(*order), slots)
 
         moments = column_moments(self._blocks, self._columns)
-        self.n_rows = {model: own.n_rows for model, own in moments.items()}
-        self.n_events = {model: round(own.means[1] * own.n_rows) for model, own in moments.items()}
+        self.n_rows = {model: own.n_rows // (2 if entry else 1) for model, own in moments.items()}
+        self.n_events = {
+            model: round(own.means[1] * own.n_rows) - WITHDRAWN * (own.n_rows - self.n_rows[model])
+            for model, own in moments.items()
+        }
         self.means = {model: own.means[2:] for model, own in moments.items()}
-        self._deviations = {model: own.deviations[2:] for model, own in moments.items()}
+        self._centres = {model: own.centres[2:] for model, own in moments.items()}
+        self._units = {model: own.units[2:] for model, own in moments.items()}
 
     def maximize(self) -> dict[int, NewtonSearch]:
         """Run every model's search to its end; the models still running share each pass."""
-        searches = {model: NewtonSearch(self._deviations[model], self.n_events[model]) for model in self.means}
+        searches = {model: NewtonSearch(self._units[model], self.n_events[model]) for model in self.means}
         with cached(self._blocks):
             while points := {model: search.point for model, search in searches.items() if search.running}:
                 for model, evaluation in self.evaluate(points).items():
@@ -72,16 +91,16 @@ class RiskSets:
 
     def expected_covariates(self, coefficients: np.ndarray) -> tuple[DataFrame, Evaluation]:
         """For `ONLY_MODEL`: the risk-weighted mean covariates at each duration with an event."""
-        means, width, spark = self.means.get(ONLY_MODEL), len(self._columns), self._blocks.sparkSession
+        centres, width, spark = self._centres.get(ONLY_MODEL), len(self._columns), self._blocks.sparkSession
         names = [self._columns[0], *[f"expected_{name}" for name in self._columns[2:]]]
         schema = ", ".join(f"`{name}` double" for name in names)
-        if means is None:
+        if centres is None:
             return small_table(spark, [], schema), Evaluation.zero(len(coefficients))
         starts = self._partition_starts({ONLY_MODEL: coefficients})
 
         def within_partitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for model, part, matrices in segments(batches, width):
-                sweep = Sweep(coefficients, means, starts.value[model, part])
+                sweep = Sweep(coefficients, centres, Moments.from_vector(starts.value[model, part]))
                 for matrix in matrices:
                     yield pa.record_batch(list(sweep.add(matrix).T), names)
                 yield pa.record_batch(list(sweep.close(keep_ends=True).T), names)
@@ -92,30 +111,31 @@ class RiskSets:
 
     def _partition_starts(self, coefficients: Coefficients) -> Broadcast:
         """First pass: for each model and partition, the moments of the partitions before it."""
-        means, width = self.means, len(self._columns)
+        centres, width = self._centres, len(self._columns)
+        nothing = Moments.zero(width - 2)
 
         def moments(model: int, part: int, matrices: Iterator[np.ndarray]) -> np.ndarray | None:
             if model not in coefficients:
                 return None
-            weighed = (weigh(matrix, coefficients[model], means[model]) for matrix in matrices)
-            return sum(weighted.T @ z for z, _, weighted in weighed)
+            of_blocks = (Moments.of(*centre(matrix, coefficients[model], centres[model])) for matrix in matrices)
+            return sum(of_blocks, nothing).to_vector()
 
         starts = {}
         with np.errstate(all="ignore"):
             for model, parts in summarize_segments(self._blocks, width, moments).items():
-                before = np.zeros((width - 1, width - 1))
+                before = nothing
                 for part, own in parts.items():
-                    starts[model, part], before = before, before + own.reshape(before.shape)
+                    starts[model, part], before = before.to_vector(), before + Moments.from_vector(own)
         return self._blocks.sparkSession.sparkContext.broadcast(starts)
 
     def _sweep(self, coefficients: Coefficients, starts: Broadcast) -> dict[int, tuple[Evaluation, np.ndarray]]:
         """Second pass: each model's evaluation, and the expected covariates at partition edges."""
-        means = self.means
+        centres = self._centres
 
         def terms(model: int, part: int, matrices: Iterator[np.ndarray]) -> np.ndarray | None:
             if model not in coefficients:
                 return None
-            sweep = Sweep(coefficients[model], means[model], starts.value[model, part])
+            sweep = Sweep(coefficients[model], centres[model], Moments.from_vector(starts.value[model, part]))
             for matrix in matrices:
                 sweep.add(matrix)
             sweep.close(keep_ends=True)
@@ -124,7 +144,7 @@ class RiskSets:
         results = {}
         with np.errstate(all="ignore"):
             for model, parts in summarize_segments(self._blocks, len(self._columns), terms).items():
-                whole = Sweep(coefficients[model], means[model])
+                whole = Sweep(coefficients[model], centres[model])
                 for vector in parts.values():
                     whole.add_partition(vector)
                 expected = whole.close()

@@ -64,7 +64,7 @@ def calibration_table(
     df: DataFrame, risk: Column, baseline: DataFrame, duration: str, event: str, n_bins: int
 ) -> DataFrame:
     """Observed against expected events in equal-frequency bins of the baseline's own records' risk."""
-    scored = df.withColumn("_risk", risk)
+    scored, hazard = df.withColumn("_risk", risk), F.col("cumulative_hazard")
     edges = exact_quantiles(scored, ["_risk"], [Fraction(step, n_bins) for step in range(1, n_bins)])["_risk"]
     return (
         lookup_join(scored, baseline.select(duration, "cumulative_hazard"), [duration])
@@ -74,6 +74,6 @@ def calibration_table(
             F.count_if(F.col(event) == 1).alias("n_events"),
             F.avg(event).alias("default_rate"),
             F.avg("_risk").alias("mean_risk"),
-            F.sum(F.col("_risk") * F.col("cumulative_hazard")).alias("expected_events"),
+            F.sum(F.when(hazard > 0, F.col("_risk") * hazard).otherwise(0.0)).alias("expected_events"),
         )
     )

@@ -26,6 +26,21 @@ def efron(durations, events, x, beta):
     return log_likelihood + np.log(risks[events]).sum(), residuals[events].sum(axis=0), information, residuals[events]
 
 
+def efron_in_log_space(stops, events, x, beta, starts=-np.inf):
+    """The log-likelihood, gradient and information, with every risk set listed and normalized on its own."""
+    log_risks = x @ beta
+    log_likelihood, gradient, information = log_risks[events].sum(), x[events].sum(axis=0), 0.0
+    for time in np.unique(stops[events]):
+        at_risk = (starts < time) & (stops >= time)
+        is_tied, largest = (events & (stops == time))[at_risk], log_risks[at_risk].max()
+        for step in range(is_tied.sum()):
+            weights = np.exp(log_risks[at_risk] - largest) * (1 - is_tied * step / is_tied.sum())
+            mean = weights @ x[at_risk] / weights.sum()
+            log_likelihood, gradient = log_likelihood - largest - np.log(weights.sum()), gradient - mean
+            information += ((x[at_risk] - mean).T * weights) @ (x[at_risk] - mean) / weights.sum()
+    return log_likelihood, gradient, information
+
+
 class Cox:
     """A Cox model of `is_default` by `age`, fitted by plain Newton steps."""
 

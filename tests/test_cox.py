@@ -158,6 +158,53 @@ def test_the_likelihood_does_not_depend_on_where_blocks_end(n_rows, seed, n_ages
     assert_allclose(total.to_vector(), np.r_[log_likelihood, gradient, information.ravel()], atol=1e-10)
 
 
+@settings(deadline=None, max_examples=200, database=None)
+@given(
+    st.integers(0, 999),
+    st.dictionaries(st.integers(0, 29), st.sampled_from([-3e3, -90.0, 70.0, 1e3, 2e3]), min_size=1, max_size=4),
+    st.lists(st.integers(0, 30), max_size=5),
+)
+def test_extreme_risks_anywhere_in_any_partition_give_the_exact_likelihood(seed, extremes, cuts):
+    matrix = records(30, seed, n_ages=6).sort_values(["age", "is_default"], ascending=[False, True]).to_numpy(float)
+    matrix[list(extremes), 2] = list(extremes.values())
+    beta, centres = np.array([0.8, -0.5]), np.zeros(2)
+    whole, before = efron.Sweep(beta, centres), efron.Moments.zero(2)
+    for block in filter(len, np.split(matrix, sorted(cuts))):
+        part = efron.Sweep(beta, centres, before)
+        part.add(block)
+        part.close(keep_ends=True)
+        whole.add_partition(part.to_vector())
+        before += efron.Moments.of(*efron.centre(block, beta, centres))
+    whole.close()
+    value, gradient, information = brute_force.efron_in_log_space(matrix[:, 0], matrix[:, 1] == 1, matrix[:, 2:], beta)
+    assert_allclose(whole.total.to_vector(), np.r_[value, gradient, information.ravel()], rtol=1e-8, atol=1e-6)
+
+
+@pytest.mark.parametrize("extreme", [2e3, 1e12])
+def test_an_extreme_record_in_no_risk_set_changes_nothing(spark, extreme):
+    rows = records(400, seed=13)
+    wanted = brute_force.Cox(rows, ["x", "y"])
+    outlier = pd.DataFrame({"age": [0.001], "is_default": 0, "x": extreme, "y": 1})
+    with_outlier = spark.createDataFrame(pd.concat([rows, outlier]))
+    model = DESIGN.fit(with_outlier)
+    assert_allclose(model.coefficients, wanted.coef, rtol=1e-8)
+    assert_allclose(model.inference.covariance, wanted.covariance, rtol=1e-8)
+    in_task = fit_by_group(with_outlier.withColumn("group", F.lit(1)), DESIGN, "group", min_events=1)
+    assert_allclose([row.coef for row in in_task.orderBy("covariate").collect()], wanted.coef, rtol=1e-8)
+    if extreme < 1e6:
+        assert model.calibration(5).toPandas().expected_events.sum(skipna=False) == pytest.approx(rows.is_default.sum())
+        assert np.isfinite(model.schoenfeld_residuals().toPandas().select_dtypes(float)).all(axis=None)
+
+
+def test_an_extreme_record_as_the_earliest_event(spark, many_pieces):
+    rows = pd.concat([records(300, seed=14), pd.DataFrame({"age": [0.5], "is_default": 1, "x": 2e3, "y": 1})])
+    model = DESIGN.fit(spark.createDataFrame(rows))
+    stops, events, x = rows.age.to_numpy(), rows.is_default.to_numpy() == 1, rows[["x", "y"]].to_numpy()
+    _, gradient, information = brute_force.efron_in_log_space(stops, events, x, model.coefficients)
+    assert_allclose(gradient, 0, atol=1e-7)
+    assert_allclose(model.inference.covariance, np.linalg.inv(information), rtol=1e-8)
+
+
 @pytest.mark.parametrize("event_share", [0.3, 1.0])
 def test_a_huge_tie_is_summed_in_closed_form(event_share):
     rows = records(15_000, seed=11, n_ages=1)
