@@ -55,6 +55,12 @@ def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def as_bigint(name: str) -> Column:
+    """A whole number as a bigint. One that is too large fails the job, whatever the session's ANSI setting."""
+    too_large = F.raise_error(F.concat(F.lit(f"{name} is too large for a bigint: "), F.col(name).cast("string")))
+    return F.when(F.isnotnull(name), F.coalesce(F.col(name).try_cast("bigint"), too_large))
+
+
 def is_binary(label: ColumnOrName) -> Column:
     """Whether an outcome flag is usable: exactly 0 or 1."""
     return as_column(label).isin(0, 1)

@@ -6,10 +6,12 @@ duration. It scores 1 if the event has the higher risk and 0.5 if the risks are
 Rows are merged into weighted points, and both the time order and the risks are cut into ranges.
 A pair then lies in one time range, or else in one risk range, or else in neither. The first two
 kinds are counted within tasks. The third is the same problem on the much smaller table of cells.
+Where the ranges would outgrow a task, they are cut again in the same way, as often as it takes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -20,20 +22,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmrisk.operators.blocks import to_matrix
-from firmrisk.operators.ordering import OrderedRows, Ranges
-from firmrisk.session import materialize, task_rows
+from firmrisk.operators.ordering import OrderedRows, Ranges, with_position
+from firmrisk.session import materialize, piece_count, row_count, task_rows
 
 POINT = ("time", "censored", "risk")
 
 
 def concordance(df: DataFrame, duration: str, event: str, risk: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: `n_rows`, `n_events`, `n_pairs` and the exact `concordance`, null without pairs."""
+    """Per group: `n_rows`, `n_events`, `n_pairs` and the exact `concordance`, null without pairs.
+
+    `n_pairs` is a decimal, since ten billion rows form more pairs than a bigint holds.
+    """
     counts = _pair_counts(materialize(weighted_points(df, F.col(duration), event, risk, by)), by)
     return counts.select(
         *by,
         "n_rows",
         "n_events",
-        F.col("n_pairs").try_cast("bigint").alias("n_pairs"),
+        "n_pairs",
         F.try_divide(F.col("n_won") + F.col("n_tied") / 2, F.col("n_pairs").cast("double")).alias("concordance"),
     )
 
@@ -49,22 +54,28 @@ def _merge(points: DataFrame, key: Sequence[str]) -> DataFrame:
     return points.groupBy(*key).agg(F.sum("n_events").alias("n_events"), F.sum("n_rows").alias("n_rows"))
 
 
-def _pair_counts(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: its rows, events and comparable pairs, and how many of those are won and tied."""
+def _comparable_pairs(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Partial counts of each group's rows, events and comparable pairs."""
     times = OrderedRows.of(materialize(_merge(points, [*by, "time"])), ["time"], by)
-    # Ten billion rows form more pairs than a bigint holds.
     n_pairs = F.col("n_events").cast("decimal(18)") * (F.col("n_at_risk") - F.col("n_events")).cast("decimal(18)")
-    comparable = times.accumulate({"n_at_risk": "n_rows"}, descending=True).rows.select(
-        *by, "n_rows", "n_events", n_pairs.alias("n_pairs")
-    )
-    parts = comparable.unionByName(_scored_pairs(points, by), allowMissingColumns=True)
+    at_risk = times.accumulate({"n_at_risk": "n_rows"}, descending=True).rows
+    return at_risk.select(*by, "n_rows", "n_events", n_pairs.alias("n_pairs"))
+
+
+def _pair_counts(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: its rows, events and comparable pairs, and how many of those are won and tied."""
+    parts = _comparable_pairs(points, by).unionByName(_scored_pairs(points, by), allowMissingColumns=True)
     measures = ("n_rows", "n_events", "n_pairs", "n_won", "n_tied")
     return parts.groupBy(*by).agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures])
 
 
 def _scored_pairs(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Partial counts of the pairs of an event and a later point with a lower or an equal risk."""
-    n_points = points.count()
+    n_points, limit = row_count(points), task_rows(points.sparkSession)
+    if n_points > limit * min(piece_count(points.sparkSession, n_points), limit // 2):
+        tied = _comparable_pairs(points, [*by, "risk"]).select(*by, F.col("n_pairs").cast("double").alias("n_tied"))
+        return _won_in_levels(points, by, n_points).unionByName(tied, allowMissingColumns=True)
+
     # Events of one time are ordered by risk, so they may be cut apart and still score nothing.
     time_ranges = Ranges.of(points, [*by, *POINT], n_points)
     if not time_ranges.cuts:
@@ -78,7 +89,7 @@ def _scored_pairs(points: DataFrame, by: Sequence[str]) -> DataFrame:
 
     cells = _merge(in_risk_ranges.withColumn("risk", F.col("_range")), [*by, *POINT])
     most_cells = (len(time_ranges.cuts) + 1) * (len(risk_ranges.cuts) + 1)
-    if task_rows(points.sparkSession) < most_cells < n_points:
+    if limit < most_cells < n_points:
         across = _scored_pairs(materialize(cells), by)
     else:
         across = _count_within(cells, by, [])
@@ -90,6 +101,29 @@ def _scored_pairs(points: DataFrame, by: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _won_in_levels(points: DataFrame, by: Sequence[str], largest_group: int) -> DataFrame:
+    """Partial counts of the pairs won, for groups of any size.
+
+    Each level cuts every group by position into so few ranges that its cells fit into one task, and
+    the ranges are the groups of the next level. Equal risks are cut in order of time and so win nothing.
+    """
+    limit = task_rows(points.sparkSession)
+    if largest_group <= limit:
+        return _count_within(points, by, []).drop("n_tied")
+    size, piece = max(math.ceil(largest_group / max(math.isqrt(limit), 2)), limit), f"_range_{len(by)}"
+
+    def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        return materialize(with_position(rows, order, piece, by).withColumn(piece, F.floor(F.col(piece) / size)))
+
+    by_time = in_ranges(points, POINT)
+    coarse = _merge(by_time.withColumns({"time": F.col(piece), "censored": F.lit(False)}), [*by, *POINT])
+    by_risk = in_ranges(materialize(coarse), ["risk", "time"])
+    cells = _merge(by_risk.withColumn("risk", F.col(piece)), [*by, *POINT])
+    ranges = by_time.unionByName(by_risk.withColumn(piece, -1 - F.col(piece)))
+    within = _won_in_levels(ranges, [*by, piece], size).drop(piece)
+    return within.unionByName(_count_within(cells, by, []).drop("n_tied"))
+
+
 def _count_within(points: DataFrame, by: Sequence[str], piece: Sequence[str]) -> DataFrame:
     """The pairs won and tied within each piece of a group. The caller has bounded the pieces' size."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmrisk.functions.columns import all_of
 from firmrisk.functions.draws import hashed_fold, hashed_split
-from firmrisk.functions.numbers import is_binary, is_finite
+from firmrisk.functions.numbers import as_bigint, is_binary, is_finite
 from firmrisk.operators.ordering import top_k
 from firmrisk.operators.survival import grouped, life_tables
 from firmrisk.operators.survival.concordance_estimate import approximate_concordance
@@ -236,9 +236,13 @@ def concordance_index(
     coefficients: Coefficients = STANDING_COEFFICIENTS,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Measure exactly how well the risks rank the training and the held-out records."""
+    """Measure exactly how well the risks rank the training and the held-out records.
+
+    Fails if the number of pairs outgrows a bigint; `CoxModel.concordance` gives it as a decimal.
+    """
     model = _given(spark, data_dir, coefficients)
-    return model.concordance(with_split(model.training, settings), by=["split"]).drop("n_events")
+    measured = model.concordance(with_split(model.training, settings), by=["split"]).drop("n_events")
+    return measured.withColumn("n_pairs", as_bigint("n_pairs"))
 
 
 def approx_concordance_by_sector(
