@@ -10,7 +10,7 @@ from firmrisk.operators.filling import impute_zeros
 from firmrisk.operators.panel import latest_per_key
 from firmrisk.plans.preparation import add_ratios
 from firmrisk.schema import BALANCE_AMOUNTS, RATIOS, STATEMENT_COLUMNS, STATEMENT_KEY, TABLES
-from firmrisk.session import materialize
+from firmrisk.session import materialize, row_count
 from firmrisk.sources.store import Store, Table
 from firmrisk.sources.tables import read_table
 
@@ -25,8 +25,9 @@ def merge_filings(spark: SparkSession, data_dir: str, output: str | None = None)
     """Upsert the filings into the stored panel, refreshing the filled amounts and ratios they affect.
 
     The first run writes `panel` from the raw statements; every run then rewrites only the firms
-    that have newer filings. Rows without firm or year go to `unkeyed_statements` and
-    `unkeyed_filings`. A run that stops leaves the panel readable, and a rerun completes it.
+    that have newer filings, and reads only their buckets. Rows without firm or year go to
+    `unkeyed_statements` and `unkeyed_filings`.
+    A run that stops leaves the panel readable, and a rerun completes it.
     """
     store, keyed = Store(spark, output), none_null(STATEMENT_KEY)
     panel = store.table("panel")
@@ -34,7 +35,8 @@ def merge_filings(spark: SparkSession, data_dir: str, output: str | None = None)
         statements = read_table(spark, data_dir, "firm_years")
         store.write("unkeyed_statements", statements.where(~keyed))
         unfiled = {name: F.lit(None).cast(TABLES["filings"][name]) for name in FILING_ORDER} | {"origin": F.lit("kept")}
-        panel.replace(_derive(latest_per_key(statements.where(keyed), STATEMENT_KEY, ["row_id"]).withColumns(unfiled)))
+        latest = latest_per_key(statements.where(keyed), STATEMENT_KEY, ["row_id"])
+        panel.upsert(_derive(latest.withColumns(unfiled)), STATEMENT_KEY, bucket_by="firm_id")
 
     filings = read_table(spark, data_dir, "filings")
     store.write("unkeyed_filings", filings.where(~keyed))
@@ -48,16 +50,17 @@ def newer_filings(filings: DataFrame, table: Table) -> DataFrame:
     if not table.exists():
         return winners
     offered = winners.select(*STATEMENT_KEY, sort_key(FILING_ORDER).alias("offered"))
-    stale = table.read().join(offered, list(STATEMENT_KEY)).where(F.col("offered") <= sort_key(FILING_ORDER))
+    stored = table.read(touched_by=winners)
+    stale = stored.join(offered, list(STATEMENT_KEY)).where(F.col("offered") <= sort_key(FILING_ORDER))
     return materialize(winners.join(stale, list(STATEMENT_KEY), "left_anti").select(*winners.columns))
 
 
 def upsert_filings(panel: Table, filings: DataFrame) -> None:
     """Merge one batch of filings into the panel. Batches may come in any order, and more than once."""
     news = newer_filings(filings, panel)
-    if news.isEmpty():
+    if not row_count(news):
         return
-    affected = panel.read().join(news, "firm_id", "left_semi")
+    affected = panel.read(touched_by=news).join(news, "firm_id", "left_semi")
     stored = affected.withColumns({name: F.col(entered) for name, entered in AS_ENTERED.items()})
     versions = stored.select(*SOURCE_COLUMNS).unionByName(news.withColumn("origin", F.lit("inserted")))
     merged = versions.groupBy(*STATEMENT_KEY).agg(

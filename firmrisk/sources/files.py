@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -14,6 +15,18 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def task_uri(spark: SparkSession, path: str) -> str:
+    """The full URI under which a task opens `path` with `pyarrow.fs`, which calls Hadoop's s3a just s3."""
+    system, location = locate(spark, path)
+    return re.sub(r"\As3a:", "s3:", system.makeQualified(location).toUri().toASCIIString())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at `path`."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, without hidden ones; none if the folder does not exist."""
     system, location = locate(spark, folder)

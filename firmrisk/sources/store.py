@@ -2,73 +2,91 @@
 
 Every write goes to a new folder and counts only once a small commit file names it. So a job that
 stops leaves the previous state readable, a rerun adds nothing twice, and nothing is ever deleted.
-A table has one writer at a time.
+Commits are numbered, and the last one alone describes the table. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial, reduce
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmrisk.errors import InputError
 from firmrisk.operators.panel import latest_per_key
-from firmrisk.session import concurrently, scratch_path, small_table
+from firmrisk.session import concurrently, scratch_path, shuffle_partitions, small_table, write_counted
 from firmrisk.sources import files
 
-# After this many upserts a table is rewritten whole, so that reading it stays cheap.
+# After this many upserts a bucket is rewritten whole, so that reading it stays cheap.
 MAX_UPSERTS = 16
+# The only bucket of a table that is not divided, and how the subfolders of one that is begin.
+WHOLE, BUCKET = "", "bucket="
 
 Rows = DataFrame | Callable[[], DataFrame]
 
 
 class Table:
-    """One table: the rows of its last `replace`, changed by the appends or the upserts since."""
+    """One table: the rows of its last `replace`, changed by the appends or the upserts since.
+
+    A commit holds the `schema` and, for each bucket, its `layers`: the folders with its rows, oldest first.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self._commits())
+        return self._has_commit(0)
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Make `df` the whole table, and return it as stored."""
-        folder = self._commit("replace", df.write.parquet, {"schema": df.schema.jsonValue()})
-        return self.spark.read.schema(df.schema).parquet(folder)
+        folder = uuid.uuid4().hex
+        stored = write_counted(df, f"{self.path}/{folder}")
+        self._commit({"schema": df.schema.jsonValue(), "layers": {WHOLE: [folder]}})
+        return stored
 
     def replace_files(self, write: Callable[[str], None]) -> None:
         """Like `replace`, for content that `write` puts into a folder in a format of its own."""
-        self._commit("replace", write, {})
+        folder = uuid.uuid4().hex
+        write(f"{self.path}/{folder}")
+        self._commit({"layers": {WHOLE: [folder]}})
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether that batch has been appended. Batches come in ascending order."""
+        return self.exists() and self._state().get("batch_id", -1) >= batch_id
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         """Add the rows of a stream's batch, unless that batch has been added before."""
-        if not any(name.endswith(f"-append-{batch_id}") for name in self._commits()):
-            self._commit(f"append-{batch_id}", df.write.parquet, {"schema": df.schema.jsonValue()})
-
-    def upsert(self, df: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace rows by `key`, which is unique in `df`. Only `df` itself is written."""
-        if not self.exists():
-            self.replace(df)
-            return
-        self._commit("upsert", df.write.parquet, {"schema": df.schema.jsonValue(), "key": list(key)})
-        if len(self._current_commits()) > MAX_UPSERTS:
-            self.replace(self.read())
-
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned rows."""
-        commits = self._current_commits()
-        details = json.loads(files.read_text(self.spark, f"{self.path}/_commits/{commits[-1]}"))
-        reader = self.spark.read.schema(StructType.fromJson(details["schema"]))
-        folders = [f"{self.path}/{name}" for name in commits]
-        if "key" in details:
-            return _overlay([reader.parquet(folder) for folder in folders], details["key"])
-        return reader.parquet(*folders)
+        if not self.has_batch(batch_id):
+            self._add_layer(df, (self._state() if self.exists() else {"layers": {}}) | {"batch_id": batch_id})
+
+    def upsert(self, df: DataFrame, key: Sequence[str], bucket_by: str | None = None) -> None:
+        """Insert or replace rows by `key`, which is unique in `df`. Only `df` itself is written.
+
+        The first upsert may name a key column as `bucket_by`. The table is then divided by its hash
+        into as many buckets as the session has shuffle partitions, and each is compacted on its own.
+        """
+        new_table = {"layers": {}, "bucket_by": bucket_by, "n_buckets": shuffle_partitions(self.spark)}
+        state = self._add_layer(df, (self._state() if self.exists() else new_table) | {"key": list(key)})
+        shallow = {bucket: folders for bucket, folders in state["layers"].items() if len(folders) <= MAX_UPSERTS}
+        if deep := state["layers"].keys() - shallow.keys():
+            self._add_layer(self._read(state, deep), state | {"layers": shallow})
+
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or only the buckets that the rows of `touched_by` fall into.
+
+        Later writes do not change the returned rows.
+        """
+        state = self._state()
+        if touched_by is None or not state.get("bucket_by"):
+            return self._read(state, state["layers"])
+        return self._read(state, {f"{BUCKET}{n}" for (n,) in touched_by.select(_bucket(state)).distinct().collect()})
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """Like `read`, for a table that a stream has had no input for yet."""
@@ -76,23 +94,55 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that make up the table now. Its other folders can be cleared away."""
-        return [f"{self.path}/{name}" for name in self._current_commits()]
+        return sorted({f"{self.path}/{folder}" for folders in self._state()["layers"].values() for folder in folders})
+
+    def _read(self, state: dict, buckets: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        paths = [[f"{self.path}/{folder}/{bucket}" for folder in state["layers"].get(bucket, [])] for bucket in buckets]
+        by_depth = [list(filter(None, layer)) for layer in zip_longest(*paths)]
+        if not by_depth:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema)
+        if "key" in state and len(by_depth) > 1:
+            return _overlay([reader.parquet(*layer) for layer in by_depth], state["key"])
+        return reader.parquet(*[path for layer in by_depth for path in layer])
+
+    def _add_layer(self, df: DataFrame, state: dict) -> dict:
+        folder, buckets = uuid.uuid4().hex, [WHOLE]
+        if state.get("bucket_by"):
+            dealt = df.withColumn("bucket", _bucket(state)).repartition(state["n_buckets"], state["bucket_by"])
+            dealt.sortWithinPartitions("bucket", *state["key"]).write.parquet(f"{self.path}/{folder}", partitionBy="bucket")
+            buckets = [name for name in files.list_names(self.spark, f"{self.path}/{folder}") if name.startswith(BUCKET)]
+        else:
+            df.write.parquet(f"{self.path}/{folder}")
+        layers = state["layers"] | {bucket: [*state["layers"].get(bucket, []), folder] for bucket in buckets}
+        return self._commit(state | {"schema": df.schema.jsonValue(), "layers": layers})
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:08d}"
+
+    def _has_commit(self, number: int) -> bool:
+        return files.exists(self.spark, self._commit_path(number))
+
+    def _n_commits(self) -> int:
+        """Found by doubling and bisecting, so the history is never listed."""
+        missing = 0
+        while self._has_commit(missing):
+            missing = 2 * missing + 1
+        return bisect_left(range(missing), True, lo=(missing + 1) // 2, key=lambda number: not self._has_commit(number))
+
+    def _state(self) -> dict:
+        if not (n_commits := self._n_commits()):
+            raise InputError(f"No table has been written to {self.path}.")
+        return json.loads(files.read_text(self.spark, self._commit_path(n_commits - 1)))
 
-    def _commits(self) -> list[str]:
-        return sorted(files.list_names(self.spark, f"{self.path}/_commits"))
+    def _commit(self, state: dict) -> dict:
+        files.write_text(self.spark, self._commit_path(self._n_commits()), json.dumps(state))
+        return state
 
-    def _current_commits(self) -> list[str]:
-        names = self._commits()
-        if not names:
-            raise InputError(f"No table has been written to {self.path}.")
-        return names[max((index for index, name in enumerate(names) if name.endswith("-replace")), default=0) :]
-
-    def _commit(self, action: str, write: Callable[[str], None], details: dict) -> str:
-        number = max((int(name.split("-")[0]) + 1 for name in self._commits()), default=0)
-        name = f"{number:08d}-{uuid.uuid4().hex[:12]}-{action}"
-        write(f"{self.path}/{name}")
-        files.write_text(self.spark, f"{self.path}/_commits/{name}", json.dumps(details))
-        return f"{self.path}/{name}"
+
+def _bucket(state: dict) -> Column:
+    return F.pmod(F.hash(state["bucket_by"]), F.lit(state["n_buckets"]))
 
 
 def _overlay(layers: list[DataFrame], key: Sequence[str]) -> DataFrame:

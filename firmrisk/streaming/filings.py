@@ -46,7 +46,7 @@ def stream_latest_filings(
     def write_batch(batch: DataFrame, _: int) -> None:
         unkeyed = batch.where(~none_null(STATEMENT_KEY)).dropDuplicates(["filing_id"])
         store.table("unkeyed_filings").upsert(unkeyed, ["filing_id"])
-        latest.upsert(newer_filings(batch, latest), STATEMENT_KEY)
+        latest.upsert(newer_filings(batch, latest), STATEMENT_KEY, bucket_by="firm_id")
 
     drain(filings, store, "latest_filings", write_batch)
     return latest.read_or_empty(filings.schema).drop("filed_at")

@@ -1,11 +1,13 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
 
 from firmrisk.errors import InputError
 from firmrisk.session import concurrently, discarding_intermediates, materialize, shared_folder, small_table
+from firmrisk.sources import files
 from firmrisk.sources.store import MAX_UPSERTS, Store
 from tests.support import Stopped, rows_of, stopping_at
 
@@ -41,6 +43,22 @@ def test_upserts_replace_by_key_and_are_folded_in_from_time_to_time(spark, store
     assert len(table.folders()) == 3
 
 
+def test_upserts_to_one_bucket_compact_only_that_bucket_and_list_no_history(spark, store):
+    def files_by_bucket() -> dict[str, str]:
+        return {Path(path).parent.name: path for path in table.read().inputFiles()}
+
+    table = store.table("pairs")
+    table.upsert(pairs(spark, *[(str(number), 0) for number in range(60)]), ["key"], bucket_by="key")
+    before = files_by_bucket()
+    with mock.patch.object(files, "list_names", wraps=files.list_names) as listing:
+        for number in range(MAX_UPSERTS):
+            table.upsert(pairs(spark, ("7", number + 1)), ["key"])
+    assert not any("_commits" in call.args[1] for call in listing.call_args_list)
+    assert len(table.read().inputFiles()) == len(before) == 8
+    assert sum(path != before[bucket] for bucket, path in files_by_bucket().items()) == 1
+    assert dict(rows_of(table.read())) == {str(number): 0 for number in range(60)} | {"7": MAX_UPSERTS}
+
+
 def test_a_resuming_store_does_not_build_a_table_again(spark, store):
     store.write("pairs", pairs(spark, ("a", 1)))
     resumed = Store(spark, store.folder, keep_written=True)
