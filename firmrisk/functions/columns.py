@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,11 +18,33 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A name from the data in the form that Spark takes literally, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def unique_names(names: Sequence[str]) -> list[str]:
+    """The names, with a number added to each that repeats an earlier one apart from case."""
+    reserved, used, unique = {name.lower() for name in names}, set(), []
+    for name in names:
+        if name.lower() in used:
+            name = next(numbered for n in count(2) if (numbered := f"{name}_{n}").lower() not in reserved)
+        reserved.add(name.lower())
+        used.add(name.lower())
+        unique.append(name)
+    return unique
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition is."""
     return reduce(lambda a, b: a & b, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where some condition is."""
+    return reduce(lambda a, b: a | b, conditions, F.lit(False))
+
+
 def none_null(columns: Iterable[str]) -> Column:
     """True where all of the columns have a value."""
     return all_of(map(F.isnotnull, columns))

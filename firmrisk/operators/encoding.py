@@ -10,8 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmrisk.errors import InputError
-from firmrisk.functions.columns import constant
+from firmrisk.functions.columns import constant, quoted, unique_names
 from firmrisk.operators.joins import lookup_join
 from firmrisk.operators.ordering import with_position
 from firmrisk.operators.profiling import distinct_levels
@@ -19,7 +18,6 @@ from firmrisk.session import materialize
 
 # Spark searches a map constant entry by entry, so larger dictionaries are joined instead.
 MAX_INLINE_ENTRIES = 256
-MAX_INDICATOR_COLUMNS = 1_000
 
 
 def _look_up(
@@ -90,10 +88,11 @@ def one_hot(df: DataFrame, column: str, codes: DataFrame) -> DataFrame:
 
 
 def indicator_columns(df: DataFrame, column: str, codes: DataFrame) -> DataFrame:
-    """Replace a column of few levels by one 0/1 column `<column>_<level>` per level."""
-    own = codes.where(F.col("column_name") == column)
-    levels = [row.level_text for row in own.orderBy("code").limit(MAX_INDICATOR_COLUMNS + 1).collect()]
-    if len(levels) > MAX_INDICATOR_COLUMNS:
-        raise InputError(f"{column} has over {MAX_INDICATOR_COLUMNS} levels; use one_hot, which returns a list.")
-    indicators = [F.col(column).eqNullSafe(level).cast("int").alias(f"{column}_{level}") for level in levels]
-    return df.select(*[name for name in df.columns if name != column], *indicators)
+    """Replace a column by one 0/1 column `<column>_<level>` per level, numbered where names would clash.
+
+    The levels become part of the schema. Where there are too many for that, use `one_hot`.
+    """
+    levels = [row.level_text for row in codes.where(F.col("column_name") == column).orderBy("code").collect()]
+    others = [name for name in df.columns if name != column]
+    wide = df.select(*map(quoted, others), *[F.col(column).eqNullSafe(level).cast("int") for level in levels])
+    return wide.toDF(*unique_names([*others, *[f"{column}_{level}" for level in levels]]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firmrisk.errors import InputError
-from firmrisk.functions.columns import ColumnOrName, none_null, sort_key, stack
+from firmrisk.functions.columns import ColumnOrName, any_of, none_null, sort_key, stack
 from firmrisk.functions.numbers import is_zero
 from firmrisk.operators.joins import salted_join
 
@@ -54,7 +54,8 @@ def first_rows(df: DataFrame, id_column: str, n_rows: int) -> DataFrame:
 
 def zero_entries(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row, with its `column_name`, for each value that equals zero."""
-    entries = df.select(*keep, stack({"column_name": name, "_zero": is_zero(name)} for name in columns))
+    affected = df.where(any_of(map(is_zero, columns)))
+    entries = affected.select(*keep, stack({"column_name": name, "_zero": is_zero(name)} for name in columns))
     return entries.where("_zero").drop("_zero")
 
 

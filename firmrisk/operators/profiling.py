@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmrisk.functions.columns import constant, stack
+from firmrisk.functions.columns import constant, quoted, stack
 from firmrisk.functions.numbers import finite, is_zero
 from firmrisk.operators.panel import column_kinds
 from firmrisk.operators.quantiles import QUARTILES, SKETCH_ACCURACY, exact_quantiles
@@ -57,8 +57,9 @@ def zero_counts(df: DataFrame) -> DataFrame:
     kinds = column_kinds(df)
 
     def measures(name: str) -> dict[str, Column]:
-        zero = is_zero(name) if kinds[name] in ("integer", "float") else F.lit(False)
-        missing = F.isnull(name) | F.isnan(name) if kinds[name] == "float" else F.isnull(name)
+        value = F.col(quoted(name))
+        zero = is_zero(value) if kinds[name] in ("integer", "float") else F.lit(False)
+        missing = F.isnull(value) | F.isnan(value) if kinds[name] == "float" else F.isnull(value)
         return {"n_zero": F.count_if(zero), "n_null": F.count_if(missing)}
 
     return _per_column(df, df.columns, measures)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from firmrisk.functions.columns import constant, stack
 from firmrisk.functions.numbers import finite
-from firmrisk.session import task_rows
+from firmrisk.session import row_count, task_rows
 
 SKETCH_ACCURACY = 10_000
 SAMPLE_VALUES = 500_000
@@ -79,7 +79,7 @@ def exact_quantiles(
     A column without finite values gets an empty list. `df` is read several times.
     """
     values = df.select(*[finite(name).cast("double").alias(name) for name in columns])
-    sketches = _sketch(values, dict.fromkeys(map(_Interval, columns), df.count()))
+    sketches = _sketch(values, dict.fromkeys(map(_Interval, columns), row_count(df)))
     positions, wanted = {}, []
     for name, sketch in zip(columns, sketches):
         positions[name] = [Fraction(str(q)) * (sketch.n_values - 1) for q in probabilities if sketch.n_values]

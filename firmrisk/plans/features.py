@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmrisk.functions.columns import constant, quoted
 from firmrisk.operators import encoding, evidence, splitting
 from firmrisk.plans.preparation import prepare, prepare_for_model, write_model_table, write_prepared_panel
 from firmrisk.plans.settings import DEFAULTS, Settings
@@ -64,6 +65,36 @@ def one_hot(spark: SparkSession, data_dir: str, output: str | None = None, colum
     return encoding.one_hot(labels, column, codes)
 
 
+def encoded_panel(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS, column: str = "sector"
+) -> DataFrame:
+    """Publish the prepared panel with one named 0/1 column per sector, and describe these columns as stored.
+
+    Writes `encoded_panel`, which a rerun replaces whole, and `bin_edges`.
+    """
+    store = Store(spark, output)
+    statements, fixes = read_table(spark, data_dir, "firm_years"), read_table(spark, data_dir, "label_fixes")
+    prepared, bins = prepare(statements, fixes, settings, statements.columns)
+    codes = materialize(encoding.fit_label_codes(prepared, [column]))
+    tables = {"encoded_panel": encoding.indicator_columns(prepared, column, codes), "bin_edges": bins.to_table(spark)}
+    wide = store.write_all(tables)[0]
+
+    names, value = wide.columns[len(prepared.columns) - 1 :], F.col("value")
+    indicators = F.array(*map(quoted, names)).cast("array<int>")
+    counts = (
+        wide.select("is_default", F.posexplode(indicators).alias("position", "value"))
+        .groupBy("position")
+        .agg(
+            F.count_if(value == 1).alias("n_ones"),
+            F.count_if(value == 0).alias("n_zeros"),
+            F.count_if((value == 1) & (F.col("is_default") == 1)).alias("n_defaults"),
+        )
+    )
+    stored_name = F.get(constant(names, "array<string>"), "position").alias("column_name")
+    described = encoding.indicator_names(codes).join(counts, "position")
+    return described.select("indicator_name", stored_name, (F.col("position") + 1).alias("place"), *counts.columns[1:])
+
+
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the evidence for default of every level of the qualitative columns."""
     return evidence.woe_table(read_table(spark, data_dir, "firm_years"), QUALITATIVE, "is_default")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmrisk.functions.columns import quoted
 from firmrisk.functions.numbers import quotient
 from firmrisk.operators import panel, profiling
 from firmrisk.operators.encoding import fix_spellings
@@ -15,7 +16,7 @@ from firmrisk.sources.tables import read_table
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the panel's rows and columns."""
-    return profiling.table_shape(read_table(spark, data_dir, "firm_years"))
+    return profiling.table_shape(read_table(spark, data_dir, "firm_years", all_columns=True))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n_rows: int = 5) -> DataFrame:
@@ -25,8 +26,8 @@ def preview_rows(spark: SparkSession, data_dir: str, n_rows: int = 5) -> DataFra
 
 def select_by_type(spark: SparkSession, data_dir: str, kind: str = "float") -> DataFrame:
     """Keep the row id and the columns of one kind: 'integer', 'float' or 'text'."""
-    statements = read_table(spark, data_dir, "firm_years")
-    return statements.select("row_id", *panel.columns_of_kind(statements.drop("row_id"), kind))
+    statements = read_table(spark, data_dir, "firm_years", all_columns=True)
+    return statements.select("row_id", *map(quoted, panel.columns_of_kind(statements.drop("row_id"), kind)))
 
 
 def filter_by_status(spark: SparkSession, data_dir: str, status: int = 1) -> DataFrame:
@@ -37,7 +38,7 @@ def filter_by_status(spark: SparkSession, data_dir: str, status: int = 1) -> Dat
 
 def zero_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every column's zeros and nulls; in this data a zero often stands for a missing value."""
-    return profiling.zero_counts(read_table(spark, data_dir, "firm_years"))
+    return profiling.zero_counts(read_table(spark, data_dir, "firm_years", all_columns=True))
 
 
 def zero_value_firms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmrisk.functions.columns import stack
+from firmrisk.functions.columns import any_of, stack
 from firmrisk.functions.numbers import finite, is_binary
 from firmrisk.operators import profiling
 from firmrisk.operators.binning import QuantileBins
@@ -57,7 +57,8 @@ def ratio_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
         {"finding": "margin_above_one", "ratio_value": margin, "applies": margin > 1},
         {"finding": "negative_equity", "ratio_value": equity_ratio, "applies": equity_ratio < 0},
     ]
-    found = _with_ratios(spark, data_dir).select("*", stack(findings)).where("applies")
+    affected = _with_ratios(spark, data_dir).where(any_of(finding["applies"] for finding in findings))
+    found = affected.select("*", stack(findings)).where("applies")
     debt = finite("financial_debt").alias("financial_debt")
     return found.select("row_id", "finding", *STATEMENT_KEY, "is_default", "sector", "ratio_value", "equity", debt)
 

@@ -9,11 +9,11 @@ from firmrisk.operators.panel import require_columns
 from firmrisk.schema import TABLES
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, and require its declared columns."""
+def read_table(spark: SparkSession, data_dir: str, name: str, all_columns: bool = False) -> DataFrame:
+    """The declared columns of `<data_dir>/<name>.parquet`, a file or a folder, and with `all_columns` any others."""
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
     require_columns(table, TABLES[name], f"The table {name}")
-    return table.select(*TABLES[name])
+    return table if all_columns else table.select(*TABLES[name])
 
 
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:

@@ -11,7 +11,7 @@ from firmrisk.errors import InputError
 from firmrisk.operators.splitting import split_groups, split_rows
 from firmrisk.plans import features, inspection, inspection_sql, ratios, ratios_sql
 from firmrisk.schema import AMOUNTS, RATIOS
-from tests.support import assert_same_rows, input_table, rows_of, run_sql
+from tests.support import assert_same_rows, input_table, rows_of, run_sql, write_table
 
 
 def assert_near_quantile(values: np.ndarray, q: float, estimate: float) -> None:
@@ -98,3 +98,25 @@ def test_indicator_names_match_the_indicators(spark, awkward_dir, store):
     rows = features.one_hot(spark, awkward_dir, store.folder).dropna().collect()
     names = dict(store.read("indicator_names").collect())
     assert all(names[row.indicators.index(1)] == row.indicator_name for row in rows)
+
+
+def test_undeclared_columns_are_counted_and_selected(spark, tmp_path):
+    table = input_table("firm_years", [{"row_id": 1}, {"row_id": 2}]).append_column("stock.net", [[0.0, None]])
+    pq.write_table(table, tmp_path / "firm_years.parquet")
+    assert rows_of(inspection.table_shape(spark, str(tmp_path))) == [(2, 27)]
+    assert ("stock.net", 1, 1) in rows_of(inspection.zero_counts(spark, str(tmp_path)))
+    assert inspection.select_by_type(spark, str(tmp_path)).columns == ["row_id", *AMOUNTS, "stock.net"]
+
+
+def test_every_sector_gets_a_column_whose_name_is_unique_apart_from_case(spark, tmp_path, store):
+    sectors = ["a", "A", "a_2", "", None, "b.`c` d", "a"]
+    write_table(tmp_path, "firm_years", [{"row_id": n, "sector": own, "is_default": n} for n, own in enumerate(sectors)])
+    write_table(tmp_path, "label_fixes", [])
+    assert rows_of(features.encoded_panel(spark, str(tmp_path), store.folder), "place") == [
+        ("sector_", "sector_", 1, 1, 6, 0),
+        ("sector_A", "sector_A", 2, 1, 6, 1),
+        ("sector_a", "sector_a_3", 3, 2, 5, 0),
+        ("sector_a_2", "sector_a_2", 4, 1, 6, 0),
+        ("sector_b.`c` d", "sector_b.`c` d", 5, 1, 6, 0),
+    ]
+    assert store.read("encoded_panel").columns[-7:-4] == ["asset_turnover_bin", "age", "sector_"]
