@@ -1,47 +1,85 @@
 """A folder of files as uploads: rows of `workbook_id`, `file_name` and `file_bytes`.
 
+Tasks list and open the files themselves, because Spark's own listing passes over empty files and
+names that start with `_` or `.`. Only paths are shuffled, and no list of files is ever collected.
+
 A file named `upload-<number>-...` has that number as its id, which then gives the order of entry.
-Any other file is identified by a hash of its path.
+Any other file, and one whose number is already taken, is identified by a hash of its path.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from firmrisk.session import small_table
-from firmrisk.sources.tables import file_stream
+from firmrisk.errors import InputError
+from firmrisk.session import materialize, row_count, shuffle_partitions, small_table
+from firmrisk.sources import files
 
 NUMBERED_UPLOAD = r"/upload-(-?[0-9]+)-[^/]*\z"
-SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+ENTRIES = pa.schema({"file_name": pa.string(), "is_folder": pa.bool_()})
+BYTES_PER_BATCH = 8 << 20
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under `folder`, at any depth."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    scanned = _scanned_uploads(files)
-    # Spark does not scan empty files, yet they must be reported as rejected. Their names are in the
-    # listing that Spark has already made in order to plan the scan.
-    listing = small_table(spark, zip(files.inputFiles()), "uri string")
-    listed = _as_uploads(listing.withColumn("file_bytes", F.lit(b"")))
-    return scanned.unionByName(listed.join(scanned, "file_name", "left_anti"))
+    return open_uploads(with_ids(list_files(spark, folder)), folder)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The full path of every file as `file_name`. The folders of one depth are listed in parallel."""
+    if not files.exists(spark, folder):
+        raise InputError(f"There is no folder {folder}.")
+    uri = files.task_uri(spark, folder)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        for path in (path for batch in batches for path in batch["file_name"].to_pylist()):
+            found = system.get_file_info(fs.FileSelector(path or root))
+            are_folders = [entry.type == fs.FileType.Directory for entry in found]
+            yield pa.record_batch([[entry.path for entry in found], are_folders], schema=ENTRIES)
+
+    levels, folders = [], small_table(spark, [("",)], "file_name string")
+    while True:
+        levels.append(materialize(folders.mapInArrow(list_folders, from_arrow_schema(ENTRIES))))
+        folders = levels[-1].where("is_folder")
+        if not row_count(folders):
+            return reduce(DataFrame.union, levels).where(~F.col("is_folder")).select("file_name")
+        folders = folders.repartition(min(row_count(folders), shuffle_partitions(spark)), "file_name")
 
 
-def stream_upload_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that appear under `folder`, as a stream."""
-    reader = file_stream(spark, BINARY_FILE_SCHEMA, files_per_batch)
-    return _scanned_uploads(reader.load(folder, "binaryFile", recursiveFileLookup=True))
+def with_ids(listing: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """Add `workbook_id`. A number goes to the first path that has it, unless it is among the ids `taken`."""
+    number = F.regexp_extract("file_name", NUMBERED_UPLOAD, 1).try_cast("bigint").alias("workbook_id")
+    owners = listing.groupBy(number).agg(F.min("file_name").alias("file_name"))
+    if taken is not None:
+        owners = owners.join(taken, "workbook_id", "left_anti")
+    workbook_id = F.coalesce("workbook_id", F.xxhash64("file_name")).alias("workbook_id")
+    return materialize(listing.join(owners, "file_name", "left").select(workbook_id, "file_name"))
 
 
-def _scanned_uploads(files: DataFrame) -> DataFrame:
-    return _as_uploads(files.select(F.col("_metadata.file_path").alias("uri"), F.col("content").alias("file_bytes")))
+def open_uploads(named: DataFrame, folder: str) -> DataFrame:
+    """Deal out files of `folder`, given by `workbook_id` and `file_name`, and add their `file_bytes`."""
+    uri = files.task_uri(named.sparkSession, folder)
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = fs.FileSystem.from_uri(uri)
+        pending, n_bytes = [], 0
+        for upload in (upload for batch in batches for upload in batch.to_pylist()):
+            with system.open_input_file(upload["file_name"]) as stream:
+                pending.append(upload | {"file_bytes": stream.read()})
+            n_bytes += len(pending[-1]["file_bytes"])
+            if n_bytes >= BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(pending)
+                pending, n_bytes = [], 0
+        if pending:
+            yield pa.RecordBatch.from_pylist(pending)
 
-def _as_uploads(files: DataFrame) -> DataFrame:
-    """Name and number files that are given by their `uri` and `file_bytes`."""
-    # In a URI a plus is a plus, but the decoder would take it for a space.
-    encoded_path = F.replace(F.regexp_replace("uri", SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
-    named = files.withColumn("file_name", F.url_decode(encoded_path))
-    number = F.regexp_extract("file_name", NUMBERED_UPLOAD, 1).try_cast("bigint")
-    return named.select(F.coalesce(number, F.xxhash64("file_name")).alias("workbook_id"), "file_name", "file_bytes")
+    dealt = named.select("workbook_id", "file_name").repartition(shuffle_partitions(named.sparkSession), "workbook_id")
+    return dealt.mapInArrow(read, "workbook_id bigint, file_name string, file_bytes binary")

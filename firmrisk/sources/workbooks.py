@@ -7,6 +7,7 @@ table. Tasks stream the cells out of the files in parallel; Spark expressions th
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -19,8 +20,8 @@ from firmrisk.functions.dates import date_from_serial
 from firmrisk.functions.numbers import finite
 from firmrisk.operators.joins import lookup_join
 from firmrisk.schema import STATEMENT_COLUMNS, STATEMENT_HEADERS, STATEMENT_TYPES
-from firmrisk.session import materialize, shuffle_partitions
-from firmrisk.sources.xlsx import UnreadableFile, first_sheet_rows
+from firmrisk.session import materialize
+from firmrisk.sources.xlsx import Cell, UnreadableFile, first_sheet_rows
 
 LOADED = "loaded"
 UNREADABLE = "unreadable"
@@ -37,7 +38,9 @@ UNPACKED = pa.schema(
         "sheet_row": pa.int32(),
         "texts": pa.list_(pa.string()),
         "are_numbers": pa.list_(pa.bool_()),
+        "other_cells": pa.map_(pa.string(), pa.struct({"text": pa.string(), "is_number": pa.bool_()})),
         "file_name": pa.string(),
+        "headers": pa.list_(pa.string()),
         "status": pa.string(),
         "reason": pa.string(),
         "file_bytes": pa.binary(),
@@ -56,25 +59,24 @@ class Intake(NamedTuple):
     """The uploads that gave no statements for a `reason`, with their `file_bytes`."""
 
 
-class MissingHeaders(ValueError):
-    """A readable workbook does not have all statement columns."""
+def unpack_workbooks(uploads: DataFrame, all_columns: bool = False) -> Intake:
+    """Read each upload's first sheet, once and where it lies. A damaged or incomplete file is rejected whole.
 
-
-def unpack_workbooks(uploads: DataFrame) -> Intake:
-    """Read each upload's first sheet, once. A damaged or incomplete file is rejected whole."""
-    # Moving a file costs far less than unpacking it, so the work is dealt out evenly first.
-    n_tasks = shuffle_partitions(uploads.sparkSession)
-    dealt = uploads.select("workbook_id", "file_name", "file_bytes").repartition(n_tasks, "workbook_id")
-    cells = dealt.mapInArrow(_unpack, from_arrow_schema(UNPACKED))
+    With `all_columns`, statements also have their `other_cells` by header and files their `headers`,
+    and a row is left out if none of its values has a header.
+    """
+    unpack = partial(_unpack, all_columns=all_columns)
+    cells = uploads.select("workbook_id", "file_name", "file_bytes").mapInArrow(unpack, from_arrow_schema(UNPACKED))
     unpacked = materialize(_with_typed_columns(cells))
 
     # A file may turn out to be damaged after some of its rows have been emitted.
     rejected = unpacked.where(F.col("status") != LOADED)
     rows = unpacked.where(F.isnotnull("sheet_row"))
     statements = lookup_join(rows, rejected.select("workbook_id"), ["workbook_id"], "left_anti")
+    unwanted = [] if all_columns else ["other_cells", "headers"]
     return Intake(
-        statements.select("workbook_id", "sheet_row", *STATEMENT_COLUMNS),
-        _file_log(statements.unionByName(unpacked.where(F.isnotnull("status")))),
+        statements.select("workbook_id", "sheet_row", *STATEMENT_COLUMNS, "other_cells").drop(*unwanted),
+        _file_log(statements.unionByName(unpacked.where(F.isnotnull("status")))).drop(*unwanted),
         rejected.select("workbook_id", "file_name", "status", "reason", "file_bytes"),
     )
 
@@ -85,39 +87,42 @@ def _file_log(unpacked: DataFrame) -> DataFrame:
         F.max("status").alias("status"),
         F.count("sheet_row").alias("n_rows"),
         F.count_if(F.col("is_default") == 1).alias("n_defaults"),
+        F.max("headers").alias("headers"),
     )
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(batches: Iterator[pa.RecordBatch], all_columns: bool) -> Iterator[pa.RecordBatch]:
     uploads = (upload for batch in batches for upload in batch.to_pylist())
-    records = (record for upload in uploads for record in _records(**upload))
+    records = (record for upload in uploads for record in _records(**upload, all_columns=all_columns))
     for chunk in batched(records, ROWS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(chunk, UNPACKED)
 
 
-def _records(workbook_id: int, file_name: str, file_bytes: bytes | None) -> Iterator[dict]:
-    outcome = {"workbook_id": workbook_id, "file_name": file_name, "status": LOADED}
+def _records(workbook_id: int, file_name: str, file_bytes: bytes | None, all_columns: bool) -> Iterator[dict]:
+    outcome, columns, missing = {"workbook_id": workbook_id, "file_name": file_name}, {}, STATEMENT_HEADERS
     try:
-        for sheet_row, texts, are_numbers in _statement_cells(file_bytes or b""):
-            yield {"workbook_id": workbook_id, "sheet_row": sheet_row, "texts": texts, "are_numbers": are_numbers}
+        for number, cells in first_sheet_rows(file_bytes or b""):
+            if number == 1:
+                columns = {header: leftmost for leftmost, (header, _) in sorted(cells.items(), reverse=True)}
+                missing = [header for header in STATEMENT_HEADERS if header not in columns]
+            elif not missing and not (all_columns and cells.keys().isdisjoint(columns.values())):
+                yield {"workbook_id": workbook_id, "sheet_row": number} | _statement_cells(cells, columns, all_columns)
     except UnreadableFile as error:
-        outcome |= {"status": UNREADABLE, "reason": str(error), "file_bytes": file_bytes}
-    except MissingHeaders as error:
-        outcome |= {"status": MISSING_COLUMN, "reason": str(error), "file_bytes": file_bytes}
-    yield outcome
-
-
-def _statement_cells(content: bytes) -> Iterator[tuple]:
-    """Each statement's row number, its cells' texts in schema order, and which of them are numbers."""
-    columns = dict.fromkeys(STATEMENT_HEADERS)
-    for number, cells in first_sheet_rows(content):
-        if number == 1:
-            leftmost = {text: column for column, (text, _) in sorted(cells.items(), reverse=True)}
-            columns = {header: leftmost.get(header) for header in STATEMENT_HEADERS}
-        elif None not in columns.values():
-            yield number, *zip(*[cells.get(column, ABSENT_CELL) for column in columns.values()])
-    if missing := [header for header, column in columns.items() if column is None]:
-        raise MissingHeaders(f"row 1 lacks the header(s): {', '.join(missing)}")
+        yield outcome | {"status": UNREADABLE, "reason": str(error), "file_bytes": file_bytes}
+        return
+    if missing:
+        reason = f"row 1 lacks the header(s): {', '.join(missing)}"
+        yield outcome | {"status": MISSING_COLUMN, "reason": reason, "file_bytes": file_bytes}
+    else:
+        yield outcome | {"status": LOADED, "headers": list(columns)}
+
+
+def _statement_cells(cells: dict[int, Cell], columns: dict[str, int], all_columns: bool) -> dict:
+    """The texts of a row's declared cells in schema order, which of them are numbers, and any others."""
+    texts, are_numbers = zip(*[cells.get(columns[header], ABSENT_CELL) for header in STATEMENT_HEADERS])
+    undeclared = columns.keys() - STATEMENT_HEADERS if all_columns else ()
+    others = [(header, cells[columns[header]]) for header in undeclared if columns[header] in cells]
+    return {"texts": texts, "are_numbers": are_numbers, "other_cells": others}
 
 
 def _with_typed_columns(cells: DataFrame) -> DataFrame:

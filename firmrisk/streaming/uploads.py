@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmrisk.plans.intake import INTAKE_TABLES
+from firmrisk.session import row_count, shuffle_partitions
 from firmrisk.sources.store import Store
 from firmrisk.sources.tables import stream_table
-from firmrisk.sources.upload_folders import stream_upload_folder
+from firmrisk.sources.upload_folders import list_files, open_uploads, with_ids
 from firmrisk.sources.workbooks import unpack_workbooks
 from firmrisk.streaming.runner import drain
 
@@ -21,23 +23,38 @@ def stream_workbook_intake(
 
     Maintains `statements`, `rejected_uploads` and `upload_log`, and returns the log.
     """
-    return _take_in(stream_table(spark, data_dir, "workbooks", files_per_batch), Store(spark, output))
+    store = Store(spark, output)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # A batch is often one Parquet file, and moving an upload costs far less than unpacking it.
+        _take_in(batch.repartition(shuffle_partitions(spark), "workbook_id"), batch_id, store)
+
+    drain(stream_table(spark, data_dir, "workbooks", files_per_batch), store, "uploads", write_batch)
+    return store.table("upload_log").read_or_empty(LOG_SCHEMA)
 
 
 def watch_upload_folder(
     spark: SparkSession, upload_dir: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like `stream_workbook_intake`, for .xlsx files that are moved into a folder.
+    """Like `stream_workbook_intake`, for files that are moved into a folder, hidden and empty ones included.
 
-    Spark's file stream passes over files of zero bytes, so these do not appear in the log.
+    A batch is first written down as `claimed_files`, so a run that was stopped finishes that same batch.
     """
-    return _take_in(stream_upload_folder(spark, upload_dir, files_per_batch), Store(spark, output))
-
-
-def _take_in(uploads: DataFrame, store: Store) -> DataFrame:
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        for name, rows in zip(INTAKE_TABLES, unpack_workbooks(batch)):
-            store.table(name).append(rows, batch_id)
-
-    drain(uploads, store, "uploads", write_batch)
-    return store.table("upload_log").read_or_empty(LOG_SCHEMA)
+    store, listing = Store(spark, output), list_files(spark, upload_dir)
+    claimed = store.table("claimed_files")
+    batch_id = claimed.read().first().batch_id if claimed.exists() else -1
+    while True:
+        if claimed.exists() and not all(store.table(name).has_batch(batch_id) for name in INTAKE_TABLES):
+            _take_in(open_uploads(claimed.read(), upload_dir), batch_id, store)
+        log = store.table("upload_log").read_or_empty(LOG_SCHEMA)
+        unseen = listing.join(log, "file_name", "left_anti")
+        batch = with_ids(unseen.orderBy("file_name").limit(files_per_batch) if files_per_batch else unseen, taken=log)
+        if not row_count(batch):
+            return log
+        batch_id += 1
+        claimed.replace(batch.withColumn("batch_id", F.lit(batch_id)))
+
+
+def _take_in(uploads: DataFrame, batch_id: int, store: Store) -> None:
+    for name, rows in zip(INTAKE_TABLES, unpack_workbooks(uploads)):
+        store.table(name).append(rows, batch_id)

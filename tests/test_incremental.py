@@ -2,12 +2,14 @@
 
 import shutil
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from firmrisk.plans import features_sql, merging, merging_sql
 from firmrisk.plans.preparation_sql import FIXED_LABELS, MODEL_TABLES, each
@@ -136,3 +138,26 @@ def test_a_watched_folder(spark, tmp_path, store):
         (folder / f"upload-{number}-a.xlsx").write_bytes(statement_workbook([{"firm_id": 5}] * number))
         log = uploads.watch_upload_folder(spark, str(folder), store.folder)
     assert rows_of(log.select("workbook_id", "n_rows")) == [(1, 1), (2, 2)]
+
+
+def test_a_watched_folder_logs_hidden_empty_and_renumbered_files_once_despite_a_stop(spark, tmp_path, store):
+    folder, good = tmp_path / "uploads", statement_workbook([{"firm_id": 5}])
+    folder.mkdir()
+    (folder / "upload-1-b.xlsx").write_bytes(good)
+    with stopping_at("upload_log"), pytest.raises(Stopped):
+        uploads.watch_upload_folder(spark, str(folder), store.folder)
+    for name, content in [("upload-1-a.xlsx", good), ("_hidden.xlsx", good), (".empty", b"")]:
+        (folder / name).write_bytes(content)
+    log = uploads.watch_upload_folder(spark, str(folder), store.folder, files_per_batch=2).orderBy("file_name").collect()
+    assert [(row.n_rows, row.workbook_id == 1) for row in log] == [(0, False), (1, False), (1, False), (1, True)]
+    assert store.read("statements").select("workbook_id").distinct().count() == store.read("statements").count() == 3
+
+
+def test_a_batch_for_one_firm_reads_only_that_firms_bucket(spark, awkward_dir, store):
+    merging.merge_filings(spark, awkward_dir, store.folder)
+    batch = spark.createDataFrame(input_table("filings", [{"filing_id": 1, "firm_id": 77_777, "fiscal_year": 2024}]))
+    with mock.patch.object(DataFrameReader, "parquet", autospec=True, side_effect=DataFrameReader.parquet) as read:
+        merging.upsert_filings(store.table("panel"), batch)
+    buckets = {Path(path).name for call in read.call_args_list for path in call.args[1:] if "/panel/" in path}
+    assert len(buckets) == 1 < len({Path(path).parent.name for path in store.read("panel").inputFiles()})
+    assert store.read("panel").where("firm_id = 77777").first().origin == "inserted"

@@ -1,7 +1,10 @@
+import math
+
 import pyarrow as pa
 import pytest
 
-from firmrisk.plans import intake
+from firmrisk.errors import InputError
+from firmrisk.plans import audit, intake
 from firmrisk.schema import AMOUNTS, LABELS, STATEMENT_COLUMNS, STATEMENT_HEADERS
 from tests.support import assert_same_rows, rows_of, run_sql
 from tests.workbook_files import Raw, statement_workbook, workbook
@@ -97,6 +100,61 @@ def test_bad_files_are_set_aside_with_a_reason(spark, uploads, store):
     assert rejected[7].reason.endswith("defaut") and rejected[4].file_bytes == b"numtiers;Annee"
 
 
+def test_no_file_is_lost_to_its_name_or_to_a_repeated_number(spark, uploads, store):
+    good = statement_workbook([{"firm_id": 1}, {"firm_id": 2}])
+    # The damaged files are made up for this test.
+    contents = {
+        "north/upload-1-a.xlsx": good,
+        "south/upload-1-b.xlsx": good[:200],
+        "_2024.xlsx": good,
+        "upload-2-c.xlsx": good,
+        f".old/_deep/upload-2-{'x' * 230}.xlsx": good,
+        ".empty": b"",
+    }
+    for name, content in contents.items():
+        (uploads / name).parent.mkdir(parents=True, exist_ok=True)
+        (uploads / name).write_bytes(content)
+
+    statements = intake.ingest_workbooks(spark, str(uploads), store.folder)
+    assert statements.select("workbook_id", "sheet_row").distinct().count() == statements.count() == 8
+    log = {row.file_name.removeprefix(f"{uploads}/"): row for row in store.read("upload_log").collect()}
+    assert {name: row.n_rows for name, row in log.items()} == {name: 2 * (own == good) for name, own in contents.items()}
+    assert (log["north/upload-1-a.xlsx"].workbook_id, store.read("rejected_uploads").count()) == (1, 2)
+
+
+def test_an_empty_folder_and_a_missing_one(spark, uploads):
+    assert intake.ingest_workbooks(spark, str(uploads)).isEmpty()
+    with pytest.raises(InputError, match="no folder"):
+        intake.ingest_workbooks(spark, str(uploads / "missing"))
+
+
+def test_the_audit_covers_every_column_that_has_a_header(spark, uploads, store):
+    def row(flag, *others):
+        return [None, None, flag, *[None] * 22, *others]
+
+    first = {
+        1: [*STATEMENT_HEADERS, "stock", "a.`b", None, "stock", "Stock"],
+        2: row(1, 0, 7, None, 5),
+        3: row(0, "0.0", "x"),
+        4: row(None, None, None, "under no header", "repeated header"),
+        5: row(1, 2.5),
+    }
+    second = {1: [*STATEMENT_HEADERS, "stock"], 2: row(0, 2.5), 3: row(0, "2.50")}
+    rejected = {1: ["stock", "unseen"], 2: ["word", 1]}
+    for number, rows in enumerate([first, second, rejected]):
+        (uploads / f"upload-{number}-a.xlsx").write_bytes(workbook(rows))
+
+    found = {row.header: row[1:] for row in audit.workbook_column_audit(spark, str(uploads), store.folder).collect()}
+    assert set(found) == {*STATEMENT_HEADERS, "stock", "Stock", "a.`b"}
+    assert found["stock"] == ("float", 2, 5, 0, 2, 2, pytest.approx(math.log(2) / 6))
+    assert found["Stock"] == ("float", 1, 5, 5, 0, 0, 0.0)
+    assert found["a.`b"] == ("text", 1, 5, 3, 0, 2, pytest.approx(math.log(4 / 3) / 6))
+    assert found["defaut"] == ("integer", 2, 5, 0, 3, 2, None)
+    assert store.read("statements").columns[-3:] == ["Stock", "a.`b", "stock_2"]
+    assert rows_of(store.read("text_levels").dropna()) == [("a.`b", "7", 1), ("a.`b", "x", 1)]
+    assert store.read("boxplot_stats").where("header = 'stock'").first().q2 == 2.5
+
+
 def test_loaded_rejected_and_skipped_lines_add_up(spark, awkward_dir, store):
     for _ in range(2):
         intake.load_panel(spark, awkward_dir, store.folder)
