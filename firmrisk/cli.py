@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from firmrisk.errors import FitError, InputError
 from firmrisk.plans import (
+    audit,
     balancing,
     classification,
     cleaning,
@@ -26,6 +27,7 @@ from firmrisk.plans import (
     panel_models,
     rating,
     ratios,
+    scoring,
     study,
 )
 from firmrisk.plans.settings import DEFAULTS, Settings
@@ -36,6 +38,7 @@ from firmrisk.streaming import filings, uploads
 JOB_MODULES = (
     study,
     intake,
+    audit,
     inspection,
     cleaning,
     ratios,
@@ -45,6 +48,7 @@ JOB_MODULES = (
     classification,
     panel_models,
     rating,
+    scoring,
     merging,
     filings,
     uploads,
@@ -53,6 +57,7 @@ FOLDER_HELP = {
     "data_dir": "folder of the input tables",
     "upload_dir": "folder of .xlsx files",
     "export_dir": "folder of CSV exports",
+    "model_dir": "output folder of a job that has stored a scorecard",
 }
 
 

@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmrisk.errors import InputError
+from firmrisk.functions.draws import hashed_split
 from firmrisk.functions.numbers import is_binary
 from firmrisk.operators import metrics
 from firmrisk.operators.classifiers import Forest, Logistic
-from firmrisk.operators.panel import attach_latest
+from firmrisk.operators.panel import attach_latest, require_features
 from firmrisk.plans.cohort import complete_records, with_split
 from firmrisk.plans.settings import DEFAULTS, Settings
 from firmrisk.schema import COHORT_COVARIATES, ROW_IDENTITY
+from firmrisk.session import materialize, row_count, small_table
+from firmrisk.sources.store import Store
 from firmrisk.sources.tables import read_table
 
 COHORT_FEATURES = ("age", *COHORT_COVARIATES)
 PREDICTION_COLUMNS = ("record_id", "split", "is_default", "probability", "prediction")
+TUNING_SCHEMA = (
+    "n_trees int, max_depth int, n_train bigint, n_holdout bigint, "
+    "train_auc double, holdout_auc double, is_best boolean"
+)
 
 
 def _split_cohort(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
@@ -30,7 +40,7 @@ def random_forest(
 ) -> DataFrame:
     """Train a random forest on the cohort's training records and predict every record."""
     records, training = _split_cohort(spark, data_dir, settings)
-    forest = Forest.fit(training, features, "is_default", ["record_id"], settings.seed)
+    forest = Forest.fit(training, features, "is_default", ["record_id"], **settings.forest_options)
     return forest.transform(records).select(*PREDICTION_COLUMNS)
 
 
@@ -40,6 +50,43 @@ def class_probability(spark: SparkSession, data_dir: str, settings: Settings = D
     return held_out.select("record_id", "is_default", "probability")
 
 
+def forest_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    features: Sequence[str] = COHORT_FEATURES,
+    tree_counts: Sequence[int] = (20, 100),
+    depths: Sequence[int] = (5, 10, 30),
+) -> DataFrame:
+    """Compare forests of every tree count and depth by their ROC area on held-out firms.
+
+    Of equally good ones, that with fewer and then shallower trees is best. It is written as
+    `forest_model` and `forest_features`, and the comparison as `forest_tuning`.
+    """
+    require_features(features, outcomes=["is_default"])
+    if not (tree_counts and depths):
+        raise InputError("Give at least one tree count and one depth.")
+    split = hashed_split("firm_id", settings.test_share, settings.seed)
+    records = materialize(complete_records(read_table(spark, data_dir, "cohort")).withColumn("split", split))
+    training = records.where(F.col("split") == "train")
+    sizes = (row_count(training), row_count(records) - row_count(training))
+
+    areas, best_shape, best_forest = {}, None, None
+    for shape in sorted(set(product(tree_counts, depths))):
+        options = replace(settings, n_trees=shape[0], max_depth=shape[1]).forest_options
+        forest = Forest.fit(training, features, "is_default", ["record_id"], **options)
+        measured = metrics.roc_auc(forest.transform(records), "is_default", "probability", by=["split"])
+        areas[shape] = {row.split: row.auc for row in measured.collect() if row.auc is not None}
+        if best_shape is None or areas[shape].get("test", -1) > areas[best_shape].get("test", -1):
+            best_shape, best_forest = shape, forest
+
+    store = Store(spark, output)
+    best_forest.save(store)
+    rows = [(*shape, *sizes, own.get("train"), own.get("test"), shape == best_shape) for shape, own in areas.items()]
+    return store.write("forest_tuning", small_table(spark, rows, TUNING_SCHEMA))
+
+
 def logistic_regression(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, features: Sequence[str] = COHORT_FEATURES
 ) -> DataFrame:

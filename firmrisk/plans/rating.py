@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmrisk.errors import InputError
 from firmrisk.functions.dates import round_age
-from firmrisk.functions.numbers import bin_index, is_binary
+from firmrisk.functions.numbers import bin_index
 from firmrisk.operators.encoding import apply_label_codes
 from firmrisk.operators.panel import latest_per_key
 from firmrisk.operators.survival.cox import CoxModel
 from firmrisk.plans.experiment import fit_cox_model, write_cox_model
-from firmrisk.plans.panel_models import FIRST_PLAUSIBLE_YEAR
+from firmrisk.plans.panel_models import firm_histories, is_plausible_year
 from firmrisk.plans.preparation import prepare_for_model, write_model_table
 from firmrisk.plans.settings import DEFAULTS, Settings
-from firmrisk.schema import CODED_LABELS, PANEL_COVARIATES, ROW_IDENTITY
+from firmrisk.schema import CATCH_ALL_FIRMS, CODED_LABELS, PANEL_COVARIATES, ROW_IDENTITY
 from firmrisk.session import materialize
 from firmrisk.sources.store import Store
 
@@ -26,6 +26,9 @@ from firmrisk.sources.store import Store
 MASTER_SCALE = MappingProxyType(
     {"AAA": 0.0, "AA": 0.001, "A": 0.002, "BBB": 0.004, "BB": 0.008, "B": 0.016, "CCC": 0.032}
 )
+DEFAULTED, NOT_RATED, WITHDRAWN = "D", "NR", "WR"
+# With more of its ten inputs missing, a statement's grade would be the portfolio's rather than its own.
+MAX_ASSUMED = 4
 
 
 def rating_grades(
@@ -34,36 +37,84 @@ def rating_grades(
     output: str | None = None,
     settings: Settings = DEFAULTS,
     scale: Mapping[str, float] = MASTER_SCALE,
+    catch_all: Sequence[int] = CATCH_ALL_FIRMS,
 ) -> DataFrame:
     """Grade every firm by the default probability of its latest statement.
 
-    The Cox model is fitted on the unbalanced model table. A firm with gaps is graded all the same:
-    `n_assumed` tells how many of its ten inputs were replaced by the portfolio's average. The
-    statement's own default flag is shown but does not affect the grade. Writes the model table, the
-    model, `firm_grades`, and `grade_summary` with the share of each grade's firms that are flagged.
+    The Cox model is fitted on the unbalanced model table. `n_assumed` tells how many of a statement's
+    ten inputs were replaced by the portfolio's average. A statement that is flagged as defaulted gets
+    'D' and a probability of 1. 'NR', without a probability, goes to the numbers in `catch_all` and to
+    other statements with too many gaps. Writes the model table, the model, `firm_grades` and `grade_summary`.
     """
+    store = Store(spark, output)
+    statements, model = _fit(spark, data_dir, store, settings, scale)
+    order = [is_plausible_year(settings), "fiscal_year", "row_id"]
+    latest = latest_per_key(statements.where(F.isnotnull("firm_id")), ["firm_id"], order)
+    grades = store.write("firm_grades", _grade(latest, model, store, scale, catch_all))
+    summary = [F.count("*").alias("n_firms"), F.avg("probability").alias("mean_probability")]
+    store.write("grade_summary", grades.groupBy("grade_rank", "grade").agg(*summary))
+    return grades
+
+
+def rating_migration(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    scale: Mapping[str, float] = MASTER_SCALE,
+    catch_all: Sequence[int] = CATCH_ALL_FIRMS,
+) -> DataFrame:
+    """Grade every firm in every year as `rating_grades` would, and count the moves from one year to the next.
+
+    A firm without a statement for the next year moves to 'WR'; the panel's last year starts no move.
+    The `share` that moves to 'D' is a grade's observed default rate. Writes the model table, the
+    model and `yearly_grades`.
+    """
+    store = Store(spark, output)
+    statements, model = _fit(spark, data_dir, store, settings, scale)
+    histories = firm_histories(statements, settings, catch_all)
+    grades = store.write("yearly_grades", _grade(histories, model, store, scale, catch_all))
+    [(last_year,)] = grades.agg(F.max("fiscal_year")).collect()
+
+    next_year = Window.partitionBy("firm_id").orderBy("fiscal_year").rangeBetween(1, 1)
+    n_start = F.sum("n_firms").over(Window.partitionBy("fiscal_year", "from_grade"))
+    return (
+        grades.withColumn("to_grade", F.coalesce(F.max("grade").over(next_year), F.lit(WITHDRAWN)))
+        .where(F.col("fiscal_year") < F.lit(last_year))
+        .groupBy("fiscal_year", F.col("grade").alias("from_grade"), "to_grade")
+        .agg(F.count("*").alias("n_firms"))
+        .withColumns({"n_start": n_start, "share": F.col("n_firms") / n_start})
+    )
+
+
+def _fit(
+    spark: SparkSession, data_dir: str, store: Store, settings: Settings, scale: Mapping[str, float]
+) -> tuple[DataFrame, CoxModel]:
+    """All prepared statements, and the model fitted on the complete ones."""
     if list(scale.values()) != sorted(scale.values()):
         raise InputError("The scale must list its grades by rising probability.")
-    store = Store(spark, output)
     prepared = prepare_for_model(spark, data_dir, store, settings)
     model = write_cox_model(fit_cox_model(write_model_table(prepared, store), store), store)
+    return prepared.select(*ROW_IDENTITY, "is_default", "age", *PANEL_COVARIATES), model
+
 
-    statements = prepared.where(F.isnotnull("firm_id")).select(*ROW_IDENTITY, "is_default", "age", *PANEL_COVARIATES)
-    plausible_year = F.col("fiscal_year").between(FIRST_PLAUSIBLE_YEAR, settings.as_of.year)
-    latest = materialize(latest_per_key(statements, ["firm_id"], [plausible_year, "fiscal_year", "row_id"]))
-    scored = _with_probability(apply_label_codes(latest, CODED_LABELS, store.read("label_codes")), model)
-
-    step = bin_index("probability", list(scale.values())[1:])
-    graded = scored.withColumns({"grade": F.lit(list(scale))[step], "grade_rank": step + 1})
-    columns = ["firm_id", "row_id", "fiscal_year", "is_default", "probability", "grade", "grade_rank", "n_assumed"]
-    grades = store.write("firm_grades", graded.select(*columns))
-    summary = grades.groupBy("grade_rank", "grade").agg(
-        F.count("*").alias("n_firms"),
-        F.avg("probability").alias("mean_probability"),
-        F.avg(F.when(is_binary("is_default"), F.col("is_default"))).alias("share_flagged"),
+def _grade(
+    statements: DataFrame, model: CoxModel, store: Store, scale: Mapping[str, float], catch_all: Sequence[int]
+) -> DataFrame:
+    coded = apply_label_codes(materialize(statements), CODED_LABELS, store.read("label_codes"))
+    is_firm, has_defaulted = ~F.col("firm_id").isin(*catch_all), F.col("is_default") == 1
+    is_rated = is_firm & (has_defaulted | (F.col("n_assumed") <= MAX_ASSUMED))
+    step = F.when(has_defaulted, len(scale)).otherwise(bin_index("probability", list(scale.values())[1:]))
+    return _with_probability(coded, model).select(
+        "firm_id",
+        "row_id",
+        "fiscal_year",
+        "is_default",
+        F.when(is_rated, F.when(has_defaulted, 1.0).otherwise(F.col("probability"))).alias("probability"),
+        F.when(is_rated, F.lit([*scale, DEFAULTED])[step]).otherwise(NOT_RATED).alias("grade"),
+        F.when(is_rated, step + 1).alias("grade_rank"),
+        "n_assumed",
     )
-    store.write("grade_summary", summary)
-    return grades
 
 
 def _with_probability(firms: DataFrame, model: CoxModel) -> DataFrame:

@@ -20,6 +20,17 @@ class Settings:
     """The number of equal-frequency bins per ratio."""
     n_riskiest: int = 20
     """The length of the lists of riskiest rows."""
+    n_trees: int = 100
+    """The number of trees in a random forest."""
+    max_depth: int = 8
+    """How deep its trees may grow, at most 30."""
+    max_forest_rows: int | None = None
+    """About how many labelled rows it learns from; by default all. Every row is scored either way."""
+
+    @property
+    def forest_options(self) -> dict[str, int | None]:
+        """These settings as the arguments of `Forest.fit`."""
+        return {"seed": self.seed, "n_trees": self.n_trees, "max_depth": self.max_depth, "max_rows": self.max_forest_rows}
 
 
 DEFAULTS = Settings()

@@ -33,6 +33,8 @@ STATEMENT_COLUMNS = tuple(STATEMENT_TYPES)
 STATEMENT_HEADERS = tuple(header for _, _, header in STATEMENT_FIELDS)
 STATEMENT_KEY = ("firm_id", "fiscal_year")
 ROW_IDENTITY = ("row_id", *STATEMENT_KEY)
+# The statements of unidentified borrowers are all filed under these numbers, which stand for no firm.
+CATCH_ALL_FIRMS = (999_999,)
 
 AMOUNTS = tuple(name for name, kind in STATEMENT_TYPES.items() if kind == "double")
 LABELS = tuple(name for name, kind in STATEMENT_TYPES.items() if kind == "string" and name != "founded_on")

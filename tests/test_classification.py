@@ -1,3 +1,6 @@
+import hashlib
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
@@ -7,8 +10,9 @@ from firmrisk.errors import FitError, InputError
 from firmrisk.operators import metrics
 from firmrisk.operators.classifiers import Forest, Logistic
 from firmrisk.plans import classification, classification_sql
+from firmrisk.plans.settings import DEFAULTS
 from tests import brute_force
-from tests.support import assert_same_rows, complete_cohort, rows_of, run_sql
+from tests.support import assert_same_rows, complete_cohort, rows_of, run_sql, write_table
 
 
 @pytest.fixture
@@ -30,6 +34,27 @@ def test_the_forest_predicts_every_complete_record(spark, awkward_dir):
     assert list(found.prediction) == list(found.probability > 0.5)
 
 
+def test_the_labels_of_test_records_affect_no_probability(spark, awkward_dir, tmp_path):
+    rows, settings = complete_cohort(awkward_dir), replace(DEFAULTS, n_trees=4, max_depth=3, max_forest_rows=300)
+    rows.loc[rows.split == "test", "is_default"] ^= 1
+    write_table(tmp_path, "cohort", rows.drop(columns="firm_id").to_dict("records"))
+    plain, flipped = (classification.random_forest(spark, str(folder), settings) for folder in (awkward_dir, tmp_path))
+    assert_same_rows(plain.drop("is_default"), flipped.drop("is_default"), tolerance=0)
+
+
+def test_tuning_stores_the_forest_that_does_best_on_held_out_firms(spark, data_dir, store):
+    tried = classification.forest_tuning(spark, data_dir, store.folder, tree_counts=[6], depths=[9, 2]).toPandas()
+    [best] = tried[tried.is_best].itertuples()
+    assert best.holdout_auc == tried.holdout_auc.max() and tried.sort_values("max_depth").train_auc.is_monotonic_increasing
+
+    rows, forest = complete_cohort(data_dir), Forest.load(store)
+    with_firm = rows.dropna(subset="firm_id")
+    held_out = with_firm[[hashlib.md5(b"42:%d" % firm).hexdigest() < "33333333" for firm in with_firm.firm_id]]
+    scored = forest.transform(spark.createDataFrame(held_out)).toPandas()
+    assert (best.n_train, best.n_holdout, forest.trees.getNumTrees) == (len(rows) - len(held_out), len(held_out), 6)
+    assert best.holdout_auc == pytest.approx(brute_force.auc(scored.is_default, scored.probability))
+
+
 def test_a_forest_is_the_same_after_repartitioning_and_after_reloading(small_rows, store):
     first, second = (
         Forest.fit(small_rows.repartition(n), ["x", "y"], "label", ["id"], seed=1, n_trees=5) for n in (1, 9)

@@ -1,17 +1,18 @@
 """The jobs that go from the raw panel to a model, against DuckDB for the table and NumPy for the fit."""
 
 import math
+from datetime import date
 
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
 from firmrisk.errors import InputError
-from firmrisk.plans import features_sql, panel_models, rating
+from firmrisk.plans import features_sql, panel_models, rating, rating_sql, scoring
 from firmrisk.plans.preparation_sql import FOUNDED_DATE
 from firmrisk.schema import CODED_LABELS, LABELS, PANEL_COVARIATES, RATIOS
 from tests import brute_force
-from tests.support import assert_same_rows, by_covariate, run_sql
+from tests.support import assert_same_rows, by_covariate, run_sql, write_table
 
 
 def usable(prepared, covariates):
@@ -130,17 +131,78 @@ def test_every_firm_is_graded_by_its_latest_statement(spark, tables, store):
         ORDER BY fiscal_year BETWEEN 1900 AND 2025 DESC NULLS LAST, fiscal_year DESC, row_id DESC""",
     )
     assert sorted(grades.row_id) == sorted(latest["row_id"].to_pylist())
-    assert grades.probability.between(0, 1, inclusive="right").all() and grades.grade_rank.is_monotonic_increasing
-    assert (grades.probability >= grades.grade.map(dict(rating.MASTER_SCALE))).all()
     assert store.read("grade_summary").toPandas().n_firms.sum() == len(grades)
+    is_firm = grades.firm_id != 999_999
+    assert list(grades.grade[~is_firm]) == ["NR"]
+    assert list(grades.grade == "D") == list(is_firm & (grades.is_default == 1))
+    assert list(grades.grade == "NR") == list(grades.probability.isna())
+    assert (grades.n_assumed[is_firm & (grades.grade == "NR")] > rating.MAX_ASSUMED).all()
+
+    rated = grades[grades.grade != "NR"]
+    assert rated.probability.between(0, 1, inclusive="right").all() and rated.grade_rank.is_monotonic_increasing
+    assert (rated.probability >= rated.grade.map({**rating.MASTER_SCALE, "D": 1})).all()
 
     rows = run_sql(tables, features_sql.MODEL_TABLE).to_pandas().set_index("row_id")
-    complete = grades[(grades.n_assumed == 0) & grades.row_id.isin(rows.index)]
-    assert len(complete) > len(grades) / 2
+    complete = rated[(rated.n_assumed == 0) & (rated.grade != "D") & rated.row_id.isin(rows.index)]
+    assert len(complete) > (grades.grade != "D").sum() / 2
     wanted = brute_force.Cox(rows, PANEL_COVARIATES).probability(rows.loc[complete.row_id], 1)
     assert_allclose(complete.probability, wanted, rtol=1e-8)
 
 
+def test_moves_between_grades_follow_from_the_yearly_grades(spark, awkward_dir, store):
+    moves = rating.rating_migration(spark, awkward_dir, store.folder)
+    grades = store.read("yearly_grades")
+    assert_same_rows(moves, run_sql(awkward_dir, rating_sql.GRADE_MOVES, yearly_grades=grades.toArrow()))
+    assert_same_rows(grades.select("row_id"), run_sql(awkward_dir, rating_sql.GRADED_STATEMENTS))
+    latest = rating.rating_grades(spark, awkward_dir).join(grades, "row_id", "left_semi")
+    assert_same_rows(grades.join(latest, "row_id", "left_semi"), latest)
+
+
+def test_histories_are_at_risk_in_their_observed_years_only(spark, tables):
+    effects = by_covariate(panel_models.time_varying_cox(spark, tables), PANEL_COVARIATES)
+    founded = run_sql(tables, f"SELECT row_id, {FOUNDED_DATE} AS founded FROM firm_years").to_pandas()
+    rows = run_sql(tables, features_sql.MODEL_TABLE).to_pandas().merge(founded).dropna()
+    rows = rows[(rows.firm_id != 999_999) & rows.fiscal_year.between(1900, 2025)].sort_values(["fiscal_year", "row_id"])
+    rows = rows.drop_duplicates(["firm_id", "fiscal_year"], keep="last")
+    rows = rows[rows.groupby("firm_id").is_default.cumsum() == rows.is_default]
+    for name, years in {"start": rows.fiscal_year - 1, "stop": rows.fiscal_year}.items():
+        rows = rows.assign(**{name: [(date(int(year), 12, 31) - day).days for year, day in zip(years, rows.founded)]})
+    rows = rows[rows.stop > 0]
+
+    x, events = rows[list(PANEL_COVARIATES)].to_numpy(float), rows.is_default.to_numpy() == 1
+    _, gradient, information = brute_force.efron_in_log_space(
+        rows.stop.to_numpy(), events, x, effects.coef.to_numpy(), starts=rows.start.to_numpy()
+    )
+    assert_allclose(gradient, 0, atol=1e-6)
+    assert_allclose(effects.se, np.sqrt(np.diag(np.linalg.inv(information))), rtol=1e-7)
+    assert list(effects.iloc[0, -3:]) == [len(rows), rows.firm_id.nunique(), events.sum()]
+
+
+def test_exports_are_scored_by_the_stored_model_without_the_panel(spark, awkward_dir, tmp_path, store):
+    scoring.score_new_statements(spark, awkward_dir, store.folder)
+    # The panel's own statements, sent in again as an export, must score as its model table does.
+    panel = run_sql(awkward_dir, "FROM firm_years ORDER BY row_id").to_pylist()
+    lines = [{"line_id": row.pop("row_id"), "file_name": "a.csv", "line_text": export_line(row)} for row in panel]
+    write_table(tmp_path, "export_lines", lines)
+    scores = scoring.score_exports(spark, str(tmp_path), store.folder).toPandas().set_index("line_id")
+
+    rows = run_sql(awkward_dir, features_sql.MODEL_TABLE).to_pandas()
+    model, found = brute_force.Cox(rows, PANEL_COVARIATES), scores.loc[rows.row_id]
+    wanted = [rows.age, model.risk(rows), model.expected_survival(rows), model.probability(rows, 1)]
+    assert_allclose(found[["age", "partial_hazard", "expected_years", "probability"]].T, wanted, rtol=1e-7, atol=1e-14)
+    assert len(scores) == len(lines) and list(scores.expected_years.isna()) == list(scores.partial_hazard.isna())
+    assert list(scores.probability.isna()) == list(scores.partial_hazard.isna() | scores.age.isna())
+
+
+def export_line(statement: dict) -> str:
+    def field(value) -> str:
+        if isinstance(value, str):
+            return '"' + value.replace('"', '""') + '"'
+        return str(value) if value is not None and math.isfinite(value) else ""
+
+    return ",".join(map(field, statement.values()))
+
+
 def test_a_scale_out_of_order_is_refused(spark, data_dir):
     with pytest.raises(InputError, match="rising probability"):
         rating.rating_grades(spark, data_dir, scale={"bad": 0.1, "good": 0.0})
