@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmrisk.errors import InputError
+from firmrisk.functions.columns import quoted
 from firmrisk.llm.batches import binary_array, run_indices, text_slices
 from firmrisk.llm.corpus import document_texts
 from firmrisk.llm.tokenizing import ID_TYPE, shared_encoder
@@ -63,7 +64,7 @@ def place_pieces(pieces: DataFrame, window: int) -> DataFrame:
     named like the added ones are replaced. Equal lengths are placed in order of `doc_id` and
     `start`. Sequence ids are unique but may have gaps.
     """
-    whole = F.struct(*[pieces[f"`{name}`"] for name in pieces.drop("sequence_id", "offset").columns])
+    whole = F.struct(*map(quoted, pieces.drop("sequence_id", "offset").columns))
     stored = materialize(pieces.select(whole.alias("piece"), F.monotonically_increasing_id().alias("serial")))
     n_groups = piece_count(pieces.sparkSession, row_count(stored))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmrisk.errors import InputError
-from firmrisk.functions.columns import ColumnOrName, as_column, constant
+from firmrisk.functions.columns import ColumnOrName, as_column, constant, quoted
 from firmrisk.operators.joins import lookup_join
 from firmrisk.operators.ordering import Ranges
 from firmrisk.session import materialize
@@ -38,7 +38,7 @@ def assign_shards(
     """
     if n_shards < 1:
         raise InputError("There must be at least one shard.")
-    kept = [rows[f"`{name}`"] for name in rows.columns if name.lower() not in ADDED_COLUMNS]
+    kept = [quoted(name) for name in rows.columns if name.lower() not in ADDED_COLUMNS]
     measured = rows.select(
         F.struct(*kept).alias("row"),
         as_column(order).alias("key"),

@@ -14,19 +14,13 @@ from firmrisk.errors import InputError
 from firmrisk.sources import files
 
 
-def folder_uri(spark: SparkSession, folder: str) -> str:
-    """The folder's full URI, which means the same to every task as `folder` does to Spark."""
-    system, location = files.locate(spark, folder)
-    return system.makeQualified(location).toUri().toASCIIString()
-
-
 def create_folder(spark: SparkSession, folder: str) -> str:
     """Make a folder for tasks to write into and return its URI. One that holds files already is refused."""
     if files.list_names(spark, folder):
         raise InputError(f"{folder} is not empty; choose a new output folder.")
     system, location = files.locate(spark, folder)
     system.mkdirs(location)
-    return folder_uri(spark, folder)
+    return files.task_uri(spark, folder)
 
 
 def publish(uri: str, stem: str, suffix: str, chunks: Iterable[bytes]) -> str:

@@ -27,10 +27,11 @@ from firmrisk.errors import InputError
 from firmrisk.llm.batches import binary_array, offsets_of, text_slices
 from firmrisk.llm.corpus import document_texts
 from firmrisk.llm.rans import LANES, FrequencyTable, decode_blocks, encode_blocks
-from firmrisk.llm.task_files import create_folder, folder_uri, open_file, publish
+from firmrisk.llm.task_files import create_folder, open_file, publish
 from firmrisk.llm.tokenizing import shared_encoder
 from firmrisk.operators.ordering import OrderedRows
 from firmrisk.session import materialize
+from firmrisk.sources.files import task_uri
 
 MAGIC = b"TOKRANS1"
 HEADER = "<8sIIIII"
@@ -92,7 +93,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A damaged file fails the job with an error that names it.
     """
-    uri = folder_uri(spark, f"{folder}/data")
+    uri = task_uri(spark, f"{folder}/data")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):

@@ -25,9 +25,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from firmrisk.errors import InputError
 from firmrisk.llm.capture_index import BLOCKS, URL_PUNCTUATION, capture_table, index_line, merge_runs, run_blocks
-from firmrisk.llm.task_files import create_folder, folder_uri, open_file, publish
+from firmrisk.llm.task_files import create_folder, open_file, publish
 from firmrisk.operators.joins import lookup_join, salted_join
 from firmrisk.session import materialize
+from firmrisk.sources.files import task_uri
 
 # Fixed parts of the WARC and HTTP formats.
 BLANK_LINE = b"\r\n\r\n"
@@ -100,7 +101,7 @@ def read_archive(spark: SparkSession, folder: str, captures: DataFrame | None =
     `payload_bytes` and `payload_digest` describe the full payload. A revisit has no `payload` of its
     own; `refers_to` is the page that has it. A damaged record fails the job with its file and offset.
     """
-    uri = folder_uri(spark, f"{folder}/warc")
+    uri = task_uri(spark, f"{folder}/warc")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = (entry for batch in batches for entry in batch.to_pylist())
