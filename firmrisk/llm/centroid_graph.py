@@ -67,7 +67,8 @@ class CentroidGraph:
         entries = np.linspace(0, n_lists, min(beam, n_lists), endpoint=False).astype(np.int64)
         found, seen = np.tile(entries, (n_points, 1)), np.zeros((n_points, n_lists), bool)
         seen[:, entries] = True
-        distances = self.distances(points, np.repeat(np.arange(n_points), len(entries)), found.ravel()).reshape(found.shape)
+        owners = np.repeat(np.arange(n_points), len(entries))
+        distances = self.distances(points, owners, found.ravel()).reshape(found.shape)
         is_open = np.ones(found.shape, bool)
 
         while len(active := np.flatnonzero(is_open.any(axis=1))):

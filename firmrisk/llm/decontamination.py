@@ -105,7 +105,8 @@ class Decontaminator:
         """
         window = F.struct("similarity", "distance", "first_word", "n_words")
         best = F.min_by(window, F.struct(-F.col("similarity"), "first_word", "distance", "n_words")).alias("best")
-        return self._matches(docs, benchmark).groupBy("key", "item_id").agg(best).select("key.doc_id", "item_id", "best.*")
+        pairs = self._matches(docs, benchmark).groupBy("key", "item_id").agg(best)
+        return pairs.select("key.doc_id", "item_id", "best.*")
 
     def remove(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The documents that hold no item, with all their columns."""
@@ -166,12 +167,15 @@ class Decontaminator:
 
     def _shingles(self) -> Column:
         firsts = F.sequence(F.lit(1), F.size("words") - self.shingle_words + 1)
-        return F.array_distinct(F.transform(firsts, lambda at: F.array_join(F.slice("words", at, self.shingle_words), " ")))
+        shingles = F.transform(firsts, lambda first: F.array_join(F.slice("words", first, self.shingle_words), " "))
+        return F.array_distinct(shingles)
 
     def _verify(self, candidates: DataFrame, items: DataFrame) -> DataFrame:
         """Keep the candidates whose weighted Jaccard similarity reaches the threshold."""
-        shingles = items.select("item", "item_id", F.xxhash64("words").alias("text"), F.explode(self._shingles()).alias("shingle"))
-        weights = shingles.groupBy("shingle").agg(F.ceil(FULL_WEIGHT / F.sqrt(F.count_distinct("text"))).alias("weight"))
+        text = F.xxhash64("words").alias("text")
+        shingles = items.select("item", "item_id", text, F.explode(self._shingles()).alias("shingle"))
+        weight = F.ceil(FULL_WEIGHT / F.sqrt(F.count_distinct("text")))
+        weights = shingles.groupBy("shingle").agg(weight.alias("weight"))
         weighted_items = (
             lookup_join(shingles, materialize(weights), ["shingle"])
             .groupBy("item", "item_id", "weight")
@@ -192,7 +196,8 @@ class Decontaminator:
         return (
             salted_join(candidates, weighted_items, ["item"])
             .withColumn("shingles", self._shingles())
-            .select("key", "item_id", "distance", "first_word", F.size("words").alias("n_words"), similarity.alias("similarity"))
+            .withColumns({"n_words": F.size("words"), "similarity": similarity})
+            .select("key", "item_id", "distance", "first_word", "n_words", "similarity")
             .where(F.col("similarity") >= self.threshold)
         )
 

@@ -53,7 +53,8 @@ class ContentExtractor:
 
         sample = bounded_sample(_pages(pages), "page_id", max_pages).select("html")
         sums = [F.sum(F.col("n") * (F.col("inside") == label).cast("int")) for label in (True, False)]
-        rows = sample.mapInArrow(count, "feature string, inside boolean, n long").groupBy("feature").agg(*sums).collect()
+        partial_counts = sample.mapInArrow(count, "feature string, inside boolean, n long")
+        rows = partial_counts.groupBy("feature").agg(*sums).collect()
         return cls({feature: (inside, outside) for feature, inside, outside in rows})
 
     def extract(self, pages: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related "
     "replies share sidebar social sponsor sponsored subscribe widget".split()
 )
+NAMING_ATTRIBUTES = ("class", "id", "role")
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>? | <(/?)([a-zA-Z][^\s/>]*) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+) >?""",
@@ -106,12 +107,13 @@ def _pieces(html: str) -> Iterator[tuple[str, bool, str, str]]:
 def _element(name: str, attributes: str, parent: _Element) -> _Element:
     is_title_area = name == "header" and "article" in parent.landmarks
     is_furniture = parent.is_furniture or (name in FURNITURE and not is_title_area) or _marks_furniture(attributes)
+    is_landmark = name == "main" or (name == "article" and not is_furniture)
     return _Element(
         name,
         block=name if name in BLOCKS else parent.block,
         in_link=parent.in_link or name == "a",
         is_furniture=is_furniture and name not in ("html", "body", "main"),
-        landmarks=parent.landmarks | {name} if name in LANDMARKS and (name == "main" or not is_furniture) else parent.landmarks,
+        landmarks=parent.landmarks | {name} if is_landmark else parent.landmarks,
     )
 
 
@@ -119,7 +121,7 @@ def _marks_furniture(attributes: str) -> bool:
     for name, value in ATTRIBUTE.findall(attributes.lower()):
         if name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             return True
-        if name in ("class", "id", "role") and FURNITURE_WORDS & set(re.findall("[a-z]+", LAYOUT_SWITCH.sub("", value))):
+        if name in NAMING_ATTRIBUTES and FURNITURE_WORDS & set(re.findall("[a-z]+", LAYOUT_SWITCH.sub("", value))):
             return True
     return False
 

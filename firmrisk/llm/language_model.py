@@ -16,7 +16,8 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -53,7 +54,8 @@ class UnigramModel:
         scores = np.array([source.get_score(index) for index in ids])
         weights = 1 / (1 + np.minimum(-scores, len(ids))) if (scores == scores.round()).all() else np.exp(scores)
         by_piece = {bytes([byte]): weights.min() for byte in range(256)}
-        by_piece |= zip((source.id_to_piece(index).replace(WORD_START, " ").encode() for index in ids), weights, strict=True)
+        pieces = [source.id_to_piece(index).replace(WORD_START, " ").encode() for index in ids]
+        by_piece |= zip(pieces, weights, strict=True)
         return cls(list(by_piece), _normalized(np.array([*by_piece.values(), weights.mean()])))
 
     def adapted(self, word_counts: DataFrame, n_ends: int, prior_tokens: float) -> UnigramModel:
@@ -61,7 +63,7 @@ class UnigramModel:
 
         The present scores count as much as `prior_tokens` observed pieces, so none drops to zero.
         """
-        shared = word_counts.sparkSession.sparkContext.broadcast((PieceTrie.tables(self.pieces), self.log_probabilities))
+        shared = self._broadcast(word_counts.sparkSession)
 
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tables, log_probabilities = shared.value
@@ -80,7 +82,7 @@ class UnigramModel:
 
     def score_words(self, word_counts: DataFrame) -> DataFrame:
         """Add `word_score`, the decimal logarithm of each `word`'s marginal probability."""
-        shared = word_counts.sparkSession.sparkContext.broadcast((PieceTrie.tables(self.pieces), self.log_probabilities))
+        shared = self._broadcast(word_counts.sparkSession)
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tables, log_probabilities = shared.value
@@ -93,6 +95,9 @@ class UnigramModel:
 
         return word_counts.mapInArrow(score, word_counts.withColumn("word_score", F.lit(0.0)).schema)
 
+    def _broadcast(self, spark: SparkSession) -> Broadcast:
+        return spark.sparkContext.broadcast((PieceTrie.tables(self.pieces), self.log_probabilities))
+
 
 def score_documents(
     docs: DataFrame, model: UnigramModel, held_out: Column, adaptation_steps: int = 2, prior_tokens: float = 10_000
@@ -116,7 +121,8 @@ def score_documents(
     scored = materialize(model.score_words(words))
 
     is_frequent = _octave() >= totals.lowest_broadcast_octave
-    partial = materialize(_sum_frequent(texts, scored.where(is_frequent)).withColumn("row", F.monotonically_increasing_id()))
+    partial = _sum_frequent(texts, scored.where(is_frequent))
+    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
     rare = (
         partial.select("row", F.explode("rare_words").alias("word"))
         .join(scored.where(~is_frequent), "word")
@@ -226,4 +232,5 @@ def _sum_frequent(texts: DataFrame, frequent: DataFrame) -> DataFrame:
             yield pa.record_batch(own | {"rare_words": rare_words} | {name: sums[name].astype(float) for name in names})
 
     sum_columns = ", ".join(f"{name} double" for name in names)
-    return texts.mapInArrow(add_up, f"doc_id long, held_out boolean, n_words long, rare_words array<string>, {sum_columns}")
+    schema = f"doc_id long, held_out boolean, n_words long, rare_words array<string>, {sum_columns}"
+    return texts.mapInArrow(add_up, schema)

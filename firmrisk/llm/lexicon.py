@@ -23,13 +23,16 @@ from firmrisk.operators.joins import lookup_join
 from firmrisk.session import materialize, row_count
 
 N_FOLDS = 4
+VARIANTS = range(N_FOLDS + 1)
 STEM_LETTERS, STEM_MARK = 5, "*"
 PRIOR_COUNT = 1.0
-# The log-likelihood ratio at which a word under a toxic stem gets half its log-odds.
-EVIDENCE_UNDER_STEM = 2.0
+# A term gets half its log-odds at a log-likelihood ratio that at most this many of all terms reach by
+# chance; a word under a toxic stem gets them at a fixed, lower one.
+CHANCE_TERMS, EVIDENCE_UNDER_STEM = 20, 2.0
 LEAST_LOG_ODDS = 0.5
 LEAST_DRIFT = 0.002
-COUNTS = [f"{label}_{fold}" for fold in range(N_FOLDS) for label in ("clean", "toxic")]
+LABELS = ("clean", "toxic")
+COUNTS = [f"{label}_{fold}" for fold in range(N_FOLDS) for label in LABELS]
 
 
 def tokenize(texts: pa.Array) -> Words:
@@ -66,31 +69,40 @@ def fit_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     """From `text`, `toxic` and `fold`: one lexicon without each fold, and last the one from all examples."""
     partial = examples.mapInArrow(_count_terms, "term string, " + ", ".join(f"{name} int" for name in COUNTS))
     counts = materialize(partial.groupBy("term").agg(*[F.sum(name).alias(name) for name in COUNTS]))
-
-    def without(left_out: int, label: str) -> Column:
-        return sum(F.col(f"{label}_{fold}") for fold in range(N_FOLDS) if fold != left_out)
-
-    variants = range(N_FOLDS + 1)
-    rows = [{"variant": variant, "toxic": without(variant, "toxic"), "clean": without(variant, "clean")} for variant in variants]
-    terms, is_stem = counts.select("term", stack(rows)), F.col("term").endswith(STEM_MARK)
-    summed = {variant: sums for variant, *sums in terms.where(~is_stem).groupBy("variant").sum("toxic", "clean").collect()}
-    totals = [[1 + total for total in summed.get(variant, (0, 0))] for variant in variants]
+    terms, is_stem = counts.select("term", stack(map(_counts_without, VARIANTS))), F.col("term").endswith(STEM_MARK)
+    totals = [(1, 1)] * len(VARIANTS)
+    for variant, toxic, clean in terms.where(~is_stem).groupBy("variant").sum("toxic", "clean").collect():
+        totals[variant] = (1 + toxic, 1 + clean)
 
     mix = F.get(constant([toxic / (toxic + clean) for toxic, clean in totals], "array<double>"), "variant")
-    by_chance = F.lit(math.log(1 + row_count(counts)) - 3)
+    by_chance = F.lit(math.log((1 + row_count(counts)) / CHANCE_TERMS))
     stems = terms.where(is_stem).withColumns({"log_odds": _log_odds(mix, mix, by_chance), "share": _share(mix)})
     stems = materialize(stems.where(F.col("log_odds") >= LEAST_LOG_ODDS))
+    kept = stems.unionByName(_telling_words(terms.where(~is_stem), stems, mix, by_chance))
+
+    best_supported = kept.orderBy(F.desc(F.col("toxic") + F.col("clean")), "term", "variant")
+    entries = best_supported.limit(len(VARIANTS) * max_terms).toArrow()
+    return [_lexicon(entries.filter(pc.field("variant") == variant), *totals[variant]) for variant in VARIANTS]
+
 
-    stem = F.when(F.length("term") > STEM_LETTERS, F.concat(F.left("term", F.lit(STEM_LETTERS)), F.lit(STEM_MARK)))
-    words = terms.where(~is_stem).withColumn("stem", F.coalesce(stem, "term"))
-    words = lookup_join(words, stems.select("variant", F.col("term").alias("stem"), "share"), ["variant", "stem"], "left")
+def _counts_without(left_out: int) -> dict:
+    folds = [fold for fold in range(N_FOLDS) if fold != left_out]
+    return {"variant": left_out} | {label: sum(F.col(f"{label}_{fold}") for fold in folds) for label in LABELS}
+
+
+def _telling_words(words: DataFrame, stems: DataFrame, mix: Column, by_chance: Column) -> DataFrame:
+    """The words that point to toxicity, and all words under a stem that does, which they then overrule."""
+    stem = F.concat(F.left("term", F.lit(STEM_LETTERS)), F.lit(STEM_MARK))
+    stemmed = words.withColumn("stem", F.when(F.length("term") > STEM_LETTERS, stem).otherwise(F.col("term")))
+    shares = stems.select("variant", F.col("term").alias("stem"), "share")
     under_stem = F.col("share").isNotNull()
     needed = F.when(under_stem, EVIDENCE_UNDER_STEM).otherwise(by_chance)
-    words = words.withColumn("log_odds", _log_odds(mix, F.coalesce("share", mix), needed)).drop("stem")
-
-    kept = stems.unionByName(words.where(under_stem | (F.col("log_odds") >= LEAST_LOG_ODDS)))
-    entries = kept.orderBy(F.desc(F.col("toxic") + F.col("clean")), "term", "variant").limit(len(variants) * max_terms).toArrow()
-    return [_lexicon(entries.filter(pc.field("variant") == variant), *totals[variant]) for variant in variants]
+    return (
+        lookup_join(stemmed, shares, ["variant", "stem"], "left")
+        .withColumn("log_odds", _log_odds(mix, F.coalesce("share", mix), needed))
+        .where(under_stem | (F.col("log_odds") >= LEAST_LOG_ODDS))
+        .drop("stem")
+    )
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,7 +40,8 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
     totals = np.concatenate([[0], np.cumsum(scores)])
     positive = np.flatnonzero(scores > 0)
     stack: list[_Candidate] = []
-    for start, before, after in zip(positive.tolist(), totals[positive].tolist(), totals[positive + 1].tolist(), strict=True):
+    for start in positive.tolist():
+        before, after = totals[start : start + 2].tolist()
         end, lower = start + 1, len(stack) - 1
         while True:
             while lower >= 0 and stack[lower].total_before >= before:

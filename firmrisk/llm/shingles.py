@@ -44,7 +44,8 @@ class Shingles:
         padded = np.insert(words.codes, np.repeat(words.offsets[1:], width - 1), len(vocabulary) - 1)
         counts = np.maximum(words.lengths - width + 1, np.minimum(words.lengths, 1))
         starts = run_indices(words.offsets[:-1] + (width - 1) * np.arange(len(counts)), counts)
-        return cls(np.fromiter(map(xxh3_64_intdigest, vocabulary), np.uint64), padded, starts, offsets_of(counts), width)
+        word_hashes = np.fromiter(map(xxh3_64_intdigest, vocabulary), np.uint64)
+        return cls(word_hashes, padded, starts, offsets_of(counts), width)
 
     def columns(self, per_word: np.ndarray) -> list[np.ndarray]:
         """For a value of each distinct word, its value at the first, second, ... word from every position."""
@@ -84,7 +85,8 @@ class ShingleOrder:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _pack(_summed(batches).items())
 
-        summed = texts.select("text").mapInArrow(count, COUNTER_ROWS).repartition("row").mapInArrow(add_up, COUNTER_ROWS)
+        partial = texts.select("text").mapInArrow(count, COUNTER_ROWS)
+        summed = partial.repartition("row").mapInArrow(add_up, COUNTER_ROWS)
         counters = np.zeros((2, 1 << bits), np.float32)
         for row, values in _summed(summed.toArrow().to_batches()).items():
             counters.reshape(-1, COUNTERS_PER_ROW)[row] = values
@@ -113,7 +115,8 @@ def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
 
 def _pack(rows: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
     packed = {row: pa.compress(values, "zstd", asbytes=True) for row, values in rows if values.any()}
-    return pa.record_batch({"row": pa.array(list(packed), pa.int64()), "counters": pa.array(packed.values(), pa.binary())})
+    columns = [pa.array(packed.keys(), pa.int64()), pa.array(packed.values(), pa.binary())]
+    return pa.record_batch(columns, ["row", "counters"])
 
 
 def _summed(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:

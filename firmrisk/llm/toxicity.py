@@ -52,7 +52,8 @@ class Calibration:
         n_tokens = 1 + sum(document["n_tokens"] for document in clean)
         tail = cls(len(excesses) / n_tokens, len(excesses) / sum(sorted(excesses)), significance)
         evidence = [tail.evidence(tail.p_values(document["scores"], document["n_tokens"])) for document in scanned]
-        return replace(tail, curve=_fit_curve(np.array(evidence), np.array([document["toxic"] for document in scanned])))
+        labels = [document["toxic"] for document in scanned]
+        return replace(tail, curve=_fit_curve(np.array(evidence), np.array(labels)))
 
     def p_values(self, scores: list[float], n_tokens: int) -> np.ndarray:
         """For each score, the chance that a clean document of this length has a segment as good."""

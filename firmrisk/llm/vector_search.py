@@ -30,6 +30,8 @@ ROWS_AT_ONCE = 512
 LISTED = "vec_id long, vector array<double>, lists array<long>"
 SHORTLISTS = "query_id long, vec_ids array<long>, scores array<double>"
 
+Vectors = pa.Table | pa.RecordBatch
+
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """`vec_id` and `vector` in double precision, of the rows that have an id and a finite, non-zero `embedding`."""
@@ -147,7 +149,9 @@ class VectorIndex:
             sizes[index] = size
         return sizes
 
-    def _pruning_ratio(self, postings: DataFrame, trial: DataFrame, own_sizes: np.ndarray, k: int, recall: float) -> float:
+    def _pruning_ratio(
+        self, postings: DataFrame, trial: DataFrame, own_sizes: np.ndarray, k: int, recall: float
+    ) -> float:
         """The smallest ratio, of a geometric series, at which the trial queries open enough true neighbours' lists."""
         queries, router = trial.dropDuplicates(["vec_id"]).toArrow().sort_by("vec_id"), self.router
         truth = exact_neighbours(postings, queries, router.dimension, k).select("query_id", "vec_id").collect()
@@ -204,7 +208,7 @@ def _into_cells(rows: DataFrame, own: str, n_own: np.ndarray, other: str, n_othe
     return shared.withColumn(other, F.explode(F.sequence(F.lit(0), other_count - 1)))
 
 
-def _shortlists(queries: pa.Table | pa.RecordBatch, candidates: pa.Table | pa.RecordBatch, dimension: int, k: int) -> pa.RecordBatch:
+def _shortlists(queries: Vectors, candidates: Vectors, dimension: int, k: int) -> pa.RecordBatch:
     """Each query's best `k` candidates.
 
     A matrix product may round equal vectors differently. It only picks the pairs within rounding
@@ -251,4 +255,5 @@ def _ranked(shortlists: DataFrame, k: int) -> DataFrame:
 
     best = shortlists.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, SHORTLISTS)
     matches = best.select("query_id", "scores", F.posexplode("vec_ids").alias("place", "vec_id"))
-    return matches.select("query_id", (F.col("place") + 1).alias("rank"), "vec_id", F.get("scores", "place").alias("score"))
+    rank, score = F.col("place") + 1, F.get("scores", "place")
+    return matches.select("query_id", rank.alias("rank"), "vec_id", score.alias("score"))

@@ -37,7 +37,8 @@ def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark, radiu
     items = [(item, 9, draw.getrandbits(FINGERPRINT_BITS)) for item in range(10)]
     flips = [sum(1 << bit for bit in draw.sample(range(FINGERPRINT_BITS), number % 18)) for number in range(3_000)]
     windows = [(number, 9 + (number % 7 == 0), draw.choice(items)[2] ^ flip) for number, flip in enumerate(flips)]
-    tables = (small_table(spark, rows, f"{name} long, size int, fingerprint long") for name, rows in (("window", windows), ("item", items)))
+    sides = {"window": windows, "item": items}
+    tables = [small_table(spark, rows, f"{name} long, size int, fingerprint long") for name, rows in sides.items()]
     wanted = [
         (window, item, (ours ^ theirs).bit_count())
         for window, size, ours in windows

@@ -46,7 +46,8 @@ def test_words_score_positive_and_tags_negative(extractor):
 
 
 def test_the_weights_carry_over_to_held_out_pages_without_labels(spark, extractor):
-    pages, wanted = [page(seed, "div") for seed in range(100, 140)], ["\n".join(blocks_of(seed)) for seed in range(100, 140)]
+    seeds = range(100, 140)
+    pages, wanted = [page(seed, "div") for seed in seeds], ["\n".join(blocks_of(seed)) for seed in seeds]
     assert texts_of(spark, extractor, pages) == wanted
     assert texts_of(spark, ContentExtractor(), pages) != wanted
 
@@ -64,7 +65,8 @@ def test_furniture_is_left_out_around_and_inside_the_article(spark, extractor):
 
 def test_text_is_decoded_and_laid_out_in_blocks(spark, extractor):
     cases = {
-        "<p> caf&eacute; &amp;\n <B>bo</B>ld &#x1F642; &lt;p&gt; 1 < 2 </p><p></p><P title='a>b'>next": "café & bold 🙂 <p> 1 < 2\nnext",
+        "<p> caf&eacute; &amp;\n <B>bo</B>ld &#x1F642; &lt;p&gt;": "café & bold 🙂 <p>",
+        "<p> 1 < 2 </p><p></p><P title='a>b'>next": "1 < 2\nnext",
         "<p><b>first line<br>second</i></div> line<p>unclosed <a href='x": "first line\nsecond line\nunclosed",
         "just text": "just text",
         "<nav>menu only</nav><style>p {}": "",
@@ -80,7 +82,7 @@ def test_very_long_and_very_deep_pages_are_read_whole(spark, extractor):
     assert texts_of(spark, extractor, pages) == ["\n".join(paragraphs), "deep", ""]
 
 
-@given(st.lists(st.sampled_from(["<", ">", "/", "p", "li", "nav", "main", "script", "<!--", "=", '"', " ", "&", "<p>", "</p>"])))
+@given(st.lists(st.sampled_from([*'<>/=" &', "p", "li", "nav", "main", "script", "<!--", "<p>", "</p>"])))
 def test_any_markup_gives_known_features(parts):
     assert all(feature_weight({}, token.feature) <= 1 for token in tokenize_page("".join(parts)))
 

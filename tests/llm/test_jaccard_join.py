@@ -36,7 +36,10 @@ def tangled_rows() -> list[tuple]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=14), st.fractions("1/10", 1, max_denominator=10))
+@given(
+    st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=14),
+    st.fractions("1/10", 1, max_denominator=10),
+)
 def test_the_tree_finds_the_same_pairs_as_comparing_all(sets, threshold):
     stored, probes = np.arange(0, len(sets), 2), np.arange(len(sets))
     found = similar_pairs([np.array(sorted(own)) for own in sets], stored, probes, threshold)
@@ -75,7 +78,8 @@ def test_a_flood_of_near_copies_meets_one_trie_only_and_leaves_one_row(spark):
     docs = documents(spark, copies + awkward_rows())
     with mock.patch.object(JaccardJoin, "_compare", autospec=True, side_effect=JaccardJoin._compare) as compare:
         kept = JaccardJoin(block_tokens=10_000, sketch_bits=14).deduplicate(docs)
-    first, *later = [call.args[1].where("is_stored AND size BETWEEN 190 AND 200").count() for call in compare.call_args_list]
+    is_stored_copy = "is_stored AND size BETWEEN 190 AND 200"
+    first, *later = [call.args[1].where(is_stored_copy).count() for call in compare.call_args_list]
     assert first == len(copies) and not any(later)
     assert kept.columns == docs.columns
     wanted = [None, -(1 << 62), 1, 2, 3, 4, 5, 6, 7, 9, 100, 1 << 62]

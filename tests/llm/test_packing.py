@@ -48,7 +48,8 @@ def test_a_piece_that_cannot_fit_is_refused():
 
 
 def test_every_id_lies_in_exactly_one_piece(spark, tokenizer_path, many_pieces):
-    rows, library = awkward_rows() + [(100 + n, prose(n % 50, n)) for n in range(200)], Tokenizer.from_file(tokenizer_path)
+    rows = awkward_rows() + [(100 + n, prose(n % 50, n)) for n in range(200)]
+    library = Tokenizer.from_file(tokenizer_path)
     pieces = packing.cut_documents(documents(spark, rows), tokenizer_path, window=256, end_id=1)
     placed = packing.place_pieces(pieces.withColumns({"offset": F.lit("old"), "serial": F.lit(0)}), 256).collect()
 
@@ -67,7 +68,8 @@ def test_every_id_lies_in_exactly_one_piece(spark, tokenizer_path, many_pieces):
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark, tokenizer_path):
     docs = documents(spark, [(1, "a " * 10), (2, "a " * 7), (3, "a")])
-    sequences = packing.pack_documents(docs, tokenizer_path, window=16, end_id=1, pad_id=9).orderBy("n_tokens").collect()
+    packed = packing.pack_documents(docs, tokenizer_path, window=16, end_id=1, pad_id=9)
+    sequences = packed.orderBy("n_tokens").collect()
     [a] = Tokenizer.from_file(tokenizer_path).encode("a", add_special_tokens=False).ids
     assert [(row.doc_ids, row.offsets, np.frombuffer(row.ids, "<u4").tolist()) for row in sequences] == [
         ([2], [0], [a] * 7 + [1]),

@@ -36,9 +36,11 @@ def checksum(ids: list[int]) -> int:
 
 
 def test_document_shards(spark, data_dir):
-    shards, wanted = queries.document_shards(spark, data_dir).toArrow(), corpus_sql(data_dir, queries_sql.DOCUMENT_SHARDS)
+    shards = queries.document_shards(spark, data_dir).toArrow()
+    wanted = corpus_sql(data_dir, queries_sql.DOCUMENT_SHARDS)
     assert_same_rows(shards.select(wanted.column_names), wanted)
-    checksums = {doc_id: zlib.crc32(text.encode()) for doc_id, text in read_rows(data_dir, "documents", "doc_id", "text")}
+    texts = read_rows(data_dir, "documents", "doc_id", "text")
+    checksums = {doc_id: zlib.crc32(text.encode()) for doc_id, text in texts}
     assert {row["doc_id"]: row["text_crc32"] for row in shards.to_pylist()} == checksums
 
 
@@ -108,7 +110,8 @@ def test_page_texts(spark, data_dir):
 
 def test_each_stage_of_the_pipeline_removes_what_it_should_and_no_more(spark, data_dir):
     awkward = [(doc_id and doc_id + 10**6, text) for doc_id, text in awkward_rows()]
-    docs = read_corpus_table(spark, data_dir, "documents").unionByName(documents(spark, awkward), allowMissingColumns=True)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = docs.unionByName(documents(spark, awkward), allowMissingColumns=True)
     columns, kept = docs.columns, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, data_dir))

@@ -44,7 +44,8 @@ def test_groups_stay_whole_unless_they_outgrow_a_shard(spark, many_pieces):
 
 def test_awkward_rows_come_back_once_with_their_columns(spark):
     docs = documents(spark, awkward_rows())
-    rows = [row for own in shard(docs.withColumn("Shard", F.lit("old")), 4, group=F.md5("text")).values() for row in own]
+    shards = shard(docs.withColumn("Shard", F.lit("old")), 4, group=F.md5("text"))
+    rows = [row for own in shards.values() for row in own]
     assert list(rows[0].asDict()) == [*docs.columns, "shard", "slot", "byte_offset"]
     assert in_any_order(row[:2] for row in rows) == in_any_order(awkward_rows())
     assert rows[0].doc_id is None

@@ -70,7 +70,7 @@ def test_awkward_documents_are_scored_and_kept(spark, model):
 
 
 def test_copies_of_one_toxic_text_do_not_taint_its_ordinary_words(spark):
-    rows = [(n, prose(80, n)) for n in range(60)] + [(n, f"harmless {prose(300, 0)} zibbet {n}") for n in range(60, 200)]
+    rows = [(n, prose(80, n) if n < 60 else f"harmless {prose(300, 0)} zibbet {n}") for n in range(200)]
     fitted = ToxicityModel.fit(documents(spark, rows), labels_of(spark, [(n, int(n >= 60)) for n in range(200)]))
     assert "harmless" not in fitted.lexicon.terms.to_pylist()
 

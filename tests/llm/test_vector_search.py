@@ -51,7 +51,8 @@ def test_recall_against_brute_force_on_queries_outside_the_trial(spark, many_pie
         vectors = np.random.default_rng(2).normal(size=(3_000, 16))
         vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
-    found, wanted = search(spark, rows, 10, trial_queries=100, list_rows=150), nearest_vectors(rows, range(0, 3_000, 10), 10)
+    found = search(spark, rows, 10, trial_queries=100, list_rows=150)
+    wanted = nearest_vectors(rows, range(0, 3_000, 10), 10)
     assert {len(own) for own in found.values()} == {10}
     assert np.mean([len(set(found[query]) & set(own)) / 10 for query, own in wanted.items()]) >= 0.9
     assert all(own == sorted(own, key=lambda match: (-match[1], match[0])) for own in found.values())
@@ -59,7 +60,8 @@ def test_recall_against_brute_force_on_queries_outside_the_trial(spark, many_pie
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -5.0]), (1, [-1.0, 0.0]), (10, [0.5, 0.0])]
-    unusable = [(20, None), (30, []), (40, [0.0, -0.0]), (50, [1.0, None]), (60, [math.nan, 1.0]), (70, [-math.inf, 1.0])]
+    faulty = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
+    unusable = zip(range(20, 80, 10), faulty, strict=True)
     rows = [*usable[:4], (10, [0.5]), usable[1], (None, [9.0, 9.0]), *unusable]
     assert search(spark, rows, 20) == nearest_vectors(usable, [0, 10], 20)
 
