@@ -16,8 +16,7 @@ from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +29,8 @@ BROADCAST_BYTES = "spark.firmrisk.broadcastBytes"
 # Cut points, cell boxes and range offsets have one entry per piece, so this bounds their size.
 MAX_PIECES = 32_768
 MIN_PIECE_ROWS = 40_000
+# Reading up to this many Parquet footers in a row is quicker than starting a job that counts.
+MAX_FOOTERS = 32
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -42,6 +43,7 @@ SESSION_DEFAULTS = {
 }
 
 _intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
@@ -98,19 +100,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def write_counted(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` to a new Parquet folder and return it as stored, with its `row_count` already known."""
-    written = Observation()
-    df.observe(written, F.count("*").alias("n_rows")).write.parquet(path)
+def write_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` to a new Parquet folder and return it as stored."""
+    df.write.parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    _row_counts[stored] = written.get["n_rows"]
+    _stored_at[stored] = path
     return stored
 
 
 def row_count(df: DataFrame) -> int:
-    """The number of rows. It costs no job for a table that was just written or counted before."""
+    """The number of rows, counted once. For a small table from `write_parquet` it costs no job."""
     if df not in _row_counts:
-        _row_counts[df] = df.count()
+        spark, path = df.sparkSession, _stored_at.get(df)
+        footers = files.parquet_row_counts(spark, path, MAX_FOOTERS) if path else None
+        _row_counts[df] = df.count() if footers is None else sum(footers)
     return _row_counts[df]
 
 
@@ -120,7 +123,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Later passes read only the columns they need, and a lost executor repeats no earlier work.
     """
     path = scratch_path(df.sparkSession, "table")
-    stored = write_counted(df, path)
+    stored = write_parquet(df, path)
     _intermediates.get([]).append(path)
     return stored
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves a path, and the path as it expects it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,6 +37,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if not name.startswith(".")]
 
 
+def parquet_row_counts(spark: SparkSession, folder: str, max_files: int) -> list[int] | None:
+    """The rows of each Parquet file in a folder, from its footer; None if there are over `max_files`."""
+    system, location = locate(spark, folder)
+    parquet, conf = spark._jvm.org.apache.parquet.hadoop, system.getConf()
+    statuses = system.listStatus(location, parquet.util.HiddenFileFilter.INSTANCE)
+    if len(statuses) > max_files:
+        return None
+    open_file, as_input, counts = parquet.ParquetFileReader.open, parquet.util.HadoopInputFile.fromStatus, []
+    for status in statuses:
+        with closing(open_file(as_input(status, conf))) as reader:
+            counts.append(reader.getRecordCount())
+    return counts
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole content of a small UTF-8 file."""
     system, location = locate(spark, path)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from firmrisk.errors import InputError
 from firmrisk.operators.panel import latest_per_key
-from firmrisk.session import concurrently, scratch_path, shuffle_partitions, small_table, write_counted
+from firmrisk.session import concurrently, scratch_path, shuffle_partitions, small_table, write_parquet
 from firmrisk.sources import files
 
 # After this many upserts a bucket is rewritten whole, so that reading it stays cheap.
@@ -47,7 +47,7 @@ class Table:
     def replace(self, df: DataFrame) -> DataFrame:
         """Make `df` the whole table, and return it as stored."""
         folder = uuid.uuid4().hex
-        stored = write_counted(df, f"{self.path}/{folder}")
+        stored = write_parquet(df, f"{self.path}/{folder}")
         self._commit({"schema": df.schema.jsonValue(), "layers": {WHOLE: [folder]}})
         return stored
 
@@ -109,12 +109,13 @@ class Table:
 
     def _add_layer(self, df: DataFrame, state: dict) -> dict:
         folder, buckets = uuid.uuid4().hex, [WHOLE]
+        path = f"{self.path}/{folder}"
         if state.get("bucket_by"):
             dealt = df.withColumn("bucket", _bucket(state)).repartition(state["n_buckets"], state["bucket_by"])
-            dealt.sortWithinPartitions("bucket", *state["key"]).write.parquet(f"{self.path}/{folder}", partitionBy="bucket")
-            buckets = [name for name in files.list_names(self.spark, f"{self.path}/{folder}") if name.startswith(BUCKET)]
+            dealt.sortWithinPartitions("bucket", *state["key"]).write.parquet(path, partitionBy="bucket")
+            buckets = [name for name in files.list_names(self.spark, path) if name.startswith(BUCKET)]
         else:
-            df.write.parquet(f"{self.path}/{folder}")
+            df.write.parquet(path)
         layers = state["layers"] | {bucket: [*state["layers"].get(bucket, []), folder] for bucket in buckets}
         return self._commit(state | {"schema": df.schema.jsonValue(), "layers": layers})
 
