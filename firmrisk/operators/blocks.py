@@ -101,7 +101,8 @@ class ColumnMoments:
         n_rows, gap = self.n_rows + other.n_rows, other.means - self.means
         squares = self.squares + other.squares + gap**2 * (self.n_rows * other.n_rows / n_rows)
         larger = self if self.n_rows >= other.n_rows else other
-        return ColumnMoments(n_rows, self.means + gap * (other.n_rows / n_rows), squares, larger.centres, larger.spreads)
+        means = self.means + gap * (other.n_rows / n_rows)
+        return ColumnMoments(n_rows, means, squares, larger.centres, larger.spreads)
 
     @property
     def units(self) -> np.ndarray:

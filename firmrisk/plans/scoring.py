@@ -33,9 +33,10 @@ def score_exports(
     statements = write_export_statements(read_table(spark, data_dir, "export_lines"), "line_id", store)
     age = age_in_years(parse_date("founded_on"), settings.as_of)
     # An endless age stands for an unknown one, so that the row finds a step of the baseline like all others.
-    aged = statements.withColumns({"row_id": F.col("line_id"), "age": F.when(age > 0, round_age(age)).otherwise(math.inf)})
+    known_or_endless = F.when(age > 0, round_age(age)).otherwise(math.inf)
+    filled = fill_balances(statements.withColumns({"row_id": F.col("line_id"), "age": known_or_endless}))
     identity = ["line_id", *STATEMENT_KEY]
-    risks = materialize(scorecard.score(fill_balances(aged)).select(*identity, "age", *PANEL_COVARIATES, "partial_hazard"))
+    risks = materialize(scorecard.score(filled).select(*identity, "age", *PANEL_COVARIATES, "partial_hazard"))
 
     scored = scorecard.model.expected_survival(scorecard.model.event_probability(risks, horizons=[1]))
     probability = F.when(is_finite("age"), F.col("probability")).alias("probability")

@@ -30,7 +30,8 @@ class Settings:
     @property
     def forest_options(self) -> dict[str, int | None]:
         """These settings as the arguments of `Forest.fit`."""
-        return {"seed": self.seed, "n_trees": self.n_trees, "max_depth": self.max_depth, "max_rows": self.max_forest_rows}
+        shape = {"n_trees": self.n_trees, "max_depth": self.max_depth}
+        return {"seed": self.seed, **shape, "max_rows": self.max_forest_rows}
 
 
 DEFAULTS = Settings()

@@ -45,7 +45,8 @@ def test_the_labels_of_test_records_affect_no_probability(spark, awkward_dir, tm
 def test_tuning_stores_the_forest_that_does_best_on_held_out_firms(spark, data_dir, store):
     tried = classification.forest_tuning(spark, data_dir, store.folder, tree_counts=[6], depths=[9, 2]).toPandas()
     [best] = tried[tried.is_best].itertuples()
-    assert best.holdout_auc == tried.holdout_auc.max() and tried.sort_values("max_depth").train_auc.is_monotonic_increasing
+    assert best.holdout_auc == tried.holdout_auc.max()
+    assert tried.sort_values("max_depth").train_auc.is_monotonic_increasing
 
     rows, forest = complete_cohort(data_dir), Forest.load(store)
     with_firm = rows.dropna(subset="firm_id")

@@ -148,7 +148,7 @@ def test_a_watched_folder_logs_hidden_empty_and_renumbered_files_once_despite_a_
         uploads.watch_upload_folder(spark, str(folder), store.folder)
     for name, content in [("upload-1-a.xlsx", good), ("_hidden.xlsx", good), (".empty", b"")]:
         (folder / name).write_bytes(content)
-    log = uploads.watch_upload_folder(spark, str(folder), store.folder, files_per_batch=2).orderBy("file_name").collect()
+    log = uploads.watch_upload_folder(spark, str(folder), store.folder, files_per_batch=2).sort("file_name").collect()
     assert [(row.n_rows, row.workbook_id == 1) for row in log] == [(0, False), (1, False), (1, False), (1, True)]
     assert store.read("statements").select("workbook_id").distinct().count() == store.read("statements").count() == 3
 

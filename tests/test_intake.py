@@ -118,7 +118,8 @@ def test_no_file_is_lost_to_its_name_or_to_a_repeated_number(spark, uploads, sto
     statements = intake.ingest_workbooks(spark, str(uploads), store.folder)
     assert statements.select("workbook_id", "sheet_row").distinct().count() == statements.count() == 8
     log = {row.file_name.removeprefix(f"{uploads}/"): row for row in store.read("upload_log").collect()}
-    assert {name: row.n_rows for name, row in log.items()} == {name: 2 * (own == good) for name, own in contents.items()}
+    wanted = {name: 2 * (content == good) for name, content in contents.items()}
+    assert {name: row.n_rows for name, row in log.items()} == wanted
     assert (log["north/upload-1-a.xlsx"].workbook_id, store.read("rejected_uploads").count()) == (1, 2)
 
 

@@ -110,7 +110,8 @@ def test_undeclared_columns_are_counted_and_selected(spark, tmp_path):
 
 def test_every_sector_gets_a_column_whose_name_is_unique_apart_from_case(spark, tmp_path, store):
     sectors = ["a", "A", "a_2", "", None, "b.`c` d", "a"]
-    write_table(tmp_path, "firm_years", [{"row_id": n, "sector": own, "is_default": n} for n, own in enumerate(sectors)])
+    rows = [{"row_id": number, "sector": sector, "is_default": number} for number, sector in enumerate(sectors)]
+    write_table(tmp_path, "firm_years", rows)
     write_table(tmp_path, "label_fixes", [])
     assert rows_of(features.encoded_panel(spark, str(tmp_path), store.folder), "place") == [
         ("sector_", "sector_", 1, 1, 6, 0),

@@ -187,7 +187,12 @@ def test_exports_are_scored_by_the_stored_model_without_the_panel(spark, awkward
     scores = scoring.score_exports(spark, str(tmp_path), store.folder).toPandas().set_index("line_id")
 
     rows = run_sql(awkward_dir, features_sql.MODEL_TABLE).to_pandas()
-    model, found = brute_force.Cox(rows, PANEL_COVARIATES), scores.loc[rows.row_id]
+    model = brute_force.Cox(rows, PANEL_COVARIATES)
+    # An export cannot tell an empty label from a missing one.
+    blank = [line["line_id"] for line, row in zip(lines, panel) if "" in [row[name] for name in CODED_LABELS]]
+    assert scores.partial_hazard.loc[blank].isna().all()
+    rows = rows[~rows.row_id.isin(blank)]
+    found = scores.loc[rows.row_id]
     wanted = [rows.age, model.risk(rows), model.expected_survival(rows), model.probability(rows, 1)]
     assert_allclose(found[["age", "partial_hazard", "expected_years", "probability"]].T, wanted, rtol=1e-7, atol=1e-14)
     assert len(scores) == len(lines) and list(scores.expected_years.isna()) == list(scores.partial_hazard.isna())

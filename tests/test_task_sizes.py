@@ -56,10 +56,12 @@ def test_concordance(spark, tight_limits):
 def test_neighbours(spark, tight_limits, shape):
     rows = points(shape, 500)
     found = rows_of(neighbours.nearest_neighbours(spark.createDataFrame(rows), "id", ["x", "y"], ["kind"], k=5))
-    assert [row[:3] for row in found] == [row[:3] for row in brute_force.neighbours(rows, "id", ["x", "y"], ["kind"], 5)]
+    wanted = brute_force.neighbours(rows, "id", ["x", "y"], ["kind"], k=5)
+    assert [row[:3] for row in found] == [row[:3] for row in wanted]
 
 
 def test_a_count_beyond_a_bigint_is_an_error_and_never_null(spark):
     counts = spark.range(1).select(F.lit(Decimal(1 << 63)).alias("n_pairs"))
-    with session_conf(spark, {"spark.sql.ansi.enabled": "false"}), pytest.raises(SparkRuntimeException, match="n_pairs"):
+    lenient = {"spark.sql.ansi.enabled": "false"}
+    with session_conf(spark, lenient), pytest.raises(SparkRuntimeException, match="n_pairs"):
         counts.select(as_bigint("n_pairs")).collect()

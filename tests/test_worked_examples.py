@@ -58,14 +58,16 @@ def test_default_history(spark, folder):
 
 
 def test_negative_equity_history(spark, folder):
-    found = ratios.negative_equity_history(spark, folder).select("anchor_year", "anchor_ratio", "row_id", "equity_ratio")
+    columns = ["anchor_year", "anchor_ratio", "row_id", "equity_ratio"]
+    found = ratios.negative_equity_history(spark, folder).select(*columns)
     anchors, history = [(2020, -0.5), (2021, -0.1), (2022, -0.25)], [(1, -0.5), (2, -0.25), (3, -0.1)]
     assert rows_of(found) == [(*anchor, *row) for anchor in anchors for row in history]
 
 
 def test_attach_columns(spark, folder):
     found = classification.attach_columns(spark, folder).select("row_id", "n_scores", "scorer", "score")
-    assert rows_of(found) == [(1, 2, "a", 0.5), (2, 2, None, 0.7), *[(row_id, 0, None, None) for row_id in (3, 4, 5, 6)]]
+    unscored = [(row_id, 0, None, None) for row_id in (3, 4, 5, 6)]
+    assert rows_of(found) == [(1, 2, "a", 0.5), (2, 2, None, 0.7), *unscored]
 
 
 def test_classification_report(spark, folder):
