@@ -1,10 +1,10 @@
 """An exact self-join of documents on the Jaccard similarity of their word n-grams, by prefix trees.
 
 1. Texts become sets in one global order, and equal sets collapse into one.
-2. Two similar sets must share several of their first, rarest tokens. Each set gets a *home*: the
+2. Two similar sets must share many of their first, rarest tokens. Each set gets a *home*: the
    one of these tokens that most sets have. It also *visits* the better-ranked homes whose members
    it could be similar to. So each possible pair meets exactly once, and near copies hardly travel.
-3. Only the sets that meet another are computed in full. A home's members are stored in tries of
+3. Only the texts of sets that meet another are shuffled. A home's members are stored in tries of
    bounded size, which the other sets traverse (see `prefix_tree`).
 4. Tasks return one link per set rather than pairs, and these are closed into components.
 """
@@ -29,11 +29,13 @@ from firmrisk.llm.components import connected_components, local_components
 from firmrisk.llm.corpus import document_key, document_texts
 from firmrisk.llm.prefix_tree import similar_pairs
 from firmrisk.llm.shingles import ShingleOrder
-from firmrisk.operators.joins import broadcast_if_small, lookup_join
+from firmrisk.operators.joins import broadcast_if_small, lookup_join, salted_join
+from firmrisk.operators.ordering import Ranges
 from firmrisk.session import materialize, row_count
 
-# Prefixes are long enough for similar sets to share this many tokens, which chance seldom gives.
-SHARED_IN_PREFIX = 4
+# Prefixes are longer than one shared token would take, by this factor and then this many tokens.
+# Similar sets must therefore share far more of them than chance or a common passage gives.
+PREFIX_STRETCH, PREFIX_EXTRA = Fraction(5, 4), 3
 # Each set counts as this many tokens more, which bounds the number of sets in a block.
 TOKENS_PER_SET = 256
 FINDINGS = "home long, node long, root long, n_links long, settled boolean"
@@ -84,6 +86,10 @@ class JaccardJoin:
     def _fraction(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
+    @property
+    def _prefix_share(self) -> Fraction:
+        return PREFIX_STRETCH * (1 - self._fraction)
+
     def _classify(self, docs: DataFrame, count_links: bool) -> DataFrame:
         """Each row's `key` and `size`; unless it is alone, also its component's `leader` and its `n_links`."""
         texts = document_texts(docs, document_key(docs)).drop("doc_id")
@@ -97,24 +103,25 @@ class JaccardJoin:
             .withColumn("node", F.monotonically_increasing_id())
         )
         seats = materialize(self._in_blocks(materialize(self._seats(sets))))
-        tokens = materialize(_full_sets(texts, sets.join(seats, "node", "left_semi"), order))
+        seated = materialize(sets.join(seats, "node", "left_semi").select("key", "node", "copies"))
+        seated_texts = materialize(lookup_join(texts, seated, ["key"]).drop("key")).dropDuplicates(["node"])
 
         if count_links:
-            findings = self._compare(seats, tokens)
+            findings = self._compare(seats, seated_texts, order)
         else:
-            findings = self._compare(seats, tokens, first_block_only=True)
+            findings = self._compare(seats, seated_texts, order, first_block_only=True)
             if row_count(remaining := materialize(_remaining_seats(seats, findings))):
-                findings = findings.union(self._compare(self._in_blocks(remaining), tokens))
+                findings = findings.union(self._compare(self._in_blocks(remaining), seated_texts, order))
         return lookup_join(rows.drop("prefix"), materialize(_leaders(sets, findings)), ["digest"], "left")
 
     def _summaries(self, texts: DataFrame, order: Broadcast) -> DataFrame:
         """The size, a digest and the prefix of every text's set."""
-        threshold = self._fraction
+        share = self._prefix_share
 
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
                 sets = ShingleOrder(**order.value).sets(batch["text"])
-                prefixes = [own[: len(own) - ceil(threshold * len(own)) + SHARED_IN_PREFIX] for own in sets]
+                prefixes = [own[: ceil(share * len(own)) + PREFIX_EXTRA] for own in sets]
                 yield pa.record_batch(
                     {
                         "key": batch["key"],
@@ -127,20 +134,24 @@ class JaccardJoin:
         key_type = texts.schema["key"].dataType.simpleString()
         return texts.mapInArrow(summarize, f"key {key_type}, size long, digest binary, prefix array<long>")
 
-    def _enough_shared(self, n_shared: Column) -> Column:
-        numerator, denominator = self._fraction.as_integer_ratio()
-        return (n_shared >= SHARED_IN_PREFIX) | (n_shared * denominator >= F.col("size") * numerator)
+    def _fewest_shared(self, other_size: Column) -> Column:
+        """How many prefix tokens a set must share with a similar one of `other_size`.
+
+        That is their least overlap, less what fits behind the larger one's prefix, less a margin for rounding.
+        """
+        size, threshold = F.col("size"), float(self._fraction)
+        other_size = F.least(F.greatest(other_size, size * threshold), size / threshold)
+        behind_prefix = float(1 - self._prefix_share) * F.greatest(size, other_size) - PREFIX_EXTRA
+        return (size + other_size) * (threshold / (1 + threshold)) - F.greatest(behind_prefix, F.lit(0)) - 1e-3
 
     def _seats(self, sets: DataFrame) -> DataFrame:
         """A row for each set in its own home, where it `is_stored`, and in each home where it `may_link`."""
-        postings = sets.select("node", "size", F.explode("prefix").alias("token"))
-        shared = postings.groupBy("token").agg(F.count("*").alias("popularity")).where(F.col("popularity") > 1)
         of_set = Window.partitionBy("node")
         homed = materialize(
-            lookup_join(postings, materialize(shared), ["token"])
+            _shared_postings(sets.select("node", "size", F.explode("prefix").alias("token")))
             .withColumn("own_home", F.max(F.struct("popularity", "token")).over(of_set))
             .withColumn("n_shared", F.count("*").over(of_set))
-            .where(self._enough_shared(F.col("n_shared")))
+            .where(F.col("n_shared") >= self._fewest_shared(F.lit(0)))
             .select("token", "node", "size", "own_home")
         )
         directory = homed.groupBy("token", F.col("own_home").alias("home")).agg(
@@ -148,17 +159,16 @@ class JaccardJoin:
         )
 
         numerator, denominator = self._fraction.as_integer_ratio()
-        size, is_own = F.col("size"), F.col("home") == F.col("own_home")
-        has_partner = (
-            (F.col("n_members") > is_own.cast("int"))
-            & (size * denominator >= F.col("smallest") * numerator)
-            & (F.col("largest") * denominator >= size * numerator)
-        )
+        size, smallest, largest = F.col("size"), F.col("smallest"), F.col("largest")
+        is_own = F.col("home") == F.col("own_home")
+        sizes_fit = (size * denominator >= smallest * numerator) & (largest * denominator >= size * numerator)
+        has_partner = sizes_fit & (F.col("n_members") > is_own.cast("int"))
+        needed = F.min(F.when(has_partner, F.least(self._fewest_shared(smallest), self._fewest_shared(largest))))
         return (
-            lookup_join(homed, materialize(directory), ["token"])
+            salted_join(homed, directory, ["token"])
             .where(is_own | (has_partner & (F.col("home") > F.col("own_home"))))
             .groupBy(F.col("home.token").alias("home"), "node", "size", is_own.alias("is_stored"))
-            .agg(self._enough_shared(F.count_if(has_partner)).alias("may_link"))
+            .agg((F.count_if(has_partner) >= F.coalesce(needed, F.lit(1))).alias("may_link"))
             .where(F.col("is_stored") | F.col("may_link"))
         )
 
@@ -176,44 +186,43 @@ class JaccardJoin:
         block = F.when(is_stored, F.pmod(draw, "n_stored")).otherwise(F.col("n_stored") + F.pmod(draw, "n_visiting"))
         return lookup_join(seats, materialize(homes.where("used").drop("used")), ["home"]).withColumn("block", block)
 
-    def _compare(self, seats: DataFrame, tokens: DataFrame, first_block_only: bool = False) -> DataFrame:
+    def _compare(self, seats: DataFrame, texts: DataFrame, order: Broadcast, first_block_only: bool = False) -> DataFrame:
         """Run every block of a home against each of its tries, or only against the first."""
         block, other, threshold = F.col("block"), F.col("other"), self._fraction
         n_tries = F.lit(1) if first_block_only else F.col("n_stored")
         n_met = F.when(block < n_tries, F.col("n_stored") + F.col("n_visiting")).otherwise(n_tries)
 
         def compare(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
-            return _compare_blocks(cell.sort_by("node"), threshold, first_block_only)
+            cell = cell.sort_by("node")
+            sets = ShingleOrder(**order.value).sets(cell["text"].combine_chunks())
+            return _compare_blocks(cell, sets, threshold, first_block_only)
 
         return materialize(
-            seats.join(tokens, "node")
-            .select("home", "block", "node", "copies", "tokens", F.explode(F.sequence(F.lit(0), n_met - 1)).alias("other"))
+            seats.join(texts, "node")
+            .select("home", "block", "node", "copies", "text", F.explode(F.sequence(F.lit(0), n_met - 1)).alias("other"))
             .withColumns({"trie": F.least(block, other), "other": F.greatest(block, other)})
             .groupBy("home", "trie", "other")
             .applyInArrow(compare, FINDINGS)
         )
 
 
-def _full_sets(texts: DataFrame, wanted: DataFrame, order: Broadcast) -> DataFrame:
-    """All tokens of the wanted sets. Computing them again costs less than storing those of every text."""
+def _shared_postings(postings: DataFrame) -> DataFrame:
+    """The postings of each `token` that several sets have, with its `popularity`, in one shuffle.
 
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            sets = ShingleOrder(**order.value).sets(batch["text"])
-            yield batch.drop_columns("text").append_column("tokens", [tokens.tobytes() for tokens in sets])
-
-    chosen = lookup_join(texts, materialize(wanted.select("key", "node", "copies")), ["key"])
-    once = chosen.select("node", "copies", "text").dropDuplicates(["node"])
-    return once.mapInArrow(compute, "node long, copies long, tokens binary")
+    A token so frequent that it would fill a task need not be counted, and bypasses the shuffle.
+    """
+    is_hot = F.col("token").isin(*Ranges.of(postings, ["token"]).frequent_values())
+    counted = postings.where(~is_hot).withColumn("popularity", F.count("*").over(Window.partitionBy("token")))
+    hot = postings.where(is_hot).withColumn("popularity", F.lit(row_count(postings)))
+    return counted.where(F.col("popularity") > 1).union(hot)
 
 
-def _compare_blocks(cell: pa.Table, threshold: Fraction, find_settled: bool) -> pa.Table:
+def _compare_blocks(cell: pa.Table, sets: list[np.ndarray], threshold: Fraction, find_settled: bool) -> pa.Table:
     """One row for each set of a trie and a block that has a link there, with the smallest set it reaches.
 
     With `find_settled` the trie is also run against itself, so that all its tasks agree on its best
     linked set. Whatever reaches that set is `settled`.
     """
-    sets = [np.frombuffer(tokens, np.int64) for tokens in cell["tokens"].to_pylist()]
     nodes, copies = cell["node"].to_numpy(), cell["copies"].to_numpy()
     in_trie = cell["block"].to_numpy() == cell["trie"].to_numpy()
     is_probe = ~in_trie | in_trie.all() | find_settled
