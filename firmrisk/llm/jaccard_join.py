@@ -180,13 +180,17 @@ class JaccardJoin:
             return F.least(F.ceil(F.sum(load * chosen.cast("int")) / self.block_tokens), F.count_if(chosen))
 
         homes = seats.groupBy("home").agg(
-            n_blocks(is_stored).alias("n_stored"), n_blocks(~is_stored).alias("n_visiting"), F.max("may_link").alias("used")
+            n_blocks(is_stored).alias("n_stored"),
+            n_blocks(~is_stored).alias("n_visiting"),
+            F.max("may_link").alias("used"),
         )
         draw = F.xxhash64("node")
         block = F.when(is_stored, F.pmod(draw, "n_stored")).otherwise(F.col("n_stored") + F.pmod(draw, "n_visiting"))
         return lookup_join(seats, materialize(homes.where("used").drop("used")), ["home"]).withColumn("block", block)
 
-    def _compare(self, seats: DataFrame, texts: DataFrame, order: Broadcast, first_block_only: bool = False) -> DataFrame:
+    def _compare(
+        self, seats: DataFrame, texts: DataFrame, order: Broadcast, first_block_only: bool = False
+    ) -> DataFrame:
         """Run every block of a home against each of its tries, or only against the first."""
         block, other, threshold = F.col("block"), F.col("other"), self._fraction
         n_tries = F.lit(1) if first_block_only else F.col("n_stored")
@@ -199,7 +203,8 @@ class JaccardJoin:
 
         return materialize(
             seats.join(texts, "node")
-            .select("home", "block", "node", "copies", "text", F.explode(F.sequence(F.lit(0), n_met - 1)).alias("other"))
+            .select("home", "block", "node", "copies", "text")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
             .withColumns({"trie": F.least(block, other), "other": F.greatest(block, other)})
             .groupBy("home", "trie", "other")
             .applyInArrow(compare, FINDINGS)
