@@ -24,6 +24,8 @@ from firmrisk.functions.draws import uniform
 from firmrisk.session import piece_count, row_count
 
 SAMPLES_PER_RANGE = 48
+# Cutting takes a sample and extra stages, which only pay off for ranges of several ordinary pieces.
+ROW_COST = 0.2
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class Ranges:
         [(_, key_type)] = df.select(struct).dtypes
         if n_rows is None and n_ranges != 1:
             n_rows = row_count(df)
-        n_ranges = n_ranges or piece_count(df.sparkSession, n_rows)
+        n_ranges = n_ranges or piece_count(df.sparkSession, n_rows, ROW_COST)
         if n_ranges == 1:
             return cls(struct, key_type, [])
         fraction = min(1.0, SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1))

@@ -95,8 +95,7 @@ class _Grid:
 
 def _trapezoid_widths(baseline: DataFrame, duration: str) -> DataFrame:
     """The total `width` that the trapezoid rule gives to each value of the cumulative hazard."""
-    points = baseline.select(duration, "cumulative_hazard")
-    neighboured = OrderedRows.of(points, [duration]).with_neighbours("_previous", "_next")
+    neighboured = OrderedRows.of(baseline, [duration]).with_neighbours("_previous", "_next")
     width = (F.coalesce("_next", duration) - F.coalesce("_previous", duration)) / 2
     reachable = neighboured.where(is_finite("cumulative_hazard"))
     return reachable.groupBy("cumulative_hazard").agg(F.sum(width).alias("width"))

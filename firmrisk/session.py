@@ -68,7 +68,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def piece_count(spark: SparkSession, n_rows: int, cost: int = 1) -> int:
+def piece_count(spark: SparkSession, n_rows: int, cost: float = 1) -> int:
     """Into how many pieces to cut `n_rows`: enough to keep the cores busy and each piece small.
 
     `cost` tells how many times more work a row is than an ordinary one.
