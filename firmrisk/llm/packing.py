@@ -7,6 +7,7 @@ lengths, and each group is packed on its own.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ from firmrisk.functions.columns import quoted
 from firmrisk.llm.batches import binary_array, run_indices, text_slices
 from firmrisk.llm.corpus import document_texts
 from firmrisk.llm.tokenizing import ID_TYPE, shared_encoder
-from firmrisk.session import materialize, piece_count, row_count
+from firmrisk.session import materialize, piece_count, row_count, task_rows
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 PLACING_ORDER = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("serial", "ascending")]
@@ -66,7 +67,8 @@ def place_pieces(pieces: DataFrame, window: int) -> DataFrame:
     """
     whole = F.struct(*map(quoted, pieces.drop("sequence_id", "offset").columns))
     stored = materialize(pieces.select(whole.alias("piece"), F.monotonically_increasing_id().alias("serial")))
-    n_groups = piece_count(pieces.sparkSession, row_count(stored))
+    n_tasks = piece_count(pieces.sparkSession, row_count(stored))
+    n_groups = max(n_tasks, math.ceil(row_count(stored) / task_rows(pieces.sparkSession)))
 
     def pack(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
         group = group.sort_by(PLACING_ORDER)
@@ -77,7 +79,7 @@ def place_pieces(pieces: DataFrame, window: int) -> DataFrame:
     places = (
         stored.select("serial", "piece.doc_id", "piece.start", "piece.length")
         .withColumn("group", F.pmod(F.xxhash64("serial"), F.lit(n_groups)))
-        .repartition(n_groups, "group")
+        .repartition(n_tasks, "group")
         .groupBy("group")
         .applyInArrow(pack, "serial long, sequence_id long, offset long")
     )

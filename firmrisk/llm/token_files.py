@@ -30,7 +30,7 @@ from firmrisk.llm.rans import LANES, FrequencyTable, decode_blocks, encode_block
 from firmrisk.llm.task_files import create_folder, open_file, publish
 from firmrisk.llm.tokenizing import shared_encoder
 from firmrisk.operators.ordering import OrderedRows
-from firmrisk.session import materialize
+from firmrisk.session import MAX_PIECES, materialize
 from firmrisk.sources.files import task_uri
 
 MAGIC = b"TOKRANS1"
@@ -101,7 +101,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield from TokenFile(stream, entry["file"]).batches(entry["start"])
 
     manifest = spark.read.parquet(f"{folder}/manifest").select("file", "start")
-    spread = manifest.repartitionByRange(max(manifest.count(), 1), "file")
+    spread = manifest.repartitionByRange(min(max(manifest.count(), 1), MAX_PIECES), "file")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 

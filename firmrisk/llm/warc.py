@@ -27,7 +27,7 @@ from firmrisk.errors import InputError
 from firmrisk.llm.capture_index import BLOCKS, URL_PUNCTUATION, capture_table, index_line, merge_runs, run_blocks
 from firmrisk.llm.task_files import create_folder, open_file, publish
 from firmrisk.operators.joins import lookup_join, salted_join
-from firmrisk.session import materialize
+from firmrisk.session import MAX_PIECES, materialize
 from firmrisk.sources.files import task_uri
 
 # Fixed parts of the WARC and HTTP formats.
@@ -115,7 +115,7 @@ def read_archive(spark: SparkSession, folder: str, captures: DataFrame | None =
     [(n_bytes,)] = wanted.agg(F.sum("length")).collect()
     return (
         wanted.withColumn("stretch", F.floor(F.col("offset") / READ_BYTES))
-        .repartitionByRange(1 + (n_bytes or 0) // READ_BYTES, "filename", "offset")
+        .repartitionByRange(min(1 + (n_bytes or 0) // READ_BYTES, MAX_PIECES), "filename", "offset")
         .sortWithinPartitions("filename", "offset")
         .mapInArrow(read, from_arrow_schema(RECORDS))
     )
