@@ -38,6 +38,8 @@ MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Such a number names no character, and Python refuses even to read it.
+ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 LAYOUT_SWITCH = re.compile(r"\b(?:has|no|with)[-_]\S*")
 
 
@@ -90,7 +92,7 @@ def tokenize_page(html: str) -> Iterator[Token]:
 
 def _pieces(html: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each tag as whether it is an end tag, its name and its attributes, after the decoded text before it."""
-    position = 0
+    html, position = ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html), 0
     while found := MARKUP.search(html, position):
         text, position = unescape(html[position : found.start()]), found.end()
         slash, name, attributes = found.groups("")

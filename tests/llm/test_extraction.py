@@ -69,6 +69,7 @@ def test_text_is_decoded_and_laid_out_in_blocks(spark, extractor):
         "<p> 1 < 2 </p><p></p><P title='a>b'>next": "1 < 2\nnext",
         "<p><b>first line<br>second</i></div> line<p>unclosed <a href='x": "first line\nsecond line\nunclosed",
         "just text": "just text",
+        f"a&#{'9' * 5_000};b": "a\N{REPLACEMENT CHARACTER}b",
         "<nav>menu only</nav><style>p {}": "",
         "": "",
         None: "",
