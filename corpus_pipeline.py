@@ -21,7 +21,7 @@ from firmrisk.llm.decontamination import Decontaminator
 from firmrisk.llm.jaccard_join import JaccardJoin
 from firmrisk.llm.queries import packing_layout
 from firmrisk.llm.toxicity import ToxicityModel
-from firmrisk.session import create_session, discarding_intermediates, materialize
+from firmrisk.session import create_session, discarding_intermediates, scratch_path, write_parquet
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,22 +52,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a data folder that also holds `labels` and `benchmark`."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` of a data folder that also holds `labels` and `benchmark`.
+
+    Each stage's result goes to a subfolder of `output`, by default of a new folder in the shared scratch folder.
+    """
+    docs, folder = read_corpus_table(spark, sf_dir, "documents"), output or scratch_path(spark, "pipeline")
+    for name, stage in STAGES:
+        with discarding_intermediates(spark):
+            docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
 def main() -> None:
-    """Run the pipeline, store its result, and remove the intermediate tables."""
+    """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
     parser.add_argument("data_dir", help="folder of the documents, labels and benchmark tables")
-    parser.add_argument("output", help="new folder for the result")
-    arguments, spark = parser.parse_args(), create_session()
-    with discarding_intermediates(spark):
-        run(spark, arguments.data_dir).write.parquet(arguments.output)
+    parser.add_argument("output", help="new folder for the results of the stages")
+    arguments = parser.parse_args()
+    run(create_session(), arguments.data_dir, arguments.output)
 
 
 if __name__ == "__main__":
