@@ -203,9 +203,9 @@ class JaccardJoin:
 
         return materialize(
             seats.join(texts, "node")
-            .select("home", "block", "node", "copies", "text")
             .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
             .withColumns({"trie": F.least(block, other), "other": F.greatest(block, other)})
+            .select("home", "trie", "other", "block", "node", "copies", "text")
             .groupBy("home", "trie", "other")
             .applyInArrow(compare, FINDINGS)
         )
