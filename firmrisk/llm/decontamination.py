@@ -103,10 +103,7 @@ class Decontaminator:
         Returns `doc_id`, `item_id`, `similarity`, the fingerprints' `distance`, and the window as
         `first_word` from 0 and `n_words`.
         """
-        window = F.struct("similarity", "distance", "first_word", "n_words")
-        best = F.min_by(window, F.struct(-F.col("similarity"), "first_word", "distance", "n_words")).alias("best")
-        pairs = self._matches(docs, benchmark).groupBy("key", "item_id").agg(best)
-        return pairs.select("key.doc_id", "item_id", "best.*")
+        return self._matches(docs, benchmark).select("key.doc_id", "item_id", "best.*")
 
     def remove(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The documents that hold no item, with all their columns."""
@@ -170,13 +167,13 @@ class Decontaminator:
         shingles = F.transform(firsts, lambda first: F.array_join(F.slice("words", first, self.shingle_words), " "))
         return F.array_distinct(shingles)
 
-    def _verify(self, candidates: DataFrame, items: DataFrame) -> DataFrame:
-        """Keep the candidates whose weighted Jaccard similarity reaches the threshold."""
+    def _weighted(self, items: DataFrame) -> DataFrame:
+        """Each item's shingles grouped `by_weight`, and their total `item_weight`."""
         text = F.xxhash64("words").alias("text")
         shingles = items.select("item", "item_id", text, F.explode(self._shingles()).alias("shingle"))
         weight = F.ceil(FULL_WEIGHT / F.sqrt(F.count_distinct("text")))
         weights = shingles.groupBy("shingle").agg(weight.alias("weight"))
-        weighted_items = (
+        return (
             lookup_join(shingles, materialize(weights), ["shingle"])
             .groupBy("item", "item_id", "weight")
             .agg(F.collect_list("shingle").alias("members"))
@@ -186,6 +183,9 @@ class Decontaminator:
                 F.sum(F.col("weight") * F.size("members")).alias("item_weight"),
             )
         )
+
+    def _verify(self, candidates: DataFrame, items: DataFrame) -> DataFrame:
+        """The `best` candidate of each document and item, if its weighted Jaccard similarity reaches the threshold."""
         shared = F.aggregate(
             "by_weight",
             F.lit(0).cast("long"),
@@ -193,12 +193,14 @@ class Decontaminator:
         )
         n_foreign = F.size(F.array_except("shingles", F.flatten("by_weight.members"))).cast("long")
         similarity = shared / (F.col("item_weight") + FULL_WEIGHT * n_foreign)
+        window = F.struct("similarity", "distance", "first_word", "n_words")
         return (
-            salted_join(candidates, weighted_items, ["item"])
+            salted_join(candidates, self._weighted(items), ["item"])
             .withColumn("shingles", self._shingles())
             .withColumns({"n_words": F.size("words"), "similarity": similarity})
-            .select("key", "item_id", "distance", "first_word", "n_words", "similarity")
-            .where(F.col("similarity") >= self.threshold)
+            .groupBy("key", "item_id")
+            .agg(F.min_by(window, F.struct(-F.col("similarity"), "first_word", "distance", "n_words")).alias("best"))
+            .where(F.col("best.similarity") >= self.threshold)
         )
 
 
@@ -229,11 +231,16 @@ def _windows(tiles: DataFrame, sizes: list[int], simhash: SimHash) -> DataFrame:
         )
     )
     start, n_words = F.col("start"), F.col("n_words")
-    votes = [F.col("through")[index] - F.coalesce(F.col("before")[index], F.lit(0)) for index in range(simhash.width)]
+
+    def known(value: Column) -> Column:
+        # If the fingerprint could be null, the join would compute it a second time just to rule that out.
+        return F.coalesce(value, F.lit(0))
+
+    votes = [known(F.col("through")[index]) - known(F.col("before")[index]) for index in range(simhash.width)]
     return (
         summed.select("tile", "sums", F.explode("starts").alias("start"))
         .withColumn("size", F.explode(constant(sizes, "array<int>")))
         .withColumn("n_words", F.least("size", F.size("sums") - start))
         .withColumns({"before": F.get("sums", start - 1), "through": F.get("sums", start + n_words - 1)})
-        .select("tile", "start", "size", simhash.fingerprint(votes, n_words).alias("fingerprint"))
+        .select("tile", "start", "size", simhash.fingerprint(votes, known(n_words)).alias("fingerprint"))
     )
