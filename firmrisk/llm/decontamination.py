@@ -222,7 +222,7 @@ def _windows(tiles: DataFrame, sizes: list[int], simhash: SimHash) -> DataFrame:
     summed = (
         tiles.repartition(n_tasks, "tile")
         .select("tile", "starts", F.posexplode("words").alias("at", "word"))
-        .select("tile", "at", F.array_contains("starts", F.col("at")).alias("is_start"), F.xxhash64("word").alias("word_hash"))
+        .withColumns({"is_start": F.array_contains("starts", F.col("at")), "word_hash": F.xxhash64("word")})
         .withColumn("votes", running)
         .groupBy("tile")
         .agg(

@@ -115,12 +115,12 @@ class ToxicityModel:
         lexicon, calibration = self.lexicon, self.calibration
 
         @F.arrow_udf(from_arrow_type(VERDICT))
-        def judge(texts: pa.Array) -> pa.Array:
+        def assess(texts: pa.Array) -> pa.Array:
             slices = text_slices([pa.record_batch({"text": texts.fill_null("")})])
             verdicts = (_verdicts(batch["text"], lexicon, calibration) for batch in slices)
             return pa.array(list(chain.from_iterable(verdicts)), VERDICT)
 
-        return judge(text.cast("string"))
+        return assess(text.cast("string"))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `score` and `passages` of every row."""

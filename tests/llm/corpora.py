@@ -29,7 +29,7 @@ def awkward_rows() -> list[tuple]:
         (1, None),
         (2, ""),
         (3, " \t\r\n\x0b\x0c "),
-        (4, "Ünï ÇÖDÉ é ́x ΟΔΟΣ 漢字 🙂 no break \x00 \x1c ▁ it's <|endoftext|> a<|startoftext|>b"),
+        (4, "Ünï ÇÖDÉ e\u0301 \u0301x ΟΔΟΣ 漢字 🙂\xa0no break \x00 \x1c ▁ it's <|endoftext|> a<|startoftext|>b"),
         (5, prose(30_000, seed=5)),
         (6, "x" * 3_000),
         (7, prose(40, seed=7)),
