@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmrisk.plans.intake import INTAKE_TABLES
-from firmrisk.session import row_count, shuffle_partitions
+from firmrisk.session import discarding_intermediates, row_count, shuffle_partitions
 from firmrisk.sources.store import Store
 from firmrisk.sources.tables import stream_table
 from firmrisk.sources.upload_folders import list_files, open_uploads, with_ids
@@ -45,7 +45,8 @@ def watch_upload_folder(
     batch_id = claimed.read().first().batch_id if claimed.exists() else -1
     while True:
         if claimed.exists() and not all(store.table(name).has_batch(batch_id) for name in INTAKE_TABLES):
-            _take_in(open_uploads(claimed.read(), upload_dir), batch_id, store)
+            with discarding_intermediates(spark):
+                _take_in(open_uploads(claimed.read(), upload_dir), batch_id, store)
         log = store.table("upload_log").read_or_empty(LOG_SCHEMA)
         unseen = listing.join(log, "file_name", "left_anti")
         batch = with_ids(unseen.orderBy("file_name").limit(files_per_batch) if files_per_batch else unseen, taken=log)
