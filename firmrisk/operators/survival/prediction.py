@@ -66,14 +66,21 @@ def calibration_table(
     """Observed against expected events in equal-frequency bins of the baseline's own records' risk."""
     scored, hazard = df.withColumn("_risk", risk), F.col("cumulative_hazard")
     edges = exact_quantiles(scored, ["_risk"], [Fraction(step, n_bins) for step in range(1, n_bins)])["_risk"]
-    return (
+    is_event = F.col(event) == 1
+    bins = (
         lookup_join(scored, baseline.select(duration, "cumulative_hazard"), [duration])
         .groupBy(bin_index("_risk", edges).alias("bin"))
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_if(F.col(event) == 1).alias("n_events"),
+            F.count_if(is_event).alias("n_events"),
             F.avg(event).alias("default_rate"),
             F.avg("_risk").alias("mean_risk"),
             F.sum(F.when(hazard > 0, F.col("_risk") * hazard).otherwise(0.0)).alias("expected_events"),
+            F.count_if(is_event & (hazard == 0)).alias("_n_without_hazard"),
         )
     )
+    # While a risk beyond the range of doubles is in the risk set, the hazard is 0 and that record expects every event.
+    all_bins = Window.partitionBy(F.col("bin") * 0)
+    overflowed = F.when(F.col("bin") == F.max("bin").over(all_bins), F.sum("_n_without_hazard").over(all_bins))
+    expected = F.col("expected_events") + overflowed.otherwise(0)
+    return bins.withColumn("expected_events", expected).drop("_n_without_hazard")

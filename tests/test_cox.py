@@ -203,6 +203,7 @@ def test_an_extreme_record_as_the_earliest_event(spark, many_pieces):
     _, gradient, information = brute_force.efron_in_log_space(stops, events, x, model.coefficients)
     assert_allclose(gradient, 0, atol=1e-7)
     assert_allclose(model.inference.covariance, np.linalg.inv(information), rtol=1e-8)
+    assert model.calibration(5).toPandas().expected_events.sum(skipna=False) == pytest.approx(events.sum())
 
 
 @pytest.mark.parametrize("event_share", [0.3, 1.0])
