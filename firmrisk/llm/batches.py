@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -20,6 +22,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
         _, firsts = np.unique(starts // SLICE_BYTES, return_index=True)
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+            release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep the peak of each allocator."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -96,6 +106,11 @@ class Words:
         entries[wanted[found]] = found
         return entries
 
+    def respelt(self, spellings: pa.Array) -> Words:
+        """The same texts with each word of the vocabulary replaced by the words of its new spelling."""
+        parts = Words.of(spellings)
+        return Words(parts.vocabulary, *self.expand(parts.codes, parts.offsets, parts.lengths))
+
     def expand(self, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace each word by its vocabulary entry's run of `values`; returns them and the texts' new offsets."""
         counts = lengths[self.codes]

@@ -41,8 +41,7 @@ def tokenize(texts: pa.Array) -> Words:
     lowered = pc.utf8_lower(raw.vocabulary)
     has_marks = pc.invert(pc.utf8_is_alnum(lowered))
     spaced = pc.replace_substring_regex(lowered.filter(has_marks), r"[^\pL\pM\pN]+", " ")
-    parts = Words.of(pc.replace_with_mask(lowered, has_marks, spaced))
-    return Words(parts.vocabulary, *raw.expand(parts.codes, parts.offsets, parts.lengths))
+    return raw.respelt(pc.replace_with_mask(lowered, has_marks, spaced))
 
 
 def stems_of(words: pa.Array) -> pa.Array:

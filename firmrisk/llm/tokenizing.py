@@ -16,8 +16,9 @@ from tokenizers import Tokenizer
 from firmrisk.llm.batches import Words, offsets_of, run_indices
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 1_000_000
 WORDS_PER_CALL = 256
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
@@ -33,11 +34,20 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Enc
     return encoder
 
 
+def _without_variants(words: Words) -> Words:
+    """Spell `Word,` as `word ,`. Only words of plain Latin letters change, which no normalization can affect."""
+    split = pc.ascii_lower(words.vocabulary)
+    for mark in ".,":
+        split = pc.replace_substring(split, mark, f" {mark}")
+    return words.respelt(pc.if_else(pc.match_substring_regex(words.vocabulary, PLAIN_WORD), split, words.vocabulary))
+
+
 class Encoder:
     """Gives the ids that the library gives with `add_special_tokens=False`.
 
     A tokenizer that marks word ends and drops white space encodes a word alike wherever it stands.
     For those, each distinct word goes through the library once and is then served from a bounded cache.
+    If it also ignores case and splits off punctuation, such variants of a word share one entry.
     """
 
     def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
@@ -48,6 +58,7 @@ class Encoder:
         self._separator = next((token for token in settings["added_tokens"] if token["special"]), None)
         drops_space = self._ids(" a \t\n\x0b\x0c\r b. ") == self._ids("a") + self._ids("b.")
         self._by_word = bool(settings["model"].get("end_of_word_suffix") and self._separator and drops_space)
+        self._merges_variants = all(self._ids(f"The Été{mark}") == self._ids(f"the Été {mark}") for mark in ".,")
         self._capacity = cached_words
         self._words = pa.array([], pa.large_string())
         self._word_ids = np.empty(0, ID_TYPE)
@@ -58,26 +69,24 @@ class Encoder:
         """The ids of all texts, each followed by `end_id`, and the offsets between the texts."""
         if self._by_word:
             words = Words.of(texts)
-            entries = self._entries(words.vocabulary.cast(pa.large_string()))
+            words = _without_variants(words) if self._merges_variants else words
+            entries = self._entries(words)
             ids, offsets = words.expand(self._word_ids, offsets_of(self._lengths)[entries], self._lengths[entries])
         else:
             ids, lengths = self._encode_each(texts.to_pylist())
             offsets = offsets_of(lengths)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _entries(self, words: pa.Array) -> np.ndarray:
+    def _entries(self, words: Words) -> np.ndarray:
         """Each distinct word's place in the cache, after adding those that it lacks."""
         if len(self._words) > self._capacity or self._words.nbytes > 32 * self._capacity:
             self._evict()
-        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        found = np.flatnonzero(wanted >= 0)
-        self._uses[found] += 1
-        entries = np.full(len(words), -1)
-        entries[wanted[found]] = found
+        entries = words.entries_in(self._words)
+        self._uses[entries[entries >= 0]] += 1
 
         missing = np.flatnonzero(entries < 0)
         entries[missing] = len(self._words) + np.arange(len(missing))
-        new_words = words.take(missing)
+        new_words = words.vocabulary.take(missing).cast(self._words.type)
         encoded = [self._encode_joined(some) for some in batched(new_words.to_numpy(False), WORDS_PER_CALL)]
         self._words = pa.concat_arrays([self._words, new_words])
         self._word_ids = np.concatenate([self._word_ids, *(ids for ids, _ in encoded)])

@@ -15,7 +15,7 @@ from firmrisk.llm.corpus import vocabulary_file
 from firmrisk.llm.tokenizing import Encoder
 from tests.llm.corpora import awkward_rows, documents, in_any_order, prose
 
-TRICKY_PARTS = [" ", "\n", "\x0b", "\xa0", "\u0301", "Σ", "İ", "'s", "'", "a", "B", "7", ".", "<|startoftext|>"]
+TRICKY_PARTS = [" ", "\n", "\x0b", "\xa0", "\u0301", "Σ", "İ", "'s", "'", *"aBJÉ7.,\u030c", "<|startoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
