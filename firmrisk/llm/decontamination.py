@@ -167,13 +167,13 @@ class Decontaminator:
         shingles = F.transform(firsts, lambda first: F.array_join(F.slice("words", first, self.shingle_words), " "))
         return F.array_distinct(shingles)
 
-    def _weighted(self, items: DataFrame) -> DataFrame:
-        """Each item's shingles grouped `by_weight`, and their total `item_weight`."""
+    def _with_item_shingles(self, candidates: DataFrame, items: DataFrame) -> DataFrame:
+        """Add the shingles of each candidate's item, grouped `by_weight`, and their total `item_weight`."""
         text = F.xxhash64("words").alias("text")
         shingles = items.select("item", "item_id", text, F.explode(self._shingles()).alias("shingle"))
         weight = F.ceil(FULL_WEIGHT / F.sqrt(F.count_distinct("text")))
         weights = shingles.groupBy("shingle").agg(weight.alias("weight"))
-        return (
+        weighted = (
             lookup_join(shingles, materialize(weights), ["shingle"])
             .groupBy("item", "item_id", "weight")
             .agg(F.collect_list("shingle").alias("members"))
@@ -183,6 +183,9 @@ class Decontaminator:
                 F.sum(F.col("weight") * F.size("members")).alias("item_weight"),
             )
         )
+        if fits_broadcast(shingles):
+            return candidates.join(F.broadcast(weighted), "item")
+        return salted_join(candidates, weighted, ["item"])
 
     def _verify(self, candidates: DataFrame, items: DataFrame) -> DataFrame:
         """The `best` candidate of each document and item, if its weighted Jaccard similarity reaches the threshold."""
@@ -195,7 +198,7 @@ class Decontaminator:
         similarity = shared / (F.col("item_weight") + FULL_WEIGHT * n_foreign)
         window = F.struct("similarity", "distance", "first_word", "n_words")
         return (
-            salted_join(candidates, self._weighted(items), ["item"])
+            self._with_item_shingles(candidates, items)
             .withColumn("shingles", self._shingles())
             .withColumns({"n_words": F.size("words"), "similarity": similarity})
             .groupBy("key", "item_id")
