@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmrisk.errors import InputError
+from firmrisk.llm.batches import SLICE_BYTES
 from firmrisk.session import row_count
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder."""
@@ -22,6 +25,18 @@ def document_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 
 
+def texts_for_python(docs: DataFrame, *more: Column | str) -> DataFrame:
+    """`document_texts`, after limiting the session's Arrow batches to a few megabytes unless it has set a limit.
+
+    By default a batch has 10,000 rows. Of documents, that is tens of megabytes outside the heap on
+    both sides of every task. The setting has to outlast this call, because Spark reads it only when a job runs.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(ARROW_BATCH_BYTES, None) is None:
+        conf.set(ARROW_BATCH_BYTES, str(SLICE_BYTES))
+    return document_texts(docs, *more)
+
+
 def document_key(docs: DataFrame) -> Column:
     """A join key that tells rows apart even if ids are null or repeated. It sorts by `doc_id`, nulls last."""
     doc_id, text_hash = docs["doc_id"].cast("long"), F.xxhash64(docs["text"].cast("string"))

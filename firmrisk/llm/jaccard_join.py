@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 from firmrisk.errors import InputError
 from firmrisk.llm.batches import list_array, offsets_of, text_slices
 from firmrisk.llm.components import connected_components, local_components
-from firmrisk.llm.corpus import document_key, document_texts
+from firmrisk.llm.corpus import document_key, texts_for_python
 from firmrisk.llm.prefix_tree import similar_pairs
 from firmrisk.llm.shingles import ShingleOrder
 from firmrisk.operators.joins import broadcast_if_small, lookup_join, salted_join
@@ -92,7 +92,7 @@ class JaccardJoin:
 
     def _classify(self, docs: DataFrame, count_links: bool) -> DataFrame:
         """Each row's `key` and `size`; unless it is alone, also its component's `leader` and its `n_links`."""
-        texts = document_texts(docs, document_key(docs)).drop("doc_id")
+        texts = texts_for_python(docs, document_key(docs)).drop("doc_id")
         fitted = ShingleOrder.fit(texts, self.shingle_words, self.sketch_bits)
         order = docs.sparkSession.sparkContext.broadcast(vars(fitted))
         rows = materialize(self._summaries(texts, order))

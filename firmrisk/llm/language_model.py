@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from firmrisk.llm.batches import Words, list_array, offsets_of, text_slices
-from firmrisk.llm.corpus import document_texts
+from firmrisk.llm.corpus import texts_for_python
 from firmrisk.llm.lattice import PieceTrie, expected_counts, log_likelihoods
 from firmrisk.session import broadcast_bytes, materialize
 
@@ -112,7 +112,7 @@ def score_documents(
     A null or empty text consists of the end alone. Every row is counted and scored on its own, also
     if its id is null or repeated. A null `held_out` means training. An empty table gives no rows.
     """
-    texts = document_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    texts = texts_for_python(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = materialize(_count_words(texts))
     totals = _Totals.of(counts)
     words = counts.where(F.col("word") != END)

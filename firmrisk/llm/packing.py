@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from firmrisk.errors import InputError
 from firmrisk.functions.columns import quoted
 from firmrisk.llm.batches import binary_array, run_indices, text_slices
-from firmrisk.llm.corpus import document_texts
+from firmrisk.llm.corpus import texts_for_python
 from firmrisk.llm.tokenizing import ID_TYPE, shared_encoder
 from firmrisk.session import materialize, piece_count, row_count, task_rows
 
@@ -55,7 +55,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, window: int, end_id: int
                 }
             )
 
-    return document_texts(docs).mapInArrow(cut, PIECES)
+    return texts_for_python(docs).mapInArrow(cut, PIECES)
 
 
 def place_pieces(pieces: DataFrame, window: int) -> DataFrame:

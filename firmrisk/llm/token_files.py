@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from firmrisk.errors import InputError
 from firmrisk.llm.batches import binary_array, offsets_of, text_slices
-from firmrisk.llm.corpus import document_texts
+from firmrisk.llm.corpus import texts_for_python
 from firmrisk.llm.rans import LANES, FrequencyTable, decode_blocks, encode_blocks
 from firmrisk.llm.task_files import create_folder, open_file, publish
 from firmrisk.llm.tokenizing import shared_encoder
@@ -81,7 +81,7 @@ def write_token_files(
             yield pa.record_batch({"file": [name], "n_documents": [len(documents)], "n_tokens": [len(ids)]})
 
     order = ["doc_id", F.xxhash64("text")]
-    ordered = document_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = texts_for_python(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     written = materialize(ordered.mapInArrow(write, "file string, n_documents long, n_tokens long"))
     summed = OrderedRows.of(written, ["file"]).accumulate({"end": "n_tokens"}).rows
     manifest = summed.select(*written.columns, (F.col("end") - F.col("n_tokens")).alias("start"))

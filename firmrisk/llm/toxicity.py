@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from firmrisk.llm.batches import text_slices
-from firmrisk.llm.corpus import bounded_sample, document_texts
+from firmrisk.llm.corpus import bounded_sample, texts_for_python
 from firmrisk.llm.lexicon import LEAST_LOG_ODDS, N_FOLDS, Lexicon, fit_lexicons, tokenize
 from firmrisk.llm.segments import Segment, maximal_segments
 from firmrisk.llm.shingles import Shingles
@@ -155,7 +155,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFra
             signatures = [hashes[start:end].min() if end > start else 0 for start, end in pairwise(shingles.offsets)]
             yield batch.drop_columns("text").append_column("signature", pa.array(signatures, pa.int64()))
 
-    texts = document_texts(docs)
+    texts = texts_for_python(docs)
     usable = labels.where(F.col("toxic").try_cast("int").isin(0, 1)).join(texts, "doc_id", "left_semi")
     marks = materialize(usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
     sample = texts.join(broadcast_if_small(bounded_sample(marks, "doc_id", max_documents)), "doc_id")
