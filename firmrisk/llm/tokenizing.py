@@ -18,7 +18,8 @@ from firmrisk.llm.batches import Words, offsets_of, run_indices
 ID_TYPE = np.dtype("<u4")
 CACHED_WORDS = 1_000_000
 WORDS_PER_CALL = 256
-PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+BARE_WORD, PLAIN_WORD = f"^{LETTERS}$", f"^{LETTERS}[.,]?$"
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
@@ -42,6 +43,41 @@ def _without_variants(words: Words) -> Words:
     return words.respelt(pc.if_else(pc.match_substring_regex(words.vocabulary, PLAIN_WORD), split, words.vocabulary))
 
 
+class WordIndex:
+    """Numbers words as they arrive. A word is looked up by its hash, and then confirmed by its spelling."""
+
+    def __init__(self, word_hash: Callable[[str], int] = hash):
+        self.words = pa.array([], pa.large_string())
+        self._hash = word_hash
+        self._sorted_hashes = np.empty(0, np.int64)
+        self._numbers = np.empty(0, np.int32)
+
+    def add(self, words: pa.Array) -> np.ndarray:
+        """The numbers of some distinct words. Those that are not found are appended to `words`."""
+        hashes = np.fromiter(map(self._hash, words.to_numpy(False)), np.int64, len(words))
+        by_hash = np.argsort(hashes)
+        words, hashes = words.take(by_hash).cast(self.words.type), hashes[by_hash]
+        places = np.searchsorted(self._sorted_hashes, hashes)
+        numbers, is_new = np.zeros(len(words), np.int32), np.ones(len(words), bool)
+        if len(self.words):
+            numbers = self._numbers.take(places, mode="clip")
+            is_new = pc.not_equal(self.words.take(numbers), words).to_numpy(False)
+
+        numbers[is_new] = len(self.words) + np.arange(is_new.sum())
+        self.words = pa.concat_arrays([self.words, words.filter(is_new)])
+        self._sorted_hashes = np.insert(self._sorted_hashes, places[is_new], hashes[is_new])
+        self._numbers = np.insert(self._numbers, places[is_new], numbers[is_new])
+        return numbers[np.argsort(by_hash)]
+
+    def keep(self, numbers: np.ndarray) -> None:
+        """Forget all other words, and number these anew in the given order."""
+        renumbered = np.full(len(self.words), -1, np.int32)
+        renumbered[numbers] = np.arange(len(numbers))
+        stays = renumbered[self._numbers] >= 0
+        self.words = self.words.take(numbers)
+        self._sorted_hashes, self._numbers = self._sorted_hashes[stays], renumbered[self._numbers[stays]]
+
+
 class Encoder:
     """Gives the ids that the library gives with `add_special_tokens=False`.
 
@@ -57,10 +93,13 @@ class Encoder:
         settings = json.loads(definition)
         self._separator = next((token for token in settings["added_tokens"] if token["special"]), None)
         drops_space = self._ids(" a \t\n\x0b\x0c\r b. ") == self._ids("a") + self._ids("b.")
-        self._by_word = bool(settings["model"].get("end_of_word_suffix") and self._separator and drops_space)
+        suffix, vocabulary = settings["model"].get("end_of_word_suffix"), self._tokenizer.get_vocab()
+        self._by_word = bool(suffix and self._separator and drops_space)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._merges_variants = all(self._ids(f"The Été{mark}") == self._ids(f"the Été {mark}") for mark in ".,")
         self._capacity = cached_words
-        self._words = pa.array([], pa.large_string())
+        self._index = WordIndex()
         self._word_ids = np.empty(0, ID_TYPE)
         self._lengths = np.empty(0, np.int32)
         self._uses = np.empty(0, np.int32)
@@ -79,28 +118,45 @@ class Encoder:
 
     def _entries(self, words: Words) -> np.ndarray:
         """Each distinct word's place in the cache, after adding those that it lacks."""
-        if len(self._words) > self._capacity or self._words.nbytes > 32 * self._capacity:
+        if len(self._lengths) > self._capacity or self._index.words.nbytes > 32 * self._capacity:
             self._evict()
-        entries = words.entries_in(self._words)
-        self._uses[entries[entries >= 0]] += 1
-
-        missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._words) + np.arange(len(missing))
-        new_words = words.vocabulary.take(missing).cast(self._words.type)
-        encoded = [self._encode_joined(some) for some in batched(new_words.to_numpy(False), WORDS_PER_CALL)]
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._word_ids = np.concatenate([self._word_ids, *(ids for ids, _ in encoded)])
-        self._lengths = np.concatenate([self._lengths, *(lengths for _, lengths in encoded)], dtype=np.int32)
-        self._uses = np.concatenate([self._uses, np.zeros(len(missing), np.int32)])
+        entries = self._index.add(words.vocabulary)
+        ids, lengths = self._encode_words(self._index.words[len(self._lengths) :])
+        self._word_ids = np.concatenate([self._word_ids, ids])
+        self._lengths = np.concatenate([self._lengths, lengths])
+        self._uses = np.concatenate([self._uses, np.zeros_like(lengths)])
+        self._uses[entries] += 1
         return entries
 
     def _evict(self) -> None:
         """Keep the more used half of the cache."""
-        kept = np.argsort(-self._uses, kind="stable")[: len(self._words) // 2]
+        kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
+        self._index.keep(kept)
         self._word_ids = self._word_ids[run_indices(offsets_of(self._lengths)[kept], self._lengths[kept])]
-        self._words, self._lengths, self._uses = self._words.take(kept), self._lengths[kept], self._uses[kept] // 2
-
-    def _encode_joined(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+        self._lengths, self._uses = self._lengths[kept], self._uses[kept] // 2
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has. Words of letters alone take a quicker way."""
+        is_bare, spellings = pc.match_substring_regex(words, BARE_WORD).to_numpy(False), words.to_numpy(False)
+        starts, lengths = np.zeros(len(words), np.int64), np.zeros(len(words), np.int32)
+        chunks, n_ids = [np.empty(0, ID_TYPE)], 0
+        for chosen, encode in ((is_bare, self._encode_spaced), (~is_bare, self._encode_joined)):
+            for some in map(np.array, batched(np.flatnonzero(chosen).tolist(), WORDS_PER_CALL)):
+                ids, lengths[some] = encode(spellings[some].tolist())
+                starts[some] = n_ids + offsets_of(lengths[some])[:-1]
+                chunks.append(ids)
+                n_ids += len(ids)
+        return np.concatenate(chunks)[run_indices(starts, lengths)], lengths
+
+    def _encode_spaced(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many words as one text and cut it at the word ends, unless there is not one for each word."""
+        ids = np.array(self._ids(" ".join(words)), ID_TYPE)
+        ends = np.flatnonzero(self._ends_word[ids])
+        if len(ends) != len(words):
+            return self._encode_joined(words)
+        return ids, np.diff(ends, prepend=-1)
+
+    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words in one call, with a special token between them, unless one of them holds it."""
         ids = np.array(self._ids(self._separator["content"].join(words)), ID_TYPE)
         breaks = np.flatnonzero(ids == self._separator["id"])
@@ -108,7 +164,7 @@ class Encoder:
             return self._encode_each(words)
         return np.delete(ids, breaks), np.diff(breaks, prepend=-1, append=len(ids)) - 1
 
-    def _encode_each(self, texts: list[str] | tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [self._ids(text) for text in texts]
         return np.fromiter(chain.from_iterable(encoded), ID_TYPE), np.fromiter(map(len, encoded), np.int64)
 

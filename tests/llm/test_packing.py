@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from firmrisk.errors import InputError
 from firmrisk.llm import packing
 from firmrisk.llm.corpus import vocabulary_file
-from firmrisk.llm.tokenizing import Encoder
+from firmrisk.llm.tokenizing import Encoder, WordIndex
 from tests.llm.corpora import awkward_rows, documents, in_any_order, prose
 
 TRICKY_PARTS = [" ", "\n", "\x0b", "\xa0", "\u0301", "Σ", "İ", "'s", "'", *"aBJÉ7.,\u030c", "<|startoftext|>"]
@@ -33,6 +33,26 @@ def test_the_cached_encoder_agrees_with_the_library(encoder_and_library, texts):
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == wanted
 
 
+def test_every_pair_of_latin_letters_is_encoded_as_by_the_library(encoder_and_library):
+    encoder, library = encoder_and_library
+    letters = [letter for letter in map(chr, range(256)) if letter.isalpha()]
+    text = " ".join(first + second for first in letters for second in ["", "7", *letters])
+    ids, _ = encoder.encode(pa.array([text]), end_id=1)
+    assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 1]
+
+
+@pytest.mark.parametrize("word_hash", [hash, len])
+@settings(deadline=None)
+@given(batches=st.lists(st.lists(st.text("abé", max_size=3), unique=True)))
+def test_the_word_index_never_confuses_words_even_if_hashes_collide(word_hash, batches):
+    index = WordIndex(word_hash)
+    for words in batches:
+        numbers = index.add(pa.array(words, pa.string()))
+        assert index.words.take(numbers).to_pylist() == words
+        assert word_hash is len or len(index.words.unique()) == len(index.words)
+        index.keep(np.arange(len(index.words))[::-2])
+
+
 @given(st.integers(1, 40).flatmap(lambda window: st.tuples(st.just(window), st.lists(st.integers(1, window)))))
 def test_each_piece_goes_to_the_tightest_open_sequence(case):
     window, lengths = case
