@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from firmrisk.operators.panel import attach_latest, require_features
 from firmrisk.plans.cohort import complete_records, with_split
 from firmrisk.plans.settings import DEFAULTS, Settings
 from firmrisk.schema import COHORT_COVARIATES, ROW_IDENTITY
-from firmrisk.session import materialize, row_count, small_table
+from firmrisk.session import concurrently, discarding_intermediates, materialize, row_count, small_table
 from firmrisk.sources.store import Store
 from firmrisk.sources.tables import read_table
 
@@ -72,17 +73,20 @@ def forest_tuning(
     training = records.where(F.col("split") == "train")
     sizes = (row_count(training), row_count(records) - row_count(training))
 
-    areas, best_shape, best_forest = {}, None, None
-    for shape in sorted(set(product(tree_counts, depths))):
-        options = replace(settings, n_trees=shape[0], max_depth=shape[1]).forest_options
+    def attempt(n_trees: int, max_depth: int) -> tuple[Forest, dict[str, float]]:
+        options = replace(settings, n_trees=n_trees, max_depth=max_depth).forest_options
         forest = Forest.fit(training, features, "is_default", ["record_id"], **options)
-        measured = metrics.roc_auc(forest.transform(records), "is_default", "probability", by=["split"])
-        areas[shape] = {row.split: row.auc for row in measured.collect() if row.auc is not None}
-        if best_shape is None or areas[shape].get("test", -1) > areas[best_shape].get("test", -1):
-            best_shape, best_forest = shape, forest
+        with discarding_intermediates(spark):
+            measured = metrics.roc_auc(forest.transform(records), "is_default", "probability", by=["split"])
+            return forest, {row.split: row.auc for row in measured.collect() if row.auc is not None}
+
+    shapes = sorted(set(product(tree_counts, depths)))
+    attempts = concurrently(spark, *[partial(attempt, *shape) for shape in shapes])
+    forests, areas = (dict(zip(shapes, own)) for own in zip(*attempts))
+    best_shape = max(shapes, key=lambda shape: areas[shape].get("test", -1))
 
     store = Store(spark, output)
-    best_forest.save(store)
+    forests[best_shape].save(store)
     rows = [(*shape, *sizes, own.get("train"), own.get("test"), shape == best_shape) for shape, own in areas.items()]
     return store.write("forest_tuning", small_table(spark, rows, TUNING_SCHEMA))
 
