@@ -41,6 +41,16 @@ def test_deep_trees_are_grown_and_stored_by_tasks_in_bounded_branches(spark, noi
     assert importances.idxmax() == "a" and importances.sum() == pytest.approx(1)
 
 
+def test_shallow_trees_are_finished_without_moving_the_rows_once_per_tree(spark, noisy_rows):
+    def fit():
+        return Forest.fit(noisy_rows, ["a", "b"], "label", ["id"], seed=1, n_trees=10, max_depth=2)
+
+    with session_conf(spark, {TASK_ROWS: "1000"}):
+        in_place = fit()
+    assert set(in_place.trees.table.toPandas().branch) == {trees.TRUNK}
+    assert_same_rows(in_place.transform(noisy_rows), fit().transform(noisy_rows), tolerance=0)
+
+
 def test_every_node_takes_the_best_gini_split_of_the_features_that_it_tries():
     draw = np.random.default_rng(1)
     bins, labels, weights = draw.integers(0, 32, (300, 5)), draw.integers(0, 2, 300), draw.integers(1, 4, 300)
