@@ -5,7 +5,7 @@ import math
 import random
 from pathlib import Path
 
-from firmrisk.schema import AMOUNTS, CODED_LABELS, LABELS, RATIOS, STATEMENT_HEADERS
+from firmrisk.schema import AMOUNTS, CATCH_ALL_FIRMS, CODED_LABELS, LABELS, RATIOS, STATEMENT_HEADERS
 from tests.support import write_table
 
 HOT_FIRM = 1 << 40
@@ -95,7 +95,9 @@ def write_awkward_tables(folder: Path) -> None:
         return draw.sample(range(-(1 << 50), 1 << 50), count)
 
     row_ids = ids(1_500)
-    write_table(folder, "firm_years", [{"row_id": row_id, **statement(draw)} for row_id in row_ids])
+    statements = [{"row_id": row_id, **statement(draw)} for row_id in row_ids]
+    statements[-1]["firm_id"] = CATCH_ALL_FIRMS[0]
+    write_table(folder, "firm_years", statements)
     write_table(folder, "label_fixes", [dict(zip(("found_text", "label_name", "fixed_text"), fix)) for fix in FIXES])
     write_table(folder, "cohort", [{"record_id": record_id, **cohort_record(draw)} for record_id in ids(1_200)])
     write_table(folder, "outside_scores", [{"score_id": score_id, **_score(draw, row_ids)} for score_id in ids(1_500)])
